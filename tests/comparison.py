@@ -5,9 +5,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.sources import SCHEMAS
+from wardlens.sources import SCHEMAS, ClinicalTables, open_tables
 
 
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
@@ -20,6 +20,17 @@ def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_result(folder: Path | str, statement: str) -> pa.Table:
+    with duckdb_over(folder) as connection:
+        return connection.sql(statement).to_arrow_table()
+
+
+def reshuffled(spark: SparkSession, folder: str) -> ClinicalTables:
+    """The folder's tables with their rows in another order and in other partitions."""
+    tables = open_tables(spark, folder)
+    return ClinicalTables(lambda table: tables[table].repartition(3))
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """Rows as tuples, in their order. Arrow keeps times clear of any time zone."""
     if isinstance(table, DataFrame):
@@ -27,18 +38,26 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
+def values(rows: DataFrame, column: str) -> list:
+    return rows.toArrow()[column].to_pylist()
+
+
+def assert_same_rows(
+    actual: pa.Table | DataFrame, expected: pa.Table | DataFrame, what: str = "result"
+) -> None:
     """Equal names, types and rows, in any order, with floats equal to nine digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert _signature(actual) == _signature(expected), (_signature(actual), _signature(expected))
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+    for measure in (_signature, len):
+        got, wanted = measure(actual), measure(expected)
+        assert got == wanted, f"{what}: {got} != {wanted}"
     for got, wanted in zip(*(sorted(rows_of(t), key=_sort_key) for t in (actual, expected))):
-        assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
+        assert got == wanted or all(map(_same_value, got, wanted)), f"{what}: {got} != {wanted}"
 
 
-def _signature(table: pa.Table) -> list[tuple[str, str]]:
+def _signature(table: pa.Table) -> list[tuple]:
+    """Column names and types, without the name that an engine gives to a list's elements."""
     return [
-        (field.name, f"list<{field.type.value_type}>" if pa.types.is_list(field.type) else str(field.type))
+        (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type)
         for field in table.schema
     ]
 

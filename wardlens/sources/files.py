@@ -44,6 +44,7 @@ def from_files(
         path = location.replace("{table}", table)
         reader = spark.read.format(format).options(**settings)
         if format == "csv":
+            reader = reader.option("lineSep", settings.get("lineSep") or _line_end(spark, path))
             return reader.schema(_csv_schema(reader, path, table)).load(path)
         if format == "json":
             _require_json_keys(spark, path, table)
@@ -53,6 +54,12 @@ def from_files(
     return ClinicalTables(read)
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """The header's line end. Left to find it, the parser also rewrites line ends inside values."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def _csv_schema(reader: DataFrameReader, path: str, table: str) -> StructType:
     """The declared types in the header's order, since CSV fields are matched by position."""
     header = reader.load(path, inferSchema=False).columns
