@@ -156,13 +156,14 @@ def test_components_of_a_long_chain_a_hub_and_loose_nodes(frame, draw, many_part
     assert sorted(rows_of(labelled)) == sorted(expected)
 
 
-@pytest.mark.parametrize("block", [1, 10**6])
-def test_follower_counts_equal_those_of_all_pairs(frame, draw, configure, block):
+@pytest.mark.parametrize(("min_groups", "block"), [(1, 1), (1, 10**6), (3, 20)])
+def test_follower_counts_equal_those_of_all_pairs(frame, draw, configure, min_groups, block):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     groups = [
         {item * 10**10: draw.randrange(4) for item in draw.sample(range(12), draw.randint(1, 12))}
         for _ in range(60)
     ]
+    groups += [{item * 10**10: item // 3 for item in range(width)} for width in (30, 40, 50)]
     counts, distances = Counter(), Counter()
     for positions in groups:
         for a, b in permutations(positions, 2):
@@ -170,8 +171,11 @@ def test_follower_counts_equal_those_of_all_pairs(frame, draw, configure, block)
                 counts[a, b] += 1
                 distances[a, b] += positions[b] - positions[a]
     members = [(n, *member) for n, positions in enumerate(groups) for member in positions.items()]
-    found = count_followers(frame(members * 2, "group", "item", "at"), "group", "item", "at", block)
-    assert sorted(rows_of(found)) == sorted((*pair, n, distances[pair]) for pair, n in counts.items())
+    rows = frame(members * 2, "group", "item", "at")
+    found = count_followers(rows, "group", "item", "at", min_groups, wide=20, block=block)
+    assert sorted(rows_of(found)) == sorted(
+        (a, b, n, distances[a, b], counts[b, a]) for (a, b), n in counts.items() if n >= min_groups
+    )
 
 
 def test_a_full_search_finds_the_true_nearest_sets(frame, draw):
@@ -179,6 +183,7 @@ def test_a_full_search_finds_the_true_nearest_sets(frame, draw):
         (n, draw.choice([0, n // 2, n]), draw.sample(range(14), draw.randint(1, 6))) for n in range(150)
     ]
     sets += [(200 + n, n % 3, [20, 21, 22]) for n in range(12)] + [(300, 1, [99])]
+    sets += [(400 + n, n, list(range(n, 9 + 2 * n))) for n in range(3)]
     partners = defaultdict(list)
     for (a, owner_a, items_a), (b, owner_b, items_b) in permutations(sets, 2):
         if owner_a != owner_b and (shared := set(items_a) & set(items_b)):
@@ -188,4 +193,5 @@ def test_a_full_search_finds_the_true_nearest_sets(frame, draw):
         for a, candidates in partners.items()
         for place, (negated, b) in enumerate(sorted(candidates)[:3], 1)
     ]
-    assert sorted(rows_of(nearest_sets(frame(sets, "id", "owner", "items"), 3))) == sorted(expected)
+    found = nearest_sets(frame(sets, "id", "owner", "items"), k=3, wide=8)
+    assert sorted(rows_of(found)) == sorted(expected)

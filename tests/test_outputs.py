@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of, sql_result, values
 from tests.samples import FAHRENHEIT, HEART_RATE, ITEMS, at, chart_row, named
-from wardlens import SourceError, jobs, open_tables
+from wardlens import SourceError, jobs, open_tables, read_table
 from wardlens.sinks.folders import Folder, shared_location
 from wardlens.sinks.stored_table import StoredTable
 
@@ -23,31 +23,35 @@ def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
-def read_table(spark, folder):
-    return StoredTable(Folder(spark, folder)).read()
-
-
 def test_an_upsert_replaces_all_rows_of_its_keys_through_compactions(spark, tmp_path):
     table = StoredTable(Folder(spark, tmp_path), ["key"], max_parts=3)
-    expected = {}
-    for step, keys in enumerate([range(20_000), range(2), range(1, 3), range(5, 7), range(2, 20_005)]):
+    changes = [range(20_000), range(2), range(1, 3), range(5, 7), range(2, 20_005), range(1)]
+    expected, parts = {}, []
+    for step, keys in enumerate(changes):
         copies = 1 + step % 2
         rows = spark.range(keys.start, keys.stop, numPartitions=1).toDF("key")
-        table.upsert(rows.withColumn("step", F.explode(F.lit([step] * copies))))
+        table.add(rows.withColumn("step", F.explode(F.lit([step] * copies))))
         expected.update({key: [(key, step)] * copies for key in keys})
-        assert sorted(rows_of(table.read())) == [row for key in expected for row in expected[key]]
-        assert len(table.current_folders()) == [1, 2, 3, 2, 3][step]
-    table.upsert(spark.range(1).selectExpr("id AS key", "9 AS step"))
-    assert len(table.current_folders()) == 1 and table.read().count() == 20_005
+        stored = sorted(rows_of(read_table(spark, tmp_path)))
+        assert stored == [row for key in expected for row in expected[key]]
+        parts.append(len(table.current_folders()))
+    # Small changes are folded among themselves; only a large one has the first part rewritten.
+    assert parts == [1, 2, 3, 2, 3, 1]
+
+
+def test_a_replayed_batch_is_appended_once(spark, tmp_path):
+    for batch_id in (0, 0, 1, 1, 2):
+        StoredTable(Folder(spark, tmp_path), max_parts=2).add_batch(spark.range(1), batch_id)
+    assert read_table(spark, tmp_path).count() == 3
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(Folder(spark, tmp_path), ["id"])
-    table.upsert(spark.range(3), label="first")
+    table.add(spark.range(3), progress="first")
     with pytest.raises(Exception, match="made to fail"):
-        table.upsert(failing(spark.range(9)), label="second")
+        table.add(failing(spark.range(9)), progress="second")
     reopened = StoredTable(Folder(spark, tmp_path), ["id"])
-    assert (reopened.read().count(), reopened.labels()) == (3, ["first"])
+    assert (reopened.read().count(), reopened.progress()) == (3, "first")
 
 
 def test_an_unwritten_table_is_empty_only_if_its_columns_are_known(spark, tmp_path):

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import timedelta
+from itertools import count
 from statistics import fmean
 
 import pyarrow.parquet as pq
@@ -55,13 +56,15 @@ def chart_frame(spark):
     return lambda *rows: spark.createDataFrame(as_arrow("chartevents", list(rows)), schema)
 
 
-def stop_after(monkeypatch, owner, method):
-    """Have a method do its work and then fail, as if the job were killed right there."""
-    original = getattr(owner, method)
+def stop_after(monkeypatch, owner, method, calls=1):
+    """Have a method do its work and then fail, as if the job were killed right after that call."""
+    original, counter = getattr(owner, method), count(1)
 
     def work_and_stop(*arguments, **options):
-        original(*arguments, **options)
-        raise InterruptedError("stopped for the test")
+        result = original(*arguments, **options)
+        if next(counter) == calls:
+            raise InterruptedError("stopped for the test")
+        return result
 
     monkeypatch.setattr(owner, method, work_and_stop)
 
@@ -81,11 +84,12 @@ def test_a_restarted_stream_equals_the_batch_extract(feed, awkward, job, stateme
     assert_same_rows(result, sql_result(awkward, plain_sql(statement)).select(result.columns))
 
 
-def test_hourly_vitals_survive_a_stop_between_writing_and_committing(feed, awkward, monkeypatch):
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_hourly_vitals_survive_a_stop_after_any_write_of_a_batch(feed, awkward, monkeypatch, writes):
     stream, rows = feed(HourlyVitalsStream), read_rows(awkward, "chartevents")
     stream.deliver(rows[0::2])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        stop_after(patch, StoredTable, "upsert")
+        stop_after(patch, StoredTable, "add", writes)
         stream.deliver(rows[1::2])
     result = stream.deliver()
 
@@ -107,7 +111,7 @@ def test_hourly_vitals_survive_a_stop_between_writing_and_committing(feed, awkwa
     assert stream.open_job().read_late().count() == late
 
 
-def test_only_a_newer_or_corrected_reading_becomes_the_latest(feed):
+def test_only_a_newer_or_corrected_reading_becomes_the_latest(feed, monkeypatch):
     stream = feed(LatestVitalsStream)
 
     def latest_after(*batches):
@@ -117,17 +121,23 @@ def test_only_a_newer_or_corrected_reading_becomes_the_latest(feed):
     newer, older = chart_row(HEART_RATE, at(2), 130.0), chart_row(HEART_RATE, at(1), 80.0, storetime=at(9))
     assert latest_after([newer], [older, chart_row(HEART_RATE, at(3), math.nan)]) == [(at(2), 130, "high")]
     corrected = chart_row(HEART_RATE, at(2), 40.0, storetime=at(4))
-    assert latest_after([corrected, newer]) == [(at(2), 40, "low")]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_after(patch, StoredTable, "add")
+        stream.deliver([corrected])
+    assert latest_after([newer]) == [(at(2), 40, "low")]
 
 
-def test_a_shock_alert_is_raised_once_however_far_apart_its_rows_arrive(feed):
+def test_a_shock_alert_is_raised_once_however_far_apart_its_rows_arrive(feed, monkeypatch):
     stream = feed(ShockIndexStream)
     rate, pressure = chart_row(HEART_RATE, at(1), 120.0), chart_row(SYSTOLIC, at(1), 80.0)
     years_later = [chart_row(HEART_RATE, at(90_000), 70.0), chart_row(SYSTOLIC, at(90_000), 120.0)]
     assert stream.deliver([rate, rate, *years_later]).count() == 0
 
     others = [chart_row(SYSTOLIC, at(1), value) for value in (0.0, 120.0, 140.0)]
-    alerts = stream.deliver([pressure], [rate, pressure, *others])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_after(patch, StoredTable, "add")
+        stream.deliver([pressure])
+    alerts = stream.deliver([rate, pressure, *others])
     assert sorted(rows_of(alerts)) == [(100, at(1), 120, 80, 1.5), (100, at(1), 120, 120, 1)]
 
 

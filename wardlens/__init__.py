@@ -1,6 +1,7 @@
 """Research cohorts from hospital and intensive-care tables, on Spark."""
 
 from wardlens.session import build_session
+from wardlens.sinks.stored_table import read_table
 from wardlens.sources import (
     ClinicalTables,
     SourceError,
@@ -21,5 +22,6 @@ __all__ = [
     "from_frames",
     "from_jdbc",
     "open_tables",
+    "read_table",
     "register_tables",
 ]

@@ -127,8 +127,7 @@ def _run_stream(
 ) -> None:
     job, arrivals = stream(spark, source, output), read_arrivals(spark, stream.follows, inbox)
     if every:
-        job.start(arrivals, processingTime=every)
-        spark.streams.awaitAnyTermination()
+        job.start(arrivals, processingTime=every).awaitTermination()
     else:
         job.catch_up(arrivals)
 

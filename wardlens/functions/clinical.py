@@ -52,6 +52,11 @@ def diagnosis_name() -> Column:
     return F.concat_ws(":", F.col("icd_version").cast("string"), "icd_code")
 
 
+def has_several_codes() -> Column:
+    """Aggregate to whether diagnoses hold two different codes, whatever their versions."""
+    return F.min("icd_code") < F.max("icd_code")
+
+
 def age_at_admission() -> Column:
     """The anchor age moved by calendar years to the admission. Masked ages move like any other."""
     return F.col("anchor_age").cast("long") + F.year("admittime") - F.col("anchor_year")

@@ -2,6 +2,10 @@
 
 The counts are the product of the sparse group-by-item matrix with itself. Each task multiplies
 blocks of its own groups, one output row at a time, and hands Spark only the block's totals.
+
+A pair that n groups hold is also held by a group outside any n - 1 of them. So the very widest
+groups, such as a placeholder id with every item, are not multiplied at all: the pairs that the
+others turn up are looked up in them.
 """
 
 import numpy as np
@@ -9,18 +13,83 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.operators.frames import materialize, widest_rows
+
 MEMBERS_PER_BLOCK = 2_000_000
 CELLS_PER_BATCH = 200_000
 
+# A group is wide above this many items. Each one that is set aside costs two joins.
+WIDE_GROUP = 500
+MAX_SET_ASIDE = 4
+
 
 def count_followers(
-    members: DataFrame, group: str, item: str, position: str, block: int = MEMBERS_PER_BLOCK
+    members: DataFrame,
+    group: str,
+    item: str,
+    position: str,
+    min_groups: int = 1,
+    wide: int = WIDE_GROUP,
+    block: int = MEMBERS_PER_BLOCK,
 ) -> DataFrame:
-    """One row per ``earlier`` and ``later`` item that some group holds in strictly that order.
+    """One row per ``earlier`` and ``later`` item that ``min_groups`` hold in strictly that order.
+
+    ``groups`` counts those groups, ``distance`` sums their differences in position, and
+    ``reverse_groups`` counts the groups with the opposite order. Items and positions are longs, and
+    an item has one position per group, so the item dictionary bounds the size of a group. With the
+    item as its own position, this counts unordered co-occurrence.
+    """
+    if min_groups < 1:
+        raise ValueError("a pair must be required to occur at least once")
+    member = F.struct(F.col(position).alias("position"), F.col(item).alias("item"))
+    groups = materialize(
+        members.groupBy(group).agg(F.sort_array(F.collect_set(member)).alias("members"))
+    )
+    set_aside = widest_rows(groups, group, "members", wide, min(min_groups - 1, MAX_SET_ASIDE))
+
+    # Both orders of a pair meet in one row: "up" has the lower item first, "down" the higher.
+    up = F.col("earlier") < F.col("later")
+    pairs = (
+        _multiply(groups.where(~F.col(group).isin(set_aside)).select("members"), block)
+        .groupBy(
+            F.least("earlier", "later").alias("low"), F.greatest("earlier", "later").alias("high")
+        )
+        .agg(
+            *(
+                F.sum(F.when(in_order, F.col(total)).otherwise(0)).alias(f"{way}_{total}")
+                for way, in_order in {"up": up, "down": ~up}.items()
+                for total in ("groups", "distance")
+            )
+        )
+    )
+    for group_id in set_aside:
+        pairs = _add_group(pairs, groups.where(F.col(group) == group_id).select(F.inline("members")))
+    each_way = """stack(2,
+        low, high, up_groups, up_distance, down_groups,
+        high, low, down_groups, down_distance, up_groups
+    ) AS (earlier, later, groups, distance, reverse_groups)"""
+    return pairs.selectExpr(each_way).where(F.col("groups") >= min_groups)
 
-    ``groups`` counts those groups and ``distance`` sums the differences in position. Items and
-    positions are longs, and an item has one position per group, so the item dictionary bounds the
-    size of a group. With the item as its own position, this counts unordered co-occurrence.
+
+def _add_group(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Count one more group into those pairs of which it holds both items."""
+    step = F.col("high_at") - F.col("low_at")
+    totals = {}
+    for way, distance in {"up": step, "down": -step}.items():
+        totals[f"{way}_groups"] = F.col(f"{way}_groups") + F.when(distance > 0, 1).otherwise(0)
+        totals[f"{way}_distance"] = F.col(f"{way}_distance") + F.greatest(distance, F.lit(0))
+    return (
+        pairs.join(members.toDF("low_at", "low"), "low", "left")
+        .join(members.toDF("high_at", "high"), "high", "left")
+        .withColumns(totals)
+        .drop("low_at", "high_at")
+    )
+
+
+def _multiply(groups: DataFrame, block: int) -> DataFrame:
+    """The non-zero cells of each block's product, from one sorted list of members per row.
+
+    The steps are nested so that they travel with the task, and executors need no installation.
     """
 
     def blocks(batches):
@@ -35,16 +104,17 @@ def count_followers(
             yield pa.concat_arrays(pending)
 
     def product_rows(lists):
+        # A member's followers lie from the next higher position to the end of its group.
         positions, items = (field.to_numpy() for field in lists.flatten().flatten())
         sizes = lists.value_lengths().to_numpy()
-        group_end = np.repeat(np.cumsum(sizes), sizes)
-        steps = np.append((np.diff(positions) != 0) | (np.diff(group_end) != 0), True)
-        first_later = (np.flatnonzero(steps) + 1)[np.cumsum(steps) - steps]
+        ends = np.repeat(np.cumsum(sizes), sizes)
+        last_of_tie = np.append((np.diff(positions) != 0) | (np.diff(ends) != 0), True)
+        starts = (np.flatnonzero(last_of_tie) + 1)[np.cumsum(last_of_tie) - last_of_tie]
 
         by_item = np.argsort(items, kind="stable")
         for at in np.split(by_item, np.flatnonzero(np.diff(items[by_item])) + 1):
-            lengths = group_end[at] - first_later[at]
-            later = np.repeat(group_end[at] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+            lengths = ends[at] - starts[at]
+            later = np.repeat(ends[at] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
             others, cell, counts = np.unique(items[later], return_inverse=True, return_counts=True)
             distances = np.bincount(cell, positions[later] - np.repeat(positions[at], lengths))
             yield np.full(len(others), items[at[0]]), others, counts, distances.astype(float)
@@ -65,12 +135,4 @@ def count_followers(
         if cells:
             yield as_batch(pending)
 
-    member = F.struct(F.col(position).alias("position"), F.col(item).alias("item"))
-    return (
-        members.groupBy(group)
-        .agg(F.sort_array(F.collect_set(member)).alias("members"))
-        .select("members")
-        .mapInArrow(multiply, "earlier long, later long, groups long, distance double")
-        .groupBy("earlier", "later")
-        .agg(F.sum("groups").alias("groups"), F.sum("distance").alias("distance"))
-    )
+    return groups.mapInArrow(multiply, "earlier long, later long, groups long, distance double")

@@ -1,6 +1,7 @@
 """Small operations on whole frames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows for the actions of one block. Unlike a checkpoint, this leaves nothing behind."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -27,6 +38,19 @@ def sort_if(ordered: bool, rows: DataFrame, *columns: str) -> DataFrame:
     return rows.orderBy(*map(F.asc_nulls_last, columns)) if ordered else rows
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows between the least and the greatest of the others, so a scan can skip whole files."""
+    bounds = others.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)
+    return rows.where(F.col(column).between(low, high))
+
+
+def widest_rows(rows: DataFrame, key: str, array: str, above: int, most: int) -> list:
+    """The keys of at most ``most`` rows whose arrays are the longest, and longer than ``above``."""
+    wide = rows.select(key, F.size(array).alias("_size")).where(F.col("_size") > above)
+    return [row[key] for row in wide.orderBy(F.desc("_size"), key).take(most)]
+
+
 def repeat_rows(
     rows: DataFrame, copies: str, number: str, chunk: int = COPIES_PER_CHUNK
 ) -> DataFrame:

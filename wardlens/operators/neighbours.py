@@ -5,15 +5,22 @@ just that subset with them. So a few *leaders* stand in for all holders of a sub
 there are: any set's true best partners lead the very subset that they share with it. The search
 visits shared subsets of one item, two items and so on, and extends only those with more holders
 than leaders. Run to its end it is exact; the last levels usually change next to nothing.
+
+A huge set has too many subsets, so the few widest are instead compared with all sets directly.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.frames import materialize
+from wardlens.operators.frames import materialize, union_all, widest_rows
+
+WIDE_SET = 100
+MAX_WIDE_SETS = 8
 
 
-def nearest_sets(sets: DataFrame, k: int, min_gain: float | None = None) -> DataFrame:
+def nearest_sets(
+    sets: DataFrame, k: int, min_gain: float | None = None, wide: int = WIDE_SET
+) -> DataFrame:
     """Up to ``k`` partners per set: ``id``, ``place``, ``partner`` and their exact ``similarity``.
 
     ``sets`` has a unique ``id``, an ``owner`` and an array of distinct ``items``. Partners have
@@ -21,15 +28,14 @@ def nearest_sets(sets: DataFrame, k: int, min_gain: float | None = None) -> Data
     raises the summed similarities by less than that share.
     """
     sets = materialize(sets.withColumn("size", F.size("items")))
-    holders = sets.select(
-        "id", "owner", "size", F.lit(0).alias("stem"), F.explode("items").alias("item")
-    )
-    best, total = None, 0.0
+    wide_ids = widest_rows(sets, "id", "items", wide, MAX_WIDE_SETS)
+    members = sets.select("id", "owner", "size", F.explode("items").alias("item"))
+    holders = members.where(~F.col("id").isin(wide_ids)).withColumn("stem", F.lit(0))
+    known, total = [_compare_directly(members, wide_ids)] if wide_ids else [], 0.0
     while True:
-        holders = holders.withColumn("subset", F.xxhash64("stem", "item"))
-        met = materialize(holders.join(_leaders(holders, k).hint("merge"), "subset"))
-        found = _compare(met, sets)
-        best = materialize(_top(found if best is None else found.union(best.drop("place")), k))
+        met = materialize(_meet_leaders(holders, k))
+        best = materialize(_top(union_all([_compare(met, sets), *known]), k))
+        known = [best.drop("place")]
 
         previous, total = total, best.agg(F.sum("similarity")).first()[0] or 0.0
         crowded = met.where("crowded")
@@ -38,6 +44,15 @@ def nearest_sets(sets: DataFrame, k: int, min_gain: float | None = None) -> Data
         holders = _extend(crowded)
 
 
+def _meet_leaders(holders: DataFrame, k: int) -> DataFrame:
+    """Add the other owners' leaders of each held subset, which is a ``stem`` and one more item."""
+    keyed = holders.withColumn("subset", F.xxhash64("stem", "item"))
+    partners = F.filter("leaders", lambda leader: leader["owner"] != F.col("owner"))["id"]
+    return keyed.join(_leaders(keyed, k).hint("merge"), "subset").select(
+        *holders.columns, "crowded", partners.alias("partners")
+    )
+
+
 def _leaders(holders: DataFrame, k: int) -> DataFrame:
     """Per subset with several owners, enough of its smallest holders to give any owner k others.
 
@@ -64,21 +79,37 @@ def _leaders(holders: DataFrame, k: int) -> DataFrame:
 
 def _compare(met: DataFrame, sets: DataFrame) -> DataFrame:
     """The similarity of every set to the leaders that it met."""
-    own = sets.select("id", "items").hint("shuffle_hash")
-    others = sets.selectExpr("id AS partner", "items AS partner_items").hint("shuffle_hash")
     shared = F.size(F.array_intersect("items", "partner_items"))
-    either = F.size("items") + F.size("partner_items") - shared
     return (
-        met.select("id", "owner", F.explode("leaders").alias("leader"))
-        .where("leader.owner != owner")
-        .selectExpr("id", "leader.id AS partner")
+        met.select("id", F.explode("partners").alias("partner"))
         .distinct()
-        .join(others, "partner")
-        .join(own, "id")
-        .select("id", "partner", (shared / either).alias("similarity"))
+        .join(_as_partners(sets), "partner")
+        .join(sets, "id")
+        .withColumn("shared", shared)
+        .select("id", "partner", _jaccard())
+    )
+
+
+def _compare_directly(members: DataFrame, wide_ids: list) -> DataFrame:
+    """The similarity, both ways, of a few sets to every set that they share an item with."""
+    return (
+        members.join(_as_partners(members.where(F.col("id").isin(wide_ids))), "item")
+        .where("owner != partner_owner")
+        .groupBy("id", "size", "partner", "partner_size")
+        .agg(F.count("*").alias("shared"))
+        .select(F.expr("stack(2, id, partner, partner, id) AS (id, partner)"), _jaccard())
     )
 
 
+def _as_partners(sets: DataFrame) -> DataFrame:
+    prefixed = {column: f"partner_{column}" for column in ("owner", "size", "items")}
+    return sets.withColumnsRenamed({"id": "partner", **prefixed})
+
+
+def _jaccard() -> Column:
+    return F.expr("shared / (size + partner_size - shared) AS similarity")
+
+
 def _top(pairs: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "partner")
     ranked = pairs.withColumn("place", F.dense_rank().over(best_first))

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.clinical import has_died
+from wardlens.functions.clinical import has_died, has_several_codes
 from wardlens.functions.columns import finite_or_null
 from wardlens.functions.terms import contains_term
 from wardlens.operators.frames import materialize
@@ -31,14 +31,14 @@ def cohort_attrition(spark: SparkSession, source: Source, term: str = "kidney")
     diagnosed = listed_diagnoses(tables, entries).groupBy("hadm_id").agg(
         F.bool_or("sepsis").alias("sepsis"),
         F.bool_or("has_term").alias("has_term"),
-        F.count_distinct("icd_code").alias("codes"),
+        has_several_codes().alias("several_codes"),
     )
     stays = with_ventilated(tables, tables["icustays"]).join(diagnosed, "hadm_id", "left")
     criteria = [
         F.lit(True),
         F.col("has_admission") & F.col("has_patient"),
         F.col("sepsis"),
-        F.col("codes") > 1,
+        F.col("several_codes"),
         F.col("has_term"),
         F.col("ventilated"),
         has_died(),

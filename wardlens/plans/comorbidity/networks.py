@@ -17,17 +17,15 @@ def diagnosis_cooccurrence(spark: SparkSession, source: Source, min_together: in
     """Pairs of diagnoses coded in the same admissions, with their lift over what chance would give."""
     coded, diagnoses = _numbered_diagnoses(open_tables(spark, source))
     population = coded.select("hadm_id").distinct().count()
-    pairs = _coded_together(coded, diagnoses, min_together)
-    a, b = F.least("one", "other"), F.greatest("one", "other")
-    expected = a["admission_count"].cast("double") * b["admission_count"]
-    return pairs.select(
-        a["diagnosis"].alias("diagnosis_a"),
-        b["diagnosis"].alias("diagnosis_b"),
+    pairs = _coded_together(coded, diagnoses, min_together).select(
+        F.col("one.diagnosis").alias("diagnosis_a"),
+        F.col("other.diagnosis").alias("diagnosis_b"),
         "together",
-        a["admission_count"].alias("count_a"),
-        b["admission_count"].alias("count_b"),
-        (F.col("together") * float(population) / expected).alias("lift"),
+        F.col("one.admission_count").alias("count_a"),
+        F.col("other.admission_count").alias("count_b"),
     )
+    by_chance = F.col("count_a").cast("double") * F.col("count_b")
+    return pairs.withColumn("lift", F.col("together") * float(population) / by_chance)
 
 
 def diagnosis_sequences(spark: SparkSession, source: Source, min_patients: int = 3) -> DataFrame:
@@ -43,29 +41,13 @@ def diagnosis_sequences(spark: SparkSession, source: Source, min_patients: int =
         .groupBy("subject_id", "diagnosis_no")
         .agg(whole_periods(epoch(), F.min("admittime"), MICROSECOND).alias("onset"))
     )
-    ordered = count_followers(onsets, "subject_id", "diagnosis_no", "onset")
-
-    # Both orders of a pair meet in one row, from which each learns the other's count.
-    rising = F.col("earlier") < F.col("later")
-    both_ways = ordered.groupBy(
-        F.least("earlier", "later").alias("low"), F.greatest("earlier", "later").alias("high")
-    ).agg(
-        F.sum(F.when(rising, F.col("groups")).otherwise(0)).alias("up"),
-        F.sum(F.when(rising, F.col("distance"))).alias("up_distance"),
-        F.sum(F.when(~rising, F.col("groups")).otherwise(0)).alias("down"),
-        F.sum(F.when(~rising, F.col("distance"))).alias("down_distance"),
-    )
-    each_way = """stack(2,
-        low, high, up, up_distance, down,
-        high, low, down, down_distance, up
-    ) AS (earlier, later, patients, distance, reverse_patients)"""
-    frequent = both_ways.selectExpr(each_way).where(F.col("patients") >= max(min_patients, 1))
-    return _with_ends(frequent, diagnoses).select(
+    ordered = count_followers(onsets, "subject_id", "diagnosis_no", "onset", min_patients)
+    return _with_ends(ordered, diagnoses).select(
         F.col("one.diagnosis").alias("diagnosis_from"),
         F.col("other.diagnosis").alias("diagnosis_to"),
-        "patients",
-        (F.col("distance") / F.col("patients") / (DAY / MICROSECOND)).alias("mean_days"),
-        "reverse_patients",
+        F.col("groups").alias("patients"),
+        (F.col("distance") / F.col("groups") / (DAY / MICROSECOND)).alias("mean_days"),
+        F.col("reverse_groups").alias("reverse_patients"),
     )
 
 
@@ -126,9 +108,8 @@ def _of_common(coded: DataFrame, diagnoses: DataFrame, min_count: int) -> DataFr
 
 def _coded_together(coded: DataFrame, diagnoses: DataFrame, min_together: int) -> DataFrame:
     common = _of_common(coded, diagnoses, min_together)
-    pairs = count_followers(common, "hadm_id", "diagnosis_no", position="diagnosis_no")
-    frequent = pairs.withColumnRenamed("groups", "together").where(F.col("together") >= min_together)
-    return _with_ends(frequent, diagnoses)
+    pairs = count_followers(common, "hadm_id", "diagnosis_no", "diagnosis_no", min_together)
+    return _with_ends(pairs.withColumnRenamed("groups", "together"), diagnoses)
 
 
 def _with_ends(pairs: DataFrame, diagnoses: DataFrame) -> DataFrame:

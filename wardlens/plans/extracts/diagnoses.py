@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.clinical import has_several_codes
 from wardlens.functions.terms import contains_term
 from wardlens.operators.frames import sort_if
 from wardlens.operators.joins import spread_join
@@ -52,8 +53,8 @@ def icu_stays_by_diagnosis(
 def multi_diagnosis_admissions(spark: SparkSession, source: Source) -> DataFrame:
     """The ICU admissions with at least two distinct listed codes, whatever their versions."""
     tables = open_tables(spark, source)
-    codes = listed_diagnoses(tables).groupBy("hadm_id").agg(F.count_distinct("icd_code").alias("codes"))
-    return icu_admissions(tables, codes.where(F.col("codes") > 1))
+    coded = listed_diagnoses(tables).groupBy("hadm_id").agg(has_several_codes().alias("several"))
+    return icu_admissions(tables, coded.where("several"))
 
 
 def icu_admissions(tables: ClinicalTables, admissions: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from wardlens.sources import ClinicalTables
 STAY_IDS = ["subject_id", "hadm_id", "stay_id"]
 DIAGNOSIS = ["icd_code", "icd_version"]
 SERIES = ["stay_id", "itemid"]
+# Time comes first because Spark sorts fastest when the leading key seldom ties.
+MOMENT = ["charttime", *SERIES]
 NORMAL_RANGE = ["lownormalvalue", "highnormalvalue"]
 
 SubjectIds = Iterable[int] | DataFrame | None

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.clinical import is_vital_sign, winning_reading
 from wardlens.functions.columns import holds, is_finite
 from wardlens.operators.joins import spread_join
-from wardlens.plans.records import SERIES, chart_rows, with_vital_type
+from wardlens.plans.records import MOMENT, SERIES, chart_rows, with_vital_type
 from wardlens.session import map_concurrently
 from wardlens.sinks.folders import Folder, Location
 from wardlens.sinks.stored_table import StoredTable
@@ -38,7 +38,7 @@ def vital_signs_cleaned(
     current = (
         judge(charted.drop("subject_id", "hadm_id", "valuetext"))
         .where(F.col("reason").isNull())
-        .groupBy(*SERIES, "charttime")
+        .groupBy(MOMENT)
         .agg(winning_reading()["valuenum"].alias("valuenum"), F.count("*").alias("versions"))
     )
     value, unit = F.col("valuenum"), F.col("unitname")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.functions import clinical
 from wardlens.functions.columns import holds
 from wardlens.functions.times import DAY, HOUR, MICROSECOND, time_slice, whole_periods
-from wardlens.plans.records import NORMAL_RANGE, SERIES, vital_readings, with_vital_type
+from wardlens.plans.records import MOMENT, NORMAL_RANGE, SERIES, vital_readings, with_vital_type
 from wardlens.sources import ClinicalTables, Source, open_tables
 
 SERIES_DAY = [*SERIES, "day"]
@@ -138,7 +138,7 @@ def vitals_time_weighted(
 
 def _current_values(tables: ClinicalTables) -> DataFrame:
     """One value per stay, item and time: the last correction."""
-    moments = vital_readings(tables).groupBy(*SERIES, "charttime")
+    moments = vital_readings(tables).groupBy(MOMENT)
     return moments.agg(clinical.winning_reading()["valuenum"].alias("valuenum"))
 
 

@@ -3,29 +3,32 @@
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.sinks.folders import Folder, Location
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Version:
+    """The content of a version file."""
+
     schema: dict
-    parts: list[str]
-    labels: list[str]
+    key: list[str]
+    parts: list[str] = field(default_factory=list)
+    progress: object = None
 
 
 class StoredTable:
     """Parquet folders plus numbered version files that say which folders are current.
 
     Every change writes a new folder and then a version file, so a stop at any point leaves the
-    previous version intact. An upsert writes only the changed rows; ``read`` lets them supersede
-    older rows of the same key. There must be one writer at a time.
+    previous version intact. Adding rows writes only those rows. If the table has a ``key``, they
+    supersede all older rows with the same (non-null) key. There must be one writer at a time.
 
     With a ``schema``, a table that has not been written yet reads as empty.
     """
@@ -44,12 +47,12 @@ class StoredTable:
         self._version_no = 0
 
     def exists(self) -> bool:
-        return self._current() is not None
+        return self._latest_version_no() > 0
 
-    def labels(self) -> list[str]:
-        """The labels of all upserts so far, by which a resumed job knows what is done."""
+    def progress(self) -> object:
+        """What the last change recorded, by which a resumed job knows how far it got."""
         version = self._current()
-        return version.labels if version else []
+        return version.progress if version else None
 
     def current_folders(self) -> list[str]:
         """The data folders in use. A retention job may clear the others once their readers end."""
@@ -57,46 +60,56 @@ class StoredTable:
         return [self._folder.child(part).uri for part in version.parts] if version else []
 
     def read(self) -> DataFrame:
-        version = self._current()
-        if version:
-            return self._combine(version.parts, StructType.fromJson(version.schema))
+        """The current rows. Later changes to the table do not affect the frame."""
+        if version := self._current():
+            return self._combine(version, version.parts)
         if self._schema is None:
             raise FileNotFoundError(f"nothing has been stored at {self._folder.uri}")
         return self._folder.spark.read.schema(self._schema).parquet()
 
     def replace(self, rows: DataFrame) -> None:
-        self._commit(_Version(rows.schema.jsonValue(), [self._write(rows)], []))
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Let the rows take the place of all stored rows that have one of their (non-null) keys."""
-        if not self._key:
-            raise ValueError("only a table with a key can be updated")
-        version = self._current() or _Version(rows.schema.jsonValue(), [], [])
-        parts = [*version.parts, self._write(rows)]
-        if len(parts) > self._max_parts:
-            parts = self._compact(parts, StructType.fromJson(version.schema))
-        labels = version.labels if label is None else [*version.labels, label]
-        self._commit(_Version(version.schema, parts, labels))
-
-    def _combine(self, parts: list[str], schema: StructType) -> DataFrame:
+        self._commit(_Version(rows.schema.jsonValue(), self._key, [self._write(rows)]))
+
+    def add(self, rows: DataFrame, progress: object = None) -> None:
+        """Append or upsert rows, and in the same step record any JSON value as ``progress``."""
+        version = self._current() or _Version(rows.schema.jsonValue(), self._key)
+        version.parts.append(self._write(rows))
+        version.progress = progress
+        if len(version.parts) > self._max_parts:
+            self._compact(version)
+        self._commit(version)
+
+    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a stream's batch, unless it is a replay of one that was added."""
+        last_batch_id = self.progress()
+        if last_batch_id is None or batch_id > last_batch_id:
+            self.add(rows, progress=batch_id)
+
+    def _combine(self, version: _Version, parts: list[str]) -> DataFrame:
         """The newest rows of each key. The large first part is only filtered, never ranked."""
-        reader = self._folder.spark.read.schema(schema)
-        base, *updates = (reader.parquet(f"{self._folder.uri}/{part}") for part in parts)
-        if not updates:
-            return base
-        if not self._key:
-            raise ValueError(f"the table at {self._folder.uri} must be opened with its key")
+        reader = self._folder.spark.read.schema(StructType.fromJson(version.schema))
+        paths = [f"{self._folder.uri}/{part}" for part in parts]
+        if len(paths) == 1 or not version.key:
+            return reader.parquet(*paths)
+        base, *updates = map(reader.parquet, paths)
         numbered = (part.withColumn("_part", F.lit(no)) for no, part in enumerate(updates))
         changes = reduce(DataFrame.unionByName, numbered)
-        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_part")))
-        newest = changes.withColumn("_age", age).where("_age = 1").select(schema.names)
-        return newest.unionByName(base.join(changes, self._key, "left_anti"))
-
-    def _compact(self, parts: list[str], schema: StructType) -> list[str]:
-        """Fold the updates together; rewrite the first part only once they rival it in size."""
-        base_size, *update_sizes = (self._folder.child(part).size_in_bytes() for part in parts)
-        kept = 1 if sum(update_sizes) < base_size / 4 else 0
-        return [*parts[:kept], self._write(self._combine(parts[kept:], schema))]
+        unchanged = base.join(changes, version.key, "left_anti")
+        if len(updates) > 1:
+            age = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_part")))
+            changes = changes.withColumn("_age", age).where("_age = 1")
+        return changes.select(base.columns).unionByName(unchanged)
+
+    def _compact(self, version: _Version) -> None:
+        """Fold the newest parts into one, going back only while they rival the part before them.
+
+        A row is thus rewritten a logarithmic number of times, however long the table lives.
+        """
+        sizes = [self._folder.child(part).size_in_bytes() for part in version.parts]
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        version.parts[first:] = [self._write(self._combine(version, version.parts[first:]))]
 
     def _write(self, rows: DataFrame) -> str:
         part = f"data/{uuid.uuid4().hex}"
@@ -128,6 +141,11 @@ class StoredTable:
         return f"_versions/{version_no:012d}.json"
 
 
+def read_table(spark: SparkSession, location: Location) -> DataFrame:
+    """The current rows of a table that a job has stored."""
+    return StoredTable(Folder(spark, location)).read()
+
+
 def publish(rows: DataFrame, output: Location | None, label: str) -> DataFrame:
     """Make the rows the content of the table at ``output``, and read them back from there."""
     table = StoredTable(Folder.for_output(rows.sparkSession, output, label))

@@ -1,7 +1,9 @@
 """Tables in files, or behind any other Spark data source."""
 
+import re
 import uuid
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,16 @@ CSV_OPTIONS = {
 }
 DEFAULT_OPTIONS = {"csv": CSV_OPTIONS, "json": {"mode": "FAILFAST"}}
 
+# The Parquet type in which each declared type is stored.
+PARQUET_TYPES = {
+    "bigint": "int64",
+    "date": "int32",
+    "double": "double",
+    "int": "int32",
+    "string": "binary",
+    "timestamp_ntz": "int64",
+}
+
 
 def from_files(
     spark: SparkSession,
@@ -49,11 +61,28 @@ def from_files(
         if format == "json":
             _require_json_keys(spark, path, table)
             return reader.schema(SCHEMAS[table]).load(path)
+        if format == "parquet":
+            as_declared = spark.read.options(**settings).schema(SCHEMAS[table]).parquet(path)
+            if _is_stored_as_declared(as_declared):
+                return as_declared
         return reader.load(path)
 
     return ClinicalTables(read)
 
 
+def _is_stored_as_declared(rows: DataFrame) -> bool:
+    """Whether the first file's footer has every column in its type. Asking Spark would cost a job."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(files):
+        return False
+    footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(
+        spark._jsc.hadoopConfiguration(),
+        getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(files[0])),
+    )
+    stored = set(re.findall(r"(?:optional|required) (\w+) (\w+)", str(footer.getFileMetaData().getSchema())))
+    return all((PARQUET_TYPES[kind], name) in stored for name, kind in rows.dtypes)
+
+
 def _line_end(spark: SparkSession, path: str) -> str:
     """The header's line end. Left to find it, the parser also rewrites line ends inside values."""
     header = spark.read.text(path, lineSep="\n").first()

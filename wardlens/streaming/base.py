@@ -1,12 +1,18 @@
-"""What all streaming jobs share: the file source, checkpoints, and the two kinds of sink."""
+"""What all streaming jobs share: the file source, checkpoints, and the ways to keep state.
+
+State with one entry per stay or admission lives in Spark's state store. State with one entry per
+reading would outgrow any store, since no watermark may evict it, so it lives in Parquet.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardlens.operators.frames import cached, within_range_of
 from wardlens.sinks.folders import Folder, Location
 from wardlens.sinks.stored_table import StoredTable
 from wardlens.sources import SCHEMAS, ClinicalTables, Source, open_tables
@@ -26,38 +32,31 @@ def read_arrivals(
 class StreamJob(ABC):
     """A job that follows one table as a stream while the others in ``source`` stand still.
 
-    Its result and its checkpoints lie under ``output``. A job made with the same folder resumes
+    Its result and its checkpoint lie under ``output``. A job made with the same folder resumes
     where the last one stopped, without losing or doubling a row.
     """
 
     follows = "chartevents"
-    columns: str
 
     def __init__(self, spark: SparkSession, source: Source, output: Location | None = None):
         self.spark = spark
         self.folder = Folder.for_output(spark, output, type(self).__name__)
         self._tables = open_tables(spark, source)
 
-    def start(self, arrivals: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start on a stream of the followed table; ``trigger`` is as for ``writeStream.trigger``."""
-        writers = self._writers(self._tables.replacing(**{self.follows: arrivals}))
-        with _state_on_disk(self.spark):
-            return [
-                (writer.trigger(**trigger) if trigger else writer)
-                .option("checkpointLocation", self.folder.child(f"checkpoints/{name}").uri)
-                .start()
-                for name, writer in writers.items()
-            ]
+    def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
+        """Start on a stream of the followed table, with the options of ``writeStream.trigger``."""
+        writer = self._writer(self._tables.replacing(**{self.follows: arrivals}))
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return writer.start(checkpointLocation=self.folder.child("checkpoint").uri)
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process all that has arrived, batch by batch, then stop and return the result."""
-        queries = self.start(arrivals, availableNow=True)
+        query = self.start(arrivals, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.read()
 
     @abstractmethod
@@ -65,58 +64,75 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
 
     @abstractmethod
-    def _writers(self, tables: ClinicalTables) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries by name, given tables of which one is the stream."""
+    def _writer(self, tables: ClinicalTables) -> DataStreamWriter:
+        """The streaming query, given tables of which one is the stream."""
 
 
-class AppendingJob(StreamJob):
-    """A job whose rows never change once written. Spark's file sink makes that exactly-once."""
+class StoredTableJob(StreamJob):
+    """A job whose result is a ``StoredTable`` with these ``columns`` and this ``key``, if any."""
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(self.folder.child("table").uri)
+    columns: str
+    key: list[str] = []
 
-    @abstractmethod
-    def _rows(self, tables: ClinicalTables) -> DataFrame:
-        """The stream of new rows."""
+    def read(self) -> DataFrame:
+        return self._table().read()
 
-    def _writers(self, tables: ClinicalTables) -> dict[str, DataStreamWriter]:
-        return {"table": append_to(self._rows(tables), self.folder.child("table"))}
+    def _table(self) -> StoredTable:
+        return StoredTable(self.folder.child("table"), self.key, self.columns)
 
 
-class UpdatingJob(StreamJob):
+class AggregatingJob(StoredTableJob):
     """A job that aggregates in Spark's state store and upserts the rows that a batch changed.
 
     A batch that is replayed after a stop writes the same rows for the same keys again.
     """
 
-    key: list[str]
-
-    def read(self) -> DataFrame:
-        return self._table().read()
+    def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
+        with _state_off_the_heap(self.spark):
+            return super().start(arrivals, **trigger)
 
     @abstractmethod
-    def _rows(self, tables: ClinicalTables) -> DataFrame:
+    def _aggregate(self, tables: ClinicalTables) -> DataFrame:
         """The streaming aggregate."""
 
-    def _table(self) -> StoredTable:
-        return StoredTable(self.folder.child("table"), self.key, self.columns)
-
-    def _writers(self, tables: ClinicalTables) -> dict[str, DataStreamWriter]:
+    def _writer(self, tables: ClinicalTables) -> DataStreamWriter:
         table = self._table()
-        updates = self._rows(tables).writeStream.outputMode("update")
-        return {"table": updates.foreachBatch(lambda changed, _: table.upsert(changed))}
+        updates = self._aggregate(tables).writeStream.outputMode("update")
+        return updates.foreachBatch(lambda changed, _: table.add(changed))
 
 
-def append_to(rows: DataFrame, folder: Folder) -> DataStreamWriter:
-    return rows.writeStream.format("parquet").option("path", folder.uri)
+class ReadingLog:
+    """The distinct readings that a stream has seen, each with the batch that first brought it.
 
+    ``group`` names the columns by which readings belong together, and begins with a time.
+    """
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries that start now keep state in RocksDB, unless the session names a store.
+    def __init__(self, folder: Folder, group: list[str]):
+        self._table = StoredTable(folder)
+        self._group = group
+
+    @contextmanager
+    def groups_touched(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """All distinct readings, old and new, of the groups that a batch touches, with ``is_new``.
+
+        Only stored files within the batch's time span are read. The new readings are logged when
+        the block ends, and a replay of the batch finds the same ones new.
+        """
+        seen = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if self._table.exists():
+            nearby = within_range_of(self._table.read(), batch, self._group[0])
+            touched = batch.select(self._group).distinct()
+            seen = seen.unionByName(nearby.join(touched, self._group, "left_semi"))
+        distinct = seen.groupBy(batch.columns).agg(F.min("batch_id").alias("batch_id"))
+        is_new = F.col("batch_id") == batch_id
+        with cached(distinct):
+            yield distinct.select(*batch.columns, is_new.alias("is_new"))
+            self._table.add_batch(distinct.where(is_new), batch_id)
 
-    State is never evicted, since any row may still be late, so it must not live on the heap.
-    """
+
+@contextmanager
+def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """Have queries that start now keep their state in RocksDB, unless the session names a store."""
     if spark.conf.get(STATE_STORE_SETTING, None):
         yield
         return

@@ -4,17 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.operators.frames import within_range_of
+from wardlens.plans.records import MOMENT
 from wardlens.sinks.folders import Folder
 from wardlens.sinks.stored_table import StoredTable
 from wardlens.sources.schemas import SCHEMAS, conform
 
-KEY = ["stay_id", "itemid", "charttime"]
-
 # The row that is greatest in these columns wins. As that is a total order, neither the order of the
 # deliveries nor a repeat of one can change the outcome.
 PRECEDENCE = ["storetime", "valuenum", "valuetext", "valueuom", "subject_id", "hadm_id"]
 
-COLUMNS = [*KEY, "subject_id", "hadm_id", "storetime", "valuetext", "valuenum", "valueuom"]
+COLUMNS = [
+    "stay_id",
+    "itemid",
+    "charttime",
+    "subject_id",
+    "hadm_id",
+    "storetime",
+    "valuetext",
+    "valuenum",
+    "valueuom",
+]
 
 
 class ChartValueTable:
@@ -22,15 +32,19 @@ class ChartValueTable:
 
     def __init__(self, folder: Folder):
         schema = StructType([SCHEMAS["chartevents"][column] for column in COLUMNS])
-        self._table = StoredTable(folder.child("table"), KEY, schema)
+        self._table = StoredTable(folder.child("table"), MOMENT, schema)
         self._quarantine = folder.child("quarantine")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def merged(self) -> list[str]:
+        """The names of the deliveries that the table holds."""
+        return self._table.progress() or []
+
     def read_quarantine(self) -> DataFrame:
         """The rows of all merged deliveries that had no ``charttime``."""
-        folders = [self._quarantine.child(name).uri for name in self._table.labels()]
+        folders = [self._quarantine.child(name).uri for name in self.merged()]
         return self._quarantine.spark.read.schema(SCHEMAS["chartevents"]).parquet(*folders)
 
     def merge(self, name: str, delivery: DataFrame) -> None:
@@ -38,20 +52,16 @@ class ChartValueTable:
 
         After a stop, offer all deliveries again under their names, and the unfinished one is redone.
         """
-        if name in self._table.labels():
+        merged = self.merged()
+        if name in merged:
             return
         delivery = conform("chartevents", delivery)
         self._quarantine.write_once(name, delivery.where(F.col("charttime").isNull()))
 
         timed = delivery.dropna(subset="charttime")
-        changes = timed.groupBy(KEY).agg(F.max(F.struct(*PRECEDENCE)).alias("offered"))
+        changes = timed.groupBy(MOMENT).agg(F.max(F.struct(*PRECEDENCE)).alias("offered"))
         if self._table.exists():
-            stored = self._stored_during(timed).select(*KEY, F.struct(*PRECEDENCE).alias("stored"))
-            changes = changes.join(stored, KEY, "left").where("stored IS NULL OR offered > stored")
-        self._table.upsert(changes.select(*KEY, "offered.*").select(COLUMNS), label=name)
-
-    def _stored_during(self, delivery: DataFrame) -> DataFrame:
-        """The stored rows within the delivery's time span, so that the scan skips older files."""
-        span = delivery.agg(F.min("charttime").cast("string"), F.max("charttime").cast("string"))
-        first, last = (F.lit(time).cast("timestamp_ntz") for time in span.first())
-        return self._table.read().where(F.col("charttime").between(first, last))
+            nearby = within_range_of(self._table.read(), timed, "charttime")
+            stored = nearby.select(*MOMENT, F.struct(*PRECEDENCE).alias("stored"))
+            changes = changes.join(stored, MOMENT, "left").where("stored IS NULL OR offered > stored")
+        self._table.add(changes.select(*MOMENT, "offered.*").select(COLUMNS), progress=[*merged, name])

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from wardlens.plans.records import STAY_IDS, listed_diagnoses, sepsis_dictionary
 from wardlens.sources import ClinicalTables
-from wardlens.streaming.base import UpdatingJob
+from wardlens.streaming.base import AggregatingJob
 
 
-class SepsisCohortStream(UpdatingJob):
+class SepsisCohortStream(AggregatingJob):
     """The ICU stays with sepsis and several codes, each with all its admission's codes so far.
 
     Codes are remembered for every admission, since a sepsis code may come months after the rest.
@@ -18,7 +18,7 @@ class SepsisCohortStream(UpdatingJob):
     key = ["stay_id"]
     columns = "subject_id long, hadm_id long, stay_id long, num_diagnoses long, icd_codes array<string>"
 
-    def _rows(self, tables: ClinicalTables) -> DataFrame:
+    def _aggregate(self, tables: ClinicalTables) -> DataFrame:
         return (
             listed_diagnoses(tables, sepsis_dictionary(tables))
             .groupBy("hadm_id")

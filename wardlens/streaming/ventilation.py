@@ -38,7 +38,7 @@ class VentilationSessionTable:
         if self._runs.exists():
             touched = spans.select(STAY_IDS).distinct()
             spans = spans.unionByName(self._runs.read().join(touched, STAY_IDS, "left_semi"))
-        self._runs.upsert(merge_spans(spans, STAY_IDS, self._gap))
+        self._runs.add(merge_spans(spans, STAY_IDS, self._gap))
 
     def refresh(self, events: DataFrame) -> DataFrame:
         """Apply events, and list every session of before or after as kept, removed or added."""
@@ -60,7 +60,7 @@ class VentilationSessionsStream(StreamJob):
     def _table(self) -> VentilationSessionTable:
         return VentilationSessionTable(self.folder.child("table"))
 
-    def _writers(self, tables: ClinicalTables) -> dict[str, DataStreamWriter]:
+    def _writer(self, tables: ClinicalTables) -> DataStreamWriter:
         table = self._table()
         events = ventilation_events(self.spark, tables)
-        return {"table": events.writeStream.foreachBatch(lambda batch, _: table.apply(batch))}
+        return events.writeStream.foreachBatch(lambda batch, _: table.apply(batch))

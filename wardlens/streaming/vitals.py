@@ -10,54 +10,35 @@ from wardlens.plans.extracts.vital_signs import vital_signs
 from wardlens.plans.records import (
     NORMAL_RANGE,
     SERIES,
-    chart_rows,
-    readings,
+    labelled_readings,
     vital_readings,
     with_vital_type,
 )
+from wardlens.sinks.stored_table import StoredTable
 from wardlens.sources import SCHEMAS, ClinicalTables
-from wardlens.streaming.base import AppendingJob, UpdatingJob, append_to
+from wardlens.streaming.base import AggregatingJob, ReadingLog, StoredTableJob, StreamJob
 
 
-class VitalSignsStream(AppendingJob):
-    """The ``vital_signs`` extract, appended to a table as chart rows arrive. It keeps no state."""
+class VitalSignsStream(StreamJob):
+    """The ``vital_signs`` extract, appended to a table as chart rows arrive.
+
+    It keeps no state, and Spark's file sink writes each row exactly once.
+    """
 
     columns = (
         "subject_id long, hadm_id long, stay_id long, charttime timestamp_ntz, itemid long, "
         "vital_type string, valuenum double, valueuom string"
     )
 
-    def _rows(self, tables: ClinicalTables) -> DataFrame:
-        return vital_signs(self.spark, tables, ordered=False)
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.columns).parquet(self.folder.child("table").uri)
 
+    def _writer(self, tables: ClinicalTables) -> DataStreamWriter:
+        signs = vital_signs(self.spark, tables, ordered=False)
+        return signs.writeStream.format("parquet").option("path", self.folder.child("table").uri)
 
-class ShockIndexStream(AppendingJob):
-    """An alert whenever a heart rate reaches the systolic pressure of the same stay and time.
-
-    The two may arrive any time apart. Resent rows are dropped before they are paired, so an alert
-    is raised once, and a later correction does not withdraw it.
-    """
 
-    columns = (
-        "stay_id long, charttime timestamp_ntz, heart_rate double, systolic_pressure double, "
-        "shock_index double"
-    )
-
-    def _rows(self, tables: ClinicalTables) -> DataFrame:
-        def distinct_values(label: str, column: str) -> DataFrame:
-            positive = readings(chart_rows(tables, F.col("label") == label)).where("valuenum > 0")
-            return positive.select("stay_id", "charttime", F.col("valuenum").alias(column)).distinct()
-
-        rates = distinct_values(clinical.HEART_RATE, "heart_rate")
-        pressures = distinct_values(clinical.SYSTOLIC_PRESSURE, "systolic_pressure")
-        return (
-            rates.join(pressures, ["stay_id", "charttime"])
-            .where("heart_rate >= systolic_pressure")
-            .withColumn("shock_index", F.col("heart_rate") / F.col("systolic_pressure"))
-        )
-
-
-class LatestVitalsStream(UpdatingJob):
+class LatestVitalsStream(AggregatingJob):
     """Each stay's latest value of every vital sign, marked low, high or normal."""
 
     key = SERIES
@@ -66,7 +47,7 @@ class LatestVitalsStream(UpdatingJob):
         "status string"
     )
 
-    def _rows(self, tables: ClinicalTables) -> DataFrame:
+    def _aggregate(self, tables: ClinicalTables) -> DataFrame:
         latest = (
             vital_readings(tables)
             .groupBy(SERIES)
@@ -78,14 +59,14 @@ class LatestVitalsStream(UpdatingJob):
         )
 
 
-class HourlyVitalsStream(UpdatingJob):
+class HourlyVitalsStream(StoredTableJob):
     """The count, range and mean of each vital sign per stay and clock hour.
 
     A resent reading counts once. Readings stored more than a day after they were observed are set
     aside; that is judged by their own ``storetime``, not by when they reach the stream.
     """
 
-    key = [*SERIES, "hour_start"]
+    key = ["hour_start", *SERIES]
     columns = (
         "stay_id long, itemid long, hour_start timestamp_ntz, readings long, min_value double, "
         "mean_value double, max_value double"
@@ -93,23 +74,64 @@ class HourlyVitalsStream(UpdatingJob):
 
     def read_late(self) -> DataFrame:
         """The chart rows that were set aside."""
-        return self.spark.read.schema(SCHEMAS["chartevents"]).parquet(self.folder.child("late").uri)
+        return self._late().read()
 
-    def _rows(self, tables: ClinicalTables) -> DataFrame:
-        return (
-            vital_readings(tables)
-            .where(~clinical.is_late())
-            .select(*SERIES, "charttime", "valuenum")
-            .distinct()
-            .groupBy(*SERIES, slice_start("charttime", HOUR).alias("hour_start"))
-            .agg(
-                F.count("*").alias("readings"),
-                F.min("valuenum").alias("min_value"),
-                F.avg("valuenum").alias("mean_value"),
-                F.max("valuenum").alias("max_value"),
+    def _late(self) -> StoredTable:
+        return StoredTable(self.folder.child("late"), schema=SCHEMAS["chartevents"])
+
+    def _writer(self, tables: ClinicalTables) -> DataStreamWriter:
+        table, late = self._table(), self._late()
+        log = ReadingLog(self.folder.child("readings"), self.key)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            late.add_batch(batch.where(clinical.is_late()), batch_id)
+            in_time = batch.where(~clinical.is_late()).select(
+                "charttime", *SERIES, "valuenum", slice_start("charttime", HOUR).alias("hour_start")
             )
-        )
+            with log.groups_touched(in_time, batch_id) as readings:
+                hours = readings.groupBy(*SERIES, "hour_start").agg(
+                    F.count("*").alias("readings"),
+                    F.min("valuenum").alias("min_value"),
+                    F.avg("valuenum").alias("mean_value"),
+                    F.max("valuenum").alias("max_value"),
+                )
+                table.add_batch(hours, batch_id)
 
-    def _writers(self, tables: ClinicalTables) -> dict[str, DataStreamWriter]:
-        late = vital_readings(tables).where(clinical.is_late())
-        return {**super()._writers(tables), "late": append_to(late, self.folder.child("late"))}
+        return vital_readings(tables).writeStream.foreachBatch(process)
+
+
+class ShockIndexStream(StoredTableJob):
+    """An alert whenever a heart rate reaches the systolic pressure of the same stay and time.
+
+    The two may arrive any time apart. An alert is appended once, by the batch that completes the
+    pair, and a later correction does not withdraw it.
+    """
+
+    columns = (
+        "stay_id long, charttime timestamp_ntz, heart_rate double, systolic_pressure double, "
+        "shock_index double"
+    )
+
+    def _writer(self, tables: ClinicalTables) -> DataStreamWriter:
+        table = self._table()
+        log = ReadingLog(self.folder.child("readings"), ["charttime", "stay_id"])
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with log.groups_touched(batch, batch_id) as readings:
+                table.add_batch(_new_alerts(readings), batch_id)
+
+        signs = {"heart_rate": clinical.HEART_RATE, "systolic_pressure": clinical.SYSTOLIC_PRESSURE}
+        positive = labelled_readings(tables, signs).where(F.coalesce(*signs) > 0)
+        return positive.writeStream.foreachBatch(process)
+
+
+def _new_alerts(readings: DataFrame) -> DataFrame:
+    moment = ["stay_id", "charttime"]
+    rates = readings.selectExpr(*moment, "heart_rate", "is_new AS new_rate")
+    pressures = readings.selectExpr(*moment, "systolic_pressure", "is_new AS new_pressure")
+    return (
+        rates.join(pressures, moment)
+        .where("heart_rate >= systolic_pressure AND (new_rate OR new_pressure)")
+        .withColumn("shock_index", F.col("heart_rate") / F.col("systolic_pressure"))
+        .drop("new_rate", "new_pressure")
+    )
