@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import died_in_hospital
+from wardlens.plans.records import join_to_stays
 from wardlens.sources import Source, open_tables
 
 INTERVAL_COLUMNS = (
@@ -37,8 +38,7 @@ def mortality_bootstrap_interval(
 
     tables = open_tables(spark, source)
     return (
-        tables["icustays"]
-        .join(tables["admissions"].drop("subject_id"), "hadm_id")
+        join_to_stays(tables, tables["icustays"], tables["admissions"].drop("subject_id"), "hadm_id")
         .groupBy("first_careunit", "subject_id")
         .agg(F.count("*").alias("stays"), F.count_if(died_in_hospital()).alias("deaths"))
         .groupBy("first_careunit", "stays", "deaths")

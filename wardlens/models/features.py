@@ -50,7 +50,7 @@ def first_day_features(tables: ClinicalTables) -> DataFrame:
         "stay_id",
         "charttime",
         (~labelled).alias("ventilated"),
-        *(F.when(test, F.col("valuenum").cast("decimal(8,4)")).alias(n) for n, test in plausible.items()),
+        *(F.when(test, F.col("valuenum").try_cast("decimal(8,4)")).alias(n) for n, test in plausible.items()),
     )
     first_day = (
         on_first_day(charted, tables["icustays"])

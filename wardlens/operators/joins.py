@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 MAX_DICTIONARY_BYTES = 32 << 20
 MAX_PUSHED_KEYS = 2_000
 MAX_HOT_KEYS = 10_000
-ROWS_PER_LANE = 50_000
+ROWS_PER_LANE = 10_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,7 +17,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(dictionary: DataFrame) -> DataFrame:
-    """Mark a dictionary for broadcast if it is known to be small; else Spark decides at run time."""
+    """Mark a dictionary for broadcast if it is known to be small; else leave that to Spark."""
     small = estimated_bytes(dictionary) <= MAX_DICTIONARY_BYTES
     return F.broadcast(dictionary) if small else dictionary
 
@@ -25,28 +25,35 @@ def broadcast_if_small(dictionary: DataFrame) -> DataFrame:
 def filtering_join(
     facts: DataFrame, entries: DataFrame, key: str, max_keys: int = MAX_PUSHED_KEYS
 ) -> DataFrame:
-    """Inner join with dictionary entries that are unique by key.
+    """Inner join with entries that are unique by key and probably few.
 
     A few entries become an IN list, which reaches the Parquet scan or the database, and are joined
-    only if they have other columns to give. More than ``max_keys`` take an ordinary join.
+    only if they have other columns to give. More than ``max_keys`` take a ``spread_join``.
     """
     keys = [row[key] for row in entries.select(key).take(max_keys + 1)]
     if len(keys) > max_keys:
-        return facts.join(broadcast_if_small(entries), key)
+        return spread_join(facts, entries, key)
     wanted = facts.where(F.col(key).isin(sorted(keys)))
     return wanted if entries.columns == [key] else wanted.join(F.broadcast(entries), key)
 
 
-def spread_join(facts: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join facts, of which one key may hold any share, to a parent table that grows with them.
+def spread_join(
+    facts: DataFrame,
+    parents: DataFrame,
+    key: str,
+    how: str = "inner",
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """Join facts, of which one key may hold any share, to parents that grow with them.
 
-    Parents under the session's broadcast threshold need no shuffle, and a micro-batch is bounded by
-    its trigger. Everything else is salted.
+    There is nothing to spread if either side is under the session's broadcast threshold, or in a
+    micro-batch, which its trigger bounds. Everything else takes a ``salted_join``.
     """
     threshold = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if facts.isStreaming or estimated_bytes(parents) <= threshold:
+    sides = (facts if origin is None else origin, parents)
+    if facts.isStreaming or any(estimated_bytes(side) <= threshold for side in sides):
         return facts.join(parents, key, how)
-    return salted_join(facts, parents, key, how)
+    return salted_join(facts, parents, key, how, origin)
 
 
 def salted_join(
@@ -54,18 +61,23 @@ def salted_join(
     parents: DataFrame,
     key: str,
     how: str = "inner",
+    origin: DataFrame | None = None,
     rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which each hot key is dealt into several lanes.
 
     A first pass counts the keys. The heaviest get lanes in proportion to their rows, and their
-    parents are repeated once per lane. Every other key keeps one lane and holds less than
-    1/``MAX_HOT_KEYS`` of the facts. Lanes follow from a row's content, so a retried task agrees.
+    parents are repeated once per lane. Every other key keeps one lane, and is light or holds less
+    than 1/``MAX_HOT_KEYS`` of the facts. A row's lane follows from its content, so retries agree.
+
+    If the facts are costly, pass as ``origin`` the key and an id of the table that they stem from.
+    Keys are then counted there, and lanes follow from the id.
     """
+    origin = facts if origin is None else origin
     most_lanes = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed_lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(most_lanes))
     hot_keys = F.broadcast(
-        facts.groupBy(key)
+        origin.groupBy(key)
         .count()
         .where(F.col("count") > rows_per_lane)
         .orderBy(F.desc("count"), key)
@@ -73,7 +85,7 @@ def salted_join(
         .select(key, needed_lanes.alias("_lanes"))
     )
     lanes = F.coalesce("_lanes", F.lit(1))
-    own_lane = F.pmod(F.xxhash64(*facts.columns), lanes).alias("_lane")
+    own_lane = F.pmod(F.xxhash64(*origin.columns), lanes).alias("_lane")
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
     dealt = facts.join(hot_keys, key, "left").select(*facts.columns, own_lane)
     repeated = parents.join(hot_keys, key, "left").select(*parents.columns, every_lane)

@@ -11,6 +11,7 @@ from wardlens.functions.terms import contains_term
 from wardlens.operators.frames import materialize
 from wardlens.operators.quantiles import exact_quantiles
 from wardlens.plans.records import (
+    join_to_stays,
     listed_diagnoses,
     sepsis_dictionary,
     stay_records,
@@ -33,7 +34,8 @@ def cohort_attrition(spark: SparkSession, source: Source, term: str = "kidney")
         F.bool_or("has_term").alias("has_term"),
         has_several_codes().alias("several_codes"),
     )
-    stays = with_ventilated(tables, tables["icustays"]).join(diagnosed, "hadm_id", "left")
+    stays = with_ventilated(tables, tables["icustays"])
+    stays = join_to_stays(tables, stays, diagnosed, "hadm_id", "left")
     criteria = [
         F.lit(True),
         F.col("has_admission") & F.col("has_patient"),

@@ -11,9 +11,12 @@ from wardlens.functions.clinical import diagnosis_name, died_in_hospital, is_sep
 from wardlens.operators.frames import materialize
 from wardlens.plans.records import (
     DIAGNOSIS,
+    admissions_with,
+    icu_admission_ids,
+    join_to_stays,
     listed_diagnoses,
     sepsis_dictionary,
-    with_sepsis,
+    with_membership,
     with_titles,
 )
 from wardlens.sources import Source, open_tables
@@ -25,8 +28,12 @@ def sepsis_comorbidity_odds(spark: SparkSession, source: Source) -> DataFrame:
     Half an admission is added to each cell (the Haldane correction), so the ratio is always finite.
     """
     tables = open_tables(spark, source)
-    population = materialize(with_sepsis(tables, tables["icustays"].select("hadm_id").distinct()))
-    by_sepsis = [F.count_if("sepsis").alias("sepsis_with"), F.count_if(~F.col("sepsis")).alias("other_with")]
+    with_sepsis = admissions_with(tables, is_sepsis())
+    population = materialize(with_membership(icu_admission_ids(tables), with_sepsis, "sepsis"))
+    by_sepsis = [
+        F.count_if("sepsis").alias("sepsis_with"),
+        F.count_if(~F.col("sepsis")).alias("other_with"),
+    ]
     septic, others = population.agg(*by_sepsis).first()
 
     counts = (
@@ -49,12 +56,18 @@ def sepsis_comorbidity_odds(spark: SparkSession, source: Source) -> DataFrame:
 def top_diagnoses_by_careunit(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """Each care unit's most common principal diagnoses, with their stays and hospital deaths."""
     tables = open_tables(spark, source)
-    principal = listed_diagnoses(tables).where("seq_num = 1").select("hadm_id", *DIAGNOSIS).distinct()
-    ranking = Window.partitionBy("first_careunit").orderBy(F.desc("stays"), "icd_version", "icd_code")
-    top = (
-        tables["icustays"]
+    principal = (
+        listed_diagnoses(tables)
+        .where(F.col("seq_num") == 1)
+        .select("hadm_id", *DIAGNOSIS)
+        .distinct()
         .join(tables["admissions"].select("hadm_id", "hospital_expire_flag"), "hadm_id", "left")
-        .join(principal, "hadm_id")
+    )
+    ranking = Window.partitionBy("first_careunit").orderBy(
+        F.desc("stays"), "icd_version", "icd_code"
+    )
+    top = (
+        join_to_stays(tables, tables["icustays"], principal, "hadm_id")
         .groupBy("first_careunit", *DIAGNOSIS)
         .agg(F.count("*").alias("stays"), F.count_if(died_in_hospital()).alias("hospital_deaths"))
         .withColumn("place", F.row_number().over(ranking))
@@ -83,7 +96,7 @@ def frequent_diagnosis_sets(
         .groupBy("hadm_id")
         .agg(F.collect_set(diagnosis_name()).alias("diagnoses"), F.bool_or("sepsis").alias("sepsis"))
         .where("sepsis")
-        .join(tables["icustays"], "hadm_id", "left_semi")
+        .join(icu_admission_ids(tables), "hadm_id")
         .select(F.array("diagnoses").alias("sequence"))
     )
     population = admissions.count()

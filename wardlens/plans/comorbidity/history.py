@@ -11,7 +11,13 @@ from wardlens.operators.neighbours import nearest_sets
 from wardlens.operators.running import sum_before, with_running
 from wardlens.operators.sessions import sessionize
 from wardlens.plans.comorbidity.networks import numbered_dictionary
-from wardlens.plans.records import DIAGNOSIS, listed_diagnoses, sepsis_dictionary
+from wardlens.plans.records import (
+    DIAGNOSIS,
+    icu_admission_ids,
+    join_to_stays,
+    listed_diagnoses,
+    sepsis_dictionary,
+)
 from wardlens.sources import Source, open_tables
 
 
@@ -43,18 +49,16 @@ def prior_diagnosis_history(
             F.count("is_new").alias("new_diagnoses"),
         )
     )
-    return (
-        admissions.join(_history_at_admissions(admissions, runs, lookback), ["subject_id", "admittime"])
-        .join(own, "hadm_id", "left")
-        .join(tables["icustays"].select("stay_id", "hadm_id"), "hadm_id")
-        .select(
-            "stay_id",
-            "prior_admissions",
-            "prior_diagnoses",
-            F.zeroifnull("known_diagnoses").alias("known_diagnoses"),
-            F.zeroifnull("new_diagnoses").alias("new_diagnoses"),
-            (F.col("prior_sepsis") > 0).alias("prior_sepsis"),
-        )
+    history = _history_at_admissions(admissions, runs, lookback)
+    judged = admissions.join(history, ["subject_id", "admittime"]).join(own, "hadm_id", "left")
+    stays = tables["icustays"].select("stay_id", "hadm_id")
+    return join_to_stays(tables, stays, judged, "hadm_id").select(
+        "stay_id",
+        "prior_admissions",
+        "prior_diagnoses",
+        F.zeroifnull("known_diagnoses").alias("known_diagnoses"),
+        F.zeroifnull("new_diagnoses").alias("new_diagnoses"),
+        (F.col("prior_sepsis") > 0).alias("prior_sepsis"),
     )
 
 
@@ -74,7 +78,7 @@ def similar_admissions(
     )
     sets = (
         tables["admissions"]
-        .join(tables["icustays"], "hadm_id", "left_semi")
+        .join(icu_admission_ids(tables), "hadm_id")
         .join(diagnoses, "hadm_id")
         .selectExpr("hadm_id AS id", "subject_id AS owner", "items")
     )

@@ -7,7 +7,14 @@ from wardlens.functions.clinical import has_several_codes
 from wardlens.functions.terms import contains_term
 from wardlens.operators.frames import sort_if
 from wardlens.operators.joins import spread_join
-from wardlens.plans.records import DIAGNOSIS, STAY_IDS, listed_diagnoses, stay_records, with_titles
+from wardlens.plans.records import (
+    DIAGNOSIS,
+    STAY_IDS,
+    join_to_stays,
+    listed_diagnoses,
+    stay_records,
+    with_titles,
+)
 from wardlens.sources import ClinicalTables, Source, open_tables
 
 
@@ -31,8 +38,10 @@ def icu_stays_by_diagnosis(
     """
     tables = open_tables(spark, source)
     entries = tables["d_icd_diagnoses"].where(contains_term("long_title", diagnosis_term))
+    matching = listed_diagnoses(tables, entries).drop("seq_num")
     stays = stay_records(tables, need_admission=True)
-    found = stays.join(listed_diagnoses(tables, entries), "hadm_id").select(
+    origin = tables["diagnoses_icd"].select("hadm_id", *DIAGNOSIS)
+    found = spread_join(matching, stays, "hadm_id", origin=origin).select(
         "subject_id",
         "hadm_id",
         F.col("stay_id").alias("icustay_id"),
@@ -59,5 +68,5 @@ def multi_diagnosis_admissions(spark: SparkSession, source: Source) -> DataFrame
 
 def icu_admissions(tables: ClinicalTables, admissions: DataFrame) -> DataFrame:
     """The distinct patient and admission ids on the ICU stays of the given admissions."""
-    stays = tables["icustays"].join(admissions.select("hadm_id"), "hadm_id", "left_semi")
+    stays = join_to_stays(tables, tables["icustays"], admissions, "hadm_id", "left_semi")
     return stays.select("subject_id", "hadm_id").distinct()

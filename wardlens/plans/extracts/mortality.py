@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import has_died
 from wardlens.operators.frames import sort_if
-from wardlens.plans.records import STAY_IDS, of_subject, stay_records
+from wardlens.plans.records import STAY_IDS, on_stays_of, stay_records
 from wardlens.sources import Source, open_tables
 
 # The four values of mortality_status.
@@ -23,9 +23,8 @@ def icu_mortality_flags(
     Days are whole 24-hour periods up to the midnight that begins the date of death, so a death on
     the day after a morning entry gives 0. They are null for a hospital death without a date.
     """
-    tables = open_tables(spark, source)
-    stays = of_subject(tables["icustays"], subject_id)
-    return stay_records(tables, stays, need_admission=True).select(
+    tables = on_stays_of(open_tables(spark, source), subject_id, "admissions")
+    return stay_records(tables, need_admission=True).select(
         *STAY_IDS,
         "hospital_expire_flag",
         "dod",

@@ -12,8 +12,9 @@ from wardlens.plans.records import (
     DIAGNOSIS,
     STAY_IDS,
     admissions_with,
+    join_to_stays,
     listed_diagnoses,
-    of_subject,
+    on_stays_of,
     sepsis_dictionary,
 )
 from wardlens.sources import Source, open_tables
@@ -39,10 +40,10 @@ def sepsis_multi_diagnosis(
     cover only the diagnoses that do, unless ``keep_all_diagnoses`` is set. The three lists are
     sorted sets, each on its own: their positions do not correspond.
     """
-    tables = open_tables(spark, source)
-    required = (
-        F.lit(True) if required_diagnosis is None else contains_term("long_title", required_diagnosis)
-    )
+    tables = on_stays_of(open_tables(spark, source), subject_id, "diagnoses_icd")
+    required = F.lit(True)
+    if required_diagnosis is not None:
+        required = contains_term("long_title", required_diagnosis)
     entries = sepsis_dictionary(tables).withColumn("required", required)
     shown = entries if keep_all_diagnoses else entries.where("required")
 
@@ -67,9 +68,8 @@ def sepsis_multi_diagnosis(
             F.sort_array(F.collect_set("long_title")).alias("long_titles"),
         )
     )
-    stays = of_subject(tables["icustays"], subject_id)
     num_diagnoses = F.size("icd_codes").cast("long").alias("num_diagnoses")
-    cohort = stays.join(lists, "hadm_id").select(
+    cohort = join_to_stays(tables, tables["icustays"], lists, "hadm_id").select(
         *STAY_IDS, num_diagnoses, "icd_codes", "icd_versions", "long_titles"
     )
     return sort_if(ordered, cohort, *STAY_IDS)

@@ -5,19 +5,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.functions.terms import like_pattern
+from wardlens.operators.joins import broadcast_if_small
 from wardlens.sources import CLINICAL_TABLES, Source, open_tables
 
+DICTIONARIES = ("d_icd_diagnoses", "d_items")
+
 CHARTING_BY_OUTCOME = """
-    WITH cohort AS (
+    WITH diagnosed AS (
+        SELECT DISTINCT hadm_id
+        FROM diagnoses_icd JOIN d_icd_diagnoses USING (icd_code, icd_version)
+        WHERE long_title ILIKE :pattern
+    ),
+    cohort AS (
         SELECT stay_id, gender, hospital_expire_flag
-        FROM icustays
+        FROM diagnosed
         JOIN admissions USING (hadm_id)
+        JOIN icustays USING (hadm_id)
         LEFT JOIN patients ON patients.subject_id = icustays.subject_id
-        WHERE hadm_id IN (
-            SELECT DISTINCT hadm_id
-            FROM diagnoses_icd JOIN d_icd_diagnoses USING (icd_code, icd_version)
-            WHERE long_title ILIKE :pattern
-        )
     ),
     charted AS (
         SELECT stay_id, category, count(*) AS chart_rows
@@ -40,10 +44,12 @@ def run_sql(
     """
     tables = open_tables(spark, source)
     for table in CLINICAL_TABLES:
-        tables[table].createOrReplaceTempView(table)
-    return spark.sql(statement, args=dict(values) if isinstance(values, Mapping) else list(values or ()))
+        rows = broadcast_if_small(tables[table]) if table in DICTIONARIES else tables[table]
+        rows.createOrReplaceTempView(table)
+    arguments = dict(values) if isinstance(values, Mapping) else list(values or ())
+    return spark.sql(statement, args=arguments)
 
 
 def charting_by_outcome(spark: SparkSession, source: Source, term: str = "failure") -> DataFrame:
-    """How much is charted on stays with a diagnosis, by gender, hospital death and item category."""
+    """How much is charted on stays with a diagnosis, by gender, outcome and item category."""
     return run_sql(spark, source, CHARTING_BY_OUTCOME, {"pattern": like_pattern(term)})

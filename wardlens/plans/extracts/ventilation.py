@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import VENTILATION_GAP, is_ventilation
-from wardlens.functions.columns import holds
 from wardlens.functions.times import hundredths_of_hours, time_slice
 from wardlens.operators.frames import repeat_rows, sort_if
 from wardlens.operators.sessions import number_runs, sessionize
@@ -23,6 +22,9 @@ from wardlens.sources import ClinicalTables, Source, open_tables
 # The events that are judged as one sequence. The admission only separates the reported episodes.
 SEQUENCE = ["subject_id", "stay_id"]
 
+# Events without a time form one slice after all others.
+UNTIMED_SLICE = 2**63 - 1
+
 
 def ventilation_events(
     spark: SparkSession, source: Source, subject_id: int | None = None
@@ -72,42 +74,25 @@ def ventilation_gaps(
     and including the event's time. Events without a time come last, and each is a boundary.
     """
     time = F.col("charttime")
-    untimed_slice = F.lit(2**63 - 1)
-    events = ventilation_events(spark, source, subject_id).withColumn(
-        "slice_no", F.coalesce(time_slice(time, gap), untimed_slice)
+    moments = (
+        ventilation_events(spark, source, subject_id)
+        .groupBy(*STAY_IDS, time)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("slice_no", F.coalesce(time_slice(time, gap), F.lit(UNTIMED_SLICE)))
     )
-    slice_keys = [*SEQUENCE, "slice_no"]
-
-    # A slice is no longer than the gap, so only its last event can be a boundary.
-    by_slice = Window.partitionBy(*SEQUENCE).orderBy("slice_no")
-    runs_on = holds(F.col("next_start") - F.col("end") <= F.lit(gap))
-    boundaries = F.when(F.col("end").isNull(), F.col("events")).when(runs_on, 0).otherwise(1)
-    slices = (
-        events.groupBy(slice_keys)
-        .agg(F.min(time).alias("start"), F.max(time).alias("end"), F.count("*").alias("events"))
-        .withColumn("next_start", F.lead("start").over(by_slice))
-        .withColumn("boundaries", boundaries)
-        .withColumn("grp_at_end", F.sum("boundaries").over(by_slice))
+    in_slice = Window.partitionBy(*SEQUENCE, "slice_no").orderBy(time, "hadm_id")
+    tagged = moments.join(_slice_totals(moments, gap).hint("merge"), [*SEQUENCE, "slice_no"]).select(
+        *STAY_IDS,
+        time,
+        "copies",
+        F.coalesce(F.lead(time).over(in_slice), "next_start").alias("after_copies"),
+        F.expr("grp_at_end - IF(charttime < end, boundaries, 0) AS grp"),
     )
 
-    # Equal events are sorted as one row and copied out afterwards. All but the last copy are
-    # followed by an event at the same time.
-    in_slice = Window.partitionBy(*slice_keys).orderBy(time, "hadm_id")
-    distinct = (
-        events.groupBy(*slice_keys, "hadm_id", "charttime")
-        .agg(F.count("*").alias("copies"))
-        .join(slices.hint("merge"), slice_keys)
-        .select(
-            *STAY_IDS,
-            time,
-            "copies",
-            F.coalesce(F.lead(time).over(in_slice), "next_start").alias("after_copies"),
-            (F.col("grp_at_end") - F.expr("IF(charttime < end, boundaries, 0)")).alias("grp"),
-        )
-    )
+    # Equal events were sorted as one row. All copies but the last are followed by their own time.
     following = F.when(F.col("copy_no") < F.col("copies"), time).otherwise(F.col("after_copies"))
     boundary = F.when(following - time <= F.lit(gap), 0).otherwise(1)
-    return repeat_rows(distinct, "copies", "copy_no").select(
+    return repeat_rows(tagged, "copies", "copy_no").select(
         *STAY_IDS, time, following.alias("next_charttime"), boundary.alias("boundary"), "grp"
     )
 
@@ -162,3 +147,24 @@ def cut_episodes(spans: DataFrame, gap: timedelta) -> DataFrame:
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("episode_no")
     )
+
+
+def _slice_totals(moments: DataFrame, gap: timedelta) -> DataFrame:
+    """Per slice: its last time, the next slice's first, its boundaries and their running sum.
+
+    A slice is no longer than the gap, so of its timed events only the last can be a boundary.
+    """
+    in_order = Window.partitionBy(*SEQUENCE).orderBy("slice_no")
+    runs_on = F.col("next_start") - F.col("end") <= F.lit(gap)
+    boundaries = F.when(F.col("end").isNull(), F.col("events")).when(runs_on, 0).otherwise(1)
+    return (
+        moments.groupBy(*SEQUENCE, "slice_no")
+        .agg(
+            F.min("charttime").alias("start"),
+            F.max("charttime").alias("end"),
+            F.sum("copies").alias("events"),
+        )
+        .withColumn("next_start", F.lead("start").over(in_order))
+        .withColumn("boundaries", boundaries)
+        .withColumn("grp_at_end", F.sum("boundaries").over(in_order))
+    )

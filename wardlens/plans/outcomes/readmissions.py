@@ -8,7 +8,7 @@ from wardlens.functions.columns import holds
 from wardlens.functions.times import DAY, elapsed, time_slice
 from wardlens.operators.frames import materialize, union_all
 from wardlens.operators.running import min_after, with_running
-from wardlens.plans.records import with_membership
+from wardlens.plans.records import icu_admission_ids, with_membership
 from wardlens.sources import Source, open_tables
 
 
@@ -19,8 +19,8 @@ def hospital_readmissions(spark: SparkSession, source: Source) -> DataFrame:
     first arrival after it, so a patient's admissions are never paired with one another.
     """
     tables = open_tables(spark, source)
-    icu_admissions = tables["icustays"].select("hadm_id").distinct()
-    admissions = materialize(with_membership(tables["admissions"].drop("race"), icu_admissions, "in_icu"))
+    flagged = with_membership(tables["admissions"], icu_admission_ids(tables), "in_icu")
+    admissions = materialize(flagged.drop("race"))
     discharged = admissions.where(F.col("in_icu") & ~died_in_hospital()).dropna(subset="dischtime")
 
     arrivals = admissions.selectExpr(

@@ -11,7 +11,13 @@ from wardlens.operators.components import label_components
 from wardlens.operators.frames import materialize, union_all
 from wardlens.operators.joins import broadcast_if_small, spread_join
 from wardlens.operators.running import max_before, min_after, with_running
-from wardlens.plans.records import DIAGNOSIS, STAY_IDS, with_membership
+from wardlens.plans.records import (
+    DIAGNOSIS,
+    STAY_IDS,
+    join_to_admissions,
+    join_to_stays,
+    with_membership,
+)
 from wardlens.session import map_concurrently
 from wardlens.sinks.folders import Folder, Location
 from wardlens.sinks.stored_table import StoredTable
@@ -96,7 +102,8 @@ def _audit_admissions(tables: ClinicalTables) -> _Audit:
         "admission_no_patient": F.col("has_patient").isNull(),
         "admission_reversed": F.col("dischtime") < F.col("admittime"),
     }
-    return _Audit("admissions", spread_join(tables["admissions"], patients, "subject_id", "left"), failures)
+    rows = join_to_admissions(tables, tables["admissions"], patients, "left")
+    return _Audit("admissions", rows, failures)
 
 
 def _audit_stays(tables: ClinicalTables) -> _Audit:
@@ -107,7 +114,7 @@ def _audit_stays(tables: ClinicalTables) -> _Audit:
         "stay_other_subject": F.col("admitted_subject") != F.col("subject_id"),
         "stay_overlap": F.col("overlaps"),
     }
-    return _Audit("icustays", stays.join(admissions, "hadm_id", "left"), failures)
+    return _Audit("icustays", join_to_stays(tables, stays, admissions, "hadm_id", "left"), failures)
 
 
 def _overlapping_stays(stays: DataFrame) -> DataFrame:

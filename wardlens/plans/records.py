@@ -38,6 +38,30 @@ def of_subjects(rows: DataFrame, subject_ids: SubjectIds) -> DataFrame:
     return rows.where(F.col("subject_id").isin(ids)) if ids else rows
 
 
+def on_stays_of(tables: ClinicalTables, subject_id: int | None, table: str) -> ClinicalTables:
+    """Narrow the stays to one patient's, and another table to the admissions of those stays."""
+    if subject_id is None:
+        return tables
+    stays = of_subject(tables["icustays"], subject_id)
+    narrowed = filtering_join(tables[table], stays.select("hadm_id").distinct(), "hadm_id")
+    return tables.replacing(icustays=stays, **{table: narrowed})
+
+
+def join_to_stays(
+    tables: ClinicalTables, stays: DataFrame, parents: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join stays on their patient or admission, one of which may hold any share of them."""
+    return spread_join(stays, parents, key, how, tables["icustays"].select(key, "stay_id"))
+
+
+def join_to_admissions(
+    tables: ClinicalTables, admissions: DataFrame, patients: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join admissions on their patient, one of whom may hold any share of them."""
+    origin = tables["admissions"].select("subject_id", "hadm_id")
+    return spread_join(admissions, patients, "subject_id", how, origin)
+
+
 def listed_diagnoses(tables: ClinicalTables, dictionary: DataFrame | None = None) -> DataFrame:
     """Coded diagnoses with their dictionary entries; unlisted codes fall away.
 
@@ -63,21 +87,28 @@ def admissions_with(tables: ClinicalTables, title_test: Column) -> DataFrame:
     return listed_diagnoses(tables, entries).select("hadm_id").distinct()
 
 
+def icu_admission_ids(tables: ClinicalTables) -> DataFrame:
+    """The distinct ``hadm_id`` values that have an ICU stay."""
+    return tables["icustays"].select("hadm_id").distinct()
+
+
 def with_membership(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     """Add a flag that says whether a row's key is among the distinct keys in ``members``."""
     flagged = rows.join(members.withColumn(flag, F.lit(True)), members.columns, "left")
     return flagged.withColumn(flag, holds(flag))
 
 
-def with_sepsis(tables: ClinicalTables, rows: DataFrame) -> DataFrame:
-    """Add ``sepsis``: whether the row's admission has a sepsis diagnosis."""
-    return with_membership(rows, admissions_with(tables, clinical.is_sepsis()), "sepsis")
+def with_sepsis(tables: ClinicalTables, stays: DataFrame) -> DataFrame:
+    """Add ``sepsis``: whether the stay's admission has a sepsis diagnosis."""
+    septic = admissions_with(tables, clinical.is_sepsis()).withColumn("sepsis", F.lit(True))
+    flagged = join_to_stays(tables, stays, septic, "hadm_id", "left")
+    return flagged.withColumn("sepsis", holds("sepsis"))
 
 
-def with_ventilated(tables: ClinicalTables, rows: DataFrame) -> DataFrame:
-    """Add ``ventilated``: whether any ventilator item was charted on the row's stay."""
-    stays = chart_rows(tables, clinical.is_ventilation()).select("stay_id").distinct()
-    return with_membership(rows, stays, "ventilated")
+def with_ventilated(tables: ClinicalTables, stays: DataFrame) -> DataFrame:
+    """Add ``ventilated``: whether any ventilator item was charted on the stay."""
+    ventilated = chart_rows(tables, clinical.is_ventilation()).select("stay_id").distinct()
+    return with_membership(stays, ventilated, "ventilated")
 
 
 def stay_records(
@@ -94,10 +125,13 @@ def stay_records(
     stays = tables["icustays"] if stays is None else stays
     admissions = tables["admissions"].drop("subject_id").withColumn("has_admission", F.lit(True))
     patients = tables["patients"].withColumn("has_patient", F.lit(True))
-    return (
-        stays.join(admissions, "hadm_id", "inner" if need_admission else "left")
-        .join(patients, "subject_id", "inner" if need_patient else "left")
-        .withColumns({"age": clinical.age_at_admission(), "mortality_days": clinical.days_to_death()})
+    for parents, key, needed in [
+        (admissions, "hadm_id", need_admission),
+        (patients, "subject_id", need_patient),
+    ]:
+        stays = join_to_stays(tables, stays, parents, key, "inner" if needed else "left")
+    return stays.withColumns(
+        {"age": clinical.age_at_admission(), "mortality_days": clinical.days_to_death()}
     )
 
 

@@ -8,7 +8,7 @@ from wardlens.functions.sketches import distinct_sketch, intersection_estimate,
 from wardlens.operators.frames import materialize
 from wardlens.operators.joins import broadcast_if_small
 from wardlens.plans.extracts.vital_signs import is_vital_type
-from wardlens.plans.records import chart_rows, listed_diagnoses, stay_records
+from wardlens.plans.records import chart_rows, join_to_stays, listed_diagnoses, stay_records
 from wardlens.plans.studies.requests import (
     diagnoses_by_study,
     read_studies,
@@ -27,10 +27,15 @@ def study_feasibility(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     studies = read_studies(tables)
     limits = tables["studies"].select("study_id", "limit_days")
-    stays = with_covering_studies(tables, studies, stay_records(tables, need_admission=True))
+    patients = tables["icustays"].select("subject_id").distinct()
+    stays = stay_records(tables, need_admission=True)
+    for tags, key in [
+        (with_covering_studies(tables, studies, patients), "subject_id"),
+        (_admissions_by_study(tables, studies), "hadm_id"),
+    ]:
+        stays = join_to_stays(tables, stays, tags, key)
     chosen = (
-        stays.join(_admissions_by_study(tables, studies), "hadm_id")
-        .withColumn("study_id", F.explode(F.array_intersect("study_ids", "covered_by")))
+        stays.withColumn("study_id", F.explode(F.array_intersect("study_ids", "covered_by")))
         .join(F.broadcast(limits), "study_id")
         .join(_vital_rows_by_study(tables, studies), ["study_id", "stay_id"], "left")
     )

@@ -30,18 +30,21 @@ def studies_where(studies: Sequence[Row], test: Callable[[Row], Column]) -> Colu
 
 
 def diagnoses_by_study(tables: ClinicalTables, studies: Sequence[Row]) -> DataFrame:
-    """The dictionary entries that any study searches for, with those studies as ``study_ids``."""
-    matching = studies_where(studies, lambda study: contains_term("long_title", study.diagnosis_term))
-    return tables["d_icd_diagnoses"].withColumn("study_ids", matching).dropna(subset="long_title")
-
-
-def with_covering_studies(tables: ClinicalTables, studies: Sequence[Row], rows: DataFrame) -> DataFrame:
-    """Add ``covered_by``: the studies that list the row's patient, or that list nobody at all."""
-    known = F.col("study_id").isin([study.study_id for study in studies])
-    listed = tables["study_subjects"].where(known & F.col("subject_id").isNotNull())
+    """The titled dictionary entries, each with the studies that search for it as ``study_ids``."""
+    titled = tables["d_icd_diagnoses"].dropna(subset="long_title")
+    matching = studies_where(studies, lambda s: contains_term("long_title", s.diagnosis_term))
+    return titled.withColumn("study_ids", matching)
+
+
+def with_covering_studies(
+    tables: ClinicalTables, studies: Sequence[Row], patients: DataFrame
+) -> DataFrame:
+    """Add ``covered_by`` to one row per patient: the studies that list them, or list nobody."""
+    ids = [study.study_id for study in studies]
+    listed = tables["study_subjects"].where(F.col("study_id").isin(ids)).dropna()
     with_lists = {row.study_id for row in listed.select("study_id").distinct().collect()}
-    open_to_all = F.lit([s.study_id for s in studies if s.study_id not in with_lists]).cast("array<long>")
+    open_to_all = F.lit([id_ for id_ in ids if id_ not in with_lists]).cast("array<long>")
 
     lists = listed.groupBy("subject_id").agg(F.collect_set("study_id").alias("covered_by"))
     covering = F.coalesce(F.concat("covered_by", open_to_all), open_to_all)
-    return rows.join(lists, "subject_id", "left").withColumn("covered_by", covering)
+    return patients.join(lists, "subject_id", "left").withColumn("covered_by", covering)

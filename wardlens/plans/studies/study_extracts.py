@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.clinical import age_at_admission
 from wardlens.operators.joins import broadcast_if_small, spread_join
-from wardlens.plans.extracts.demographics import admission_demographics
-from wardlens.plans.records import DIAGNOSIS, STAY_IDS
+from wardlens.plans.records import DIAGNOSIS, STAY_IDS, join_to_admissions, join_to_stays
 from wardlens.plans.studies.requests import diagnoses_by_study, read_studies, with_covering_studies
 from wardlens.sources import Source, open_tables
 
@@ -16,17 +16,24 @@ def study_demographics(spark: SparkSession, source: Source) -> DataFrame:
     A study that lists nobody covers everyone; one that lists only unknown ids covers nobody.
     """
     tables = open_tables(spark, source)
-    admissions = admission_demographics(spark, tables).drop("dod")
-    covered = with_covering_studies(tables, read_studies(tables), admissions)
-    return covered.select(F.explode("covered_by").alias("study_id"), *admissions.columns)
+    patients = with_covering_studies(tables, read_studies(tables), tables["patients"])
+    return join_to_admissions(tables, tables["admissions"], patients).select(
+        F.explode("covered_by").alias("study_id"),
+        "subject_id",
+        "hadm_id",
+        "admittime",
+        age_at_admission().alias("age_admission"),
+        "race",
+        "gender",
+    )
 
 
 def study_diagnosis_search(spark: SparkSession, source: Source) -> DataFrame:
-    """The ICU stays and diagnosis rows that match each study's term. Patient lists do not apply."""
+    """The ICU stays and diagnosis rows that match each study's term, whatever its list."""
     tables = open_tables(spark, source)
     entries = diagnoses_by_study(tables, read_studies(tables))
-    stays = tables["icustays"].join(tables["admissions"], "hadm_id", "left_semi").select(STAY_IDS)
-    coded = spread_join(tables["diagnoses_icd"].select("hadm_id", *DIAGNOSIS), stays, "hadm_id")
+    stays = join_to_stays(tables, tables["icustays"], tables["admissions"], "hadm_id", "left_semi")
+    coded = spread_join(tables["diagnoses_icd"].drop("seq_num"), stays.select(STAY_IDS), "hadm_id")
     return coded.join(broadcast_if_small(entries), DIAGNOSIS).select(
         F.explode("study_ids").alias("study_id"),
         "subject_id",
