@@ -18,7 +18,7 @@ from wardlens.functions.times import HOUR, slice_start
 from wardlens.operators.components import label_components
 from wardlens.operators.cooccurrence import count_followers
 from wardlens.operators.frames import repeat_rows
-from wardlens.operators.joins import broadcast_if_small, filtering_join, salted_join
+from wardlens.operators.joins import broadcast_if_small, filtering_join, flag_known, salted_join
 from wardlens.operators.neighbours import nearest_sets
 from wardlens.operators.quantiles import exact_quantiles
 from wardlens.operators.running import max_before, min_after, rows_before, sum_before, with_running
@@ -59,6 +59,14 @@ def test_a_salted_join_spreads_a_hot_key(spark, many_partitions):
     assert sum(sizes) == 30_000 and max(sizes) < 10_000
 
 
+@pytest.mark.parametrize("max_orphans", [1, 2])
+def test_known_keys_are_flagged_alike_however_many_are_unknown(spark, no_broadcast, max_orphans):
+    facts = spark.range(40).selectExpr("id % 5 AS key", "id")
+    parents = spark.range(2, 9).toDF("key")
+    flagged = flag_known(facts, parents, "key", "known", ["key", "id"], max_orphans)
+    assert_same_rows(flagged, facts.withColumn("known", F.col("key") >= 2))
+
+
 @pytest.mark.parametrize("max_keys", [2, 3])
 def test_a_filtering_join_is_the_same_on_both_sides_of_its_limit(spark, frame, max_keys):
     facts = spark.range(40).withColumn("key", F.col("id") % 5).select("key", "id")

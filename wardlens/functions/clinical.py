@@ -22,6 +22,10 @@ VENTILATION_GAP = timedelta(hours=14)
 # A chart row stored more than this long after its observation is late.
 LATE_AFTER = timedelta(hours=24)
 
+# A value must lie strictly between these to be any vital sign at all.
+PLAUSIBLE_RANGE = (0, 1000)
+
+# The exact labels of the items that jobs pick out by name. Several items may share one.
 HEART_RATE = "Heart Rate"
 SYSTOLIC_PRESSURE = "Systolic Pressure"
 MEAN_PRESSURE = "Mean Arterial Pressure"
@@ -81,6 +85,11 @@ def has_died() -> Column:
     return died_in_hospital() | F.col("dod").isNotNull()
 
 
+def is_plausible() -> Column:
+    low, high = PLAUSIBLE_RANGE
+    return (F.col("valuenum") > low) & (F.col("valuenum") < high)
+
+
 def is_below_normal() -> Column:
     return holds(F.col("valuenum") < finite_or_null("lownormalvalue"))
 

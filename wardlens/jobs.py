@@ -10,6 +10,7 @@ from wardlens.models.regression import (
     ventilation_propensity_weights,
 )
 from wardlens.models.topics import diagnosis_topics
+from wardlens.plans.cohorts.census import icu_daily_census
 from wardlens.plans.cohorts.datasets import icu_stay_detail, sepsis_study_dataset
 from wardlens.plans.cohorts.matching import sepsis_matched_controls
 from wardlens.plans.cohorts.patients import patient_race_resolved, patient_timeline
@@ -82,6 +83,7 @@ from wardlens.plans.vitals.on_ventilation import (
     vitals_before_ventilation,
     vitals_during_ventilation,
 )
+from wardlens.plans.vitals.scores import early_warning_scores
 from wardlens.plans.vitals.summaries import first_day_vitals, vitals_hourly_grid
 from wardlens.plans.vitals.trends import (
     abnormal_vital_episodes,
@@ -105,10 +107,12 @@ __all__ = [
     "diagnosis_cooccurrence",
     "diagnosis_sequences",
     "diagnosis_topics",
+    "early_warning_scores",
     "extract_all",
     "first_day_vitals",
     "frequent_diagnosis_sets",
     "hospital_readmissions",
+    "icu_daily_census",
     "icu_mortality",
     "icu_mortality_30d",
     "icu_mortality_flags",

@@ -3,10 +3,10 @@
 import math
 
 import numpy as np
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import diagnosis_name
@@ -15,12 +15,13 @@ from wardlens.plans.records import listed_diagnoses
 from wardlens.sources import Source, open_tables
 
 TOPIC_COLUMNS = "hadm_id long, topic int, weight double, leading_diagnoses array<string>"
+LEADING_DIAGNOSES = 5
 
 # The model holds one number per diagnosis and topic, and every task gets a copy.
 MAX_VOCABULARY = 500_000
 
-LEADING_DIAGNOSES = 5
-ADMISSIONS_PER_PARTITION = 2_000
+MIN_BATCH_SIZE = 2_000
+ADMISSIONS_PER_PARTITION = 1_000
 
 
 def diagnosis_topics(
@@ -29,28 +30,47 @@ def diagnosis_topics(
     """Learn patterns of diagnoses that occur together, and give each admission its mixture of them.
 
     There is one row per admission and ``topic``. An admission's ``weight`` values add up to 1, and
-    ``leading_diagnoses`` shows what the topic stands for.
+    ``leading_diagnoses`` shows what the topic stands for. Learning is online: its batches add up to
+    one pass over a large table, and to many over a small one.
     """
-    coded = listed_diagnoses(open_tables(spark, source)).select("hadm_id", diagnosis_name().alias("diagnosis"))
-    vocabulary = sorted(row.diagnosis for row in coded.select("diagnosis").distinct().take(MAX_VOCABULARY + 1))
-    if len(vocabulary) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} different diagnoses; group the codes first")
-    if not vocabulary:
+    admissions = materialize(
+        listed_diagnoses(open_tables(spark, source))
+        .groupBy("hadm_id")
+        .agg(F.collect_set(diagnosis_name()).alias("diagnoses"))
+    )
+    size = admissions.count()
+    if not size:
         return spark.createDataFrame([], TOPIC_COLUMNS)
 
-    # Mini-batches are sampled by position, so the admissions get an order that only their ids decide.
-    admissions = coded.groupBy("hadm_id").agg(F.collect_set("diagnosis").alias("diagnoses"))
-    most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(math.ceil(admissions.count() / ADMISSIONS_PER_PARTITION), most_partitions)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="diagnoses", outputCol="features")
-    encoded = materialize(
-        encoder.transform(admissions.repartition(partitions, "hadm_id").sortWithinPartitions("hadm_id")).drop("diagnoses")
-    )
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=0.25, learningOffset=1.0, seed=seed).fit(encoded)
+    vocabulary = _vocabulary(admissions)
+    encoded = _encode(admissions, size, vocabulary)
+    batch_share = min(max(MIN_BATCH_SIZE / size, 1 / iterations), 1.0)
+    learner = LDA(k=topics, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0)
+    model = learner.setSeed(seed).fit(encoded)
 
-    ranked = np.argsort(-model.topicsMatrix().toArray(), axis=0, kind="stable")[:LEADING_DIAGNOSES]
-    leading = F.lit([[vocabulary[number] for number in topic] for topic in ranked.T])
     mixture = F.posexplode(vector_to_array("topicDistribution")).alias("at", "weight")
-    return model.transform(encoded).select("hadm_id", mixture).select(
-        "hadm_id", (F.col("at") + 1).alias("topic"), "weight", leading[F.col("at")].alias("leading_diagnoses")
-    )
+    leading = _leading_diagnoses(model, vocabulary)[F.col("at")].alias("leading_diagnoses")
+    weights = model.transform(encoded).select("hadm_id", mixture)
+    return weights.select("hadm_id", (F.col("at") + 1).alias("topic"), "weight", leading)
+
+
+def _vocabulary(admissions: DataFrame) -> list[str]:
+    found = admissions.select(F.explode("diagnoses")).distinct().take(MAX_VOCABULARY + 1)
+    if len(found) > MAX_VOCABULARY:
+        raise ValueError(f"more than {MAX_VOCABULARY} different diagnoses; group the codes first")
+    return sorted(name for (name,) in found)
+
+
+def _encode(admissions: DataFrame, size: int, vocabulary: list[str]) -> DataFrame:
+    """Admissions as vectors, in an order that only their ids decide: batches are drawn by position."""
+    most_partitions = int(admissions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(math.ceil(size / ADMISSIONS_PER_PARTITION), most_partitions)
+    in_order = admissions.repartition(partitions, "hadm_id").sortWithinPartitions("hadm_id")
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "diagnoses", "features")
+    return materialize(encoder.transform(in_order).drop("diagnoses"))
+
+
+def _leading_diagnoses(model: LDAModel, vocabulary: list[str]) -> Column:
+    """An array with each topic's likeliest diagnoses."""
+    ranked = np.argsort(-model.topicsMatrix().toArray(), axis=0, kind="stable")[:LEADING_DIAGNOSES]
+    return F.lit([[vocabulary[number] for number in topic] for topic in ranked.T])

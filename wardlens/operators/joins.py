@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.operators.frames import materialize
+
 MAX_DICTIONARY_BYTES = 32 << 20
 MAX_PUSHED_KEYS = 2_000
+MAX_ORPHANS = 2_000_000
 MAX_HOT_KEYS = 10_000
 ROWS_PER_LANE = 10_000
 
@@ -49,13 +52,35 @@ def spread_join(
     There is nothing to spread if either side is under the session's broadcast threshold, or in a
     micro-batch, which its trigger bounds. Everything else takes a ``salted_join``.
     """
-    threshold = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    sides = (facts if origin is None else origin, parents)
-    if facts.isStreaming or any(estimated_bytes(side) <= threshold for side in sides):
+    if facts.isStreaming or _is_any_small(facts if origin is None else origin, parents):
         return facts.join(parents, key, how)
     return salted_join(facts, parents, key, how, origin)
 
 
+def flag_known(
+    facts: DataFrame,
+    parents: DataFrame,
+    key: str,
+    flag: str,
+    spread_by: Sequence[str],
+    max_orphans: int = MAX_ORPHANS,
+) -> DataFrame:
+    """Add a flag that says whether a fact's (non-null) key is among the parents' unique keys.
+
+    When both sides are large, the keys *without* a parent are usually few. If a count confirms it,
+    those are broadcast and the facts are not shuffled at all. Otherwise hot keys are salted by the
+    columns ``spread_by``, which include the key.
+    """
+    keys, mark = parents.select(key), F.lit(True).alias(flag)
+    if not facts.isStreaming and not _is_any_small(facts, keys):
+        orphans = materialize(facts.select(key).distinct().join(keys, key, "left_anti"))
+        if orphans.count() <= max_orphans:
+            marked = facts.join(F.broadcast(orphans.select(key, mark)), key, "left")
+            return marked.withColumn(flag, F.col(flag).isNull())
+    marked = spread_join(facts, keys.select(key, mark), key, "left", facts.select(*spread_by))
+    return marked.withColumn(flag, F.col(flag).isNotNull())
+
+
 def salted_join(
     facts: DataFrame,
     parents: DataFrame,
@@ -97,3 +122,8 @@ def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str])
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, "left").drop(*renamed.values())
+
+
+def _is_any_small(*sides: DataFrame) -> bool:
+    threshold = sides[0].sparkSession._jconf.autoBroadcastJoinThreshold()
+    return any(estimated_bytes(side) <= threshold for side in sides)

@@ -1,15 +1,14 @@
 """Sepsis cohorts. Sepsis is recognised by the titles of diagnoses, not by a list of codes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.clinical import is_sepsis
+from wardlens.functions.clinical import diagnosis_name, is_sepsis
 from wardlens.functions.terms import contains_term
 from wardlens.operators.frames import sort_if
 from wardlens.operators.joins import broadcast_if_small
 from wardlens.plans.extracts.diagnoses import icu_admissions
 from wardlens.plans.records import (
-    DIAGNOSIS,
     STAY_IDS,
     admissions_with,
     join_to_stays,
@@ -17,7 +16,7 @@ from wardlens.plans.records import (
     on_stays_of,
     sepsis_dictionary,
 )
-from wardlens.sources import Source, open_tables
+from wardlens.sources import ClinicalTables, Source, open_tables
 
 
 def sepsis_admissions(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,33 +40,7 @@ def sepsis_multi_diagnosis(
     sorted sets, each on its own: their positions do not correspond.
     """
     tables = on_stays_of(open_tables(spark, source), subject_id, "diagnoses_icd")
-    required = F.lit(True)
-    if required_diagnosis is not None:
-        required = contains_term("long_title", required_diagnosis)
-    entries = sepsis_dictionary(tables).withColumn("required", required)
-    shown = entries if keep_all_diagnoses else entries.where("required")
-
-    # One shuffle, of codes only. Titles are looked up for the few admissions that qualify, and the
-    # second grouping reuses the partitioning of the first. The dictionary bounds every set.
-    qualifying = (
-        listed_diagnoses(tables, entries)
-        .groupBy("hadm_id")
-        .agg(
-            F.collect_set(F.struct(*DIAGNOSIS)).alias("diagnoses"),
-            (F.bool_or("sepsis") & F.bool_or("required")).alias("titles_found"),
-        )
-        .where(F.col("titles_found") & (F.size(F.array_distinct("diagnoses.icd_code")) > 1))
-    )
-    lists = (
-        qualifying.select("hadm_id", F.inline("diagnoses"))
-        .join(broadcast_if_small(shown), DIAGNOSIS)
-        .groupBy("hadm_id")
-        .agg(
-            F.sort_array(F.collect_set("icd_code")).alias("icd_codes"),
-            F.sort_array(F.collect_set("icd_version")).alias("icd_versions"),
-            F.sort_array(F.collect_set("long_title")).alias("long_titles"),
-        )
-    )
+    lists = _diagnosis_lists(tables, required_diagnosis, keep_all_diagnoses)
     num_diagnoses = F.size("icd_codes").cast("long").alias("num_diagnoses")
     cohort = join_to_stays(tables, tables["icustays"], lists, "hadm_id").select(
         *STAY_IDS, num_diagnoses, "icd_codes", "icd_versions", "long_titles"
@@ -87,3 +60,35 @@ def sepsis_with_comorbidity(
 ) -> DataFrame:
     """Multi-diagnosis sepsis stays that have a given diagnosis, listing all their diagnoses."""
     return sepsis_multi_diagnosis(spark, source, subject_id, term, keep_all_diagnoses=True)
+
+
+def _diagnosis_lists(tables: ClinicalTables, term: str | None, keep_all: bool) -> DataFrame:
+    """The three lists of every qualifying admission.
+
+    This takes one shuffle, of sets that the dictionary bounds. Titles are looked up only for the
+    admissions with sepsis, and the second grouping reuses the partitioning of the first.
+    """
+    required = F.lit(True) if term is None else contains_term("long_title", term)
+    entries = sepsis_dictionary(tables).withColumns({"required": required, "name": diagnosis_name()})
+
+    def listed(column: str) -> Column:
+        shown = F.when(F.col("required") | F.lit(keep_all), F.col(column))
+        return F.sort_array(F.collect_set(shown)).alias(f"{column}s")
+
+    return (
+        listed_diagnoses(tables, entries)
+        .groupBy("hadm_id")
+        .agg(
+            F.collect_set("name").alias("names"),
+            (F.bool_or("sepsis") & F.bool_or("required")).alias("has_titles"),
+        )
+        .where("has_titles")
+        .select("hadm_id", F.explode("names").alias("name"))
+        .join(broadcast_if_small(entries), "name")
+        .groupBy("hadm_id")
+        .agg(
+            F.size(F.collect_set("icd_code")).alias("all_codes"),
+            *map(listed, ["icd_code", "icd_version", "long_title"]),
+        )
+        .where(F.col("all_codes") > 1)
+    )

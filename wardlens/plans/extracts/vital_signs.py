@@ -5,8 +5,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from wardlens.functions.clinical import is_vital_sign
 from wardlens.functions.terms import contains_term
 from wardlens.operators.frames import sort_if
-from wardlens.operators.joins import spread_join
-from wardlens.plans.records import STAY_IDS, chart_rows, of_subject, with_vital_type
+from wardlens.operators.joins import flag_known
+from wardlens.plans.records import MOMENT, STAY_IDS, chart_rows, of_subject, with_vital_type
 from wardlens.sources import Source, open_tables
 
 
@@ -24,13 +24,8 @@ def vital_signs(
     """
     tables = open_tables(spark, source)
     charted = of_subject(chart_rows(tables, is_vital_type(vital_type)), subject_id)
-    known = spread_join(
-        charted.drop("storetime", "valuetext"),
-        tables["icustays"].select("stay_id"),
-        "stay_id",
-        "left_semi",
-    )
-    signs = with_vital_type(tables, known).select(
+    flagged = flag_known(charted, tables["icustays"], "stay_id", "known", MOMENT)
+    signs = with_vital_type(tables, flagged.where("known")).select(
         *STAY_IDS, "charttime", "itemid", "vital_type", "valuenum", "valueuom"
     )
     return sort_if(ordered, signs, "subject_id", "charttime")

@@ -32,29 +32,26 @@ def charting_coverage(spark: SparkSession, source: Source) -> DataFrame:
     stays = tables["icustays"].select("stay_id", "first_careunit")
     entries = chart_rows(tables, is_vital_sign()).dropna(subset="charttime")
 
-    # The first day of a series has no gap before it, so null gaps count the charted stays.
     day_before = F.lag("end").over(Window.partitionBy(*SERIES).orderBy("start"))
-    between_days = materialize(
+    days = materialize(
         slice_spans(entries, SERIES, "charttime", DAY)
-        .withColumn("gap", elapsed(day_before, "start", MINUTE))
+        .select(*SERIES, time_slice("start", DAY).alias("day"), day_before.alias("time_before"))
         .join(stays, "stay_id")
-        .groupBy(*UNIT_ITEM, "gap")
-        .count()
     )
-    durations = _durations_within_days(entries, stays).unionByName(
-        between_days.selectExpr(*UNIT_ITEM, "true AS is_gap", "gap AS minutes", "count")
+    medians = exact_quantiles(
+        _gaps_and_delays(entries, days), [*UNIT_ITEM, "is_gap"], "minutes", {"median": 0.5}, "count"
     )
-    medians = exact_quantiles(durations, [*UNIT_ITEM, "is_gap"], "minutes", {"median": 0.5}, "count")
+    first_days = days.where(F.col("time_before").isNull())
+    charted = first_days.groupBy(UNIT_ITEM).agg(F.count("*").alias("charted_stays"))
 
     vital_items = tables["d_items"].where(is_vital_sign()).agg(F.collect_list("itemid")).scalar()
-    units = stays.groupBy("first_careunit").agg(F.count("*").alias("stays"))
-    figures = union_all(
-        [
-            units.withColumn("items", vital_items).withColumn("itemid", F.explode("items")).drop("items"),
-            between_days.where("gap IS NULL").selectExpr(*UNIT_ITEM, "count AS charted_stays"),
-            medians,
-        ]
+    units = (
+        stays.groupBy("first_careunit")
+        .agg(F.count("*").alias("stays"))
+        .withColumn("items", vital_items)
+        .select("first_careunit", "stays", F.explode("items").alias("itemid"))
     )
+    figures = union_all([units, charted, medians])
     coverage = figures.groupBy(UNIT_ITEM).agg(
         F.max("stays").alias("stays"),
         F.zeroifnull(F.max("charted_stays")).alias("charted_stays"),
@@ -110,13 +107,20 @@ def approx_item_reach(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _durations_within_days(entries: DataFrame, stays: DataFrame) -> DataFrame:
-    """The gaps between a day's distinct chart times, and the delay of every entry, with counts."""
-    distinct = entries.groupBy(*SERIES, "charttime", "storetime").count()
-    in_day = Window.partitionBy(*SERIES, time_slice("charttime", DAY)).orderBy("charttime")
-    gap = F.nullifzero(elapsed(F.lag("charttime").over(in_day), "charttime", MINUTE))
+def _gaps_and_delays(entries: DataFrame, days: DataFrame) -> DataFrame:
+    """The ``minutes`` between distinct chart times and those until an entry is stored, with counts.
+
+    Entries are sorted within their day, which tells them their unit and the last time before it.
+    """
+    in_day = Window.partitionBy(*SERIES, "day").orderBy("charttime")
+    previous = F.coalesce(F.lag("charttime").over(in_day), "time_before")
+    both = "stack(2, true, gap, 1L, false, delay, count) AS (is_gap, minutes, count)"
     return (
-        spread_join(distinct, stays, "stay_id")
-        .withColumns({"gap": gap, "delay": elapsed("charttime", "storetime", MINUTE)})
-        .selectExpr(*UNIT_ITEM, "stack(2, true, gap, 1L, false, delay, count) AS (is_gap, minutes, count)")
+        entries.groupBy(*SERIES, "charttime", "storetime")
+        .count()
+        .withColumn("day", time_slice("charttime", DAY))
+        .join(days.hint("shuffle_hash"), [*SERIES, "day"])
+        .withColumn("gap", F.nullifzero(elapsed(previous, "charttime", MINUTE)))
+        .withColumn("delay", elapsed("charttime", "storetime", MINUTE))
+        .selectExpr(*UNIT_ITEM, both)
     )

@@ -13,6 +13,7 @@ from wardlens.operators.joins import broadcast_if_small, spread_join
 from wardlens.operators.running import max_before, min_after, with_running
 from wardlens.plans.records import (
     DIAGNOSIS,
+    MOMENT,
     STAY_IDS,
     join_to_admissions,
     join_to_stays,
@@ -164,5 +165,5 @@ def _audit_charts(tables: ClinicalTables) -> _Audit:
         **{name: F.when(F.expr(condition), F.col("copies")) for name, condition in conditions.items()},
         "chart_repeated": F.col("copies") - 1,
     }
-    rows = spread_join(distinct, stays, "stay_id", "left").join(items, "itemid", "left")
-    return _Audit("chartevents", rows, failures)
+    rows = spread_join(distinct, stays, "stay_id", "left", origin=charted.select(MOMENT))
+    return _Audit("chartevents", rows.join(items, "itemid", "left"), failures)

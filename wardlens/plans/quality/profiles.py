@@ -1,10 +1,11 @@
 """Taking tables in, from a catalog or from delivered files, and reporting what they hold."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
 from wardlens.operators.frames import union_all
 from wardlens.session import map_concurrently
@@ -20,13 +21,28 @@ from wardlens.sources import (
 
 
 def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
-    """Per column of the seven tables: rows, nulls, exact distinct values, text length, latest time."""
+    """Each column's rows, nulls, exact distinct values, total text length and latest time.
+
+    All columns of one type are stacked and counted together. That is about twice as fast as a
+    distinct count per column, for which Spark would copy every row once per column.
+    """
     tables = open_tables(spark, source)
-    return union_all(
-        tables[table]
-        .agg(F.array(*map(_column_figures, tables[table].schema)).alias("columns"))
-        .select(F.lit(area).alias("area"), F.lit(table).alias("table_name"), F.inline("columns"))
-        for table, area in CLINICAL_TABLES.items()
+    columns, stacks = [], defaultdict(list)
+    for table, area in CLINICAL_TABLES.items():
+        for name, kind in tables[table].dtypes:
+            number = len(columns)
+            columns.append(dict(number=number, area=area, table_name=table, column_name=name, kind=kind))
+            stacks[kind].append(tables[table].selectExpr(f"{number} AS number", f"{name} AS value"))
+
+    figures = union_all(_count_values(union_all(stack), kind) for kind, stack in stacks.items())
+    declared = spark.createDataFrame(pa.Table.from_pylist(columns))
+    return declared.join(figures, "number", "left").select(
+        "area",
+        "table_name",
+        "column_name",
+        *(F.zeroifnull(name).alias(name) for name in ("row_count", "null_count", "distinct_count")),
+        F.when(F.col("kind") == "string", F.zeroifnull("text_length")).alias("text_length"),
+        "latest",
     )
 
 
@@ -60,15 +76,14 @@ def load_delivery(
     return profile_tables(spark, from_frames(**dict(zip(frames, loaded)))).drop("area")
 
 
-def _column_figures(field: StructField) -> Column:
-    column, nothing = F.col(field.name), F.lit(None)
-    length = F.zeroifnull(F.sum(F.length(column))) if field.dataType == StringType() else nothing
-    latest = F.max(column) if field.dataType == TimestampNTZType() else nothing
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(column)).alias("null_count"),
-        F.count_distinct(column).alias("distinct_count"),
-        length.cast("long").alias("text_length"),
-        latest.cast("timestamp_ntz").alias("latest"),
-    )
+def _count_values(stack: DataFrame, kind: str) -> DataFrame:
+    figures = [
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    ]
+    if kind == "string":
+        figures.append(F.sum(F.length("value") * F.col("count")).alias("text_length"))
+    if kind == "timestamp_ntz":
+        figures.append(F.max("value").alias("latest"))
+    return stack.groupBy("number", "value").count().groupBy("number").agg(*figures)

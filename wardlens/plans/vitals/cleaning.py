@@ -3,18 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.clinical import is_vital_sign, winning_reading
+from wardlens.functions.clinical import is_plausible, is_vital_sign, winning_reading
 from wardlens.functions.columns import holds, is_finite
-from wardlens.operators.joins import spread_join
+from wardlens.operators.joins import flag_known
 from wardlens.plans.records import MOMENT, SERIES, chart_rows, with_vital_type
 from wardlens.session import map_concurrently
 from wardlens.sinks.folders import Folder, Location
 from wardlens.sinks.stored_table import StoredTable
 from wardlens.sources import Source, open_tables
 
-# A value must lie strictly between these to be any vital sign at all.
-PLAUSIBLE_RANGE = (0, 1000)
-
 FAHRENHEIT, CELSIUS = "°F", "°C"
 
 
@@ -29,15 +26,12 @@ def vital_signs_cleaned(
     """
     tables = open_tables(spark, source)
     charted = chart_rows(tables, is_vital_sign(), "unitname")
-    stays = tables["icustays"].select("stay_id", F.lit(True).alias("known_stay"))
-
-    def judge(rows: DataFrame) -> DataFrame:
-        return spread_join(rows, stays, "stay_id", "left").withColumn("reason", _rejection_reason())
+    flagged = flag_known(charted, tables["icustays"], "stay_id", "known_stay", MOMENT)
+    judged = flagged.withColumn("reason", _rejection_reason())
 
-    rejected = judge(charted).dropna(subset="reason").select(*tables["chartevents"].columns, "reason")
+    rejected = judged.dropna(subset="reason").select(*tables["chartevents"].columns, "reason")
     current = (
-        judge(charted.drop("subject_id", "hadm_id", "valuetext"))
-        .where(F.col("reason").isNull())
+        judged.where(F.col("reason").isNull())
         .groupBy(MOMENT)
         .agg(winning_reading()["valuenum"].alias("valuenum"), F.count("*").alias("versions"))
     )
@@ -58,11 +52,10 @@ def vital_signs_cleaned(
 
 def _rejection_reason() -> Column:
     """The first reason to reject a row, or null."""
-    low, high = PLAUSIBLE_RANGE
     return (
-        F.when(F.col("known_stay").isNull(), "unknown_stay")
+        F.when(~F.col("known_stay"), "unknown_stay")
         .when(F.col("charttime").isNull(), "no_time")
         .when(~holds(is_finite("valuenum")), "no_value")
-        .when((F.col("valuenum") <= low) | (F.col("valuenum") >= high), "implausible")
+        .when(~is_plausible(), "implausible")
         .when(F.lower(F.trim("valueuom")) != F.lower(F.trim("unitname")), "wrong_unit")
     )

@@ -59,10 +59,13 @@ class StoredTable:
         version = self._current()
         return [self._folder.child(part).uri for part in version.parts] if version else []
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes to the table do not affect the frame."""
+    def read(self, with_superseded: bool = False) -> DataFrame:
+        """The current rows. Later changes to the table do not affect the frame.
+
+        A caller whom superseded rows do not disturb saves the shuffle that weeds them out.
+        """
         if version := self._current():
-            return self._combine(version, version.parts)
+            return self._combine(version.parts, version.schema, [] if with_superseded else version.key)
         if self._schema is None:
             raise FileNotFoundError(f"nothing has been stored at {self._folder.uri}")
         return self._folder.spark.read.schema(self._schema).parquet()
@@ -85,18 +88,18 @@ class StoredTable:
         if last_batch_id is None or batch_id > last_batch_id:
             self.add(rows, progress=batch_id)
 
-    def _combine(self, version: _Version, parts: list[str]) -> DataFrame:
+    def _combine(self, parts: list[str], schema: dict, key: list[str]) -> DataFrame:
         """The newest rows of each key. The large first part is only filtered, never ranked."""
-        reader = self._folder.spark.read.schema(StructType.fromJson(version.schema))
+        reader = self._folder.spark.read.schema(StructType.fromJson(schema))
         paths = [f"{self._folder.uri}/{part}" for part in parts]
-        if len(paths) == 1 or not version.key:
+        if len(paths) == 1 or not key:
             return reader.parquet(*paths)
         base, *updates = map(reader.parquet, paths)
         numbered = (part.withColumn("_part", F.lit(no)) for no, part in enumerate(updates))
         changes = reduce(DataFrame.unionByName, numbered)
-        unchanged = base.join(changes, version.key, "left_anti")
+        unchanged = base.join(changes, key, "left_anti")
         if len(updates) > 1:
-            age = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_part")))
+            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_part")))
             changes = changes.withColumn("_age", age).where("_age = 1")
         return changes.select(base.columns).unionByName(unchanged)
 
@@ -109,7 +112,8 @@ class StoredTable:
         first = len(sizes) - 2
         while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
-        version.parts[first:] = [self._write(self._combine(version, version.parts[first:]))]
+        folded = self._combine(version.parts[first:], version.schema, version.key)
+        version.parts[first:] = [self._write(folded)]
 
     def _write(self, rows: DataFrame) -> str:
         part = f"data/{uuid.uuid4().hex}"

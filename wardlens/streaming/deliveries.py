@@ -58,10 +58,10 @@ class ChartValueTable:
         delivery = conform("chartevents", delivery)
         self._quarantine.write_once(name, delivery.where(F.col("charttime").isNull()))
 
-        timed = delivery.dropna(subset="charttime")
-        changes = timed.groupBy(MOMENT).agg(F.max(F.struct(*PRECEDENCE)).alias("offered"))
+        rivals = delivery.dropna(subset="charttime").withColumn("stored", F.lit(False))
         if self._table.exists():
-            nearby = within_range_of(self._table.read(), timed, "charttime")
-            stored = nearby.select(*MOMENT, F.struct(*PRECEDENCE).alias("stored"))
-            changes = changes.join(stored, MOMENT, "left").where("stored IS NULL OR offered > stored")
-        self._table.add(changes.select(*MOMENT, "offered.*").select(COLUMNS), progress=[*merged, name])
+            nearby = within_range_of(self._table.read(with_superseded=True), rivals, "charttime")
+            rivals = rivals.unionByName(nearby.withColumn("stored", F.lit(True)))
+        winners = rivals.groupBy(MOMENT).agg(F.max(F.struct(*PRECEDENCE, "stored")).alias("winner"))
+        changes = winners.select(*MOMENT, "winner.*").where(~F.col("stored")).select(COLUMNS)
+        self._table.add(changes, progress=[*merged, name])
