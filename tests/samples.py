@@ -37,17 +37,24 @@ ITEMS = [
 
 TITLES = [
     "Severe SEPSIS", "Septic shock", " Septic gland", "Aseptic necrosis", "Late septicemia",
-    "Old septicaemia", "Sepsis of the kidney", "Acute KIDNEY failure", "Kidney stone", "Kidney stone",
-    "Heart failure", "Crohn's disease", "Burn of 50% of skin", "Loss of 50%", "Ödem der Lunge",
-    "a_b syndrome", "axb syndrome", "Back\\slash\nlung", "", None, None, "𝛼 deficiency",
+    "Old septicaemia", "Sepsis of the kidney", "Acute KIDNEY failure", "Kidney stone",
+    "Kidney stone", "Heart failure", "Crohn's disease", "Burn of 50% of skin", "Loss of 50%",
+    "Ödem der Lunge", "a_b syndrome", "axb syndrome", "Back\\slash\nlung", "", None, None,
+    "𝛼 deficiency",
 ]
 
+VALUES = [0.0, -5.0, 37.0, 50.0, 60.0, 80.5, 100.0, 120.0, 140.0, 1000.0, math.nan, -math.inf, None]
+
+DAYS_TO_DEATH = [-2, 0, 1, 28, 29, 31, 32, 91, 366, 400]
+
 TERMS = [
     "kidney", "K_DNEY", "acute%failure", "'s", "ÖDEM", "50\\%", "50\\", "a\\_b", "lu\\ng", "\\\\",
     "slash_lung", "h.art", "", None,
 ]
 
-TEXTS = [None, None, "", "NULL", "\\N", " a ", 'a,"b"\\', "a\nb", "a\r\nb\rc", "\t", "#é𝛼", "￿"]
+TEXTS = [
+    None, None, "", "NULL", "\\N", " a ", 'a,"b"\\', "a\nb", "a\r\nb\rc", "\t", "#é𝛼", "\uffff"
+]
 
 
 def at(hours: float = 0, **more: float) -> datetime:
@@ -59,7 +66,9 @@ def named(table: str, rows: list[tuple]) -> list[dict]:
     return [dict(zip(SCHEMAS[table].names, row)) for row in rows]
 
 
-def chart_row(itemid: int, charttime: datetime | None, valuenum: float | None = None, **more) -> dict:
+def chart_row(
+    itemid: int, charttime: datetime | None, valuenum: float | None = None, **more
+) -> dict:
     ids = {"subject_id": 1, "hadm_id": 10, "stay_id": 100, "itemid": itemid}
     return {**ids, "charttime": charttime, "storetime": charttime, "valuenum": valuenum, **more}
 
@@ -97,7 +106,9 @@ def small_cohort() -> dict[str, list[dict]]:
         ("M87", 10, "Aseptic necrosis of bone"): [30],
         ("N17", 10, "Acute kidney failure"): [10, 10, 30],
     }
-    coded = [(hadm_id, 1, *entry[:2]) for entry, hadm_ids in dictionary.items() for hadm_id in hadm_ids]
+    coded = [
+        (hadm_id, 1, *entry[:2]) for entry, hadm_ids in dictionary.items() for hadm_id in hadm_ids
+    ]
     rows = {
         "patients": [
             (3, "F", 40, 2170, date(2172, 5, 1)),
@@ -158,17 +169,21 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             pick(["F", "F", "M", "M", "f", None]),
             or_null(pick([-3, 61, 64, 65, 89, 91, 300])),
             or_null(origin(subject_id).year - pick([0, 1])),
-            pick([None, origin(subject_id).date() + timedelta(pick([-2, 0, 1, 28, 29, 31, 32, 91, 366, 400]))]),
+            pick([None, origin(subject_id).date() + timedelta(pick(DAYS_TO_DEATH))]),
         )
         for subject_id in range(40)
     ]
     admissions = []
     for hadm_id in range(120):
         subject_id = some_id(40)
-        arrival = shifted(origin(subject_id), [24 * days for days in (0, 0, 1, 2, 32, 365, 366, 730)])
+        arrival = shifted(
+            origin(subject_id), [24 * days for days in (0, 0, 1, 2, 32, 365, 366, 730)]
+        )
         race = pick(["WHITE", " white ", "Asian", "Éwé", "unknown", "", " ", "\tASIAN", None])
         discharge = or_null(shifted(arrival, [-48, -24, 0, 24, 48, 48]))
-        admissions.append((hadm_id, subject_id, arrival, discharge, race, pick([0, 0, 0, 1, 1, 2, None])))
+        admissions.append(
+            (hadm_id, subject_id, arrival, discharge, race, pick([0, 0, 0, 1, 1, 2, None]))
+        )
 
     stays = []
     for stay_id in range(110):
@@ -182,7 +197,9 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         times = (or_null(entry), or_null(leave)) if stay_id else (entry, leave)
         stays.append((stay_id, subject_id, hadm_id, unit, or_null("South"), *times, los))
 
-    dictionary = [(f"{number // 2:03d}", 9 + number % 2, title) for number, title in enumerate(TITLES)]
+    dictionary = [
+        (f"{number // 2:03d}", 9 + number % 2, title) for number, title in enumerate(TITLES)
+    ]
     codes = [entry[:2] for entry in dictionary] + [("1", 9), ("001 ", 10), (None, 9), ("001", None)]
     diagnoses = [(some_id(120), pick([1, 2, 3]), *pick(codes)) for _ in range(900)]
 
@@ -194,9 +211,11 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             subject_id = draw.randrange(44)
         if stay_id < 2 and draw.random() < 0.1:
             hadm_id = 500
-        time = shifted(origin(subject_id), [-1, 0, 2, 4, 8, 10, 24, 26.5, 27, 41, 55, 70, 72, 120, 170])
+        time = shifted(
+            origin(subject_id), [-1, 0, 2, 4, 8, 10, 24, 26.5, 27, 41, 55, 70, 72, 120, 170]
+        )
         time += timedelta(seconds=pick([0] * 8 + [17, 18, 522]))
-        value = pick([0.0, -5.0, 37.0, 50.0, 60.0, 80.5, 100.0, 120.0, 140.0, 1000.0, math.nan, -math.inf, None])
+        value = pick(VALUES)
         charted.append(
             (
                 subject_id,
@@ -214,7 +233,9 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
 
     signs, limits = [None, "", "RATE", "_emp%(f)", "none"], [None, 0, 30]
     studies = [(n, f"study {n}", term, signs[n % 5], limits[n % 3]) for n, term in enumerate(TERMS)]
-    lists = [(1, None), (2, 999), (99, 1), *((pick([0, 4, 12]), or_null(some_id(40))) for _ in range(90))]
+    lists = [
+        (1, None), (2, 999), (99, 1), *((pick([0, 4, 12]), or_null(some_id(40))) for _ in range(90))
+    ]
 
     rows = {
         "patients": patients,

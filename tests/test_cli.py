@@ -17,7 +17,9 @@ from wardlens.streaming.vitals import VitalSignsStream
 @pytest.fixture
 def inbox(tmp_path):
     (tmp_path / "inbox").mkdir()
-    pq.write_table(as_arrow("chartevents", small_cohort()["chartevents"]), tmp_path / "inbox/0.parquet")
+    pq.write_table(
+        as_arrow("chartevents", small_cohort()["chartevents"]), tmp_path / "inbox/0.parquet"
+    )
     return str(tmp_path / "inbox")
 
 

@@ -63,10 +63,13 @@ def test_reach_of_many_patients_is_close_and_ignores_repeats(spark, cohort):
 
 
 def test_cohort_overlap_is_exact_while_the_sketches_have_room(spark, folder):
-    cohorts = {study: set() for (study,) in rows_of(sql_result(folder, "SELECT study_id FROM studies"))}
+    cohorts = {
+        study: set() for (study,) in rows_of(sql_result(folder, "SELECT study_id FROM studies"))
+    }
     members = r"""SELECT DISTINCT study_id, subject_id
                   FROM studies
-                  JOIN d_icd_diagnoses ON long_title ILIKE concat('%', diagnosis_term, '%') ESCAPE '\'
+                  JOIN d_icd_diagnoses
+                    ON long_title ILIKE concat('%', diagnosis_term, '%') ESCAPE '\'
                   JOIN diagnoses_icd USING (icd_code, icd_version)
                   JOIN admissions USING (hadm_id)"""
     for study, subject in rows_of(sql_result(folder, members)):
@@ -92,7 +95,9 @@ def test_similar_admissions_are_exactly_scored_and_nearly_the_best(spark, folder
     exact, found = defaultdict(dict), defaultdict(list)
     for admission, other, similarity in rows_of(sql_result(folder, pairs)):
         exact[admission][other] = similarity
-    for admission, place, other, similarity in sorted(rows_of(jobs.similar_admissions(spark, folder))):
+    for admission, place, other, similarity in sorted(
+        rows_of(jobs.similar_admissions(spark, folder))
+    ):
         found[admission].append((-similarity, other))
         assert similarity == exact[admission][other] and place == len(found[admission]) <= 3
 

@@ -54,7 +54,8 @@ def test_a_patient_can_show_several_races(spark, cohort):
 def test_patient_lists_as_values_and_as_a_frame(spark, cohort, listed, found):
     frame = spark.createDataFrame([(id_,) for id_ in [*listed, None]], "subject_id long")
     for subject_ids in (listed, frame):
-        assert sorted(values(jobs.patient_gender(spark, cohort, subject_ids), "subject_id")) == found
+        patients = jobs.patient_gender(spark, cohort, subject_ids)
+        assert sorted(values(patients, "subject_id")) == found
 
 
 @pytest.mark.parametrize(
@@ -166,7 +167,9 @@ def test_extracting_patient_zero_equals_filtering_everyone(spark, awkward, job):
 
 def test_a_case_review_gathers_one_patient(spark, cohort):
     records = jobs.single_patient_extract(spark, cohort, subject_id=3)
-    assert rows_of(records.select("extract_name", "stay_id", "amount")) == [("icu_mortality", 300, 731)]
+    assert rows_of(records.select("extract_name", "stay_id", "amount")) == [
+        ("icu_mortality", 300, 731)
+    ]
 
 
 def test_own_sql_takes_values_as_data(spark, cohort):

@@ -8,8 +8,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, reshuffled, rows_of, sql_result
-from tests.samples import BREATHING_RATE, HEART_RATE, MEAN_PRESSURE, chart_row, named, small_cohort
+from tests.comparison import assert_same_rows, reshuffled, rows_of, sql_result, values
+from tests.samples import (
+    BREATHING_RATE,
+    HEART_RATE,
+    ITEMS,
+    MEAN_PRESSURE,
+    chart_row,
+    named,
+    small_cohort,
+)
 from tests.statements import FIRST_STAYS, SEPSIS_ADMISSIONS
 from wardlens import jobs, open_tables
 from wardlens.models.features import SIGNS
@@ -26,7 +34,8 @@ def folder(request):
 def assert_is_maximum(function, point):
     """A concave function peaks where it is level in every direction."""
     for step in 1e-5 * np.eye(len(point)):
-        assert (function(point + step) - function(point - step)) / 2e-5 == pytest.approx(0, abs=1e-5)
+        slope = (function(point + step) - function(point - step)) / 2e-5
+        assert slope == pytest.approx(0, abs=1e-5)
 
 
 def logistic_objective(terms, outcome):
@@ -37,13 +46,32 @@ def logistic_objective(terms, outcome):
     return objective
 
 
+def with_another_future(tables):
+    """The tables with all that follows the first day removed, and held-out outcomes changed."""
+    stays, flag = tables["icustays"], F.col("hospital_expire_flag")
+    trained_on = F.col("hadm_id").isin(values(stays.where("subject_id % 5 != 0"), "hadm_id"))
+    other_flag = F.when(trained_on, flag).otherwise(1 - flag)
+    other_los = F.expr("IF(subject_id % 5 = 0 AND los >= 1, los + 9, los)")
+    charted = tables["chartevents"].join(stays.select("stay_id", "intime"), "stay_id")
+    return tables.replacing(
+        patients=tables["patients"].withColumn("dod", F.lit(None)),
+        admissions=tables["admissions"].withColumns(
+            {"dischtime": F.lit(None), "hospital_expire_flag": other_flag}
+        ),
+        icustays=stays.withColumns({"outtime": F.lit(None), "los": other_los}),
+        chartevents=charted.where("charttime >= intime AND charttime < intime + INTERVAL 24 HOURS"),
+    )
+
+
 def test_odds_ratios_maximise_the_likelihood(spark, folder):
     patients = sql_result(folder, FIRST_STAYS).to_pandas()
     fitted = jobs.mortality_odds_ratios(spark, folder).toPandas()
     terms = patients[["age_65", "male", "sepsis", "ventilated"]]
     assert list(fitted.term) == ["intercept", *terms]
     assert list(fitted.patients) == [len(patients), *terms.sum()]
-    assert_is_maximum(logistic_objective(terms, patients.died), np.log(fitted.odds_ratio.to_numpy()))
+    assert_is_maximum(
+        logistic_objective(terms, patients.died), np.log(fitted.odds_ratio.to_numpy())
+    )
 
 
 def test_propensities_maximise_the_likelihood(spark, folder):
@@ -57,17 +85,23 @@ def test_propensities_maximise_the_likelihood(spark, folder):
     beta = np.linalg.lstsq(design, np.log(chance / (1 - chance)))[0]
     assert 1 / (1 + np.exp(-design @ beta)) == pytest.approx(chance)
     assert_is_maximum(logistic_objective(terms, patients.ventilated), beta)
-    assert list(patients.weight) == pytest.approx(1 / np.where(patients.ventilated, chance, 1 - chance))
+    assert list(patients.weight) == pytest.approx(
+        1 / np.where(patients.ventilated, chance, 1 - chance)
+    )
 
 
 def test_hazard_ratios_maximise_the_partial_likelihood(spark, folder):
-    patients = sql_result(folder, f"FROM ({FIRST_STAYS}) WHERE (death_day < 0) IS NOT TRUE").to_pandas()
+    followed = f"FROM ({FIRST_STAYS}) WHERE (death_day < 0) IS NOT TRUE"
+    patients = sql_result(folder, followed).to_pandas()
     terms = patients[["age_65", "male", "sepsis"]].to_numpy(float)
     day = patients.death_day.fillna(366).to_numpy()
 
     def objective(beta):
         score = terms @ beta
-        shares = (score[n] - np.log(np.exp(score[day >= day[n]]).sum()) for n in np.flatnonzero(day <= 365))
+        shares = (
+            score[n] - np.log(np.exp(score[day >= day[n]]).sum())
+            for n in np.flatnonzero(day <= 365)
+        )
         return sum(shares) - beta @ beta / 2
 
     fitted = jobs.survival_hazard_ratios(spark, folder).toPandas()
@@ -86,7 +120,8 @@ def test_no_logistic_model_is_fitted_to_a_single_outcome(spark, cohort):
 def test_bootstrap_intervals_agree_with_the_clustered_standard_error(spark, large):
     per_patient = sql_result(
         large,
-        """SELECT first_careunit, count(*) AS stays, count(*) FILTER (hospital_expire_flag = 1) AS deaths
+        """SELECT first_careunit, count(*) AS stays,
+                  count(*) FILTER (hospital_expire_flag = 1) AS deaths
            FROM icustays s JOIN admissions USING (hadm_id) GROUP BY first_careunit, s.subject_id""",
     )
     intervals = jobs.mortality_bootstrap_interval(spark, large).toArrow()
@@ -97,7 +132,9 @@ def test_bootstrap_intervals_agree_with_the_clustered_standard_error(spark, larg
         assert 0 <= low <= high <= 1
         if np.count_nonzero(deaths) >= 50:
             error = np.linalg.norm(deaths - rate * stays) / all_stays
-            assert [low, high] == pytest.approx([rate - 1.96 * error, rate + 1.96 * error], abs=error / 2)
+            assert [low, high] == pytest.approx(
+                [rate - 1.96 * error, rate + 1.96 * error], abs=error / 2
+            )
     assert_same_rows(jobs.mortality_bootstrap_interval(spark, reshuffled(spark, large)), intervals)
 
 
@@ -110,7 +147,8 @@ def test_mortality_risks_beat_the_base_rate_on_held_out_patients(spark, large, t
     assert area > 0.75 and error < ((base_rate - held_out.died) ** 2).mean()
 
     quality = json.loads((tmp_path / "quality.json").read_text())
-    assert (quality["area_under_roc"], quality["squared_error"]) == pytest.approx((area, error), 1e-3)
+    assert quality["area_under_roc"] == pytest.approx(area, rel=1e-3)
+    assert quality["squared_error"] == pytest.approx(error)
     again = predict_risk(model_inputs(spark, large), tmp_path / "model").select("stay_id", "risk")
     assert set(zip(scored.stay_id, scored.risk)) <= set(rows_of(again))
 
@@ -135,24 +173,10 @@ def test_nothing_after_the_first_day_and_no_held_out_outcome_changes_a_score(
     spark, awkward, job, score, limits, population
 ):
     tables = open_tables(spark, awkward)
-    stays, flag = tables["icustays"], F.col("hospital_expire_flag")
-    trained_on = [hadm_id for (hadm_id,) in rows_of(stays.where("subject_id % 5 != 0").select("hadm_id"))]
-    first_day = "charttime >= intime AND charttime < intime + INTERVAL 24 HOURS"
-    altered = tables.replacing(
-        patients=tables["patients"].withColumn("dod", F.lit(None)),
-        admissions=tables["admissions"].withColumns(
-            {
-                "dischtime": F.lit(None),
-                "hospital_expire_flag": F.when(F.col("hadm_id").isin(trained_on), flag).otherwise(1 - flag),
-            }
-        ),
-        icustays=stays.withColumns(
-            {"outtime": F.lit(None), "los": F.expr("IF(subject_id % 5 = 0 AND los >= 1, los + 9, los)")}
-        ),
-        chartevents=tables["chartevents"].join(stays.select("stay_id", "intime"), "stay_id").where(first_day),
-    )
     scores, altered_scores = map_concurrently(
-        spark, lambda source: dict(rows_of(job(spark, source).select("stay_id", score))), [tables, altered]
+        spark,
+        lambda source: dict(rows_of(job(spark, source).select("stay_id", score))),
+        [tables, with_another_future(tables)],
     )
     assert scores == altered_scores
     assert all(limits[0] <= value <= limits[1] for value in scores.values())
@@ -161,6 +185,14 @@ def test_nothing_after_the_first_day_and_no_held_out_outcome_changes_a_score(
     assert sorted(zip(scores)) == sorted(rows_of(sql_result(awkward, eligible)))
 
 
+def test_a_single_training_stay_still_gives_usable_scores(spark, cohort):
+    tables = open_tables(spark, cohort)
+    survivor = tables["icustays"].where("stay_id = 300").withColumn("los", F.lit(3.0))
+    source = tables.replacing(icustays=survivor)
+    assert 0 < jobs.mortality_risk_model(spark, source).first().risk < 0.5
+    assert jobs.length_of_stay_model(spark, source).first().predicted_los == 3
+
+
 def test_phenotypes_are_a_tight_and_repeatable_clustering(spark, realistic):
     medians = f"""
         FROM (SELECT stay_id,
@@ -195,22 +227,33 @@ def test_phenotypes_are_a_tight_and_repeatable_clustering(spark, realistic):
     assert distances.min(axis=1).sum() <= 1.1 * min(map(cost_from_a_random_start, range(30)))
 
 
-def test_two_distinct_points_make_two_phenotypes(spark, write_tables):
-    rows = small_cohort()
+@pytest.mark.parametrize(
+    ("levels", "phenotypes"),
+    [([90, 90, 90, 70, 90], [2, 2, 2, 1, 2]), ([60, 61, 80, 100, 120], [1, 1, 2, 3, 4])],
+)
+def test_only_a_lack_of_distinct_points_gives_fewer_phenotypes(
+    spark, write_tables, levels, phenotypes
+):
+    rows, septic = small_cohort(), [100, 110, 111, 200, 400]
+    entries = {stay["stay_id"]: stay["intime"] for stay in rows["icustays"]}
+    rows["d_items"] = named("d_items", ITEMS)
     rows["chartevents"] = [
-        chart_row(item, stay["intime"], 70.0 if stay["stay_id"] == 200 else 90.0, stay_id=stay["stay_id"])
-        for stay in rows["icustays"]
+        chart_row(item, entries[stay_id], level, stay_id=stay_id)
+        for stay_id, level in zip(septic, levels)
         for item in (HEART_RATE, MEAN_PRESSURE, BREATHING_RATE)
     ]
     found = jobs.sepsis_phenotypes(spark, write_tables(**rows)).select("stay_id", "phenotype")
-    assert dict(rows_of(found)) == {100: 2, 110: 2, 111: 2, 200: 1, 400: 2}
+    assert sorted(rows_of(found)) == list(zip(septic, phenotypes))
 
 
 def test_imputed_values_are_informed_unbiased_and_honestly_spread(spark):
     random_, size = np.random.default_rng(3), 1500
     severity = random_.normal(size=size)
     truth = pd.DataFrame(
-        {name: sign.typical - 8 + 2 * severity + random_.normal(size=size) for name, sign in SIGNS.items()}
+        {
+            name: sign.typical - 8 + 2 * severity + random_.normal(size=size)
+            for name, sign in SIGNS.items()
+        }
     )
     # Heart rates go missing mostly where pressures are high, so the observed ones are biased low.
     hidden = random_.random(size) < np.where(truth.mean_pressure > 72, 0.7, 0.1)
@@ -224,7 +267,8 @@ def test_imputed_values_are_informed_unbiased_and_honestly_spread(spark):
         ventilated=0.0,
         hospital_expire_flag=0,
     )
-    completed = impute_signs(spark.createDataFrame(features).replace(np.nan, None), 20, seed=0).toPandas()
+    incomplete = spark.createDataFrame(features).replace(np.nan, None)
+    completed = impute_signs(incomplete, draws=20, seed=0).toPandas()
     draws = completed.pivot(index="stay_id", columns="draw", values="heart_rate")
 
     assert draws[~hidden].eq(truth.heart_rate[~hidden], axis=0).all(axis=None)
@@ -239,7 +283,9 @@ def test_imputation_completes_every_stay_repeatably(spark, awkward):
     assert keys == [(stay, draw) for stay in range(110) for draw in (1, 2, 3)]
     for name, sign in SIGNS.items():
         assert completed[name].to_pandas().between(sign.lowest, sign.highest).all()
-    assert_same_rows(jobs.vitals_multiple_imputation(spark, reshuffled(spark, awkward), 3), completed)
+    assert_same_rows(
+        jobs.vitals_multiple_imputation(spark, reshuffled(spark, awkward), 3), completed
+    )
 
 
 def test_topics_recover_planted_patterns_and_their_mixtures(spark, write_tables):
@@ -258,7 +304,9 @@ def test_topics_recover_planted_patterns_and_their_mixtures(spark, write_tables)
         d_icd_diagnoses=named("d_icd_diagnoses", dictionary),
     )
     mixtures = jobs.diagnosis_topics(spark, source, topics=3).toPandas()
-    mixtures["letters"] = ["".join({name[3] for name in names}) for names in mixtures.leading_diagnoses]
+    mixtures["letters"] = [
+        "".join({name[3] for name in names}) for names in mixtures.leading_diagnoses
+    ]
     weights = mixtures.pivot(index="hadm_id", columns="letters", values="weight")
 
     assert list(weights.columns) == ["A", "B", "C"]
@@ -279,4 +327,4 @@ def test_every_model_gives_no_rows_for_empty_tables(spark, write_tables):
         jobs.similar_admissions,
         jobs.vitals_multiple_imputation,
     ]
-    assert map_concurrently(spark, lambda job: job(spark, empty).count(), models) == [0] * len(models)
+    assert set(map_concurrently(spark, lambda job: job(spark, empty).count(), models)) == {0}

@@ -34,7 +34,9 @@ def draw():
 def frame(spark):
     def build(rows, *columns):
         table = pa.table(dict(zip(columns, map(list, zip(*rows)))))
-        return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+        return spark.createDataFrame(
+            table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+        )
 
     return build
 
@@ -46,7 +48,9 @@ def many_partitions(configure, no_broadcast):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(frame, draw, no_broadcast, how):
-    facts = frame([(draw.choice([0, 0, 1, 9, None, n % 7]), n % 50) for n in range(600)], "key", "n")
+    facts = frame(
+        [(draw.choice([0, 0, 1, 9, None, n % 7]), n % 50) for n in range(600)], "key", "n"
+    )
     parents = frame([(0, "a"), (0, "b"), (1, "c"), (2, "d"), (None, "e")], "key", "name")
     salted = salted_join(facts, parents, "key", how, rows_per_lane=20)
     assert_same_rows(salted, facts.join(parents, "key", how))
@@ -117,7 +121,9 @@ def test_sliced_running_aggregates_equal_a_plain_window(frame, draw):
 
 def test_sessions_equal_a_walk_through_the_events(frame, draw):
     gap, origin = timedelta(seconds=3), datetime(1969, 12, 31, 23, 58)
-    events = [(draw.choice("ab"), origin + timedelta(seconds=draw.randrange(480) / 2)) for _ in range(220)]
+    events = [
+        (draw.choice("ab"), origin + timedelta(seconds=draw.randrange(480) / 2)) for _ in range(220)
+    ]
     runs = []
     for key, time in sorted(events):
         if runs and runs[-1][0] == key and time - runs[-1][2] <= gap:
@@ -129,7 +135,9 @@ def test_sessions_equal_a_walk_through_the_events(frame, draw):
 
 
 def test_clock_hours_ignore_the_time_zone_and_the_epoch(frame):
-    times = [datetime(2150, 3, 8, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 1), datetime(1900, 1, 1)]
+    times = [
+        datetime(2150, 3, 8, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 1), datetime(1900, 1, 1)
+    ]
     hours = frame(zip(times), "time").select(slice_start("time", HOUR))
     assert rows_of(hours) == [(time.replace(minute=0, second=0, microsecond=0),) for time in times]
 
@@ -149,7 +157,9 @@ def test_exact_quantiles_equal_those_of_the_sorted_values(frame, draw):
 
     found = exact_quantiles(frame(rows, "key", "value", "n"), ["key"], "value", wanted, weight="n")
     assert {key: quantiles for key, *quantiles in rows_of(found)} == {
-        key: pytest.approx(np.quantile(np.repeat(group, weights[key]), list(wanted.values())), 1e-12)
+        key: pytest.approx(
+            np.quantile(np.repeat(group, weights[key]), list(wanted.values())), 1e-12
+        )
         for key, group in groups.items()
     }
 
@@ -188,7 +198,8 @@ def test_follower_counts_equal_those_of_all_pairs(frame, draw, configure, min_gr
 
 def test_a_full_search_finds_the_true_nearest_sets(frame, draw):
     sets = [
-        (n, draw.choice([0, n // 2, n]), draw.sample(range(14), draw.randint(1, 6))) for n in range(150)
+        (n, draw.choice([0, n // 2, n]), draw.sample(range(14), draw.randint(1, 6)))
+        for n in range(150)
     ]
     sets += [(200 + n, n % 3, [20, 21, 22]) for n in range(12)] + [(300, 1, [99])]
     sets += [(400 + n, n, list(range(n, 9 + 2 * n))) for n in range(3)]

@@ -89,7 +89,10 @@ def test_a_stopped_extraction_keeps_what_is_finished_and_redoes_the_rest(spark,
     (tmp_path / "vital_signs").mkdir(exist_ok=True)
     (tmp_path / "vital_signs" / "part-0.parquet").write_text("half a file")
 
-    sizes = {name: rows for name, rows, _ in rows_of(jobs.extract_all(spark, cohort, tmp_path, **options))}
+    sizes = {
+        name: rows
+        for name, rows, _ in rows_of(jobs.extract_all(spark, cohort, tmp_path, **options))
+    }
     assert (len(sizes), sizes["vital_signs"], sizes["icu_mortality"]) == (8, 3, 2)
     assert finished and files_in(tmp_path / "patient_age") == finished
     written = spark.read.parquet(str(tmp_path / "vital_signs"))
@@ -101,7 +104,9 @@ def test_a_stopped_extraction_keeps_what_is_finished_and_redoes_the_rest(spark,
 def test_extraction_checks_all_columns_before_it_writes(spark, cohort, tmp_path):
     tables = open_tables(spark, cohort)
     with pytest.raises(SourceError, match="valueuom"):
-        jobs.extract_all(spark, tables.replacing(chartevents=tables["chartevents"].drop("valueuom")), tmp_path)
+        jobs.extract_all(
+            spark, tables.replacing(chartevents=tables["chartevents"].drop("valueuom")), tmp_path
+        )
     assert not any(tmp_path.iterdir())
 
 
@@ -119,7 +124,9 @@ def test_cleaning_accounts_for_every_row(spark, write_tables, tmp_path):
     stay = {"stay_id": 100, "subject_id": 1, "hadm_id": 10}
     source = write_tables(chartevents=charted, icustays=[stay], d_items=named("d_items", ITEMS))
 
-    cleaned = jobs.vital_signs_cleaned(spark, source, tmp_path).select("clean_value", "unit", "versions")
+    cleaned = jobs.vital_signs_cleaned(spark, source, tmp_path).select(
+        "clean_value", "unit", "versions"
+    )
     assert sorted(rows_of(cleaned)) == [(70, "bpm", 2), (100, "°C", 1)]
     reasons = sorted(values(read_table(spark, tmp_path / "quarantine"), "reason"))
     assert reasons == ["implausible", "no_time", "no_value", "unknown_stay", "wrong_unit"]
@@ -129,10 +136,14 @@ def test_the_audit_sets_out_the_rows_that_it_counts(spark, awkward, tmp_path):
     report = jobs.source_integrity_audit(spark, awkward, tmp_path)
     reviewed = Counter()
     for table in ("admissions", "icustays", "diagnoses_icd", "chartevents"):
-        for name, failed in rows_of(read_table(spark, tmp_path / table).select("check_name", "failed")):
+        for name, failed in rows_of(
+            read_table(spark, tmp_path / table).select("check_name", "failed")
+        ):
             reviewed[name] += failed
     assert dict(reviewed) == dict(rows_of(report.drop("checked")))
 
-    reversed_ = read_table(spark, tmp_path / "admissions").where("check_name = 'admission_reversed'")
+    reversed_ = read_table(spark, tmp_path / "admissions").where(
+        "check_name = 'admission_reversed'"
+    )
     expected = sql_result(awkward, "FROM admissions WHERE dischtime < admittime")
     assert_same_rows(reversed_.drop("check_name", "failed"), expected)

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of, sql_result
 from tests.samples import read_rows
-from wardlens import SourceError, from_files, from_frames, from_jdbc, jobs, open_tables, register_tables
+from wardlens import (
+    SourceError,
+    from_files,
+    from_frames,
+    from_jdbc,
+    jobs,
+    open_tables,
+    register_tables,
+)
 from wardlens.plans import plain_sql
 from wardlens.sources import CLINICAL_TABLES, SCHEMAS
 
@@ -47,7 +55,9 @@ def namespaces():
 @pytest.fixture(scope="module")
 def database(spark, cohort):
     """The address of an in-memory database inside Spark's own process, holding the small cohort."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     tables = open_tables(spark, cohort)
     for table, area in CLINICAL_TABLES.items():
@@ -105,7 +115,9 @@ def test_parquet_columns_are_checked_cast_and_put_in_order(spark, tmp_path):
 
 
 def test_frames_serve_only_the_jobs_that_they_cover(spark, cohort):
-    tables = from_frames(patients=open_tables(spark, cohort)["patients"].withColumn("extra", F.lit(1)))
+    tables = from_frames(
+        patients=open_tables(spark, cohort)["patients"].withColumn("extra", F.lit(1))
+    )
     assert jobs.patient_gender(spark, tables).count() == 4
     with pytest.raises(SourceError, match="admissions"):
         jobs.patient_age(spark, tables)

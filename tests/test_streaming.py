@@ -11,7 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, rows_of, sql_result
-from tests.samples import HEART_RATE, ITEMS, SYSTOLIC, VENTILATOR, as_arrow, at, chart_row, read_rows
+from tests.samples import (
+    HEART_RATE,
+    ITEMS,
+    SYSTOLIC,
+    VENTILATOR,
+    as_arrow,
+    at,
+    chart_row,
+    read_rows,
+)
 from wardlens.plans import plain_sql
 from wardlens.sinks.folders import Folder
 from wardlens.sinks.stored_table import StoredTable
@@ -85,7 +94,9 @@ def test_a_restarted_stream_equals_the_batch_extract(feed, awkward, job, stateme
 
 
 @pytest.mark.parametrize("writes", [1, 2, 3])
-def test_hourly_vitals_survive_a_stop_after_any_write_of_a_batch(feed, awkward, monkeypatch, writes):
+def test_hourly_vitals_survive_a_stop_after_any_write_of_a_batch(
+    feed, awkward, monkeypatch, writes
+):
     stream, rows = feed(HourlyVitalsStream), read_rows(awkward, "chartevents")
     stream.deliver(rows[0::2])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -118,8 +129,11 @@ def test_only_a_newer_or_corrected_reading_becomes_the_latest(feed, monkeypatch)
         return rows_of(stream.deliver(*batches).select("charttime", "valuenum", "status"))
 
     assert latest_after() == []
-    newer, older = chart_row(HEART_RATE, at(2), 130.0), chart_row(HEART_RATE, at(1), 80.0, storetime=at(9))
-    assert latest_after([newer], [older, chart_row(HEART_RATE, at(3), math.nan)]) == [(at(2), 130, "high")]
+    newer, older = chart_row(HEART_RATE, at(2), 130.0), chart_row(
+        HEART_RATE, at(1), 80.0, storetime=at(9)
+    )
+    no_value = chart_row(HEART_RATE, at(3), math.nan)
+    assert latest_after([newer], [older, no_value]) == [(at(2), 130, "high")]
     corrected = chart_row(HEART_RATE, at(2), 40.0, storetime=at(4))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_after(patch, StoredTable, "add")
@@ -168,7 +182,10 @@ DELIVERIES = {
         chart_row(HEART_RATE, at(3), 1.0, storetime=None),
         chart_row(HEART_RATE, None, 5.0),
     ],
-    "b": [chart_row(HEART_RATE, at(1), None, storetime=at(9)), chart_row(HEART_RATE, at(4), valuetext="Z")],
+    "b": [
+        chart_row(HEART_RATE, at(1), None, storetime=at(9)),
+        chart_row(HEART_RATE, at(4), valuetext="Z"),
+    ],
     "c": [
         chart_row(HEART_RATE, at(2), math.nan),
         chart_row(HEART_RATE, at(3), 0.0, storetime=at(-50)),

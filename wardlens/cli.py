@@ -49,7 +49,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardlens", description="Run a job on the clinical tables.")
+    parser = argparse.ArgumentParser(
+        prog="wardlens", description="Run a job on the clinical tables."
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def add_command(name: str, documented: object, run: Callable) -> argparse.ArgumentParser:
@@ -71,7 +73,9 @@ def _build_parser() -> argparse.ArgumentParser:
         command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
 
     command = add_command("chartevents_merge", ChartValueTable, _merge_deliveries)
-    command.add_argument("deliveries", nargs="+", help="Parquet folders, each with a name of its own")
+    command.add_argument(
+        "deliveries", nargs="+", help="Parquet folders, each with a name of its own"
+    )
     command.add_argument("--output", required=True, help="where the table and quarantine lie")
     return parser
 

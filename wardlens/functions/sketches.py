@@ -1,4 +1,4 @@
-"""Mergeable estimates of distinct counts, by theta sketches. Repeats and row order change nothing."""
+"""Mergeable distinct counts by theta sketches, which repeats and row order do not affect."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

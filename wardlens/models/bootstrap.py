@@ -12,7 +12,8 @@ from wardlens.plans.records import join_to_stays
 from wardlens.sources import Source, open_tables
 
 INTERVAL_COLUMNS = (
-    "first_careunit string, stays long, patients long, rate double, rate_low double, rate_high double"
+    "first_careunit string, stays long, patients long, "
+    "rate double, rate_low double, rate_high double"
 )
 
 
@@ -31,14 +32,16 @@ def mortality_bootstrap_interval(
         counts, figures = kinds["count"].to_numpy(), kinds[["deaths", "stays"]].to_numpy()
         patients = counts.sum()
         random = np.random.default_rng([seed, zlib.crc32(repr(key[0]).encode())])
-        drawn = np.array([random.multinomial(patients, counts / patients) @ figures for _ in range(resamples)])
+        shares = counts / patients
+        drawn = np.array([random.multinomial(patients, shares) @ figures for _ in range(resamples)])
         low, high = np.percentile(drawn[:, 0] / drawn[:, 1], [2.5, 97.5])
         deaths, stays = counts @ figures
         return pd.DataFrame([(key[0], stays, patients, deaths / stays, low, high)])
 
     tables = open_tables(spark, source)
+    outcomes = tables["admissions"].select("hadm_id", "hospital_expire_flag")
     return (
-        join_to_stays(tables, tables["icustays"], tables["admissions"].drop("subject_id"), "hadm_id")
+        join_to_stays(tables, tables["icustays"], outcomes, "hadm_id")
         .groupBy("first_careunit", "subject_id")
         .agg(F.count("*").alias("stays"), F.count_if(died_in_hospital()).alias("deaths"))
         .groupBy("first_careunit", "stays", "deaths")

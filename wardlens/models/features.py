@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions import clinical
@@ -42,15 +42,11 @@ def first_day_features(tables: ClinicalTables) -> DataFrame:
     changes their last digit.
     """
     labelled = F.col("label").isin([sign.label for sign in SIGNS.values()])
-    plausible = {
-        name: (F.col("label") == sign.label) & F.col("valuenum").between(sign.lowest, sign.highest)
-        for name, sign in SIGNS.items()
-    }
     charted = chart_rows(tables, labelled | clinical.is_ventilation(), "label").select(
         "stay_id",
         "charttime",
         (~labelled).alias("ventilated"),
-        *(F.when(test, F.col("valuenum").try_cast("decimal(8,4)")).alias(n) for n, test in plausible.items()),
+        *(_plausible_value(sign).alias(name) for name, sign in SIGNS.items()),
     )
     first_day = (
         on_first_day(charted, tables["icustays"])
@@ -68,3 +64,9 @@ def first_day_features(tables: ClinicalTables) -> DataFrame:
             "unit": F.concat_ws(" ", F.lit("unit"), "first_careunit"),
         }
     )
+
+
+def _plausible_value(sign: Sign) -> Column:
+    value = F.col("valuenum")
+    counts = (F.col("label") == sign.label) & value.between(sign.lowest, sign.highest)
+    return F.when(counts, value.try_cast("decimal(8,4)"))

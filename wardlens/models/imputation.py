@@ -10,7 +10,7 @@ only those sums, at most 32 small matrices per draw, and Spark then does the sam
 """
 
 import math
-from itertools import combinations_with_replacement
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,17 @@ PRIOR_COVARIANCE = np.diag([((sign.highest - sign.lowest) / 15) ** 2 for sign in
 
 MAX_EM_STEPS = 500
 
+RECIPE_SCHEMA = pa.schema(
+    {
+        "draw": pa.int32(),
+        "imputed": pa.list_(pa.string()),
+        "recipe": pa.list_(pa.list_(pa.float64())),
+    }
+)
+
+# The summed outer products of the stays' vectors, by the names of their missing signs.
+CrossProducts = dict[tuple[str, ...], np.ndarray]
+
 
 def vitals_multiple_imputation(
     spark: SparkSession, source: Source, draws: int = 5, seed: int = 0
@@ -58,36 +69,39 @@ def impute_signs(features: DataFrame, draws: int, seed: int) -> DataFrame:
         *(F.zeroifnull(F.col(name) - sign.typical) for name, sign in SIGNS.items()),
     )
     missing = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in SIGNS)))
-    stays = materialize(
-        features.select("stay_id", "subject_id", *SIGNS, vector.alias("vector"), missing.alias("imputed"))
-    ).withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+    described = features.withColumns({"vector": vector, "imputed": missing})
+    stays = materialize(described.select("stay_id", "subject_id", *SIGNS, "vector", "imputed"))
+    stays = stays.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
 
+    recipes = stays.sparkSession.createDataFrame(_recipes(_cross_products(stays, seed)))
     noise = F.array(*(_normal(F.lit(seed), "draw", "stay_id", F.lit(name)) for name in SIGNS))
-    completed = []
-    for number, (name, sign) in enumerate(SIGNS.items()):
-        terms = F.zip_with(F.col("recipe")[number], "ingredients", lambda a, b: a * b)
-        drawn = F.aggregate(terms, F.lit(float(sign.typical)), lambda total, term: total + term)
-        completed.append(F.coalesce(name, F.round(clip(drawn, sign.lowest, sign.highest), 2)).alias(name))
+    completed = (F.coalesce(name, _drawn_value(name)).alias(name) for name in SIGNS)
     return (
-        stays.join(F.broadcast(_recipes(stays, seed)), ["draw", "imputed"])
+        stays.join(F.broadcast(recipes), ["draw", "imputed"])
         .withColumn("ingredients", F.concat("vector", noise))
         .select("stay_id", "draw", *completed, "imputed")
     )
 
 
-def _recipes(stays: DataFrame, seed: int) -> DataFrame:
-    """Per draw and pattern, the matrix that turns a stay's vector and noise into its signs."""
-    cells = list(combinations_with_replacement(range(WIDTH), 2))
-    sums = ", ".join(f"sum(weight * vector[{i}] * vector[{j}])" for i, j in cells)
-    # Exponential weights per patient make a Bayesian bootstrap.
-    weighted = stays.withColumn("weight", -F.log(_uniform(F.lit(seed), "draw", "subject_id")))
-
-    products: dict[int, dict[tuple, np.ndarray]] = {}
-    for draw, imputed, values in sorted(weighted.groupBy("draw", "imputed").agg(F.expr(f"array({sums})")).collect()):
+def _cross_products(stays: DataFrame, seed: int) -> dict[int, CrossProducts]:
+    """Each draw's cross-products. Exponential weights per patient make a Bayesian bootstrap."""
+    upper = np.triu_indices(WIDTH)
+    sums = ", ".join(f"sum(weight * vector[{i}] * vector[{j}])" for i, j in zip(*upper))
+    totals = (
+        stays.withColumn("weight", -F.log(_uniform(F.lit(seed), "draw", "subject_id")))
+        .groupBy("draw", "imputed")
+        .agg(F.expr(f"array({sums})"))
+    )
+    products = defaultdict(dict)
+    for draw, imputed, values in sorted(totals.collect()):
         matrix = np.zeros((WIDTH, WIDTH))
-        matrix[np.triu_indices(WIDTH)] = values
-        products.setdefault(draw, {})[tuple(imputed)] = matrix + np.triu(matrix, 1).T
+        matrix[upper] = values
+        products[draw][tuple(imputed)] = matrix + np.triu(matrix, 1).T
+    return products
 
+
+def _recipes(products: dict[int, CrossProducts]) -> pa.Table:
+    """Per draw and pattern, the matrix that turns a stay's vector and noise into its signs."""
     recipes = []
     for draw, by_pattern in products.items():
         slopes, covariance = _fit(by_pattern)
@@ -95,11 +109,17 @@ def _recipes(stays: DataFrame, seed: int) -> DataFrame:
             expectation, spread = _conditional(imputed, slopes, covariance)
             recipe = np.hstack([expectation[PREDICTORS:], spread])
             recipes.append({"draw": draw, "imputed": imputed, "recipe": recipe.tolist()})
-    schema = pa.schema({"draw": pa.int32(), "imputed": pa.list_(pa.string()), "recipe": pa.list_(pa.list_(pa.float64()))})
-    return stays.sparkSession.createDataFrame(pa.Table.from_pylist(recipes, schema))
+    return pa.Table.from_pylist(recipes, RECIPE_SCHEMA)
+
+
+def _drawn_value(name: str) -> Column:
+    sign, weights = SIGNS[name], F.col("recipe")[list(SIGNS).index(name)]
+    terms = F.zip_with(weights, "ingredients", lambda weight, amount: weight * amount)
+    value = F.aggregate(terms, F.lit(float(sign.typical)), lambda total, term: total + term)
+    return F.round(clip(value, sign.lowest, sign.highest), 2)
 
 
-def _fit(by_pattern: dict[tuple, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _fit(by_pattern: CrossProducts) -> tuple[np.ndarray, np.ndarray]:
     """The regression of the signs on the predictors, and its residual covariance."""
     slopes, covariance = np.zeros((len(SIGNS), PREDICTORS)), PRIOR_COVARIANCE
     x, y = slice(PREDICTORS), slice(PREDICTORS, WIDTH)
@@ -117,8 +137,10 @@ def _fit(by_pattern: dict[tuple, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return slopes, covariance
 
 
-def _conditional(imputed: tuple, slopes: np.ndarray, covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The matrix that fills a vector's gaps with their expectations, and a root of their covariance."""
+def _conditional(
+    imputed: tuple, slopes: np.ndarray, covariance: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix that fills a vector's gaps with their means, and a root of their covariance."""
     gaps = np.flatnonzero([name in imputed for name in SIGNS])
     seen = np.flatnonzero([name not in imputed for name in SIGNS])
     gain = np.linalg.solve(covariance[np.ix_(seen, seen)], covariance[np.ix_(seen, gaps)]).T
@@ -139,4 +161,5 @@ def _uniform(*key: ColumnOrName) -> Column:
 
 def _normal(*key: ColumnOrName) -> Column:
     """A standard normal deviate by the Box-Muller transform."""
-    return F.sqrt(-2 * F.log(_uniform(*key, F.lit(1)))) * F.cos(2 * math.pi * _uniform(*key, F.lit(2)))
+    radius = F.sqrt(-2 * F.log(_uniform(*key, F.lit(1))))
+    return radius * F.cos(2 * math.pi * _uniform(*key, F.lit(2)))

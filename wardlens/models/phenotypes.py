@@ -11,7 +11,7 @@ from wardlens.functions import clinical
 from wardlens.functions.columns import clip
 from wardlens.operators.frames import materialize
 from wardlens.operators.quantiles import exact_quantiles
-from wardlens.plans.records import admissions_with, chart_rows, on_first_day
+from wardlens.plans.records import admissions_with, chart_rows, join_to_stays, on_first_day
 from wardlens.session import map_concurrently
 from wardlens.sources import ClinicalTables, Source, open_tables
 
@@ -51,10 +51,14 @@ def sepsis_phenotypes(
 
 
 def _first_day_medians(tables: ClinicalTables) -> DataFrame:
-    septic = tables["icustays"].join(admissions_with(tables, clinical.is_sepsis()), "hadm_id", "left_semi")
+    admissions = admissions_with(tables, clinical.is_sepsis())
+    septic = join_to_stays(tables, tables["icustays"], admissions, "hadm_id", "left_semi")
     charted = chart_rows(tables, F.col("label").isin(*SIGNS.values()), "label")
     first_day = on_first_day(charted.select("stay_id", "charttime", "label", "valuenum"), septic)
-    by_sign = (F.max(F.when(F.col("label") == label, F.col("median"))).alias(n) for n, label in SIGNS.items())
+    by_sign = (
+        F.max(F.when(F.col("label") == label, F.col("median"))).alias(n)
+        for n, label in SIGNS.items()
+    )
     medians = exact_quantiles(first_day, ["stay_id", "label"], "valuenum", {"median": 0.5})
     return medians.groupBy("stay_id").agg(*by_sign).dropna()
 

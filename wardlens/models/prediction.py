@@ -41,27 +41,17 @@ NUMERIC_INPUTS = ["model_age", "male", "ventilated", *SIGNS, *(f"{sign}_missing"
 def mortality_risk_model(
     spark: SparkSession, source: Source, output: Location | None = None
 ) -> DataFrame:
-    """Fit and save a logistic model of hospital death, and score every stay with a known outcome."""
-    stays = model_inputs(spark, source).where(F.col("hospital_expire_flag").isin(0, 1))
-    stays = _prepare(stays.withColumnRenamed("hospital_expire_flag", "died"), "died")
+    """Fit and save a logistic model of hospital death, and score every stay of known outcome."""
+    stays = model_inputs(spark, source).withColumnRenamed("hospital_expire_flag", "died")
+    stays = _prepare(stays.where(F.col("died").isin(0, 1)), "died")
+    shown = ["stay_id", "held_out", "died", "risk"]
     if stays.isEmpty():
-        return stays.select("stay_id", "held_out", "died", F.lit(0.5).alias("risk"))
+        return stays.withColumn("risk", F.lit(None).cast("double")).select(shown)
 
     folder = Folder.for_output(spark, output, "mortality-risk")
-    model = _fit_and_save(stays, LogisticRegression(labelCol="died", regParam=REGULARISATION), folder)
-    scored = predict_risk(stays, model).select("stay_id", "held_out", "died", "risk")
-
-    training_rate = stays.where("NOT held_out").agg(F.avg("died")).first()[0]
-    held_out = scored.where("held_out")
-    quality = held_out.agg(
-        F.count("*").alias("stays"),
-        F.count_if(F.col("died") == 1).alias("deaths"),
-        F.avg((F.col("risk") - F.col("died")) ** 2).alias("squared_error"),
-        F.avg((training_rate - F.col("died")) ** 2).alias("squared_error_of_base_rate"),
-    ).first().asDict()
-    both_outcomes = 0 < quality["deaths"] < quality["stays"]
-    roc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="died")
-    _report(folder, {**quality, "area_under_roc": roc.evaluate(held_out) if both_outcomes else None})
+    learner = LogisticRegression(labelCol="died", regParam=REGULARISATION)
+    scored = predict_risk(stays, _fit_and_save(stays, learner, folder)).select(shown)
+    _report(folder, _risk_quality(scored))
     return scored
 
 
@@ -75,26 +65,19 @@ def length_of_stay_model(
     """
     stays = model_inputs(spark, source).where(is_finite("los") & (F.col("los") >= 1))
     stays = _prepare(stays.withColumn("log_los", F.log("los")), "los", "log_los")
+    shown = ["stay_id", "held_out", "los", "predicted_los"]
     if stays.isEmpty():
-        return stays.select("stay_id", "held_out", "los", F.lit(1.0).alias("predicted_los"))
+        return stays.withColumn("predicted_los", F.lit(None).cast("double")).select(shown)
 
     folder = Folder.for_output(spark, output, "length-of-stay")
-    model = _fit_and_save(stays, LinearRegression(labelCol="log_los", regParam=REGULARISATION), folder)
-    scored = predict_length_of_stay(stays, model).select("stay_id", "held_out", "los", "predicted_los")
-
-    training = stays.where("NOT held_out")
-    median = exact_quantiles(training, ["held_out"], "los", {"median": 0.5}).first()["median"]
-    quality = scored.where("held_out").agg(
-        F.count("*").alias("stays"),
-        F.avg(F.abs(F.col("predicted_los") - F.col("los"))).alias("absolute_error"),
-        F.avg(F.abs(median - F.col("los"))).alias("absolute_error_of_median"),
-    )
-    _report(folder, quality.first().asDict())
+    learner = LinearRegression(labelCol="log_los", regParam=REGULARISATION)
+    scored = predict_length_of_stay(stays, _fit_and_save(stays, learner, folder)).select(shown)
+    _report(folder, _length_quality(scored))
     return scored
 
 
 def model_inputs(spark: SparkSession, source: Source) -> DataFrame:
-    """The stays that have an entry time, ready to score. A missing sign is flagged and filled in."""
+    """The stays with an entry time, ready to score. A missing sign is flagged and filled in."""
     stays = first_day_features(open_tables(spark, source)).dropna(subset="intime")
     flags = {f"{name}_missing": F.col(name).isNull().cast("double") for name in SIGNS}
     return stays.withColumns(flags).fillna({name: sign.typical for name, sign in SIGNS.items()})
@@ -121,21 +104,46 @@ def _prepare(stays: DataFrame, *targets: str) -> DataFrame:
     return materialize(stays.select("stay_id", held_out, *targets, "unit", *NUMERIC_INPUTS))
 
 
-def _fit_and_save(stays: DataFrame, estimator: Estimator, folder: Folder) -> str:
+def _fit_and_save(stays: DataFrame, learner: Estimator, folder: Folder) -> str:
     training = stays.where("NOT held_out")
     if training.isEmpty():
         raise ValueError("every eligible stay is held out, so there is nothing to learn from")
     stages = [
-        StringIndexer(inputCol="unit", outputCol="unit_no", handleInvalid="keep", stringOrderType="alphabetAsc"),
+        StringIndexer(inputCol="unit", outputCol="unit_no", handleInvalid="keep"),
         OneHotEncoder(inputCol="unit_no", outputCol="unit_flags"),
         VectorAssembler(inputCols=[*NUMERIC_INPUTS, "unit_flags"], outputCol="features"),
-        estimator,
+        learner,
     ]
     location = folder.child("model").uri
     Pipeline(stages=stages).fit(training).save(location)
     return location
 
 
+def _risk_quality(scored: DataFrame) -> dict:
+    base_rate = scored.where("NOT held_out").agg(F.avg("died")).first()[0]
+    held_out, died = scored.where("held_out"), F.col("died")
+    figures = held_out.agg(
+        F.count("*").alias("stays"),
+        F.count_if(died == 1).alias("deaths"),
+        F.avg((F.col("risk") - died) ** 2).alias("squared_error"),
+        F.avg((base_rate - died) ** 2).alias("squared_error_of_base_rate"),
+    ).first()
+    roc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="died")
+    area = roc.evaluate(held_out) if 0 < figures.deaths < figures.stays else None
+    return {**figures.asDict(), "area_under_roc": area}
+
+
+def _length_quality(scored: DataFrame) -> dict:
+    training, los = scored.where("NOT held_out"), F.col("los")
+    median = exact_quantiles(training, ["held_out"], "los", {"median": 0.5}).first()["median"]
+    figures = scored.where("held_out").agg(
+        F.count("*").alias("stays"),
+        F.avg(F.abs(F.col("predicted_los") - los)).alias("absolute_error"),
+        F.avg(F.abs(median - los)).alias("absolute_error_of_median"),
+    )
+    return figures.first().asDict()
+
+
 def _report(folder: Folder, quality: Mapping) -> None:
     folder.create_text("quality.json", json.dumps(quality, indent=2))
     logger.info("held-out quality of the model in %s: %s", folder.uri, quality)

@@ -33,7 +33,8 @@ def mortality_odds_ratios(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     terms = [*BASE_TERMS, "ventilated"]
     patients = _patients(tables, with_ventilated(tables, first_stays(tables)))
-    kinds, (died, counts) = _count_kinds(patients.withColumn("died", died_in_hospital()), terms, ["died"])
+    patients = patients.withColumn("died", died_in_hospital())
+    kinds, (died, counts) = _count_kinds(patients, terms, ["died"])
     schema = "term string, patients long, odds_ratio double"
     if len(set(died)) < 2:
         return spark.createDataFrame([], schema)
@@ -56,10 +57,13 @@ def ventilation_propensity_weights(spark: SparkSession, source: Source) -> DataF
     patients = materialize(patients.select("stay_id", "ventilated", *BASE_TERMS))
     kinds, (ventilated, counts) = _count_kinds(patients, BASE_TERMS, ["ventilated"])
     if len(set(ventilated)) < 2:
-        return spark.createDataFrame([], "stay_id long, ventilated boolean, propensity double, weight double")
+        return spark.createDataFrame(
+            [], "stay_id long, ventilated boolean, propensity double, weight double"
+        )
 
     intercept, *slopes = fit_logistic(kinds, ventilated, counts).tolist()
-    log_odds = sum((F.col(term).cast("int") * slope for term, slope in zip(BASE_TERMS, slopes)), intercept)
+    effects = (F.col(term).cast("int") * slope for term, slope in zip(BASE_TERMS, slopes))
+    log_odds = intercept + sum(effects)
     return patients.select(
         "stay_id",
         "ventilated",
@@ -68,7 +72,9 @@ def ventilation_propensity_weights(spark: SparkSession, source: Source) -> DataF
     )
 
 
-def survival_hazard_ratios(spark: SparkSession, source: Source, follow_up_days: int = 365) -> DataFrame:
+def survival_hazard_ratios(
+    spark: SparkSession, source: Source, follow_up_days: int = 365
+) -> DataFrame:
     """Adjusted hazard ratios of death in the year after first ICU entry, by a Cox model.
 
     Patients whose death is dated before their entry are left out.
@@ -77,7 +83,8 @@ def survival_hazard_ratios(spark: SparkSession, source: Source, follow_up_days:
     days = F.col("mortality_days")
     followed = (
         _patients(tables, first_stays(tables))
-        .withColumns({"day": F.least(days, F.lit(follow_up_days)), "died": holds(days <= follow_up_days)})
+        .withColumn("day", F.least(days, F.lit(follow_up_days)))
+        .withColumn("died", holds(days <= follow_up_days))
         .where(F.col("day") >= 0)
     )
     kinds, (day, died, counts) = _count_kinds(followed, BASE_TERMS, ["day", "died"])
@@ -135,8 +142,12 @@ def _maximise(derivatives: Derivatives, size: int) -> np.ndarray:
 
 def _patients(tables: ClinicalTables, stays: DataFrame) -> DataFrame:
     """The stays whose admission and patient are on record, with the base terms."""
-    records = stay_records(tables, with_sepsis(tables, stays), need_admission=True, need_patient=True)
-    return records.withColumns({"age_65": holds(F.col("age") >= 65), "male": holds(F.col("gender") == "M")})
+    records = stay_records(
+        tables, with_sepsis(tables, stays), need_admission=True, need_patient=True
+    )
+    return records.withColumns(
+        {"age_65": holds(F.col("age") >= 65), "male": holds(F.col("gender") == "M")}
+    )
 
 
 def _count_kinds(

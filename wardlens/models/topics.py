@@ -62,7 +62,7 @@ def _vocabulary(admissions: DataFrame) -> list[str]:
 
 
 def _encode(admissions: DataFrame, size: int, vocabulary: list[str]) -> DataFrame:
-    """Admissions as vectors, in an order that only their ids decide: batches are drawn by position."""
+    """Admissions as vectors. Batches are drawn by position, so ids alone decide the order."""
     most_partitions = int(admissions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(math.ceil(size / ADMISSIONS_PER_PARTITION), most_partitions)
     in_order = admissions.repartition(partitions, "hadm_id").sortWithinPartitions("hadm_id")

@@ -43,8 +43,8 @@ def _stars(links: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every child has exactly one edge: no second parent and no child of its own."""
     ends = edges.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")
-    tangled = ends.groupBy("node").agg((F.bool_or("is_child") & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").isEmpty()
+    tangled = F.bool_or("is_child") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 
 
 def _link_to_grandparents(edges: DataFrame) -> DataFrame:
@@ -64,6 +64,7 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
         ids, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
         ends = ends.reshape(2, -1)
         root = np.arange(len(ids))
+        # Hook each edge's greater root under its lesser, then point every node at its root.
         while (ends[0] != ends[1]).any():
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
             while (root != root[root]).any():

@@ -63,7 +63,8 @@ def count_followers(
         )
     )
     for group_id in set_aside:
-        pairs = _add_group(pairs, groups.where(F.col(group) == group_id).select(F.inline("members")))
+        its_members = groups.where(F.col(group) == group_id).select(F.inline("members"))
+        pairs = _add_group(pairs, its_members)
     each_way = """stack(2,
         low, high, up_groups, up_distance, down_groups,
         high, low, down_groups, down_distance, up_groups

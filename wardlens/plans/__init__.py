@@ -1,7 +1,7 @@
 """The batch jobs. Each takes ``(spark, source)`` and its own options and returns a DataFrame.
 
-Beside most jobs lies a ``.sql`` file of the same name that states the result for the default options
-in plain DuckDB SQL, with no thought for scale. The tests hold each job to its statement.
+Beside most jobs lies a ``.sql`` file of the same name that states the result for the default
+options in plain DuckDB SQL, with no thought for scale. The tests hold each job to its statement.
 """
 
 from importlib.resources import files

@@ -10,12 +10,14 @@ from wardlens.operators.running import max_before, rows_before, with_running
 from wardlens.plans.extracts.sepsis import sepsis_multi_diagnosis
 from wardlens.plans.extracts.ventilation import ventilation_runs
 from wardlens.plans.records import chart_rows, stay_records
-from wardlens.sinks.folders import Location
+from wardlens.sinks.folders import Folder, Location
 from wardlens.sinks.stored_table import publish
 from wardlens.sources import Source, open_tables
 
 
-def icu_stay_detail(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
+def icu_stay_detail(
+    spark: SparkSession, source: Source, output: Location | None = None
+) -> DataFrame:
     """Every ICU stay with demographics, outcome and its place among the patient's stays.
 
     ``stay_seq`` counts by entry time, unknown entries last. ``hours_since_previous`` runs from the
@@ -48,7 +50,7 @@ def icu_stay_detail(spark: SparkSession, source: Source, output: Location | None
         (F.col("earlier_stays") + 1).alias("stay_seq"),
         elapsed("previous.outtime", "intime", HOUR).alias("hours_since_previous"),
     )
-    return publish(detail, output, "icu-stay-detail")
+    return publish(detail, Folder.for_output(spark, output, "icu-stay-detail"))
 
 
 def sepsis_study_dataset(
@@ -56,8 +58,8 @@ def sepsis_study_dataset(
 ) -> DataFrame:
     """The multi-diagnosis sepsis stays with demographics, heart rate, ventilation and survival.
 
-    Chart rows are reduced to one row per stay before they meet the cohort, so a stay's share of them
-    does not matter. The result replaces the table at ``output``.
+    Chart rows are reduced to one row per stay before they meet the cohort, so a stay's share of
+    them does not matter. The result replaces the table at ``output``.
     """
     tables = open_tables(spark, source)
     cohort = sepsis_multi_diagnosis(spark, tables, ordered=False).select("stay_id", "num_diagnoses")
@@ -90,4 +92,4 @@ def sepsis_study_dataset(
         F.zeroifnull("hours").alias("ventilation_hours"),
         "mortality_days",
     )
-    return publish(dataset, output, "sepsis-study-dataset")
+    return publish(dataset, Folder.for_output(spark, output, "sepsis-study-dataset"))

@@ -1,8 +1,10 @@
 """The flow chart and the table of baseline characteristics that open a study's report."""
 
-from functools import reduce
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import has_died, has_several_codes
@@ -45,25 +47,26 @@ def cohort_attrition(spark: SparkSession, source: Source, term: str = "kidney")
         F.col("ventilated"),
         has_died(),
     ]
-    steps = range(1, len(criteria) + 1)
-    passed = reduce(lambda rest, met: F.when(met, rest + 1).otherwise(0), criteria[::-1], F.lit(0))
+    return count_attrition(stay_records(tables, stays), criteria)
 
-    per_patient = (
-        stay_records(tables, stays)
-        .select("subject_id", passed.alias("passed"))
-        .groupBy("subject_id")
-        .agg(*(F.count_if(F.col("passed") >= step).alias(f"left_{step}") for step in steps))
+
+def count_attrition(stays: DataFrame, criteria: Sequence[Column]) -> DataFrame:
+    """The flow chart of any inclusion criteria, applied to stays one after the other."""
+    left = [f"left_{step}" for step in range(len(criteria))]
+    all_so_far = accumulate(criteria, and_)
+    per_patient = stays.groupBy("subject_id").agg(
+        *(F.count_if(met).alias(name) for met, name in zip(all_so_far, left))
     )
-    figures = (
+    steps = (
         F.struct(
-            F.lit(step).alias("step_no"),
-            F.zeroifnull(F.sum(f"left_{step}")).alias("stays"),
-            F.count_if(F.col(f"left_{step}") > 0).alias("patients"),
-            F.zeroifnull(F.sum(f"left_{max(step - 1, 1)}") - F.sum(f"left_{step}")).alias("excluded"),
+            F.lit(step_no).alias("step_no"),
+            F.zeroifnull(F.sum(after)).alias("stays"),
+            F.count_if(F.col(after) > 0).alias("patients"),
+            F.zeroifnull(F.sum(before) - F.sum(after)).alias("excluded"),
         )
-        for step in steps
+        for step_no, (before, after) in enumerate(pairwise([left[0], *left]), 1)
     )
-    return per_patient.agg(F.array(*figures).alias("steps")).select(F.inline("steps"))
+    return per_patient.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
 def cohort_baseline_table(spark: SparkSession, source: Source) -> DataFrame:

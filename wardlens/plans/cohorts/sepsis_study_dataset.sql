@@ -19,7 +19,8 @@ gaps AS (
     FROM events
 ),
 ventilation AS (
-    SELECT stay_id, sum(gap) / 3.6e9 AS ventilated FROM gaps WHERE gap <= 14 * 3.6e9 GROUP BY stay_id
+    SELECT stay_id, sum(gap) / 3.6e9 AS ventilated
+    FROM gaps WHERE gap <= 14 * 3.6e9 GROUP BY stay_id
 ),
 heart_rates AS (
     SELECT stay_id, avg(valuenum) AS mean_heart_rate

@@ -23,7 +23,7 @@ from wardlens.sources import Source, open_tables
 
 
 def sepsis_comorbidity_odds(spark: SparkSession, source: Source) -> DataFrame:
-    """The two-by-two table and odds ratio of every other diagnosis against sepsis, in ICU admissions.
+    """Every other diagnosis's two-by-two table and odds ratio with sepsis, in ICU admissions.
 
     Half an admission is added to each cell (the Haldane correction), so the ratio is always finite.
     """
@@ -94,7 +94,9 @@ def frequent_diagnosis_sets(
     admissions = materialize(
         listed_diagnoses(tables, sepsis_dictionary(tables))
         .groupBy("hadm_id")
-        .agg(F.collect_set(diagnosis_name()).alias("diagnoses"), F.bool_or("sepsis").alias("sepsis"))
+        .agg(
+            F.collect_set(diagnosis_name()).alias("diagnoses"), F.bool_or("sepsis").alias("sepsis")
+        )
         .where("sepsis")
         .join(icu_admission_ids(tables), "hadm_id")
         .select(F.array("diagnoses").alias("sequence"))
@@ -103,9 +105,8 @@ def frequent_diagnosis_sets(
     needed = max(min_admissions, math.ceil(Fraction(str(min_support)) * population), 1)
     # The miner rounds support times population up again; half an admission less keeps that exact.
     support = min((needed - 0.5) / max(population, 1), 1.0)
-    found = PrefixSpan(minSupport=support, maxPatternLength=max_size).findFrequentSequentialPatterns(
-        admissions if needed <= population else admissions.limit(0)
-    )
+    miner = PrefixSpan(minSupport=support, maxPatternLength=max_size)
+    found = miner.findFrequentSequentialPatterns(admissions.where(F.lit(needed <= population)))
     members = F.sort_array(F.flatten("sequence"))
     return found.select(
         F.array_join(members, ",").alias("diagnoses"),

@@ -38,7 +38,9 @@ def prior_diagnosis_history(
         .distinct()
         .join(admissions, "hadm_id")
     )
-    runs = materialize(sessionize(coded, ["subject_id", *DIAGNOSIS, "sepsis"], "admittime", lookback))
+    runs = materialize(
+        sessionize(coded, ["subject_id", *DIAGNOSIS, "sepsis"], "admittime", lookback)
+    )
 
     onsets = runs.selectExpr("subject_id", *DIAGNOSIS, "start AS admittime", "true AS is_new")
     own = (
@@ -82,16 +84,23 @@ def similar_admissions(
         .join(diagnoses, "hadm_id")
         .selectExpr("hadm_id AS id", "subject_id AS owner", "items")
     )
-    return nearest_sets(sets, places, min_gain).toDF("hadm_id", "place", "similar_hadm_id", "similarity")
+    nearest = nearest_sets(sets, places, min_gain)
+    return nearest.withColumnsRenamed({"id": "hadm_id", "partner": "similar_hadm_id"})
 
 
-def _history_at_admissions(admissions: DataFrame, runs: DataFrame, lookback: timedelta) -> DataFrame:
-    """How many admissions, diagnoses and sepsis diagnoses are in the history just before each time."""
+def _history_at_admissions(
+    admissions: DataFrame, runs: DataFrame, lookback: timedelta
+) -> DataFrame:
+    """The admissions, diagnoses and sepsis diagnoses in the history just before each time."""
     counts = ["prior_admissions", "prior_diagnoses", "prior_sepsis"]
     spans = union_all(
         [
-            admissions.selectExpr("subject_id", "admittime AS start", "admittime AS end", "1 AS prior_admissions"),
-            runs.selectExpr("subject_id", "start", "end", "1 AS prior_diagnoses", "int(sepsis) AS prior_sepsis"),
+            admissions.selectExpr(
+                "subject_id", "admittime AS start", "admittime AS end", "1 AS prior_admissions"
+            ),
+            runs.selectExpr(
+                "subject_id", "start", "end", "1 AS prior_diagnoses", "int(sepsis) AS prior_sepsis"
+            ),
         ]
     )
     edges = F.stack(F.lit(2), "start", F.lit(1), F.col("end") + F.lit(lookback), F.lit(-1))
@@ -101,4 +110,6 @@ def _history_at_admissions(admissions: DataFrame, runs: DataFrame, lookback: tim
         .agg(*(F.sum(F.col(count) * F.col("sign")).alias(f"{count}_change") for count in counts))
     )
     totals = {count: sum_before(f"{count}_change") for count in counts}
-    return with_running(changes, ["subject_id"], ["admittime"], time_slice("admittime", DAY), **totals)
+    return with_running(
+        changes, ["subject_id"], ["admittime"], time_slice("admittime", DAY), **totals
+    )

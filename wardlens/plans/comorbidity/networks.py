@@ -14,7 +14,7 @@ from wardlens.sources import ClinicalTables, Source, open_tables
 
 
 def diagnosis_cooccurrence(spark: SparkSession, source: Source, min_together: int = 3) -> DataFrame:
-    """Pairs of diagnoses coded in the same admissions, with their lift over what chance would give."""
+    """Pairs of diagnoses coded in the same admissions, with their lift over chance."""
     coded, diagnoses = _numbered_diagnoses(open_tables(spark, source))
     population = coded.select("hadm_id").distinct().count()
     pairs = _coded_together(coded, diagnoses, min_together).select(
@@ -89,15 +89,20 @@ def comorbidity_clusters(
 def numbered_dictionary(tables: ClinicalTables) -> DataFrame:
     """The dictionary with each entry's ``diagnosis`` name and a number that rises with the name."""
     named = tables["d_icd_diagnoses"].select(*DIAGNOSIS, diagnosis_name().alias("diagnosis"))
-    return materialize(named.orderBy("diagnosis").withColumn("diagnosis_no", F.monotonically_increasing_id()))
+    return materialize(
+        named.orderBy("diagnosis").withColumn("diagnosis_no", F.monotonically_increasing_id())
+    )
 
 
 def _numbered_diagnoses(tables: ClinicalTables) -> tuple[DataFrame, DataFrame]:
     """Each admission's distinct diagnosis numbers, and each number's name and admission count."""
     dictionary = numbered_dictionary(tables)
-    coded = materialize(listed_diagnoses(tables, dictionary).select("hadm_id", "diagnosis_no").distinct())
+    coded = materialize(
+        listed_diagnoses(tables, dictionary).select("hadm_id", "diagnosis_no").distinct()
+    )
     counts = coded.groupBy("diagnosis_no").agg(F.count("*").alias("admission_count"))
-    return coded, materialize(counts.join(broadcast_if_small(dictionary), "diagnosis_no").drop(*DIAGNOSIS))
+    diagnoses = counts.join(broadcast_if_small(dictionary), "diagnosis_no").drop(*DIAGNOSIS)
+    return coded, materialize(diagnoses)
 
 
 def _of_common(coded: DataFrame, diagnoses: DataFrame, min_count: int) -> DataFrame:
@@ -113,7 +118,8 @@ def _coded_together(coded: DataFrame, diagnoses: DataFrame, min_together: int) -
 
 
 def _with_ends(pairs: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Add the name and count of the ``earlier`` diagnosis as ``one``, of the ``later`` as ``other``."""
+    """Add the earlier diagnosis's name and count as ``one``, and the later's as ``other``."""
     ends = diagnoses.select("diagnosis_no", F.struct("diagnosis", "admission_count"))
-    ends = broadcast_if_small(ends)
-    return pairs.join(ends.toDF("earlier", "one"), "earlier").join(ends.toDF("later", "other"), "later")
+    for number, end in {"earlier": "one", "later": "other"}.items():
+        pairs = pairs.join(broadcast_if_small(ends.toDF(number, end)), number)
+    return pairs

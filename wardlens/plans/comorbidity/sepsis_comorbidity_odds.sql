@@ -12,7 +12,8 @@ counts AS (
     SELECT icd_code, icd_version, long_title,
            count(DISTINCT hadm_id) FILTER (sepsis) AS sepsis_with,
            count(DISTINCT hadm_id) FILTER (NOT sepsis) AS other_with
-    FROM diagnoses_icd JOIN d_icd_diagnoses USING (icd_code, icd_version) JOIN population USING (hadm_id)
+    FROM diagnoses_icd JOIN d_icd_diagnoses USING (icd_code, icd_version)
+    JOIN population USING (hadm_id)
     WHERE long_title IS NULL OR NOT regexp_matches(lower(long_title), 'sepsis|septicemia|^septic')
     GROUP BY ALL
 )

@@ -1,6 +1,5 @@
 """Several extracts delivered together: all eight to folders, or four for one patient."""
 
-import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,6 @@ from wardlens.session import map_concurrently
 from wardlens.sinks.folders import Folder, Location
 from wardlens.sources import ClinicalTables, Source, open_tables
 
-ARGUMENTS_FILE = "_arguments.json"
-
 
 def extract_all(
     spark: SparkSession,
@@ -35,24 +32,26 @@ def extract_all(
     """Write the eight core extracts, each to a folder of its name, and report their sizes.
 
     Each option goes to the extracts that take it. A folder is finished once it holds ``_SUCCESS``;
-    running again keeps those and redoes the rest, and refuses to mix in different options.
+    running again keeps those and redoes the rest, but not for another source or other options.
     """
     tables = open_tables(spark, source)
     subject_ids = [] if subject_ids is None else sorted(set(map(int, subject_ids)))
-    # Planning opens and checks all seven tables, so a missing column stops the run before any write.
+    # Planning checks all seven tables, so a missing column stops the run before any write.
     extracts = {
         "patient_age": patient_age(spark, tables, subject_ids),
         "patient_ethnicity": patient_ethnicity(spark, tables, subject_ids),
         "patient_gender": patient_gender(spark, tables, subject_ids),
         "icu_stays_by_diagnosis": icu_stays_by_diagnosis(spark, tables, diagnosis_term),
-        "sepsis_multi_diagnosis": sepsis_multi_diagnosis(spark, tables, subject_id, required_diagnosis),
+        "sepsis_multi_diagnosis": sepsis_multi_diagnosis(
+            spark, tables, subject_id, required_diagnosis
+        ),
         "vital_signs": vital_signs(spark, tables, subject_id, vital_type),
         "ventilation_episodes": ventilation_episodes(spark, tables, subject_id),
         "icu_mortality": icu_mortality(spark, tables, limit_days, subject_id),
     }
     folder = Folder.for_output(spark, output, "extracts")
-    _claim(
-        folder,
+    folder.claim(
+        source=tables.origin,
         subject_ids=subject_ids,
         subject_id=subject_id,
         diagnosis_term=diagnosis_term,
@@ -91,7 +90,9 @@ def single_patient_extract(
     records = union_all(
         [
             _as_records("sepsis_multi_diagnosis", sepsis, "num_diagnoses"),
-            _as_records("vital_signs", signs, "valuenum", start_time="charttime", detail="vital_type"),
+            _as_records(
+                "vital_signs", signs, "valuenum", start_time="charttime", detail="vital_type"
+            ),
             _as_records(
                 "ventilation_episodes",
                 episodes,
@@ -111,15 +112,6 @@ def single_patient_extract(
     return records.select("extract_name", *STAY_IDS, "start_time", "end_time", "detail", "amount")
 
 
-def _claim(folder: Folder, **arguments) -> None:
-    """Record a run's options in its folder, or check them against those of the run to resume."""
-    text = json.dumps(arguments, sort_keys=True)
-    if not folder.child(ARGUMENTS_FILE).exists():
-        folder.create_text(ARGUMENTS_FILE, text)
-    elif folder.read_text(ARGUMENTS_FILE) != text:
-        raise ValueError(f"{folder.uri} holds extracts made with other options; choose a new folder")
-
-
 def _most_charted_patient(tables: ClinicalTables) -> int | None:
     counts = tables["chartevents"].groupBy("subject_id").count()
     busiest = counts.orderBy(F.desc("count"), "subject_id").first()

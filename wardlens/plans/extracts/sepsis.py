@@ -69,7 +69,9 @@ def _diagnosis_lists(tables: ClinicalTables, term: str | None, keep_all: bool) -
     admissions with sepsis, and the second grouping reuses the partitioning of the first.
     """
     required = F.lit(True) if term is None else contains_term("long_title", term)
-    entries = sepsis_dictionary(tables).withColumns({"required": required, "name": diagnosis_name()})
+    entries = sepsis_dictionary(tables).withColumns(
+        {"required": required, "name": diagnosis_name()}
+    )
 
     def listed(column: str) -> Column:
         shown = F.when(F.col("required") | F.lit(keep_all), F.col(column))

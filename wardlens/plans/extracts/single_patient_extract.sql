@@ -56,5 +56,6 @@ records AS (
 SELECT *
 FROM records
 WHERE subject_id = (
-    SELECT subject_id FROM chartevents GROUP BY subject_id ORDER BY count(*) DESC, subject_id LIMIT 1
+    SELECT subject_id
+    FROM chartevents GROUP BY subject_id ORDER BY count(*) DESC, subject_id LIMIT 1
 )

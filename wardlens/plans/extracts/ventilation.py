@@ -70,8 +70,8 @@ def ventilation_gaps(
 ) -> DataFrame:
     """Each ventilation event with the next one's time, an end-of-run flag and its group number.
 
-    ``boundary`` is 1 unless the next event follows within ``gap``. ``grp`` sums the boundaries up to
-    and including the event's time. Events without a time come last, and each is a boundary.
+    ``boundary`` is 1 unless the next event follows within ``gap``. ``grp`` sums the boundaries up
+    to and including the event's time. Events without a time come last, and each is a boundary.
     """
     time = F.col("charttime")
     moments = (
@@ -81,7 +81,8 @@ def ventilation_gaps(
         .withColumn("slice_no", F.coalesce(time_slice(time, gap), F.lit(UNTIMED_SLICE)))
     )
     in_slice = Window.partitionBy(*SEQUENCE, "slice_no").orderBy(time, "hadm_id")
-    tagged = moments.join(_slice_totals(moments, gap).hint("merge"), [*SEQUENCE, "slice_no"]).select(
+    slices = _slice_totals(moments, gap)
+    tagged = moments.join(slices.hint("merge"), [*SEQUENCE, "slice_no"]).select(
         *STAY_IDS,
         time,
         "copies",

@@ -22,6 +22,7 @@ episodes AS (
     GROUP BY subject_id, hadm_id, stay_id, closed
 )
 SELECT subject_id, hadm_id, stay_id, first_time AS ventilation_start, last_time AS ventilation_end,
-       (epoch_us(last_time) - epoch_us(first_time) + 18000000) // 36000000 / 100 AS ventilation_hours
+       (epoch_us(last_time) - epoch_us(first_time) + 18000000) // 36000000 / 100
+           AS ventilation_hours
 FROM episodes
 WHERE ventilation_hours > 0

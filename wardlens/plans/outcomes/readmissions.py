@@ -24,9 +24,13 @@ def hospital_readmissions(spark: SparkSession, source: Source) -> DataFrame:
     discharged = admissions.where(F.col("in_icu") & ~died_in_hospital()).dropna(subset="dischtime")
 
     arrivals = admissions.selectExpr(
-        "subject_id", "admittime AS at", "hadm_id AS tie", "struct(admittime, hadm_id, in_icu) AS arrival"
+        "subject_id",
+        "admittime AS at",
+        "hadm_id AS tie",
+        "struct(admittime, hadm_id, in_icu) AS arrival",
     )
     asking = ["subject_id", "hadm_id", "dischtime"]
+    # Its null tie-breaker puts a discharge after all arrivals of the same moment.
     after_discharge = discharged.selectExpr(*asking, "dischtime AS at")
     # A discharge dated before its own admission may find that one, so it also looks just past it.
     after_itself = discharged.where("dischtime < admittime").selectExpr(

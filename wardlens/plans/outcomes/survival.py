@@ -53,9 +53,9 @@ def careunit_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     unit = ["first_careunit"]
     stays = materialize(
-        stay_records(tables, with_sepsis(tables, tables["icustays"]), need_admission=True).select(
-            *unit, age_band("age").alias("age_band"), "sepsis", "los", died_in_hospital().alias("died")
-        )
+        stay_records(tables, with_sepsis(tables, tables["icustays"]), need_admission=True)
+        .withColumns({"age_band": age_band("age"), "died": died_in_hospital()})
+        .select(*unit, "age_band", "sepsis", "los", "died")
     )
     stratum = Window.partitionBy("age_band", "sepsis")
     outcomes = (
@@ -70,10 +70,13 @@ def careunit_outcomes(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("mortality_ratio", F.try_divide("deaths", "expected_deaths"))
     )
-    return left_join_null_safe(outcomes, exact_quantiles(stays, unit, "los", {"median_los": 0.5}), unit)
+    medians = exact_quantiles(stays, unit, "los", {"median_los": 0.5})
+    return left_join_null_safe(outcomes, medians, unit)
 
 
-def sepsis_survival_curve(spark: SparkSession, source: Source, follow_up_days: int = 365) -> DataFrame:
+def sepsis_survival_curve(
+    spark: SparkSession, source: Source, follow_up_days: int = 365
+) -> DataFrame:
     """Daily survival from first ICU entry for patients with and without sepsis.
 
     Patients whose death is dated before their entry are left out. Everyone else is followed to the

@@ -1,6 +1,7 @@
 WITH units AS (SELECT first_careunit, count(*) AS stays FROM icustays GROUP BY first_careunit),
 entries AS (
-    SELECT first_careunit, itemid, stay_id, (epoch_us(storetime) - epoch_us(charttime)) / 6e7 AS delay,
+    SELECT first_careunit, itemid, stay_id,
+           (epoch_us(storetime) - epoch_us(charttime)) / 6e7 AS delay,
            (epoch_us(charttime) - epoch_us(lag(charttime) OVER series)) / 6e7 AS gap
     FROM chartevents JOIN icustays USING (stay_id)
     WHERE charttime IS NOT NULL
@@ -11,5 +12,6 @@ SELECT u.first_careunit, i.itemid, label AS vital_type, stays,
        median(delay) AS median_delay_minutes
 FROM units u
 JOIN d_items i ON contains(lower(category), 'vital signs')
-LEFT JOIN entries e ON e.first_careunit IS NOT DISTINCT FROM u.first_careunit AND e.itemid = i.itemid
+LEFT JOIN entries e
+  ON e.first_careunit IS NOT DISTINCT FROM u.first_careunit AND e.itemid = i.itemid
 GROUP BY ALL

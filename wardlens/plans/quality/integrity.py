@@ -21,8 +21,8 @@ from wardlens.plans.records import (
 )
 from wardlens.session import map_concurrently
 from wardlens.sinks.folders import Folder, Location
-from wardlens.sinks.stored_table import StoredTable
-from wardlens.sources import ClinicalTables, Source, open_tables
+from wardlens.sinks.stored_table import publish
+from wardlens.sources import SCHEMAS, ClinicalTables, Source, open_tables
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,12 @@ class _Audit:
     rows: DataFrame
     failures: Mapping[str, Column]
 
+    def failing_rows(self) -> DataFrame:
+        columns = SCHEMAS[self.table].names
+        counts = (count.cast("long").alias(name) for name, count in self.failures.items())
+        outcomes = self.rows.select(*columns, *counts)
+        return outcomes.unpivot(columns, None, "check_name", "failed").where(F.col("failed") > 0)
+
 
 def source_integrity_audit(
     spark: SparkSession, source: Source, output: Location | None = None
@@ -40,25 +46,23 @@ def source_integrity_audit(
     """How many rows fail each of twelve checks on the admissions, stays, diagnoses and chart rows.
 
     Each table's failing rows replace a review table of its name under ``output``, with the
-    ``check_name``. Equal chart rows are listed once there, and ``failed`` says how many of them fail.
+    ``check_name``. Equal chart rows are listed once there, and ``failed`` counts their failures.
     """
     tables = open_tables(spark, source)
     review = Folder.for_output(spark, output, "integrity-review")
 
     def run(audit: _Audit) -> DataFrame:
-        original = tables[audit.table]
-        outcomes = audit.rows.select(
-            *original.columns, *(count.cast("long").alias(name) for name, count in audit.failures.items())
-        )
-        failing = outcomes.unpivot(original.columns, list(audit.failures), "check_name", "failed")
-        stored = StoredTable(review.child(audit.table))
-        stored.replace(failing.where(F.col("failed") > 0))
-        checked = original.agg(F.count("*").alias("checked")).withColumn(
-            "check_name", F.explode(F.lit(list(audit.failures)))
-        )
-        return union_all([checked, stored.read().select("check_name", "failed")])
-
-    audits = [audit(tables) for audit in (_audit_charts, _audit_diagnoses, _audit_stays, _audit_admissions)]
+        failing = publish(audit.failing_rows(), review.child(audit.table))
+        checks = F.explode(F.lit(list(audit.failures))).alias("check_name")
+        checked = tables[audit.table].agg(F.count("*").alias("checked")).select(checks, "checked")
+        return union_all([checked, failing.select("check_name", "failed")])
+
+    audits = [
+        _audit_admissions(tables),
+        _audit_stays(tables),
+        _audit_diagnoses(tables),
+        _audit_charts(tables),
+    ]
     return (
         union_all(map_concurrently(spark, run, audits))
         .groupBy("check_name")
@@ -109,7 +113,9 @@ def _audit_admissions(tables: ClinicalTables) -> _Audit:
 
 def _audit_stays(tables: ClinicalTables) -> _Audit:
     stays = with_membership(tables["icustays"], _overlapping_stays(tables["icustays"]), "overlaps")
-    admissions = tables["admissions"].select("hadm_id", F.col("subject_id").alias("admitted_subject"))
+    admissions = tables["admissions"].select(
+        "hadm_id", F.col("subject_id").alias("admitted_subject")
+    )
     failures = {
         "stay_no_admission": F.col("admitted_subject").isNull(),
         "stay_other_subject": F.col("admitted_subject") != F.col("subject_id"),
@@ -153,16 +159,21 @@ def _audit_diagnoses(tables: ClinicalTables) -> _Audit:
 def _audit_charts(tables: ClinicalTables) -> _Audit:
     charted = tables["chartevents"]
     distinct = charted.groupBy(charted.columns).agg(F.count("*").alias("copies"))
-    stays = tables["icustays"].selectExpr("stay_id", "struct(subject_id, hadm_id, intime, outtime) AS stay")
+    stays = tables["icustays"].selectExpr(
+        "stay_id", "struct(subject_id, hadm_id, intime, outtime) AS stay"
+    )
     items = broadcast_if_small(_keys_of(tables["d_items"], "has_item", "itemid"))
-    conditions = {
-        "chart_no_stay": "stay IS NULL",
-        "chart_no_item": "has_item IS NULL",
-        "chart_other_ids": "stay.subject_id != subject_id OR stay.hadm_id != hadm_id",
-        "chart_outside_stay": "charttime < stay.intime OR charttime > stay.outtime",
-    }
+
+    def every_copy_if(condition: str) -> Column:
+        return F.when(F.expr(condition), F.col("copies"))
+
     failures = {
-        **{name: F.when(F.expr(condition), F.col("copies")) for name, condition in conditions.items()},
+        "chart_no_stay": every_copy_if("stay IS NULL"),
+        "chart_no_item": every_copy_if("has_item IS NULL"),
+        "chart_other_ids": every_copy_if(
+            "stay.subject_id != subject_id OR stay.hadm_id != hadm_id"
+        ),
+        "chart_outside_stay": every_copy_if("charttime < stay.intime OR charttime > stay.outtime"),
         "chart_repeated": F.col("copies") - 1,
     }
     rows = spread_join(distinct, stays, "stay_id", "left", origin=charted.select(MOMENT))

@@ -31,7 +31,9 @@ def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
     for table, area in CLINICAL_TABLES.items():
         for name, kind in tables[table].dtypes:
             number = len(columns)
-            columns.append(dict(number=number, area=area, table_name=table, column_name=name, kind=kind))
+            columns.append(
+                dict(number=number, area=area, table_name=table, column_name=name, kind=kind)
+            )
             stacks[kind].append(tables[table].selectExpr(f"{number} AS number", f"{name} AS value"))
 
     figures = union_all(_count_values(union_all(stack), kind) for kind, stack in stacks.items())
@@ -66,13 +68,16 @@ def load_delivery(
 ) -> DataFrame:
     """Load the seven tables from delivered files into Parquet, and report what arrived.
 
-    All headers are checked before anything is written. ``output`` can then be the source of any job.
-    Use a new one for each delivery: tables that are finished there are kept, so a load can resume.
+    All headers are checked before anything is written, and a stopped load keeps the tables that it
+    finished. ``output`` serves one delivery, and can then be the source of any job.
     """
     delivered = from_files(spark, location, format, options)
     frames = {table: delivered[table] for table in CLINICAL_TABLES}
     folder = Folder.for_output(spark, output, "tables")
-    loaded = map_concurrently(spark, lambda table: folder.write_once(f"{table}.parquet", frames[table]), frames)
+    folder.claim(source=delivered.origin)
+    loaded = map_concurrently(
+        spark, lambda table: folder.write_once(f"{table}.parquet", frames[table]), frames
+    )
     return profile_tables(spark, from_frames(**dict(zip(frames, loaded)))).drop("area")
 
 

@@ -27,7 +27,8 @@ on_charts AS (
     SELECT count(*) AS checked,
            count(*) FILTER (s.stay_id IS NULL) AS chart_no_stay,
            count(*) FILTER (i.itemid IS NULL) AS chart_no_item,
-           count(*) FILTER (s.subject_id <> c.subject_id OR s.hadm_id <> c.hadm_id) AS chart_other_ids,
+           count(*) FILTER (s.subject_id <> c.subject_id OR s.hadm_id <> c.hadm_id)
+               AS chart_other_ids,
            count(*) FILTER (charttime < intime OR charttime > outtime) AS chart_outside_stay,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM chartevents)) AS chart_repeated
     FROM chartevents c LEFT JOIN icustays s USING (stay_id) LEFT JOIN d_items i USING (itemid)

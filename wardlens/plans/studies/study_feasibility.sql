@@ -1,7 +1,8 @@
 WITH wanted AS (
     SELECT study_id, icd_code, icd_version, long_title
     FROM studies
-    JOIN d_icd_diagnoses ON lower(long_title) LIKE lower(concat('%', diagnosis_term, '%')) ESCAPE '\'
+    JOIN d_icd_diagnoses
+      ON lower(long_title) LIKE lower(concat('%', diagnosis_term, '%')) ESCAPE '\'
 ),
 matched AS (
     SELECT DISTINCT study_id, hadm_id FROM wanted JOIN diagnoses_icd USING (icd_code, icd_version)
@@ -15,7 +16,8 @@ chosen AS (
     LEFT JOIN patients p ON p.subject_id = s.subject_id
     JOIN matched USING (hadm_id)
     JOIN studies t USING (study_id)
-    WHERE EXISTS (FROM study_subjects l WHERE l.study_id = t.study_id AND l.subject_id = s.subject_id)
+    WHERE EXISTS (FROM study_subjects l
+        WHERE l.study_id = t.study_id AND l.subject_id = s.subject_id)
        OR study_id NOT IN (SELECT study_id FROM study_subjects WHERE subject_id IS NOT NULL)
 ),
 charted AS (

@@ -24,7 +24,7 @@ from wardlens.sources import Source, open_tables
 def ventilation_method_comparison(
     spark: SparkSession, source: Source, gap: timedelta = VENTILATION_GAP
 ) -> DataFrame:
-    """Per stay, the number and hours of its ventilation episodes beside those of its true sessions."""
+    """Per stay, the number and hours of its ventilation episodes and of its true sessions."""
     spans = materialize(episode_spans(ventilation_events(spark, source), gap))
     length = hundredths_of_hours("start", "end")
     periods = union_all(
@@ -50,8 +50,9 @@ def ventilation_gap_sensitivity(
     """
     every_gap = F.explode(F.lit(sorted(set(gap_hours)))).alias("gap_hours")
     finest = ventilation_runs(open_tables(spark, source), STAY_IDS, min(gap_hours) * HOUR)
+    gap = F.lit(HOUR) * F.col("gap_hours")
     sessions = materialize(
-        merge_spans(finest.select("*", every_gap), [*STAY_IDS, "gap_hours"], F.lit(HOUR) * F.col("gap_hours"))
+        merge_spans(finest.select("*", every_gap), [*STAY_IDS, "gap_hours"], gap)
         .select("gap_hours", "stay_id", hundredths_of_hours("start", "end").alias("length"))
         .where(F.col("length") > 0)
     )

@@ -11,7 +11,8 @@ marked AS (
 ),
 runs AS (
     SELECT gap_hours, stay_id,
-           (epoch_us(max(charttime)) - epoch_us(min(charttime)) + 18000000) // 36000000 AS hundredths
+           (epoch_us(max(charttime)) - epoch_us(min(charttime)) + 18000000) // 36000000
+               AS hundredths
     FROM (
         SELECT *, sum(opens) OVER stay AS run_no
         FROM marked

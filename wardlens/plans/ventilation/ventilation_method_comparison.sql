@@ -22,15 +22,22 @@ episodes AS (
     GROUP BY subject_id, hadm_id, stay_id, closed
 ),
 openings AS (
-    SELECT *, if(charttime <= lag(charttime) OVER in_order + INTERVAL 14 HOUR, NULL, charttime) AS opens
+    SELECT *,
+           if(charttime <= lag(charttime) OVER in_order + INTERVAL 14 HOUR, NULL, charttime)
+               AS opens
     FROM events
     WINDOW in_order AS (PARTITION BY subject_id, hadm_id, stay_id ORDER BY charttime)
 ),
 members AS (
-    SELECT *, max(opens) OVER (PARTITION BY subject_id, hadm_id, stay_id ORDER BY charttime) AS first_time
+    SELECT *,
+           max(opens) OVER (PARTITION BY subject_id, hadm_id, stay_id ORDER BY charttime)
+               AS first_time
     FROM openings
 ),
-runs AS (SELECT subject_id, hadm_id, stay_id, first_time, max(charttime) AS last_time FROM members GROUP BY ALL),
+runs AS (
+    SELECT subject_id, hadm_id, stay_id, first_time, max(charttime) AS last_time
+    FROM members GROUP BY ALL
+),
 lengths AS (
     SELECT *, (epoch_us(last_time) - epoch_us(first_time) + 18000000) // 36000000 AS hundredths
     FROM (SELECT *, true AS is_episode FROM episodes UNION ALL SELECT *, false FROM runs)

@@ -4,7 +4,9 @@ WITH events AS (
     WHERE starts_with(lower(label), 'vent') AND charttime IS NOT NULL
 ),
 openings AS (
-    SELECT *, if(charttime <= lag(charttime) OVER in_order + INTERVAL 14 HOUR, NULL, charttime) AS opens
+    SELECT *,
+           if(charttime <= lag(charttime) OVER in_order + INTERVAL 14 HOUR, NULL, charttime)
+               AS opens
     FROM events
     WINDOW in_order AS (PARTITION BY hadm_id ORDER BY charttime)
 ),

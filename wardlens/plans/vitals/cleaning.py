@@ -9,7 +9,7 @@ from wardlens.operators.joins import flag_known
 from wardlens.plans.records import MOMENT, SERIES, chart_rows, with_vital_type
 from wardlens.session import map_concurrently
 from wardlens.sinks.folders import Folder, Location
-from wardlens.sinks.stored_table import StoredTable
+from wardlens.sinks.stored_table import publish
 from wardlens.sources import Source, open_tables
 
 FAHRENHEIT, CELSIUS = "°F", "°C"
@@ -46,8 +46,7 @@ def vital_signs_cleaned(
 
     folder = Folder.for_output(spark, output, "vital-signs")
     results = {"cleaned": cleaned, "quarantine": rejected}
-    map_concurrently(spark, lambda name: StoredTable(folder.child(name)).replace(results[name]), results)
-    return StoredTable(folder.child("cleaned")).read()
+    return map_concurrently(spark, lambda n: publish(results[n], folder.child(n)), results)[0]
 
 
 def _rejection_reason() -> Column:

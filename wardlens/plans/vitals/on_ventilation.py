@@ -59,7 +59,7 @@ def vitals_before_ventilation(
 def vitals_during_ventilation(
     spark: SparkSession, source: Source, gap: timedelta = VENTILATION_GAP
 ) -> DataFrame:
-    """The count, range and mean of each vital sign within every continuous period of ventilation."""
+    """The count, range and mean of each vital sign in every continuous period of ventilation."""
     tables = open_tables(spark, source)
     covered_slices = F.explode(F.sequence(time_slice("start", gap), time_slice("end", gap)))
     periods = (

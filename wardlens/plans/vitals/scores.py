@@ -29,8 +29,8 @@ def early_warning_scores(spark: SparkSession, source: Source, alert_at: int = 5)
     """Each stay's peak early-warning score, and when and for how long it called for attention.
 
     Every hour of the hourly grid is scored, from the first in which all four signs are known.
-    Temperature, consciousness and oxygen therapy are left out, so the score runs from 0 to 12 and is
-    a lower bound of the full one. It is meant for research, not for the care of a patient.
+    Temperature, consciousness and oxygen therapy are left out, so the score runs from 0 to 12 and
+    is a lower bound of the full one. It is meant for research, not for the care of a patient.
     """
     tables = open_tables(spark, source)
     plausible = tables.replacing(chartevents=tables["chartevents"].where(clinical.is_plausible()))

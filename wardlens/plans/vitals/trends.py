@@ -20,8 +20,8 @@ def vitals_rolling_baseline(
     """Each vital-sign value beside the count, mean and range of those in the hours before it.
 
     A sliding frame would add up all its rows again for every value, which is quadratic on a dense
-    feed. Instead the calendar is cut into blocks as long as the lookback. A value's baseline is then
-    the start of its own block plus the end of the block before, and both are running aggregates.
+    feed. Instead the calendar is cut into blocks as long as the lookback. A value's baseline is
+    then two running aggregates: the start of its own block and the end of the block before.
     """
     # Every value also appears as an echo at the last moment whose baseline it belongs to.
     time, value, absent = F.col("charttime"), F.col("valuenum"), F.lit(None).cast("double")
@@ -44,18 +44,21 @@ def vitals_rolling_baseline(
         *(part("echo").over(unexpired).alias(f"echo_{name}") for name, part in parts.items()),
     )
     count = F.col("own_count") + F.col("echo_count")
+    total = F.zeroifnull("own_sum") + F.zeroifnull("echo_sum")
     return halves.dropna(subset="valuenum").select(
         *SERIES,
         time,
         value,
         count.alias("baseline_count"),
-        F.try_divide(F.zeroifnull("own_sum") + F.zeroifnull("echo_sum"), count).alias("baseline_mean"),
+        F.try_divide(total, count).alias("baseline_mean"),
         F.least("own_min", "echo_min").alias("baseline_min"),
         F.greatest("own_max", "echo_max").alias("baseline_max"),
     )
 
 
-def abnormal_vital_episodes(spark: SparkSession, source: Source, min_readings: int = 2) -> DataFrame:
+def abnormal_vital_episodes(
+    spark: SparkSession, source: Source, min_readings: int = 2
+) -> DataFrame:
     """Spells of consecutive readings that are all below, or all above, the normal range.
 
     Each comes with its worst value and the time of the reading that ended it, if any did.
@@ -85,7 +88,13 @@ def abnormal_vital_episodes(spark: SparkSession, source: Source, min_readings: i
         )
         .where(F.col("readings") >= min_readings)
         .select(
-            *SERIES, "episode_start", "episode_end", "direction", "readings", "worst_value", "next_charttime"
+            *SERIES,
+            "episode_start",
+            "episode_end",
+            "direction",
+            "readings",
+            "worst_value",
+            "next_charttime",
         )
     )
 
@@ -108,7 +117,7 @@ def vitals_time_weighted(
         "high": F.when(clinical.is_above_normal(), F.col("held")).otherwise(0),
     }
 
-    # Within a day every value but the last knows its successor; the last learns it from the next day.
+    # A day's last value has no successor in it, and learns its holding time from the next day.
     days = (
         _values_by_day(tables)
         .withColumn("held", held)
@@ -146,7 +155,8 @@ def _values_by_day(tables: ClinicalTables) -> DataFrame:
     """Current values with their normal range, their ``day`` and the ``next`` time on that day."""
     in_day = Window.partitionBy(*SERIES_DAY).orderBy("charttime")
     values = _current_values(tables).withColumn("day", time_slice("charttime", DAY))
-    return with_vital_type(tables, values.withColumn("next", F.lead("charttime").over(in_day)), *NORMAL_RANGE)
+    followed = values.withColumn("next", F.lead("charttime").over(in_day))
+    return with_vital_type(tables, followed, *NORMAL_RANGE)
 
 
 def _spells_within_days(tables: ClinicalTables) -> DataFrame:

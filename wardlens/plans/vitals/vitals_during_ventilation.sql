@@ -4,12 +4,15 @@ WITH events AS (
     WHERE starts_with(lower(label), 'vent') AND charttime IS NOT NULL
 ),
 openings AS (
-    SELECT *, if(charttime <= lag(charttime) OVER in_order + INTERVAL 14 HOUR, NULL, charttime) AS opens
+    SELECT *,
+           if(charttime <= lag(charttime) OVER in_order + INTERVAL 14 HOUR, NULL, charttime)
+               AS opens
     FROM events
     WINDOW in_order AS (PARTITION BY stay_id ORDER BY charttime)
 ),
 members AS (
-    SELECT *, max(opens) OVER (PARTITION BY stay_id ORDER BY charttime) AS first_time
+    SELECT *, max(opens) OVER (PARTITION BY stay_id ORDER BY charttime)
+               AS first_time
     FROM openings
 ),
 runs AS (SELECT stay_id, first_time, max(charttime) AS last_time FROM members GROUP BY ALL),

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach. Nothing here deletes a file."""
 
+import json
 import tempfile
 import uuid
 from os import PathLike
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 Location = str | PathLike
 
 FINISHED_MARKER = "_SUCCESS"
+ARGUMENTS_FILE = "_arguments.json"
 
 
 def shared_location(spark: SparkSession) -> str:
@@ -73,6 +75,14 @@ class Folder:
             stream.close()
         draft._move_to(self.child(name))
 
+    def claim(self, **arguments) -> None:
+        """Record a run's arguments, or check them against those of the run that it resumes."""
+        text = json.dumps(arguments, sort_keys=True)
+        if not self.child(ARGUMENTS_FILE).exists():
+            self.create_text(ARGUMENTS_FILE, text)
+        elif self.read_text(ARGUMENTS_FILE) != text:
+            raise ValueError(f"{self.uri} was made from another source or with other options")
+
     def is_finished(self, name: str) -> bool:
         return self.child(f"{name}/{FINISHED_MARKER}").exists()
 

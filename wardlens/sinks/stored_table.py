@@ -65,7 +65,8 @@ class StoredTable:
         A caller whom superseded rows do not disturb saves the shuffle that weeds them out.
         """
         if version := self._current():
-            return self._combine(version.parts, version.schema, [] if with_superseded else version.key)
+            key = [] if with_superseded else version.key
+            return self._combine(version.parts, version.schema, key)
         if self._schema is None:
             raise FileNotFoundError(f"nothing has been stored at {self._folder.uri}")
         return self._folder.spark.read.schema(self._schema).parquet()
@@ -150,8 +151,8 @@ def read_table(spark: SparkSession, location: Location) -> DataFrame:
     return StoredTable(Folder(spark, location)).read()
 
 
-def publish(rows: DataFrame, output: Location | None, label: str) -> DataFrame:
-    """Make the rows the content of the table at ``output``, and read them back from there."""
-    table = StoredTable(Folder.for_output(rows.sparkSession, output, label))
+def publish(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Make the rows the content of the table in a folder, and read them back from there."""
+    table = StoredTable(folder)
     table.replace(rows)
     return table.read()

@@ -9,7 +9,8 @@ from wardlens.sources.tables import ClinicalTables
 
 def from_catalog(spark: SparkSession, hospital: str, icu: str) -> ClinicalTables:
     """Tables read by name from the two namespaces, which may be one and the same."""
-    return ClinicalTables(lambda table: spark.table(qualified_name(table, hospital, icu)))
+    origin = f"namespaces {hospital} and {icu}"
+    return ClinicalTables(lambda table: spark.table(qualified_name(table, hospital, icu)), origin)
 
 
 def register_tables(spark: SparkSession, location: str, hospital: str, icu: str) -> ClinicalTables:

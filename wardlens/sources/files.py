@@ -67,11 +67,11 @@ def from_files(
                 return as_declared
         return reader.load(path)
 
-    return ClinicalTables(read)
+    return ClinicalTables(read, f"{format} at {location}")
 
 
 def _is_stored_as_declared(rows: DataFrame) -> bool:
-    """Whether the first file's footer has every column in its type. Asking Spark would cost a job."""
+    """Whether the first file's footer has every column in its type. Spark would run a job."""
     spark, files = rows.sparkSession, rows._jdf.inputFiles()
     if not len(files):
         return False
@@ -79,7 +79,8 @@ def _is_stored_as_declared(rows: DataFrame) -> bool:
         spark._jsc.hadoopConfiguration(),
         getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(files[0])),
     )
-    stored = set(re.findall(r"(?:optional|required) (\w+) (\w+)", str(footer.getFileMetaData().getSchema())))
+    schema = str(footer.getFileMetaData().getSchema())
+    stored = re.findall(r"^  (?:optional|required) (\w+) (\w+)(?: \(.*\))?;$", schema, re.MULTILINE)
     return all((PARQUET_TYPES[kind], name) in stored for name, kind in rows.dtypes)
 
 
@@ -100,5 +101,7 @@ def _csv_schema(reader: DataFrameReader, path: str, table: str) -> StructType:
 def _require_json_keys(spark: SparkSession, path: str, table: str) -> None:
     """JSON lines have no header, so a column is missing if no record at all names it."""
     keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys"))
-    seen = keys.agg(*(F.bool_or(F.array_contains("keys", n)).alias(n) for n in SCHEMAS[table].names))
+    seen = keys.agg(
+        *(F.bool_or(F.array_contains("keys", n)).alias(n) for n in SCHEMAS[table].names)
+    )
     require_columns(table, (n for n, found in seen.first().asDict().items() if found is not False))

@@ -58,7 +58,8 @@ def from_jdbc(
         predicates = range_predicates(column, lowest, highest, connections)
         return spark.read.jdbc(url, name, predicates=predicates, properties=properties)
 
-    return ClinicalTables(read)
+    # The address is left out, since it may carry a password.
+    return ClinicalTables(read, f"database schemas {schema} and {icu_schema or schema}")
 
 
 def range_predicates(

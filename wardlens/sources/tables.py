@@ -8,9 +8,13 @@ from wardlens.sources.schemas import SCHEMAS, SourceError, conform
 
 
 class ClinicalTables:
-    """The input tables by name, each opened and checked against its schema on first use."""
+    """The input tables by name, each opened and checked against its schema on first use.
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    ``origin`` tells sources apart, so that a resumed job never mixes two. It holds no secrets.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], origin: str = "frames"):
+        self.origin = origin
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
@@ -23,7 +27,11 @@ class ClinicalTables:
 
     def replacing(self, **frames: DataFrame) -> "ClinicalTables":
         """The same tables with some swapped, for instance for a stream or for one delivery."""
-        return ClinicalTables(lambda table: frames[table] if table in frames else self[table])
+
+        def read(table: str) -> DataFrame:
+            return frames[table] if table in frames else self[table]
+
+        return ClinicalTables(read, self.origin)
 
 
 def from_frames(**frames: DataFrame) -> ClinicalTables:

@@ -50,7 +50,7 @@ class ChartValueTable:
     def merge(self, name: str, delivery: DataFrame) -> None:
         """Merge a delivery whole or not at all. A name that is already merged is passed over.
 
-        After a stop, offer all deliveries again under their names, and the unfinished one is redone.
+        After a stop, offer all deliveries again, and only the unfinished ones are merged.
         """
         merged = self.merged()
         if name in merged:

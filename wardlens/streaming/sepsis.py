@@ -16,7 +16,9 @@ class SepsisCohortStream(AggregatingJob):
 
     follows = "diagnoses_icd"
     key = ["stay_id"]
-    columns = "subject_id long, hadm_id long, stay_id long, num_diagnoses long, icd_codes array<string>"
+    columns = (
+        "subject_id long, hadm_id long, stay_id long, num_diagnoses long, icd_codes array<string>"
+    )
 
     def _aggregate(self, tables: ClinicalTables) -> DataFrame:
         return (
