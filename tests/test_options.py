@@ -45,3 +45,11 @@ def test_an_option_changes_the_result_as_stated(spark, awkward, job):
     assert_same_rows(result, sql_result(awkward, statement))
     with pytest.raises(AssertionError):
         assert_same_rows(result, sql_result(awkward, plain_sql(job)))
+
+
+@pytest.mark.parametrize(
+    "job", ["abnormal_vital_episodes", "charting_coverage", "vitals_time_weighted"]
+)
+def test_the_width_of_slices_changes_nothing(spark, awkward, job):
+    result = getattr(jobs, job)(spark, awkward, slice_width=timedelta(minutes=5))
+    assert_same_rows(result, sql_result(awkward, plain_sql(job)))

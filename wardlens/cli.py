@@ -87,6 +87,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     else:
         command.add_argument(source.name, type=_parse_source, help=SOURCE_HELP)
     command.add_argument("--save", metavar="FOLDER", help="write the rows to a new Parquet folder")
+    command.add_argument("--explain", action="store_true", help="print the plan first")
     for option in options:
         metavar, parse = _syntax_of(option.annotation)
         required = option.default is option.empty
@@ -113,8 +114,12 @@ def _parse_source(text: str) -> str | dict:
     return json.loads(Path(text[1:]).read_text(encoding="utf-8")) if text.startswith("@") else text
 
 
-def _run_job(job: Callable, spark: SparkSession, save: str | None, **options) -> None:
+def _run_job(
+    job: Callable, spark: SparkSession, save: str | None, explain: bool, **options
+) -> None:
     rows = job(spark, **options)
+    if explain:
+        rows.explain("formatted")
     if save:
         rows.write.parquet(save)
     else:

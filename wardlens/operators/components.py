@@ -31,8 +31,8 @@ def label_components(nodes: DataFrame, links: DataFrame, node: str) -> DataFrame
 
 def _stars(links: DataFrame) -> DataFrame:
     """One edge (child, parent) from every linked node to the least node of its component."""
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
+    proper = links.toDF("a", "b").where("a != b")
+    edges = proper.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
     while True:
         edges = materialize(_contract_partitions(edges))
         if _are_stars(edges):

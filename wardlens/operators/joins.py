@@ -11,7 +11,7 @@ MAX_DICTIONARY_BYTES = 32 << 20
 MAX_PUSHED_KEYS = 2_000
 MAX_ORPHANS = 2_000_000
 MAX_HOT_KEYS = 10_000
-ROWS_PER_LANE = 10_000
+ROWS_PER_LANE = 2_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -49,8 +49,8 @@ def spread_join(
 ) -> DataFrame:
     """Join facts, of which one key may hold any share, to parents that grow with them.
 
-    There is nothing to spread if either side is under the session's broadcast threshold, or in a
-    micro-batch, which its trigger bounds. Everything else takes a ``salted_join``.
+    There is nothing to spread if either side is under the session's broadcast threshold. A stream
+    cannot be counted first and relies on Spark's adaptive skew join. The rest is a ``salted_join``.
     """
     if facts.isStreaming or _is_any_small(facts if origin is None else origin, parents):
         return facts.join(parents, key, how)

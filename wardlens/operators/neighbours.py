@@ -16,38 +16,64 @@ from wardlens.operators.frames import materialize, union_all, widest_rows
 
 WIDE_SET = 100
 MAX_WIDE_SETS = 8
+YARDSTICK_SETS = 128
 
 
 def nearest_sets(
-    sets: DataFrame, k: int, min_gain: float | None = None, wide: int = WIDE_SET
+    sets: DataFrame, k: int, min_quality: float | None = None, wide: int = WIDE_SET
 ) -> DataFrame:
     """Up to ``k`` partners per set: ``id``, ``place``, ``partner`` and their exact ``similarity``.
 
     ``sets`` has a unique ``id``, an ``owner`` and an array of distinct ``items``. Partners have
-    another owner and share an item. With ``min_gain``, the search ends after the first level that
-    raises the summed similarities by less than that share.
+    another owner and share an item, and every set that has any gets some.
+
+    With ``min_quality``, the search measures itself against the true best partners of a random
+    handful of sets, and ends once it has found that share of their summed similarity.
     """
     sets = materialize(sets.withColumn("size", F.size("items")))
     wide_ids = widest_rows(sets, "id", "items", wide, MAX_WIDE_SETS)
     members = sets.select("id", "owner", "size", F.explode("items").alias("item"))
     holders = members.where(~F.col("id").isin(wide_ids)).withColumn("stem", F.lit(0))
-    known, total = [_compare_directly(members, wide_ids)] if wide_ids else [], 0.0
+    direct = _compare_directly(members, wide_ids)
+    known = [direct, direct.toDF("partner", "id", "similarity")]
+    yardstick = None
     while True:
         met = materialize(_meet_leaders(holders, k))
         best = materialize(_top(union_all([_compare(met, sets), *known]), k))
-        known = [best.drop("place")]
-
-        previous, total = total, best.agg(F.sum("similarity")).first()[0] or 0.0
         crowded = met.where("crowded")
-        if (min_gain is not None and total - previous <= min_gain * total) or crowded.isEmpty():
-            return best.select("id", "place", "partner", "similarity")
-        holders = _extend(crowded)
+        if crowded.isEmpty():
+            break
+        if min_quality is not None:
+            yardstick = yardstick or _Yardstick(members, best, k)
+            if yardstick.quality(best) >= min_quality:
+                break
+        known, holders = [best.drop("place")], _extend(crowded)
+    return best.select("id", "place", "partner", "similarity")
+
+
+class _Yardstick:
+    """The true best partners of a few sets, drawn by hash from those that have partners."""
+
+    def __init__(self, members: DataFrame, best: DataFrame, k: int):
+        drawn = best.where("place = 1").orderBy(F.xxhash64("id"), "id").take(YARDSTICK_SETS)
+        self._ids = [row["id"] for row in drawn]
+        self._attainable = self._total(_top(_compare_directly(members, self._ids), k))
+
+    def quality(self, best: DataFrame) -> float:
+        return self._total(best) / self._attainable
+
+    def _total(self, best: DataFrame) -> float:
+        """Summed as decimals, so that all runs come to the same decision."""
+        drawn = best.where(F.col("id").isin(self._ids))
+        return float(drawn.agg(F.sum(F.col("similarity").cast("decimal(18,12)"))).first()[0])
 
 
 def _meet_leaders(holders: DataFrame, k: int) -> DataFrame:
     """Add the other owners' leaders of each held subset, which is a ``stem`` and one more item."""
     keyed = holders.withColumn("subset", F.xxhash64("stem", "item"))
-    partners = F.filter("leaders", lambda leader: leader["owner"] != F.col("owner"))["id"]
+    others = F.filter("leaders", lambda leader: leader["owner"] != F.col("owner"))["id"]
+    # A subset that is not extended is the last chance to meet, so there everyone meets.
+    partners = F.when(F.col("crowded"), F.slice(others, 1, k)).otherwise(others)
     return keyed.join(_leaders(keyed, k).hint("merge"), "subset").select(
         *holders.columns, "crowded", partners.alias("partners")
     )
@@ -68,7 +94,7 @@ def _leaders(holders: DataFrame, k: int) -> DataFrame:
         .where(F.col("rank") <= in_all)
         .groupBy("subset")
         .agg(
-            F.collect_list(F.struct("id", "owner")).alias("leaders"),
+            F.sort_array(F.collect_list(F.struct("rank", "id", "owner"))).alias("leaders"),
             ((F.max("rank") == in_all) | (F.max("owner_rank") == per_owner)).alias("crowded"),
             (F.min("owner") != F.max("owner")).alias("shared"),
         )
@@ -90,14 +116,15 @@ def _compare(met: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _compare_directly(members: DataFrame, wide_ids: list) -> DataFrame:
-    """The similarity, both ways, of a few sets to every set that they share an item with."""
+def _compare_directly(members: DataFrame, few_ids: list) -> DataFrame:
+    """The similarity of a few sets to every set that they share an item with."""
     return (
-        members.join(_as_partners(members.where(F.col("id").isin(wide_ids))), "item")
+        F.broadcast(members.where(F.col("id").isin(few_ids)))
+        .join(_as_partners(members), "item")
         .where("owner != partner_owner")
         .groupBy("id", "size", "partner", "partner_size")
         .agg(F.count("*").alias("shared"))
-        .select(F.expr("stack(2, id, partner, partner, id) AS (id, partner)"), _jaccard())
+        .select("id", "partner", _jaccard())
     )
 
 

@@ -65,12 +65,12 @@ def prior_diagnosis_history(
 
 
 def similar_admissions(
-    spark: SparkSession, source: Source, places: int = 3, min_gain: float | None = 0.02
+    spark: SparkSession, source: Source, places: int = 3, min_quality: float | None = 0.97
 ) -> DataFrame:
     """For every ICU admission, those of other patients with the most similar sets of diagnoses.
 
     Every similarity (shared diagnoses over all in either) is exact. The search for better partners
-    ends once another level gains less than ``min_gain``; None searches on to the true best.
+    ends once a spot check finds ``min_quality`` of the attainable similarity; None finds the best.
     """
     tables = open_tables(spark, source)
     diagnoses = (
@@ -84,7 +84,7 @@ def similar_admissions(
         .join(diagnoses, "hadm_id")
         .selectExpr("hadm_id AS id", "subject_id AS owner", "items")
     )
-    nearest = nearest_sets(sets, places, min_gain)
+    nearest = nearest_sets(sets, places, min_quality)
     return nearest.withColumnsRenamed({"id": "hadm_id", "partner": "similar_hadm_id"})
 
 

@@ -1,6 +1,7 @@
 """How much is charted, how regularly and with what values."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from wardlens.operators.joins import broadcast_if_small
 from wardlens.operators.quantiles import exact_quantiles
 from wardlens.operators.sessions import slice_spans
 from wardlens.plans.records import SERIES, chart_rows, with_vital_type
-from wardlens.sources import Source, open_tables
+from wardlens.sources import ClinicalTables, Source, open_tables
 
 UNIT_ITEM = ["first_careunit", "itemid"]
 
@@ -22,7 +23,9 @@ UNIT_ITEM = ["first_careunit", "itemid"]
 RANK_ACCURACY = 2_000
 
 
-def charting_coverage(spark: SparkSession, source: Source) -> DataFrame:
+def charting_coverage(
+    spark: SparkSession, source: Source, slice_width: timedelta = DAY
+) -> DataFrame:
     """How completely, how often and how promptly each care unit charts each vital sign.
 
     Every unit is listed with every vital sign, charted or not. The medians, of the gaps between a
@@ -32,26 +35,21 @@ def charting_coverage(spark: SparkSession, source: Source) -> DataFrame:
     stays = tables["icustays"].select("stay_id", "first_careunit")
     entries = chart_rows(tables, is_vital_sign()).dropna(subset="charttime")
 
-    day_before = F.lag("end").over(Window.partitionBy(*SERIES).orderBy("start"))
-    days = materialize(
-        slice_spans(entries, SERIES, "charttime", DAY)
-        .select(*SERIES, time_slice("start", DAY).alias("day"), day_before.alias("time_before"))
+    slices = materialize(
+        slice_spans(entries, SERIES, "charttime", slice_width)
+        .select(
+            *SERIES,
+            time_slice("start", slice_width).alias("slice_no"),
+            F.lag("end").over(Window.partitionBy(*SERIES).orderBy("start")).alias("time_before"),
+        )
         .join(stays, "stay_id")
     )
-    medians = exact_quantiles(
-        _gaps_and_delays(entries, days), [*UNIT_ITEM, "is_gap"], "minutes", {"median": 0.5}, "count"
-    )
-    first_days = days.where(F.col("time_before").isNull())
-    charted = first_days.groupBy(UNIT_ITEM).agg(F.count("*").alias("charted_stays"))
+    durations = _gaps_and_delays(entries, slices, slice_width)
+    medians = exact_quantiles(durations, [*UNIT_ITEM, "is_gap"], "minutes", {"median": 0.5}, "n")
+    first_slices = slices.where(F.col("time_before").isNull())
+    charted = first_slices.groupBy(UNIT_ITEM).agg(F.count("*").alias("charted_stays"))
 
-    vital_items = tables["d_items"].where(is_vital_sign()).agg(F.collect_list("itemid")).scalar()
-    units = (
-        stays.groupBy("first_careunit")
-        .agg(F.count("*").alias("stays"))
-        .withColumn("items", vital_items)
-        .select("first_careunit", "stays", F.explode("items").alias("itemid"))
-    )
-    figures = union_all([units, charted, medians])
+    figures = union_all([_units_with_vital_items(tables), charted, medians])
     coverage = figures.groupBy(UNIT_ITEM).agg(
         F.max("stays").alias("stays"),
         F.zeroifnull(F.max("charted_stays")).alias("charted_stays"),
@@ -107,19 +105,31 @@ def approx_item_reach(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _gaps_and_delays(entries: DataFrame, days: DataFrame) -> DataFrame:
-    """The ``minutes`` between distinct chart times and those until an entry is stored, with counts.
+def _units_with_vital_items(tables: ClinicalTables) -> DataFrame:
+    """The report's rows: each unit, with its number of stays, once per vital sign."""
+    vital_items = tables["d_items"].where(is_vital_sign()).agg(F.collect_list("itemid")).scalar()
+    return (
+        tables["icustays"]
+        .groupBy("first_careunit")
+        .agg(F.count("*").alias("stays"))
+        .withColumn("items", vital_items)
+        .select("first_careunit", "stays", F.explode("items").alias("itemid"))
+    )
+
+
+def _gaps_and_delays(entries: DataFrame, slices: DataFrame, width: timedelta) -> DataFrame:
+    """The ``minutes`` between distinct chart times and until an entry is stored, ``n`` times each.
 
-    Entries are sorted within their day, which tells them their unit and the last time before it.
+    Entries are sorted within their slice, which tells them their unit and the last time before it.
     """
-    in_day = Window.partitionBy(*SERIES, "day").orderBy("charttime")
-    previous = F.coalesce(F.lag("charttime").over(in_day), "time_before")
-    both = "stack(2, true, gap, 1L, false, delay, count) AS (is_gap, minutes, count)"
+    in_slice = Window.partitionBy(*SERIES, "slice_no").orderBy("charttime")
+    previous = F.coalesce(F.lag("charttime").over(in_slice), "time_before")
+    both = "stack(2, true, gap, 1L, false, delay, count) AS (is_gap, minutes, n)"
     return (
         entries.groupBy(*SERIES, "charttime", "storetime")
         .count()
-        .withColumn("day", time_slice("charttime", DAY))
-        .join(days.hint("shuffle_hash"), [*SERIES, "day"])
+        .withColumn("slice_no", time_slice("charttime", width))
+        .join(slices.hint("merge"), [*SERIES, "slice_no"])
         .withColumn("gap", F.nullifzero(elapsed(previous, "charttime", MINUTE)))
         .withColumn("delay", elapsed("charttime", "storetime", MINUTE))
         .selectExpr(*UNIT_ITEM, both)

@@ -2,5 +2,6 @@
 
 A stay with a device feed can hold a large share of all chart rows, so no job sorts a whole series
 of readings in one task. Readings are sorted within calendar slices, and only one summary row per
-slice or hour is ever ordered along the whole stay.
+slice or hour is ever ordered along the whole stay. Where a job takes a ``slice_width``, a narrower
+one spreads a denser feed and changes no result.
 """

@@ -11,7 +11,7 @@ from wardlens.functions.times import DAY, HOUR, MICROSECOND, time_slice, whole_p
 from wardlens.plans.records import MOMENT, NORMAL_RANGE, SERIES, vital_readings, with_vital_type
 from wardlens.sources import ClinicalTables, Source, open_tables
 
-SERIES_DAY = [*SERIES, "day"]
+SLICE = [*SERIES, "slice_no"]
 
 
 def vitals_rolling_baseline(
@@ -57,28 +57,28 @@ def vitals_rolling_baseline(
 
 
 def abnormal_vital_episodes(
-    spark: SparkSession, source: Source, min_readings: int = 2
+    spark: SparkSession, source: Source, min_readings: int = 2, slice_width: timedelta = DAY
 ) -> DataFrame:
     """Spells of consecutive readings that are all below, or all above, the normal range.
 
     Each comes with its worst value and the time of the reading that ended it, if any did.
     """
-    spells = _spells_within_days(open_tables(spark, source))
-
-    # Only a day's first and last spell can run on into another day. Those are ordered along the
-    # whole series, while the spells in between stay in a group of their own day.
-    inner_day = F.when(~F.col("opens_day") & ~F.col("closes_day"), F.col("day"))
-    in_order = Window.partitionBy(*SERIES, "inner_day").orderBy("start")
-    continues = F.col("opens_day") & holds(F.lag("direction").over(in_order) == F.col("direction"))
-    following = F.when(F.col("closes_day"), F.lead("start").over(in_order)).otherwise(F.col("next"))
+    spells = _spells_within_slices(_sliced_values(open_tables(spark, source), slice_width))
+
+    # Only a slice's first and last spell can run on into another slice. Those are ordered along the
+    # whole series, while the spells in between stay in a group of their own slice.
+    inner = F.when(~F.col("is_first") & ~F.col("is_last"), F.col("slice_no"))
+    in_order = Window.partitionBy(*SERIES, "inside").orderBy("start")
+    continues = F.col("is_first") & holds(F.lag("direction").over(in_order) == F.col("direction"))
+    following = F.when(F.col("is_last"), F.lead("start").over(in_order)).otherwise(F.col("next"))
     worst = F.when(F.col("direction") == "low", F.min("lowest")).otherwise(F.max("highest"))
-    return (
-        spells.withColumn("inner_day", inner_day)
-        .where("direction != 'normal' OR inner_day IS NULL")
+    episodes = (
+        spells.withColumn("inside", inner)
+        .where("direction != 'normal' OR inside IS NULL")
         .withColumns({"opens": (~continues).cast("int"), "next": following})
         .withColumn("episode_no", F.sum("opens").over(in_order))
         .where("direction != 'normal'")
-        .groupBy(*SERIES, "inner_day", "episode_no", "direction")
+        .groupBy(*SERIES, "inside", "episode_no", "direction")
         .agg(
             F.min("start").alias("episode_start"),
             F.max("end").alias("episode_end"),
@@ -86,30 +86,24 @@ def abnormal_vital_episodes(
             worst.alias("worst_value"),
             F.max_by("next", "end").alias("next_charttime"),
         )
-        .where(F.col("readings") >= min_readings)
-        .select(
-            *SERIES,
-            "episode_start",
-            "episode_end",
-            "direction",
-            "readings",
-            "worst_value",
-            "next_charttime",
-        )
     )
+    details = ["direction", "readings", "worst_value", "next_charttime"]
+    sustained = episodes.where(F.col("readings") >= min_readings)
+    return sustained.select(*SERIES, "episode_start", "episode_end", *details)
 
 
 def vitals_time_weighted(
-    spark: SparkSession, source: Source, max_hold: timedelta = timedelta(hours=4)
+    spark: SparkSession,
+    source: Source,
+    max_hold: timedelta = timedelta(hours=4),
+    slice_width: timedelta = DAY,
 ) -> DataFrame:
     """Time-weighted means and hours outside the normal range, which dense charting cannot bias.
 
     A value holds until the next one, but for ``max_hold`` at most. The last holds for no time.
     """
-    tables = open_tables(spark, source)
-    held = F.when(F.col("next").isNull(), 0).otherwise(
-        F.least(whole_periods("charttime", "next", MICROSECOND), F.lit(max_hold // MICROSECOND))
-    )
+    until_next = F.zeroifnull(whole_periods("charttime", "next", MICROSECOND))
+    held = F.least(until_next, F.lit(max_hold // MICROSECOND))
     shares = {
         "covered": F.col("held"),
         "weighted": F.col("held") * F.col("valuenum"),
@@ -117,20 +111,21 @@ def vitals_time_weighted(
         "high": F.when(clinical.is_above_normal(), F.col("held")).otherwise(0),
     }
 
-    # A day's last value has no successor in it, and learns its holding time from the next day.
-    days = (
-        _values_by_day(tables)
+    # A slice's last value has no successor in it, and learns its holding time from the next slice.
+    slices = (
+        _sliced_values(open_tables(spark, source), slice_width)
         .withColumn("held", held)
-        .groupBy(*SERIES_DAY, *NORMAL_RANGE)
+        .groupBy(*SLICE, *NORMAL_RANGE)
         .agg(
             *(F.sum(share).alias(name) for name, share in shares.items()),
-            F.min("charttime").alias("first"),
+            F.min("charttime").alias("start"),
             F.max("charttime").alias("charttime"),
             F.max_by("valuenum", "charttime").alias("valuenum"),
         )
     )
+    in_order = Window.partitionBy(*SERIES).orderBy("slice_no")
     totals = (
-        days.withColumn("next", F.lead("first").over(Window.partitionBy(*SERIES).orderBy("day")))
+        slices.withColumn("next", F.lead("start").over(in_order))
         .withColumn("held", held)
         .groupBy(SERIES)
         .agg(*(F.sum(F.col(name) + share).alias(name) for name, share in shares.items()))
@@ -151,24 +146,23 @@ def _current_values(tables: ClinicalTables) -> DataFrame:
     return moments.agg(clinical.winning_reading()["valuenum"].alias("valuenum"))
 
 
-def _values_by_day(tables: ClinicalTables) -> DataFrame:
-    """Current values with their normal range, their ``day`` and the ``next`` time on that day."""
-    in_day = Window.partitionBy(*SERIES_DAY).orderBy("charttime")
-    values = _current_values(tables).withColumn("day", time_slice("charttime", DAY))
-    followed = values.withColumn("next", F.lead("charttime").over(in_day))
+def _sliced_values(tables: ClinicalTables, width: timedelta) -> DataFrame:
+    """Current values with their normal range, their slice and the ``next`` time in that slice."""
+    in_slice = Window.partitionBy(*SLICE).orderBy("charttime")
+    values = _current_values(tables).withColumn("slice_no", time_slice("charttime", width))
+    followed = values.withColumn("next", F.lead("charttime").over(in_slice))
     return with_vital_type(tables, followed, *NORMAL_RANGE)
 
 
-def _spells_within_days(tables: ClinicalTables) -> DataFrame:
-    """The runs of values with the same ``direction`` within each day, normal runs included."""
-    in_day = Window.partitionBy(*SERIES_DAY).orderBy("charttime")
+def _spells_within_slices(values: DataFrame) -> DataFrame:
+    """The runs of values with the same ``direction`` within each slice, normal runs included."""
+    in_slice = Window.partitionBy(*SLICE).orderBy("charttime")
     turns = ~F.col("direction").eqNullSafe(F.col("direction_before"))
     return (
-        _values_by_day(tables)
-        .withColumn("direction", clinical.range_status())
-        .withColumn("direction_before", F.lag("direction").over(in_day))
-        .withColumn("spell_no", F.sum(turns.cast("int")).over(in_day))
-        .groupBy(*SERIES_DAY, "spell_no", "direction")
+        values.withColumn("direction", clinical.range_status())
+        .withColumn("direction_before", F.lag("direction").over(in_slice))
+        .withColumn("spell_no", F.sum(turns.cast("int")).over(in_slice))
+        .groupBy(*SLICE, "spell_no", "direction")
         .agg(
             F.min("charttime").alias("start"),
             F.max("charttime").alias("end"),
@@ -176,7 +170,7 @@ def _spells_within_days(tables: ClinicalTables) -> DataFrame:
             F.min("valuenum").alias("lowest"),
             F.max("valuenum").alias("highest"),
             F.max("next").alias("next"),
-            F.bool_or(F.col("direction_before").isNull()).alias("opens_day"),
-            F.bool_or(F.col("next").isNull()).alias("closes_day"),
+            F.bool_or(F.col("direction_before").isNull()).alias("is_first"),
+            F.bool_or(F.col("next").isNull()).alias("is_last"),
         )
     )

@@ -5,7 +5,7 @@ reading would outgrow any store, since no watermark may evict it, so it lives in
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,13 @@ from wardlens.sinks.folders import Folder, Location
 from wardlens.sinks.stored_table import StoredTable
 from wardlens.sources import SCHEMAS, ClinicalTables, Source, open_tables
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies in RocksDB, off the heap, and each batch saves only its changes to it.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(
@@ -88,7 +93,7 @@ class AggregatingJob(StoredTableJob):
     """
 
     def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
-        with _state_off_the_heap(self.spark):
+        with _with_defaults(self.spark, STATE_STORE_DEFAULTS):
             return super().start(arrivals, **trigger)
 
     @abstractmethod
@@ -131,13 +136,13 @@ class ReadingLog:
 
 
 @contextmanager
-def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
-    """Have queries that start now keep their state in RocksDB, unless the session names a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+def _with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session leaves open, for the queries that start meanwhile."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
