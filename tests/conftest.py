@@ -40,8 +40,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def no_broadcast(configure):
-    """Plan joins as they are planned when only the dictionaries are small."""
+def no_broadcast(configure, monkeypatch):
+    """Join as when only the dictionaries are small, with even modest keys counting as hot."""
+    monkeypatch.setattr("wardlens.operators.joins.ROWS_PER_LANE", 5)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, values
 from wardlens.functions.times import HOUR, slice_start
 from wardlens.operators.components import label_components
 from wardlens.operators.cooccurrence import count_followers
-from wardlens.operators.frames import repeat_rows
+from wardlens.operators.frames import near_in_time, repeat_rows
 from wardlens.operators.joins import broadcast_if_small, filtering_join, flag_known, salted_join
 from wardlens.operators.neighbours import nearest_sets
 from wardlens.operators.quantiles import exact_quantiles
@@ -89,6 +89,19 @@ def test_repeated_rows_are_numbered_across_chunks(frame):
     assert sorted(rows_of(repeated)) == expected
 
 
+def test_a_stray_time_does_not_widen_the_scan_to_all_between(spark, frame, tmp_path, capsys):
+    days = [datetime(2150, 1, 1) + timedelta(days=n) for n in range(400)]
+    frame(zip(days), "time").write.parquet(str(tmp_path / "days"))
+    stored = spark.read.parquet(str(tmp_path / "days"))
+    others = frame(zip([days[3], days[380], days[395], None]), "time")
+
+    nearby = near_in_time(stored, others, "time", max_ranges=2)
+    assert sorted(values(nearby, "time")) == [days[3], *days[380:396]]
+    nearby.explain()
+    assert "PushedFilters: [Or(" in capsys.readouterr().out
+    assert near_in_time(stored, others.where("time IS NULL"), "time").isEmpty()
+
+
 def test_sliced_running_aggregates_equal_a_plain_window(frame, draw):
     rows = frame(
         [(draw.choice("aab"), n, draw.choice([None, *range(-5, 50)])) for n in range(-100, 100)],

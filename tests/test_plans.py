@@ -48,7 +48,7 @@ def test_readings_are_scanned_once_and_sorted_only_within_calendar_slices(plan_o
     plan = plan_of(job)
     *_, first_window = (line for line in plan.splitlines() if "- Window [" in line)
     assert len(scans_of("chartevents", plan)) == 1
-    assert re.search(r"\b(day|block|slice_no)#", first_window)
+    assert re.search(r"\b(block|slice_no)#", first_window)
 
 
 @pytest.mark.parametrize(

@@ -114,6 +114,12 @@ def test_parquet_columns_are_checked_cast_and_put_in_order(spark, tmp_path):
         tables["patients"]
 
 
+def test_partitioned_parquet_in_an_oddly_named_folder(spark, cohort, tmp_path):
+    original, folder = open_tables(spark, cohort)["chartevents"], tmp_path / "100% of März"
+    original.write.partitionBy("itemid").parquet(str(folder / "chartevents.parquet"))
+    assert_same_rows(open_tables(spark, folder)["chartevents"], original)
+
+
 def test_frames_serve_only_the_jobs_that_they_cover(spark, cohort):
     tables = from_frames(
         patients=open_tables(spark, cohort)["patients"].withColumn("extra", F.lit(1))

@@ -1,15 +1,20 @@
 """Small operations on whole frames."""
 
+import heapq
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.times import DAY
+from wardlens.operators.sessions import slice_spans
 from wardlens.sinks.folders import shared_location
 
 COPIES_PER_CHUNK = 50_000
+MAX_TIME_RANGES = 8
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,11 +43,25 @@ def sort_if(ordered: bool, rows: DataFrame, *columns: str) -> DataFrame:
     return rows.orderBy(*map(F.asc_nulls_last, columns)) if ordered else rows
 
 
-def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The rows between the least and the greatest of the others, so a scan can skip whole files."""
-    bounds = others.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)
-    return rows.where(F.col(column).between(low, high))
+def near_in_time(
+    rows: DataFrame, others: DataFrame, time: str, max_ranges: int = MAX_TIME_RANGES
+) -> DataFrame:
+    """Narrow rows to a few time ranges that hold all the others' times, so a scan can skip files.
+
+    The ranges end at the widest gaps, so one stray time does not drag in all the years between.
+    Only one span per week of the calendar is collected to find them.
+    """
+    weeks = sorted(slice_spans(others, [], time, 7 * DAY).collect())
+    if not weeks:
+        return rows.where(F.lit(False))
+    gaps = ((before.end, after.start) for before, after in pairwise(weeks))
+    widest = heapq.nlargest(max_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    bounds = [weeks[0].start, *chain.from_iterable(sorted(widest)), weeks[-1].end]
+    ranges = (
+        f"{time} BETWEEN TIMESTAMP_NTZ '{start}' AND TIMESTAMP_NTZ '{end}'"
+        for start, end in zip(bounds[::2], bounds[1::2])
+    )
+    return rows.where(" OR ".join(ranges))
 
 
 def widest_rows(rows: DataFrame, key: str, array: str, above: int, most: int) -> list:

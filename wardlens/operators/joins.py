@@ -54,7 +54,7 @@ def spread_join(
     """
     if facts.isStreaming or _is_any_small(facts if origin is None else origin, parents):
         return facts.join(parents, key, how)
-    return salted_join(facts, parents, key, how, origin)
+    return salted_join(facts, parents, key, how, origin, ROWS_PER_LANE)
 
 
 def flag_known(

@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.operators.frames import union_all
 from wardlens.session import map_concurrently
 from wardlens.sinks.folders import Folder, Location
-from wardlens.sources import (
-    CLINICAL_TABLES,
-    Source,
-    from_files,
-    from_frames,
-    open_tables,
-    register_tables,
-)
+from wardlens.sources import CLINICAL_TABLES, Source, from_files, open_tables, register_tables
 
 
 def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,13 +65,15 @@ def load_delivery(
     finished. ``output`` serves one delivery, and can then be the source of any job.
     """
     delivered = from_files(spark, location, format, options)
-    frames = {table: delivered[table] for table in CLINICAL_TABLES}
+    map_concurrently(spark, lambda table: delivered[table], CLINICAL_TABLES)
     folder = Folder.for_output(spark, output, "tables")
     folder.claim(source=delivered.origin)
-    loaded = map_concurrently(
-        spark, lambda table: folder.write_once(f"{table}.parquet", frames[table]), frames
-    )
-    return profile_tables(spark, from_frames(**dict(zip(frames, loaded)))).drop("area")
+
+    def load(table: str) -> None:
+        folder.write_once(f"{table}.parquet", delivered[table])
+
+    map_concurrently(spark, load, CLINICAL_TABLES)
+    return profile_tables(spark, folder.uri).drop("area")
 
 
 def _count_values(stack: DataFrame, kind: str) -> DataFrame:

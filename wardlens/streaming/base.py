@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlens.operators.frames import cached, within_range_of
+from wardlens.operators.frames import cached, near_in_time
 from wardlens.sinks.folders import Folder, Location
 from wardlens.sinks.stored_table import StoredTable
 from wardlens.sources import SCHEMAS, ClinicalTables, Source, open_tables
@@ -120,12 +120,12 @@ class ReadingLog:
     def groups_touched(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """All distinct readings, old and new, of the groups that a batch touches, with ``is_new``.
 
-        Only stored files within the batch's time span are read. The new readings are logged when
+        Only stored files near the batch's times are read. The new readings are logged when
         the block ends, and a replay of the batch finds the same ones new.
         """
         seen = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         if self._table.exists():
-            nearby = within_range_of(self._table.read(), batch, self._group[0])
+            nearby = near_in_time(self._table.read(), batch, self._group[0])
             touched = batch.select(self._group).distinct()
             seen = seen.unionByName(nearby.join(touched, self._group, "left_semi"))
         distinct = seen.groupBy(batch.columns).agg(F.min("batch_id").alias("batch_id"))

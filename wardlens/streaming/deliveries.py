@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.operators.frames import within_range_of
+from wardlens.operators.frames import near_in_time
 from wardlens.plans.records import MOMENT
 from wardlens.sinks.folders import Folder
 from wardlens.sinks.stored_table import StoredTable
@@ -60,7 +60,8 @@ class ChartValueTable:
 
         rivals = delivery.dropna(subset="charttime").withColumn("stored", F.lit(False))
         if self._table.exists():
-            nearby = within_range_of(self._table.read(with_superseded=True), rivals, "charttime")
+            # A superseded row loses again, so it need not be weeded out first.
+            nearby = near_in_time(self._table.read(with_superseded=True), rivals, "charttime")
             rivals = rivals.unionByName(nearby.withColumn("stored", F.lit(True)))
         winners = rivals.groupBy(MOMENT).agg(F.max(F.struct(*PRECEDENCE, "stored")).alias("winner"))
         changes = winners.select(*MOMENT, "winner.*").where(~F.col("stored")).select(COLUMNS)

@@ -36,8 +36,10 @@ class VentilationSessionTable:
         """Take in ``ventilation_events``, replacing the sessions of just the stays they touch."""
         spans = slice_spans(events, STAY_IDS, "charttime", self._gap)
         if self._runs.exists():
+            # A superseded run lies within a current one, so it need not be weeded out first.
+            stored = self._runs.read(with_superseded=True)
             touched = spans.select(STAY_IDS).distinct()
-            spans = spans.unionByName(self._runs.read().join(touched, STAY_IDS, "left_semi"))
+            spans = spans.unionByName(stored.join(touched, STAY_IDS, "left_semi"))
         self._runs.add(merge_spans(spans, STAY_IDS, self._gap))
 
     def refresh(self, events: DataFrame) -> DataFrame:
