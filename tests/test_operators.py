@@ -17,7 +17,7 @@ from tests.comparison import assert_same_rows, rows_of, values
 from wardlens.functions.times import HOUR, slice_start
 from wardlens.operators.components import label_components
 from wardlens.operators.cooccurrence import count_followers
-from wardlens.operators.frames import near_in_time, repeat_rows
+from wardlens.operators.frames import near_in_time, repeat_rows, sort_if
 from wardlens.operators.joins import broadcast_if_small, filtering_join, flag_known, salted_join
 from wardlens.operators.neighbours import nearest_sets
 from wardlens.operators.quantiles import exact_quantiles
@@ -63,6 +63,17 @@ def test_a_salted_join_spreads_a_hot_key(spark, many_partitions):
     assert sum(sizes) == 30_000 and max(sizes) < 10_000
 
 
+def test_exact_copies_are_split_by_a_join_and_by_a_sort(spark, many_partitions, configure):
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
+    copies = spark.range(30_000, numPartitions=6).selectExpr("id div 30000 AS key")
+    joined = salted_join(copies, spark.range(5).toDF("key"), "key", rows_per_lane=20_000)
+    for rows in (joined, sort_if(True, copies, "key")):
+        sizes = rows.rdd.glom().map(len).collect()
+        assert sum(sizes) == 30_000 and max(sizes) <= 10_000
+
+
 @pytest.mark.parametrize("max_orphans", [1, 2])
 def test_known_keys_are_flagged_alike_however_many_are_unknown(spark, no_broadcast, max_orphans):
     facts = spark.range(40).selectExpr("id % 5 AS key", "id")
@@ -81,6 +92,8 @@ def test_a_filtering_join_is_the_same_on_both_sides_of_its_limit(spark, frame, m
 def test_only_a_small_frame_is_marked_for_broadcast(spark):
     small, huge = spark.range(10), spark.range(10**12)
     assert broadcast_if_small(small) is not small and broadcast_if_small(huge) is huge
+    of_unknown_size = spark.createDataFrame([(1,)], "id long")
+    assert broadcast_if_small(of_unknown_size) is not of_unknown_size
 
 
 def test_repeated_rows_are_numbered_across_chunks(frame):

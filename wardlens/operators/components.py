@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.frames import materialize
+from wardlens.operators.joins import spread_join
 
 
 def label_components(nodes: DataFrame, links: DataFrame, node: str) -> DataFrame:
@@ -21,7 +22,8 @@ def label_components(nodes: DataFrame, links: DataFrame, node: str) -> DataFrame
     """
     stars = _stars(links)
     sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("component_size"))
-    members = stars.join(sizes, "parent").unionByName(sizes.withColumn("child", F.col("parent")))
+    roots = sizes.withColumn("child", F.col("parent"))
+    members = spread_join(stars, sizes, "parent").unionByName(roots)
     return nodes.join(members.withColumnRenamed("child", node), node, "left").select(
         *nodes.columns,
         F.coalesce("parent", node).alias("component"),
@@ -49,7 +51,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _link_to_grandparents(edges: DataFrame) -> DataFrame:
     above = edges.groupBy("child").agg(F.min("parent")).toDF("parent", "grandparent")
-    return edges.join(above, "parent", "left").select(
+    return spread_join(edges, above, "parent", "left").select(
         "child", F.coalesce("grandparent", "parent").alias("parent")
     )
 

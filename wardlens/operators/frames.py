@@ -39,8 +39,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def sort_if(ordered: bool, rows: DataFrame, *columns: str) -> DataFrame:
-    """Sort ascending with nulls last, unless the caller would rather save the shuffle."""
-    return rows.orderBy(*map(F.asc_nulls_last, columns)) if ordered else rows
+    """Sort ascending with nulls last, unless the caller would rather save the shuffle.
+
+    Ties are broken by the partition that a row comes from, so no number of them fills one task.
+    """
+    keys = [*map(F.asc_nulls_last, columns), F.spark_partition_id()]
+    return rows.orderBy(keys) if ordered else rows
 
 
 def near_in_time(

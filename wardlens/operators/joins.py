@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.operators.frames import materialize
 
 MAX_DICTIONARY_BYTES = 32 << 20
+MAX_DICTIONARY_ROWS = 200_000
 MAX_PUSHED_KEYS = 2_000
 MAX_ORPHANS = 2_000_000
 MAX_HOT_KEYS = 10_000
@@ -20,8 +21,11 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(dictionary: DataFrame) -> DataFrame:
-    """Mark a dictionary for broadcast if it is known to be small; else leave that to Spark."""
-    small = estimated_bytes(dictionary) <= MAX_DICTIONARY_BYTES
+    """Mark a dictionary for broadcast if its size, or else a count, shows it to be small."""
+    small = (
+        estimated_bytes(dictionary) <= MAX_DICTIONARY_BYTES
+        or dictionary.limit(MAX_DICTIONARY_ROWS + 1).count() <= MAX_DICTIONARY_ROWS
+    )
     return F.broadcast(dictionary) if small else dictionary
 
 
@@ -94,6 +98,7 @@ def salted_join(
     A first pass counts the keys. The heaviest get lanes in proportion to their rows, and their
     parents are repeated once per lane. Every other key keeps one lane, and is light or holds less
     than 1/``MAX_HOT_KEYS`` of the facts. A row's lane follows from its content, so retries agree.
+    Exact copies thus share a lane, which Spark's adaptive skew join is then always free to split.
 
     If the facts are costly, pass as ``origin`` the key and an id of the table that they stem from.
     Keys are then counted there, and lanes follow from the id.

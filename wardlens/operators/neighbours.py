@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.frames import materialize, union_all, widest_rows
+from wardlens.operators.joins import spread_join
 
 WIDE_SET = 100
 MAX_WIDE_SETS = 8
@@ -74,9 +75,8 @@ def _meet_leaders(holders: DataFrame, k: int) -> DataFrame:
     others = F.filter("leaders", lambda leader: leader["owner"] != F.col("owner"))["id"]
     # A subset that is not extended is the last chance to meet, so there everyone meets.
     partners = F.when(F.col("crowded"), F.slice(others, 1, k)).otherwise(others)
-    return keyed.join(_leaders(keyed, k).hint("merge"), "subset").select(
-        *holders.columns, "crowded", partners.alias("partners")
-    )
+    met = spread_join(keyed, _leaders(keyed, k), "subset", origin=keyed.select("subset", "id"))
+    return met.select(*holders.columns, "crowded", partners.alias("partners"))
 
 
 def _leaders(holders: DataFrame, k: int) -> DataFrame:

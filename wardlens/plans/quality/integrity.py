@@ -86,13 +86,17 @@ def linked_subject_groups(spark: SparkSession, source: Source) -> DataFrame:
             ]
         ).distinct()
     )
-    mentions = filed.unpivot("subject_id", ["hadm_id", "stay_id"], "kind", "id").dropna()
+    mentions = (
+        filed.unpivot("subject_id", ["hadm_id", "stay_id"], "kind", "id")
+        .dropna()
+        .select("subject_id", F.struct("id", "kind").alias("record"))
+    )
     shared = (
-        mentions.groupBy("kind", "id")
+        mentions.groupBy("record")
         .agg(F.min("subject_id").alias("least"), F.max("subject_id").alias("greatest"))
         .where("least < greatest")
     )
-    links = mentions.join(shared, ["kind", "id"]).select("subject_id", "least")
+    links = spread_join(mentions, shared, "record").select("subject_id", "least")
     groups = label_components(filed.select("subject_id").distinct(), links, "subject_id")
     return groups.toDF("subject_id", "group_subject_id", "group_size")
 

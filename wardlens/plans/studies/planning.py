@@ -26,6 +26,7 @@ def study_feasibility(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     studies = read_studies(tables)
+    # read_studies has checked the number of studies, which bounds what is broadcast below.
     limits = tables["studies"].select("study_id", "limit_days")
     patients = tables["icustays"].select("subject_id").distinct()
     stays = stay_records(tables, need_admission=True)
@@ -53,7 +54,8 @@ def study_feasibility(spark: SparkSession, source: Source) -> DataFrame:
 def approx_cohort_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Estimates of how many patients the diagnosis cohorts of every two studies share.
 
-    Each cohort is reduced to one theta sketch of fixed size, and only sketches are compared.
+    Each cohort is reduced to one theta sketch of fixed size, and only sketches are compared. Their
+    number, and so the broadcast, is bounded by ``read_studies``.
     """
     tables = open_tables(spark, source)
     studies = read_studies(tables)

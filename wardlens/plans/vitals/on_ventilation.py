@@ -27,11 +27,14 @@ def vitals_before_ventilation(
     starts = materialize(ventilation_runs(tables, ["stay_id"], gap).select("stay_id", "start"))
 
     # A slice holds at most one start, so only its last reading on either side of that can matter.
+    # Grouping by the slice's expression, not by the join's column, leaves Spark free to split a
+    # skewed join.
+    slice_no = time_slice("charttime", gap)
     candidates = materialize(
         vital_readings(tables)
-        .withColumn("slice_no", time_slice("charttime", gap))
+        .withColumn("slice_no", slice_no)
         .join(starts.withColumn("slice_no", time_slice("start", gap)), STAY_SLICE, "left")
-        .groupBy(*STAY_SLICE, "itemid", F.col("charttime") < F.col("start"))
+        .groupBy(*SERIES, slice_no, F.col("charttime") < F.col("start"))
         .agg(winning_reading("charttime").alias("reading"))
         .join(starts, "stay_id", "left_semi")
         .select(*SERIES, "reading")
