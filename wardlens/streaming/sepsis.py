@@ -7,6 +7,10 @@ from wardlens.plans.records import STAY_IDS, listed_diagnoses, sepsis_dictionary
 from wardlens.sources import ClinicalTables
 from wardlens.streaming.base import AggregatingJob
 
+# Stays are dealt into lanes and each changed admission is offered to all of them, so that no single
+# task gets all the stays of a placeholder admission.
+LANES = 32
+
 
 class SepsisCohortStream(AggregatingJob):
     """The ICU stays with sepsis and several codes, each with all its admission's codes so far.
@@ -21,6 +25,7 @@ class SepsisCohortStream(AggregatingJob):
     )
 
     def _aggregate(self, tables: ClinicalTables) -> DataFrame:
+        stays = tables["icustays"].withColumn("lane", F.pmod(F.xxhash64("stay_id"), F.lit(LANES)))
         return (
             listed_diagnoses(tables, sepsis_dictionary(tables))
             .groupBy("hadm_id")
@@ -30,6 +35,7 @@ class SepsisCohortStream(AggregatingJob):
             )
             .withColumn("num_diagnoses", F.size("icd_codes").cast("long"))
             .where("sepsis AND num_diagnoses > 1")
-            .join(tables["icustays"], "hadm_id")
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+            .join(stays, ["hadm_id", "lane"])
             .select(*STAY_IDS, "num_diagnoses", "icd_codes")
         )
