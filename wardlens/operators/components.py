@@ -20,7 +20,7 @@ def label_components(nodes: DataFrame, links: DataFrame, node: str) -> DataFrame
     ``nodes`` has one row per node, with a long id in column ``node``. ``links`` has two columns of
     ids, in either direction and possibly repeated.
     """
-    stars = _stars(links)
+    stars = star_edges(links)
     sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("component_size"))
     roots = sizes.withColumn("child", F.col("parent"))
     members = spread_join(stars, sizes, "parent").unionByName(roots)
@@ -31,7 +31,7 @@ def label_components(nodes: DataFrame, links: DataFrame, node: str) -> DataFrame
     )
 
 
-def _stars(links: DataFrame) -> DataFrame:
+def star_edges(links: DataFrame) -> DataFrame:
     """One edge (child, parent) from every linked node to the least node of its component."""
     proper = links.toDF("a", "b").where("a != b")
     edges = proper.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")

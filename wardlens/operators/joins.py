@@ -50,6 +50,7 @@ def spread_join(
     key: str,
     how: str = "inner",
     origin: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, of which one key may hold any share, to parents that grow with them.
 
@@ -58,7 +59,7 @@ def spread_join(
     """
     if facts.isStreaming or _is_any_small(facts if origin is None else origin, parents):
         return facts.join(parents, key, how)
-    return salted_join(facts, parents, key, how, origin, ROWS_PER_LANE)
+    return salted_join(facts, parents, key, how, origin, ROWS_PER_LANE, sizes)
 
 
 def flag_known(
@@ -92,6 +93,7 @@ def salted_join(
     how: str = "inner",
     origin: DataFrame | None = None,
     rows_per_lane: int = ROWS_PER_LANE,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which each hot key is dealt into several lanes.
 
@@ -101,15 +103,15 @@ def salted_join(
     Exact copies thus share a lane, which Spark's adaptive skew join is then always free to split.
 
     If the facts are costly, pass as ``origin`` the key and an id of the table that they stem from.
-    Keys are then counted there, and lanes follow from the id.
+    Keys are then counted there, and lanes follow from the id. A caller who already has the ``count``
+    of each key passes it as ``sizes``, and saves the first pass.
     """
     origin = facts if origin is None else origin
     most_lanes = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed_lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(most_lanes))
+    sizes = origin.groupBy(key).count() if sizes is None else sizes
     hot_keys = F.broadcast(
-        origin.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_lane)
+        sizes.where(F.col("count") > rows_per_lane)
         .orderBy(F.desc("count"), key)
         .limit(MAX_HOT_KEYS)
         .select(key, needed_lanes.alias("_lanes"))
