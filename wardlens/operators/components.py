@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from wardlens.operators.frames import materialize
 from wardlens.operators.joins import spread_join
 
+# A graph of up to 8 MB is finished by one contraction, which saves all further passes.
+EDGES_PER_TASK = 500_000
+
 
 def label_components(nodes: DataFrame, links: DataFrame, node: str) -> DataFrame:
     """Add ``component``, the least node that a node is connected to, and ``component_size``.
@@ -34,9 +37,12 @@ def label_components(nodes: DataFrame, links: DataFrame, node: str) -> DataFrame
 def star_edges(links: DataFrame) -> DataFrame:
     """One edge (child, parent) from every linked node to the least node of its component."""
     proper = links.toDF("a", "b").where("a != b")
-    edges = proper.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
+    edges = materialize(proper.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent"))
+    if edges.count() <= EDGES_PER_TASK:
+        return materialize(_contract_partitions(edges.coalesce(1)))
     while True:
-        edges = materialize(_contract_partitions(edges))
+        # Rebalancing keeps partitions at the advisory size, splitting a node with very many edges.
+        edges = materialize(_contract_partitions(edges.hint("rebalance", "child")))
         if _are_stars(edges):
             return edges
         edges = _link_to_grandparents(edges)
@@ -75,5 +81,4 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
         children = np.flatnonzero(ids != ids[root])
         yield pa.record_batch([ids[children], ids[root[children]]], names=["child", "parent"])
 
-    # Rebalancing keeps partitions at the advisory size, splitting a node with very many edges.
-    return edges.hint("rebalance", "child").mapInArrow(contract, "child long, parent long")
+    return edges.mapInArrow(contract, "child long, parent long")
