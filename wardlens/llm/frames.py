@@ -1,16 +1,20 @@
 """Operations on whole frames that several operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardlens.operators.frames import materialize
 
 MAX_BROADCAST_IDS = 2_000_000
 ARRAY_BLOCKS = 1_024
+ROWS_PER_BATCH = 2_000
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -37,6 +41,40 @@ def binary_labels(labels: DataFrame, label: str) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.max(value).alias("label"))
 
 
+def map_groups(
+    rows: DataFrame,
+    key: str,
+    function: Callable[[dict[str, np.ndarray]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Turn each group, given as arrays by column, into rows. The ``key`` is a non-null number.
+
+    The caller must bound the size of a group. Unlike ``applyInArrow`` this sends many groups in
+    one batch, which matters when most have two or three rows.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def pieces(batches):
+        for batch in filter(len, batches):
+            columns = {name: batch[name].to_numpy(False) for name in batch.schema.names}
+            starts = np.flatnonzero(columns[key][1:] != columns[key][:-1]) + 1
+            for start, stop in pairwise([0, *starts.tolist(), len(batch)]):
+                yield {name: values[start:stop] for name, values in columns.items()}
+
+    def results(batches):
+        for _, (group, *more) in groupby(pieces(batches), lambda piece: piece[key][0]):
+            if more:
+                group = {n: np.concatenate([piece[n] for piece in (group, *more)]) for n in group}
+            yield from function(group)
+
+    def apply(batches):
+        pending = results(batches)
+        while chunk := list(islice(pending, ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)
+
+
 def reduce_partitions(
     rows: DataFrame,
     summarise: Callable[[Iterator[pa.RecordBatch], np.ndarray], None],

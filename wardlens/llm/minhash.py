@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -57,36 +58,35 @@ class MinHash:
 
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text its set's size, a 128-bit fingerprint of the set, and one byte per bin."""
+        return (batch.drop_columns("shingles") for batch in self.sketch_with_sets(batches))
+
+    def sketch_with_sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same, followed by the full set as ascending 64-bit hashes."""
         probe_ranks = np.random.default_rng(0).random((self.bins, self.bins), np.float32)
-        bin_numbers = np.arange(self.bins, dtype=np.uint64)
+        # Mixing in the bin keeps a hash that is copied to many bins from giving just one byte.
+        salts = np.arange(self.bins, dtype=np.uint64) * GOLDEN
         for part in slices(batches):
-            sizes, fingerprints, signatures = [], [], []
-            for hashes in self._hashed_sets(part["text"]):
-                sizes.append(len(hashes))
-                fingerprints.append(xxhash.xxh3_128_digest(hashes))
-                least = self._least_per_bin(hashes, probe_ranks) if len(hashes) else bin_numbers
-                # Mixing in the bin keeps a byte that is copied to many bins from being just one.
-                signatures.append(scramble(least + bin_numbers * GOLDEN).astype(np.uint8).tobytes())
-            columns = [part["doc_id"], sizes, fingerprints, signatures]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "fingerprint", "signature"])
-
-    def shingle_set(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[start:] for start in range(min(self.shingle_words, len(words))))))
-
-    def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep the pairs (``doc_id``, ``centre``) whose full sets, word for word, are similar."""
-        least = Fraction(str(self.threshold))
-        centre_text, centre = None, set()
-        for batch in batches:
-            similar = []
-            for text, other in zip(batch["text"], batch["centre_text"]):
-                if (other := other.as_py()) != centre_text:
-                    centre_text, centre = other, self.shingle_set(other)
-                own = self.shingle_set(text.as_py())
-                shared = len(own & centre)
-                similar.append(shared > 0 and shared >= least * (len(own) + len(centre) - shared))
-            yield batch.select(["doc_id", "centre"]).filter(pa.array(similar, pa.bool_()))
+            sets = list(self._hashed_sets(part["text"]))
+            least = (self._least_per_bin(hashes, probe_ranks) for hashes in sets)
+            yield pa.record_batch(
+                {
+                    "doc_id": part["doc_id"],
+                    "n_shingles": [len(hashes) for hashes in sets],
+                    "fingerprint": [xxhash.xxh3_128_digest(hashes) for hashes in sets],
+                    "signature": [scramble(row + salts).astype("u1").tobytes() for row in least],
+                    "shingles": [hashes.tobytes() for hashes in sets],
+                }
+            )
+
+    def are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two full, non-empty sets reach the threshold, in exact arithmetic."""
+        shared = np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
+        numerator, denominator = self._exact_threshold
+        return denominator * int(shared) >= numerator * int(len(one) + len(other) - shared)
+
+    @cached_property
+    def _exact_threshold(self) -> tuple[int, int]:
+        return Fraction(str(self.threshold)).as_integer_ratio()
 
     def _hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's distinct 64-bit shingle hashes, ascending."""
@@ -102,6 +102,8 @@ class MinHash:
             yield np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
     def _least_per_bin(self, hashes: np.ndarray, probe_ranks: np.ndarray) -> np.ndarray:
+        if not len(hashes):
+            return np.zeros(self.bins, np.uint64)
         bins = ((hashes >> np.uint64(32)) * np.uint64(self.bins) >> np.uint64(32)).view(np.int64)
         bounds = np.searchsorted(bins, np.arange(self.bins + 1))
         firsts, is_empty = bounds[:-1], bounds[1:] == bounds[:-1]

@@ -6,10 +6,11 @@
 3. Edges are confirmed on the full sets, and connected components are found on the cluster.
 4. A star misses two members that resemble each other but not its centre. So where a bucket still
    spans several components, each *stray* outside the largest one gets a star of its own, to those
-   members whose signature and size allow a link. That runs in tiles of a bounded size: first with
-   each stray's likeliest partners, which absorbs most, and then with all that remain.
+   members whose signature and size allow a link.
 
-Only the texts of candidates are ever shuffled, and all joins on buckets and centres are salted.
+A large bucket is dealt into *tiles* of a bounded weight, with the centre of a star repeated in each.
+Strays first try their own tile, which absorbs most of them, and only the rest visit all tiles. Sets
+travel once per tile and not once per edge, and only those of documents that share a bucket.
 """
 
 from collections.abc import Iterator
@@ -19,59 +20,68 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.frames import with_ids, without_ids
+from wardlens.llm.frames import map_groups, with_ids, without_ids
 from wardlens.llm.minhash import MAX_BANDS, SKETCH_SCHEMA, MinHash
 from wardlens.llm.texts import readable
 from wardlens.operators.components import star_edges
 from wardlens.operators.frames import materialize
 from wardlens.operators.joins import spread_join
 
-TILE_SIZE = 1_000
-LIKELIEST_PARTNERS = 3
+# A document weighs 1, plus 1 for this many shingles, so a tile holds about 8 MB of sets at most.
+TILE_WEIGHT = 1_000
+SHINGLES_PER_WEIGHT = 1_000
 
 
 def group_near_duplicates(
-    docs: DataFrame, method: MinHash = MinHash(), tile_size: int = TILE_SIZE
+    docs: DataFrame, method: MinHash = MinHash(), tile_weight: int = TILE_WEIGHT
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the smallest id that links lead to, and that document is the one kept. A null
     or wordless text is linked with nothing, and so is a row with a null id. Rows that share an id
-    share a component.
+    count as one document. ``tile_weight`` bounds a task's memory and changes no result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), readable())
     sketches = materialize(texts.mapInArrow(method.sketch, SKETCH_SCHEMA))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = linkable.groupBy("fingerprint", "signature", "n_shingles")
-    firsts = materialize(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count")))
-    copies = _join_groups(
-        linkable.select("fingerprint", "doc_id"),
-        firsts.select("fingerprint", F.col("doc_id").alias("centre"), "count"),
-    )
+    equal = linkable.groupBy("fingerprint", "signature", "n_shingles")
+    firsts = materialize(equal.agg(F.min("doc_id").alias("centre"), F.count("*").alias("count")))
+    copies = _join_shared(linkable.select("fingerprint", "doc_id"), firsts, "fingerprint", "centre")
 
-    banded = firsts.select(F.explode(_buckets(method)).alias("bucket"), "doc_id")
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id"), F.count("*"))
-    buckets = materialize(buckets.toDF("bucket", "centre", "count").where("count > 1"))
-    members = materialize(_join_groups(banded, buckets))
-    candidates = with_ids(texts, members.select("doc_id").distinct())
-    candidates = materialize(candidates.withColumn("text", F.col("text").cast("binary")))
-
-    stars = materialize(members.select("doc_id", "centre").where("doc_id != centre").distinct())
-    roots = star_edges(_confirm(stars, candidates, method).union(copies.drop("fingerprint")))
-    for partners in (LIKELIEST_PARTNERS, None):
-        tiles = _stray_tiles(members, buckets, roots, firsts, tile_size)
-        proposed = materialize(_propose(tiles, method, partners))
-        held_back = proposed.agg(F.bool_or("has_more")).first()[0]
-        if held_back is not None:
-            links = materialize(_confirm(proposed.drop("has_more"), candidates, method))
-            roots = roots if links.isEmpty() else star_edges(roots.union(links))
-        if not held_back:
+    banded = firsts.select(
+        F.explode(_buckets(method)).alias("bucket"), F.col("centre").alias("doc_id"), "n_shingles"
+    )
+    sized = banded.groupBy("bucket").agg(
+        F.min("doc_id").alias("centre"),
+        F.count("*").alias("count"),
+        F.ceil(F.sum(_weight()) / tile_weight).alias("tiles"),
+    )
+    buckets = materialize(sized.where("count > 1"))
+    members = materialize(
+        _join_shared(banded.drop("n_shingles"), buckets, "bucket", "centre", "tiles")
+    )
+    candidates = with_ids(texts, members.select("doc_id").distinct()).mapInArrow(
+        method.sketch_with_sets, f"{SKETCH_SCHEMA}, shingles binary"
+    )
+    candidates = materialize(candidates)
+
+    links = _confirm(_centre_stars(members), candidates, method)
+    roots = star_edges(links.union(copies.drop("fingerprint")))
+    for all_tiles in (False, True):
+        described = _with_component(candidates.select("doc_id", "n_shingles", "signature"), roots)
+        placed = members.drop("centre").join(described.distinct(), "doc_id")
+        unsettled = materialize(_unsettled_buckets(placed, tile_weight))
+        most_tiles = unsettled.agg(F.max("tiles")).first()[0]
+        if most_tiles:
+            open_members = _join_shared(placed, unsettled, "bucket", "largest", "stray_tiles")
+            links = _confirm(_stray_stars(open_members, method, all_tiles), candidates, method)
+            roots = star_edges(links.union(roots))
+        if not most_tiles or most_tiles == 1:
             break
+        members = members.where("tiles > 1")
 
-    component = F.coalesce("parent", "doc_id")
-    return sketches.join(roots, F.col("doc_id") == F.col("child"), "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.isnull("parent").alias("kept")
-    )
+    grouped = _with_component(sketches.select("doc_id", "n_shingles"), roots)
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -80,104 +90,148 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     by_id = materialize(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
     kept = without_ids(docs, by_id.select("doc_id"))
     repeated = by_id.where("kept").select("doc_id")
-    if repeated.isEmpty():
+    if not repeated.count():
         return kept
     return kept.union(with_ids(docs, repeated).dropDuplicates(["doc_id"]))
 
 
 def _buckets(method: MinHash) -> Column:
     """A hash of each band of the signature, with the band's number in its lowest bits."""
-    bands = range(method.bands)
-    values = (F.substring("signature", 1 + band * method.rows, method.rows) for band in bands)
-    return F.array(*(F.xxhash64(v).bitwiseAND(-MAX_BANDS) + band for band, v in zip(bands, values)))
+    keys = (
+        f"(xxhash64(substr(signature, {1 + band * method.rows}, {method.rows})) & -{MAX_BANDS})"
+        f" + {band}"
+        for band in range(method.bands)
+    )
+    return F.expr(f"array({', '.join(keys)})")
 
 
-def _join_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Give rows the ``centre`` of the group in their first column, unless they are alone in it."""
-    key, shared = rows.columns[0], groups.where("count > 1")
-    return spread_join(rows, shared.drop("count"), key, sizes=shared.select(key, "count"))
+def _weight() -> Column:
+    return F.expr(f"1 + n_shingles div {SHINGLES_PER_WEIGHT}")
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    """Bring both texts to each pair (``doc_id``, ``centre``), and keep the true links."""
-    one_text = spread_join(pairs, texts, "doc_id")
-    both = spread_join(one_text, texts.toDF("centre", "centre_text"), "centre", origin=pairs)
-    return both.mapInArrow(method.confirm, "doc_id long, centre long")
+def _own(tiles: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), tiles)
 
 
-def _stray_tiles(
-    members: DataFrame, buckets: DataFrame, roots: DataFrame, sketches: DataFrame, size: int
-) -> DataFrame:
-    """Tiles of about ``size`` strays by ``size`` members that cover each unsettled bucket."""
-    placed = members.join(roots, F.col("doc_id") == F.col("child"), "left").select(
-        "bucket", "doc_id", F.coalesce("parent", "doc_id").alias("component")
-    )
-    unsettled = (
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / size).alias("rows"),
-            F.ceil(F.sum("count") / size).alias("columns"),
-        )
-        .where("rows > 0")
-    )
-    joined = spread_join(placed, unsettled, "bucket", sizes=buckets.select("bucket", "count"))
+def _every(tiles: str) -> Column:
+    return F.sequence(F.lit(0), F.col(tiles) - 1)
 
-    def seat(row: Column, column: Column, as_stray: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(as_stray).alias("as_stray"))
 
-    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), tiles) for tiles in ("rows", "columns"))
-    as_member = F.transform(F.expr("sequence(0, rows - 1)"), lambda i: seat(i, own_column, False))
-    as_stray = F.transform(F.expr("sequence(0, columns - 1)"), lambda i: seat(own_row, i, True))
-    is_stray = F.col("component") != F.col("largest")
-    seats = F.when(is_stray, F.concat(as_member, as_stray)).otherwise(as_member)
-    entry = F.struct("doc_id", "component", "n_shingles", "signature", "is_stray", "as_stray")
+def _join_shared(rows: DataFrame, groups: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Give rows some columns of their group, unless they are alone in it. Hot groups are salted."""
+    shared = groups.where("count > 1")
+    return spread_join(rows, shared.select(key, *columns), key, sizes=shared.select(key, "count"))
+
+
+def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots.toDF("doc_id", "parent"), "doc_id", "left")
+    return joined.select(*rows.columns, F.coalesce("parent", "doc_id").alias("component_id"))
+
+
+def _centre_stars(members: DataFrame) -> DataFrame:
+    """One edge from each member to each of its centres, however many buckets they share."""
+    is_centre = F.col("doc_id") == F.col("centre")
+    tiles = F.when(is_centre, _every("tiles")).otherwise(F.array(_own("tiles")))
     return (
-        joined.join(sketches.select("doc_id", "n_shingles", "signature"), "doc_id")
-        .select("*", is_stray.alias("is_stray"), F.inline(seats))
-        .repartition("bucket", "row", "column")
-        .groupBy("bucket", "row", "column")
-        .agg(F.collect_list(entry).alias("entries"))
+        members.repartition("doc_id")
+        .groupBy("doc_id", "centre")
+        .agg(F.max("tiles").alias("tiles"))
+        .withColumn("tile_no", F.explode(tiles))
+        .selectExpr(
+            "xxhash64(centre, tile_no) AS tile",
+            "doc_id",
+            "doc_id AS component_id",
+            "array_remove(array(centre), doc_id) AS partners",
+        )
     )
 
 
-def _propose(tiles: DataFrame, method: MinHash, partners: int | None) -> DataFrame:
-    """Each stray's likeliest ``partners`` per tile, or all, and whether it ``has_more``."""
-    schema = pa.schema({"doc_id": pa.int64(), "centre": pa.int64(), "has_more": pa.bool_()})
+def _unsettled_buckets(placed: DataFrame, tile_weight: int) -> DataFrame:
+    """The buckets with several components: their largest, and the tiles that the rest would fill."""
+    return (
+        placed.groupBy("bucket", "tiles", "component_id")
+        .agg(F.sum(_weight()).alias("weight"))
+        .groupBy("bucket", "tiles")
+        .agg(
+            F.max_by("component_id", "weight").alias("largest"),
+            F.sum("weight").alias("count"),
+            F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("stray_tiles"),
+        )
+        .where("stray_tiles > 0")
+    )
 
-    def propose(batches):
-        for batch in batches:
-            for bucket, entries in zip(batch["bucket"].to_pylist(), batch["entries"]):
-                edges = [
-                    (partner, stray, len(ranked[:partners]) < len(ranked))
-                    for stray, ranked in _plausible(entries.values, bucket % MAX_BANDS, method)
-                    for partner in ranked[:partners]
-                ]
-                if edges:
-                    yield pa.record_batch(list(zip(*edges)), schema=schema)
 
-    return tiles.mapInArrow(propose, "doc_id long, centre long, has_more boolean")
+def _stray_stars(members: DataFrame, method: MinHash, all_tiles: bool) -> DataFrame:
+    """The edges from each stray to the members that may be similar, in its own tile or in all."""
+    members = members.withColumn("is_stray", F.col("component_id") != F.col("largest"))
+    if all_tiles:
+        # Strays are dealt into rows and all members into columns; each row meets each column.
+        def seat(row: Column, column: Column, asks: bool) -> Column:
+            tile = F.xxhash64("bucket", row, column).alias("tile")
+            return F.struct(tile, F.lit(asks).alias("asks"), F.lit(not asks).alias("answers"))
+
+        answering = F.transform(_every("stray_tiles"), lambda row: seat(row, _own("tiles"), False))
+        asking = F.transform(_every("tiles"), lambda tile: seat(_own("stray_tiles"), tile, True))
+        seats = F.when(F.col("is_stray"), F.concat(answering, asking)).otherwise(answering)
+        seated = members.select("*", F.inline(seats))
+    else:
+        tile = F.xxhash64("bucket", _own("tiles"))
+        seated = members.withColumns(dict(tile=tile, asks=F.col("is_stray"), answers=F.lit(True)))
+    return map_groups(
+        seated.drop("tiles", "stray_tiles", "largest"),
+        "tile",
+        lambda tile: _plausible_edges(tile, method),
+        "tile long, doc_id long, component_id long, partners array<long>",
+    )
 
 
-def _plausible(tile: pa.StructArray, band: int, method: MinHash) -> Iterator[tuple[int, list[int]]]:
-    """Each stray with the members of other components that it may link to, likeliest first.
+def _plausible_edges(tile: dict[str, np.ndarray], method: MinHash) -> Iterator[tuple]:
+    """A row for each end of an edge from a stray that ``asks`` to a member that ``answers``.
 
-    A pair is named once: in the first band that it shares, and of two strays by the greater.
+    An edge is named once: in the first band that its ends share, and of two strays by the greater.
     """
-    ids, components, sizes, signatures, is_stray, as_stray = (
-        field.to_numpy(zero_copy_only=False) for field in tile.flatten()
-    )
-    signatures = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(ids), -1)
-    for stray in np.flatnonzero(as_stray):
-        size_ratios = np.minimum(sizes, sizes[stray]) / np.maximum(sizes, sizes[stray])
-        is_open = (components != components[stray]) & ~(is_stray & (ids > ids[stray]))
-        others = np.flatnonzero(~as_stray & is_open & (size_ratios >= method.threshold))
+    ids, components, sizes = tile["doc_id"], tile["component_id"], tile["n_shingles"]
+    signatures = np.frombuffer(b"".join(tile["signature"]), np.uint8).reshape(len(ids), -1)
+    partners, is_end = {}, np.zeros(len(ids), bool)
+    for stray in np.flatnonzero(tile["asks"]):
+        is_open = tile["answers"] & (components != components[stray])
+        is_open &= ~tile["is_stray"] | (ids < ids[stray])
+        is_open &= np.minimum(sizes / sizes[stray], sizes[stray] / sizes) >= method.threshold
+        others = np.flatnonzero(is_open)
         equal = signatures[others] == signatures[stray]
         agreement = equal.sum(axis=1)
         close = np.flatnonzero(agreement >= method.min_agreement)
-        first_bands = equal[close].reshape(-1, method.bands, method.rows).all(axis=2).argmax(axis=1)
-        close = close[first_bands == band]
-        partners = ids[others[close]]
-        yield int(ids[stray]), partners[np.lexsort((partners, -agreement[close]))].tolist()
+        if len(close):
+            bands = equal[close].reshape(-1, method.bands, method.rows).all(axis=2)
+            close = close[bands.argmax(axis=1) == tile["bucket"][stray] % MAX_BANDS]
+        if len(close):
+            likeliest_first = others[close[np.argsort(-agreement[close])]]
+            partners[stray] = ids[likeliest_first]
+            is_end[stray] = is_end[likeliest_first] = True
+    for end in np.flatnonzero(is_end):
+        yield tile["tile"][end], ids[end], components[end], partners.get(end, [])
+
+
+def _confirm(stars: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
+    """Bring the full sets to each tile, and return those of its edges that unite two components."""
+
+    def true_links(tile):
+        ids = tile["doc_id"].tolist()
+        sets = {i: np.frombuffer(shingles, np.uint64) for i, shingles in zip(ids, tile["shingles"])}
+        component_of, united = dict(zip(ids, tile["component_id"].tolist())), {}
+
+        def root(doc_id: int) -> int:
+            while component_of[doc_id] in united:
+                component_of[doc_id] = united[component_of[doc_id]]
+            return component_of[doc_id]
+
+        for doc_id, partners in zip(ids, tile["partners"]):
+            for partner in partners.tolist():
+                ends = root(doc_id), root(partner)
+                if ends[0] != ends[1] and method.are_similar(sets[doc_id], sets[partner]):
+                    united[max(ends)] = min(ends)
+                    yield doc_id, partner
+
+    by_id = candidates.select("doc_id", "shingles").repartition("doc_id").groupBy("doc_id")
+    with_sets = stars.join(by_id.agg(F.max("shingles").alias("shingles")), "doc_id")
+    return map_groups(with_sets, "tile", true_links, "doc_id long, partner long")
