@@ -1,15 +1,16 @@
 """Toxicity scores from a linear classifier on character n-grams.
 
-After Wang and Manning, "Baselines and Bigrams" (2012): a feature is the presence of an n-gram times
-its naive Bayes log-count ratio, and a logistic regression weighs the features. Presence rather than
-frequency is what lets one insult count in a long text.
+After Wang and Manning, "Baselines and Bigrams" (2012): each n-gram's feature is scaled by its naive
+Bayes log-count ratio, and a logistic regression weighs the features. A feature is the square root
+of the n-gram's count per page of text. So a few insults still show in a long text, while one chance
+resemblance does not.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from wardlens.llm.frames import binary_labels, reduce_partitions
 from wardlens.llm.texts import readable, slices, windows
 from wardlens.operators.frames import materialize
 
+PAGE_CHARACTERS = 2_000
+LONG_SENTENCE = 40
 TRAINING_ROWS_PER_TASK = 2_000
 
 
@@ -24,30 +27,34 @@ TRAINING_ROWS_PER_TASK = 2_000
 class HashedNgrams:
     """The lower-cased character n-grams of whole texts, hashed into ``2 ** bits`` buckets."""
 
-    orders: tuple[int, ...] = (3, 4, 5)
-    bits: int = 21
+    orders: tuple[int, ...] = (3, 4, 5, 6)
+    bits: int = 22
 
-    def present(
-        self, texts: pa.Array, wanted: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's index and a bucket, optionally only of wanted buckets."""
-        found = [np.empty(0, np.int64)]
+    def counts(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """A sparse matrix as (text index, bucket, count), optionally only of the wanted buckets."""
+        tallies = [np.empty((2, 0), np.int64)]
         for window in windows(texts, max(self.orders)):
-            owners, pairs = window.owners(), []
+            owners, cells = window.owners(), []
             for order, hashes in window.ngrams(self.orders):
                 buckets = (hashes >> np.uint64(64 - self.bits)).view(np.int64)
                 keep = window.room >= order
-                at = np.flatnonzero(keep if wanted is None else keep & wanted[buckets])
-                pairs.append(owners[at] << self.bits | buckets[at])
-            found.append(_distinct(np.concatenate(pairs)))
-        return np.divmod(_distinct(np.concatenate(found)), 1 << self.bits)
-
-    def among(self, texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's index and a position in the sorted ``buckets``."""
+                at = np.flatnonzero(keep if wanted is None else keep & wanted.take(buckets))
+                cells.append(owners[at] << self.bits | buckets[at])
+            tallies.append(np.unique(np.concatenate(cells), return_counts=True))
+        cells, counts = np.hstack(tallies)
+        # A text that spans several windows has a cell in each.
+        order = np.argsort(cells, kind="stable")
+        firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+        rows, buckets = np.divmod(cells[order[firsts]], 1 << self.bits)
+        return rows, buckets, np.add.reduceat(counts[order], firsts)
+
+    def features(self, texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A sparse matrix as (text index, position in the sorted ``buckets``, feature)."""
         wanted = np.zeros(1 << self.bits, bool)
         wanted[buckets] = True
-        rows, found = self.present(texts, wanted)
-        return rows, np.searchsorted(buckets, found)
+        rows, found, counts = self.counts(texts, wanted)
+        pages = 1 + pc.utf8_length(texts).to_numpy() / PAGE_CHARACTERS
+        return rows, np.searchsorted(buckets, found), np.sqrt(counts / pages[rows])
 
 
 @dataclass(frozen=True)
@@ -61,8 +68,8 @@ class ToxicityModel:
     bias: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        rows, features = self.ngrams.among(texts, self.buckets)
-        evidence = np.bincount(rows, (self.ratios * self.weights)[features], len(texts))
+        rows, columns, values = self.ngrams.features(texts, self.buckets)
+        evidence = np.bincount(rows, values * (self.ratios * self.weights)[columns], len(texts))
         return _sigmoid(evidence + self.bias)
 
 
@@ -70,36 +77,42 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    max_training_rows: int = 40_000,
-    max_features: int = 2_048,
+    max_training_rows: int = 24_000,
+    max_features: int = 4_096,
     ngrams: HashedNgrams = HashedNgrams(),
 ) -> ToxicityModel:
     """Learn from the documents that have a 0/1 ``label`` in ``labels``.
 
-    At most ``max_training_rows`` of them, chosen by a hash of their ids, take part; a repeated id
-    takes part once. Their n-grams are counted on the executors. The regression then needs one bit
-    per document and feature. With one class or no labels, every text gets the same score.
+    At most ``max_training_rows`` ids, chosen by hash, take part, and copies of a text count once.
+    N-grams are counted on the executors, and only the sparse matrix of at most ``max_features``
+    columns is collected for the regression. With one class or none, all texts get the same score.
     """
     examples = _examples(docs, binary_labels(labels, label), max_training_rows)
     sizes = dict(examples.groupBy("label").count().collect())
     class_sizes = np.array([sizes.get(0, 0), sizes.get(1, 0)])
 
-    def count(batches, documents):
-        for part in slices(batches, 1 << 20):
-            rows, found = ngrams.present(part["text"])
+    def count_texts(batches, totals):
+        for part in slices(batches, 1 << 18):
+            rows, found, _ = ngrams.counts(part["text"])
             classes = part["label"].to_numpy().astype(np.int64)[rows]
-            np.add.at(documents.reshape(-1), classes << ngrams.bits | found, np.int32(1))
+            np.add.at(totals.reshape(-1), classes << ngrams.bits | found, totals.dtype.type(1))
 
-    counts = reduce_partitions(examples, count, (2, 1 << ngrams.bits), np.int32)
-    buckets = _telling_buckets(counts, class_sizes, max_features)
-    shares = (counts[:, buckets] + 1) / (class_sizes[:, None] + 2)
+    narrowest = np.min_scalar_type(int(class_sizes.max()))
+    counts = reduce_partitions(examples, count_texts, (2, 1 << ngrams.bits), narrowest)
+    ranked = _telling_buckets(counts, class_sizes)[:max_features]
+    buckets = np.sort(ranked)
+    shares = (counts[:, buckets] + 1.0) / (class_sizes[:, None] + 2)
     ratios = np.log(shares[1] / shares[0])
-    weights, bias = _logistic_regression(*_presence_bits(examples, ngrams, buckets), ratios)
-    return ToxicityModel(ngrams, buckets, ratios, weights, bias)
+
+    rows, columns, values, truth = _training_matrix(examples, ngrams, buckets)
+    best_first = np.searchsorted(buckets, ranked)
+    weights, bias = _logistic_regression(rows, columns, values * ratios[columns], truth, best_first)
+    used = weights > 0
+    return ToxicityModel(ngrams, buckets[used], ratios[used], weights[used], bias)
 
 
 def toxicity_of(model: ToxicityModel, text: Column | str = "text") -> Column:
-    """The probability that a whole text is toxic. An empty or null text gets the model's bias."""
+    """The probability that a whole text is toxic. An empty or null text gets the lowest one."""
     return F.arrow_udf(lambda texts: pa.array(model.probabilities(texts)), "double")(readable(text))
 
 
@@ -114,79 +127,98 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """The sample's texts. Its ids are broadcast, so no other text is shuffled.
+
+    Many near copies of one toxic text would make all its harmless n-grams look telling. They mostly
+    agree in their long sentence of least hash, so only one text is kept for each such sentence.
+    """
     known = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    tasks = 1 + chosen.count() // TRAINING_ROWS_PER_TASK
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    grouped = labelled.repartition(tasks, "doc_id").groupBy("doc_id", "label")
-    return materialize(grouped.agg(F.max(readable()).alias("text")))
+    sentences = F.filter(F.split("text", r"\."), lambda part: F.octet_length(part) >= LONG_SENTENCE)
+    least_hash = F.array_min(F.transform(sentences, lambda sentence: F.xxhash64(sentence)))
+    return materialize(
+        labelled.select(readable(), "label")
+        .withColumn("key", F.xxhash64(F.coalesce(least_hash, F.xxhash64("text")), "label"))
+        .repartition(-(-most // TRAINING_ROWS_PER_TASK), "key")
+        .groupBy("key", "label")
+        .agg(F.max("text").alias("text"))
+    )
 
 
-def _telling_buckets(counts: np.ndarray, class_sizes: np.ndarray, most: int) -> np.ndarray:
-    """The buckets whose presence depends most on the class, by a G-test.
+def _telling_buckets(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
+    """The buckets that are in a clearly larger share of the toxic texts, best first by a G-test.
 
-    Among so many, some look telling by chance, and a long clean text would collect them. The bar
-    is therefore what chance alone rarely reaches, lowered only when there are very few examples.
+    Among millions some look telling by chance, so the bar rises with their number.
     """
-    seen = np.flatnonzero(counts.any(axis=0))
-    if not class_sizes.all() or not len(seen):
-        return seen[:0]
-    statistic = np.zeros(len(seen))
-    for observed in (counts[:, seen], class_sizes[:, None] - counts[:, seen]):
+    seen = np.flatnonzero(counts[1])
+    seen = seen[counts[1, seen] * float(class_sizes[0]) > counts[0, seen] * float(class_sizes[1])]
+    if not len(seen):
+        return seen
+    present, statistic = counts[:, seen].astype(float), np.zeros(len(seen))
+    for observed in (present, class_sizes[:, None] - present):
         for cell, share in zip(observed, class_sizes / class_sizes.sum()):
             expected = np.maximum(observed.sum(axis=0), 1) * share
             statistic += 2 * cell * np.log(np.maximum(cell, 1) / expected)
-    passed = np.flatnonzero(statistic > min(2 * np.log(len(seen)), statistic.max() / 3))
-    return np.sort(seen[passed[np.argsort(-statistic[passed], kind="stable")[:most]]])
+    passed = np.flatnonzero(statistic > min(np.log(len(seen)), statistic.max() / 3))
+    return seen[passed[np.argsort(-statistic[passed], kind="stable")]]
 
 
-def _presence_bits(
+def _training_matrix(
     examples: DataFrame, ngrams: HashedNgrams, buckets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The examples' packed feature bits and labels, in an order that no partitioning changes."""
-
-    def pack(texts):
-        bits = np.zeros((len(texts), len(buckets)), bool)
-        bits[ngrams.among(texts, buckets)] = True
-        return pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())
-
-    rows = sorted(examples.select(F.arrow_udf(pack, "binary")("text"), "label").collect())
-    packed = np.frombuffer(b"".join(bits for bits, _ in rows), np.uint8)
-    labels = np.array([label for _, label in rows], np.float32)
-    return packed.reshape(len(rows), -(-len(buckets) // 8)), labels
+) -> tuple[np.ndarray, ...]:
+    """The features as (row, column, value) and the labels, in an order fixed by the texts."""
+
+    def describe(batches):
+        for part in slices(batches):
+            rows, columns, values = ngrams.features(part["text"], buckets)
+            bounds = np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32)
+            typed = (columns.astype(np.int32), values.astype(np.float32))
+            lists = [pa.ListArray.from_arrays(bounds, entries) for entries in typed]
+            yield pa.record_batch([part["key"], part["label"], *lists], names)
+
+    names = ["key", "label", "columns", "values"]
+    described = examples.mapInArrow(
+        describe, "key long, label int, columns array<int>, values array<float>"
+    )
+    table = described.toArrow().sort_by("key")
+    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["columns"]).to_numpy())
+    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in names[2:])
+    return rows, columns, values, table["label"].to_numpy()
 
 
 def _logistic_regression(
-    packed: np.ndarray,
-    labels: np.ndarray,
-    ratios: np.ndarray,
-    penalty: float = 1.0,
-    steps: int = 1_000,
-    batch: int = 512,
-    rate: float = 0.2,
+    rows: np.ndarray,
+    columns: np.ndarray,
+    values: np.ndarray,
+    truth: np.ndarray,
+    column_order: np.ndarray,
+    l1: float = 1.0,
+    l2: float = 3.0,
+    sweeps: int = 40,
 ) -> tuple[np.ndarray, float]:
-    """Minimise log loss plus an L1 ``penalty`` by proximal Adagrad on ratio-scaled features."""
-    weights, squares = np.zeros(len(ratios)), np.full(len(ratios), 1e-3)
-    bias, bias_squares = np.log((labels.sum() + 0.1) / ((1 - labels).sum() + 0.9)), 1e-3
-    random = np.random.default_rng(0)
-    for _ in range(steps if len(ratios) else 0):
-        chosen = random.choice(len(labels), min(batch, len(labels)), replace=False)
-        present = np.unpackbits(packed[chosen], axis=1, count=len(ratios)).astype(np.float32)
-        scores = _sigmoid(present @ (ratios * weights).astype(np.float32) + bias)
-        errors = ((scores - labels[chosen]) / len(chosen)).astype(np.float32)
-        gradient = ratios * (errors @ present)
-        squares += gradient**2
-        step = rate / np.sqrt(squares)
-        moved = weights - step * gradient
-        weights = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty / len(labels), 0)
-        bias_squares += errors.sum() ** 2
-        bias -= rate * errors.sum() / np.sqrt(bias_squares)
-    return weights, float(bias)
-
+    """Elastic-net weights and a bias, by Newton steps on one coordinate at a time.
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[np.diff(ordered, prepend=-1) != 0]
+    No weight is negative, so harmless words cannot be added to a text to cancel harmful ones.
+    """
+    by_column = np.argsort(columns, kind="stable")
+    rows, values = rows[by_column], values[by_column]
+    bounds = np.searchsorted(columns[by_column], np.arange(len(column_order) + 1))
+    weights = np.zeros(len(column_order))
+    bias = np.log((truth.sum() + 0.1) / (len(truth) - truth.sum() + 0.9))
+    evidence = np.zeros(len(truth))
+    for sweep in range(sweeps if len(weights) else 0):
+        for column in column_order[weights[column_order] > 0] if sweep % 5 else column_order:
+            at, value = (part[bounds[column] : bounds[column + 1]] for part in (rows, values))
+            chance = _sigmoid(evidence[at] + bias)
+            slope = value @ (chance - truth[at]) + l1 + l2 * weights[column]
+            step = -slope / (value**2 @ (chance * (1 - chance)) + l2)
+            step = max(step / max(1, np.abs(step * value).max()), -weights[column])
+            weights[column] += step
+            evidence[at] += step * value
+        chance = _sigmoid(evidence + bias)
+        bias -= np.clip((chance - truth).sum() / (chance @ (1 - chance)), -1, 1)
+    return weights, float(bias)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
