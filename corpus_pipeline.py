@@ -11,11 +11,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import build_session
-from wardlens.llm.byte_pairs import encode, read_ranks
+from wardlens.llm.byte_pairs import encode, read_vocabulary
 from wardlens.llm.decontamination import drop_contaminated
 from wardlens.llm.languages import fit_languages, keep_languages
 from wardlens.llm.near_duplicates import drop_near_duplicates
-from wardlens.llm.queries import RANKS_FILE, read_table, tokenizer_file, with_digests
+from wardlens.llm.queries import RANKS_FILE, read_table, tokenizer_file
 from wardlens.llm.toxicity import drop_toxic, fit_toxicity
 from wardlens.sinks.folders import Folder
 
@@ -42,8 +42,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def byte_pair_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, with their number and digests of them and of their decoding."""
-    ranks = read_ranks(tokenizer_file(RANKS_FILE))
-    return with_digests(encode(docs, ranks), ranks)
+    return encode(docs, read_vocabulary(tokenizer_file(RANKS_FILE)), digests=True)
 
 
 STAGES = [

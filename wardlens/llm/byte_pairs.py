@@ -1,14 +1,13 @@
 """Byte-level BPE encoding and decoding with a given vocabulary of ranks.
 
-A pre-token's symbols form a linked list. Each adjacent pair that is a token waits in the bucket of
-its rank, and a two-level bitmap over the ranks finds the lowest bucket in use with two
-find-first-set steps. A merge queues its two new pairs and leaves the old ones to be skipped when
-their turn comes. No merge rescans the pre-token, so one of a million bytes takes seconds.
+Each task splits its texts into pre-tokens, gathers the distinct ones of a stretch of texts, merges
+those together (see ``rank_queue``), and puts the texts' ids together from theirs.
 """
 
 import base64
-import struct
-from heapq import heappop, heappush
+from collections.abc import Iterator, Mapping
+from hashlib import sha256
+from itertools import chain
 from os import PathLike
 
 import numpy as np
@@ -18,152 +17,139 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.rank_queue import Merger
 from wardlens.llm.texts import readable, slices
 
 # The split into pre-tokens that goes with GPT-2 style rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHE_BYTES = 96 << 20
-CACHE_ENTRY_BYTES = 140
+# A stretch of texts ends at either limit, which together bound a task's memory.
+SLICE_BYTES, MAX_SLICES = 1 << 19, 64
+MAX_DISTINCT_BYTES = 2 << 20
+
+
+class Vocabulary:
+    """Tokens with their ranks, which are also their ids. Every single byte must be one."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        if any(bytes([value]) not in ranks for value in range(256)):
+            raise ValueError("this is no byte-level vocabulary: it lacks some single bytes")
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+        self._merge = Merger(ranks)
+
+    def encode(self, pre_tokens: list[str]) -> pa.ListArray:
+        """The ids of each pre-token. One that is itself a token is never taken apart."""
+        pieces = pa.array(pre_tokens, pa.binary())
+        bounds = np.append(0, np.cumsum(pc.binary_length(pieces).to_numpy()))
+        ids, id_bounds = self._merge(np.frombuffer("".join(pre_tokens).encode(), np.uint8), bounds)
+        whole = pc.index_in(pieces, self.tokens)
+        alone = _lists(np.arange(len(whole) + 1), whole)
+        return pc.if_else(whole.is_valid(), alone, _lists(id_bounds, ids))
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        ids = lists.values
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens)))
+        parts = self.tokens.take(pc.if_else(is_known, ids, None))
+        joined = pc.binary_join(_lists(lists.offsets.to_numpy(), parts), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
 
 
-def read_ranks(path: str | PathLike) -> dict[bytes, int]:
-    """Read a ``.tiktoken`` file: on each line a token in base64 and its rank, which is its id."""
+def read_vocabulary(path: str | PathLike) -> Vocabulary:
+    """Read a ``.tiktoken`` file: on each line a token in base64 and its rank."""
     with open(path, "rb") as lines:
         pairs = (line.split() for line in lines if line.strip())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    if any(bytes([value]) not in ranks for value in range(256)):
-        raise ValueError(f"{path} is no byte-level vocabulary: it lacks some single bytes")
-    return ranks
-
+        return Vocabulary({base64.b64decode(token): int(rank) for token, rank in pairs})
 
-class RankQueue:
-    """Positions queued by rank. The lowest rank comes out first, and within it the leftmost.
 
-    Bit ``rank % 256`` of ``leaves[rank // 256]`` is set while the rank's bucket holds a position,
-    and bit ``i`` of ``summary`` while ``leaves[i]`` is not zero.
-    """
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, digests: bool = False
+) -> DataFrame:
+    """``doc_id``, ``token_ids`` and ``n_tokens`` for every row. A null or empty text has no ids.
 
-    def __init__(self, ranks: int):
-        self.buckets: list[list[int]] = [[] for _ in range(ranks)]
-        self.leaves = [0] * (ranks // 256 + 1)
-        self.summary = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets[rank]
-        if not bucket:
-            self.leaves[rank >> 8] |= 1 << (rank & 255)
-            self.summary |= 1 << (rank >> 8)
-        heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int]:
-        leaf_bit = self.summary & -self.summary
-        index = leaf_bit.bit_length() - 1
-        leaf = self.leaves[index]
-        rank_bit = leaf & -leaf
-        rank = (index << 8) + rank_bit.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.leaves[index] = leaf ^ rank_bit
-            if leaf == rank_bit:
-                self.summary ^= leaf_bit
-        return rank, position
-
-
-class PreTokenEncoder(dict):
-    """Maps a pre-token to its ids, packed as little-endian 32-bit integers.
-
-    It remembers what it has encoded, and starts afresh when that exceeds ``CACHE_BYTES``.
-    """
+    Each match of ``pattern``, which must have no capturing group, is encoded on its own; letters
+    are those of the ``regex`` package's Unicode version. There are no special tokens. Nothing is
+    shuffled.
 
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self._ranks = ranks
-        self._queue = RankQueue(max(ranks.values()) + 1)
-        self._bytes = 0
-
-    def __missing__(self, pre_token: str) -> bytes:
-        data = pre_token.encode()
-        ids = [self._ranks[data]] if data in self._ranks else self._merge(data)
-        if self._bytes > CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        packed = self[pre_token] = struct.pack(f"<{len(ids)}I", *ids)
-        self._bytes += CACHE_ENTRY_BYTES + len(data) + len(packed)
-        return packed
-
-    def _merge(self, data: bytes) -> list[int]:
-        queue, rank_of, size = self._queue, self._ranks.get, len(data)
-        # A symbol is known by its first byte. One that was merged away has ``size`` as its next.
-        following, preceding = list(range(1, size + 1)), list(range(-1, size - 1))
-        for left in range(size - 1):
-            if (rank := rank_of(data[left : left + 2])) is not None:
-                queue.push(rank, left)
-        while queue.summary:
-            rank, left = queue.pop()
-            right = following[left]
-            if right == size or rank_of(data[left : (end := following[right])]) != rank:
-                continue
-            following[left], following[right] = end, size
-            if left and (rank := rank_of(data[preceding[left] : end])) is not None:
-                queue.push(rank, preceding[left])
-            if end < size:
-                preceding[end] = left
-                if (rank := rank_of(data[left : following[end]])) is not None:
-                    queue.push(rank, left)
-        ids, start = [], 0
-        while start < size:
-            ids.append(rank_of(data[start : following[start]]))
-            start = following[start]
-        return ids
-
-
-def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``doc_id`` and ``token_ids`` for every row. A null or empty text has no ids.
-
-    Each match of ``pattern``, which must have no capturing group, is encoded on its own. There are
-    no special tokens. Nothing is shuffled.
+    With ``digests``, the ids are also decoded again, and two columns let a manifest verify them:
+    ``ids_sha256``, of the ids as little-endian 32-bit integers, and ``decoded_sha256``.
     """
     splitter = regex.compile(pattern)
     if splitter.groups:
         raise ValueError("the split pattern must not have capturing groups")
 
+    def stretches(batches):
+        stretch = _Stretch()
+        for part in slices(batches, SLICE_BYTES):
+            texts = part["text"].to_pylist()
+            stretch.add(part["doc_id"], [splitter.findall(t, concurrent=False) for t in texts])
+            if stretch.is_full():
+                yield from stretch.encoded(vocabulary)
+                stretch = _Stretch()
+        yield from stretch.encoded(vocabulary)
+
     def encode_partition(batches):
-        ids_of = PreTokenEncoder(ranks).__getitem__
-        for part in slices(batches, 1 << 20):
-            matches = (splitter.findall(text.as_py(), concurrent=False) for text in part["text"])
-            packed = [b"".join(map(ids_of, pre_tokens)) for pre_tokens in matches]
-            offsets = pa.array(np.cumsum([0, *map(len, packed)]) // 4, pa.int32())
-            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
-            yield pa.record_batch([part["doc_id"], ids], ["doc_id", "token_ids"])
+        for batch in stretches(batches):
+            yield _with_digests(batch, vocabulary) if digests else batch
 
+    schema = "doc_id long, token_ids array<int>, n_tokens long"
+    schema += ", ids_sha256 string, decoded_sha256 string" if digests else ""
     texts = docs.select(F.col("doc_id").cast("long"), readable())
-    return texts.mapInArrow(encode_partition, "doc_id long, token_ids array<int>")
+    return texts.mapInArrow(encode_partition, schema)
 
 
-def decoded(ranks: dict[bytes, int], token_ids: Column | str = "token_ids") -> Column:
-    """The bytes that ids stand for; null for a null list or one with a null or unknown id.
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id`` and the bytes that its ``token_ids`` stand for, as ``decoded``.
 
-    Any run of ids decodes, though it may end inside a character. Cast whole texts to string.
+    Any run of ids decodes, though it may end inside a character; cast whole texts to string. A null
+    list, or one with a null or unknown id, gives null.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
 
-    def decode(lists):
-        ids = lists.values.fill_null(-1).to_numpy()
-        parts = tokens.take(np.where((ids < 0) | (ids >= len(tokens)), len(tokens) - 1, ids))
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+    def decode_partition(batches):
+        for batch in batches:
+            texts = vocabulary.decode(batch["token_ids"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": texts})
+
+    lists = encoded.select(F.col("doc_id").cast("long"), "token_ids")
+    return lists.mapInArrow(decode_partition, "doc_id long, decoded binary")
+
+
+class _Stretch(dict):
+    """Texts that wait to be encoded, as numbers of the distinct pre-tokens that are its keys."""
+
+    def __init__(self):
+        super().__init__()
+        self._slices, self._distinct_bytes = [], 0
+
+    def __missing__(self, pre_token: str) -> int:
+        self._distinct_bytes += len(pre_token.encode())
+        return self.setdefault(pre_token, len(self))
+
+    def add(self, doc_ids: pa.Array, texts: list[list[str]]) -> None:
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int32)
+        self._slices.append((doc_ids, numbers, np.cumsum([0, *map(len, texts)])))
+
+    def is_full(self) -> bool:
+        return self._distinct_bytes >= MAX_DISTINCT_BYTES or len(self._slices) >= MAX_SLICES
 
-    return F.arrow_udf(decode, "binary")(token_ids)
+    def encoded(self, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+        distinct = vocabulary.encode(list(self))
+        for doc_ids, numbers, bounds in self._slices:
+            in_order = distinct.take(numbers)
+            id_bounds = in_order.offsets.to_numpy()[bounds].astype(np.int64)
+            columns = [doc_ids, _lists(id_bounds, in_order.values), np.diff(id_bounds)]
+            yield pa.record_batch(columns, ["doc_id", "token_ids", "n_tokens"])
 
 
-def packed_ids(token_ids: Column | str = "token_ids") -> Column:
-    """The ids that ``encode`` gave, as little-endian unsigned 32-bit integers for a token file."""
+def _with_digests(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
+    contents = {
+        "ids_sha256": (ids.values.to_numpy().astype("<u4") for ids in batch["token_ids"]),
+        "decoded_sha256": vocabulary.decode(batch["token_ids"]).to_pylist(),
+    }
+    for name, rows in contents.items():
+        batch = batch.append_column(name, pa.array(sha256(row).hexdigest() for row in rows))
+    return batch
 
-    def pack(lists):
-        rows = (ids.values.to_numpy().astype("<u4").tobytes() for ids in lists)
-        return pa.array(rows, pa.binary())
 
-    return F.arrow_udf(pack, "binary")(token_ids)
+def _lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)

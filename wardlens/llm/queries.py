@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.byte_pairs import decoded, encode, packed_ids, read_ranks
+from wardlens.llm.byte_pairs import encode, read_vocabulary
 from wardlens.llm.decontamination import find_contamination
 from wardlens.llm.language_model import fit_language_model, score_texts
 from wardlens.llm.languages import fit_languages, identify_languages
@@ -129,8 +129,9 @@ def byte_pair_digests(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of what they decode to."""
-    ranks = read_ranks(tokenizer_file(RANKS_FILE, tokenizer_dir))
-    return with_digests(encode(read_table(spark, folder, "documents"), ranks), ranks).drop("token_ids")
+    vocabulary = read_vocabulary(tokenizer_file(RANKS_FILE, tokenizer_dir))
+    docs = read_table(spark, folder, "documents")
+    return encode(docs, vocabulary, digests=True).drop("token_ids")
 
 
 def unigram_token_counts(
@@ -141,17 +142,6 @@ def unigram_token_counts(
     return count_tokens(read_table(spark, folder, "documents"), piece_scores)
 
 
-def with_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add what a manifest needs to verify ``token_ids``, and to verify them against the text."""
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(packed_ids(), 256),
-            "decoded_sha256": F.sha2(decoded(ranks), 256),
-        }
-    )
-
-
 def _with_decision(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scores.select("doc_id", held_out, "score", predicted)
