@@ -27,7 +27,7 @@ from wardlens.operators.joins import spread_join
 END_TOKEN = ""
 CLASS_LETTERS = 3
 MAX_COMMON_TOKENS, MAX_COMMON_TOKEN_BYTES = 400_000, 40
-MAX_PENDING_COUNTS = 1_000_000
+COUNTING_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
@@ -143,21 +143,9 @@ def _classes(tokens: pa.Array, n_classes: int) -> np.ndarray:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a partition's tokens, added up over as many slices as fit in memory."""
-
-    def added_up(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        grouped = pa.Table.from_batches(parts).group_by("token", use_threads=False)
-        return grouped.aggregate([("count", "sum")]).rename_columns(["token", "count"]).to_batches()
-
-    pending = []
-    for part in slices(batches):
-        if sum(map(len, pending)) > MAX_PENDING_COUNTS:
-            yield from added_up(pending)
-            pending = []
+    for part in slices(batches, COUNTING_BYTES):
         tokens = _tokenise(part["text"])
-        pending.append(pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.codes)}))
-    if pending:
-        yield from added_up(pending)
+        yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.codes)})
 
 
 def _census(counts: DataFrame, n_classes: int) -> np.ndarray:
@@ -171,7 +159,7 @@ def _census(counts: DataFrame, n_classes: int) -> np.ndarray:
 
 
 def _common_tokens(counts: DataFrame, tokens_by_power: np.ndarray, most: int) -> pa.Table:
-    """The end and at most ``most`` short words, by falling count, without sorting the vocabulary."""
+    """The end and at most ``most`` short words, commonest first, found by a filter alone."""
     least_count = 1 << int((np.cumsum(tokens_by_power[::-1]) > most).sum())
     is_short = F.octet_length("token") <= MAX_COMMON_TOKEN_BYTES
     is_common = is_short & (F.col("count") >= least_count) | (F.col("token") == END_TOKEN)
@@ -185,7 +173,8 @@ def _choose_units(common: pa.Table, n_words: int, class_masses: np.ndarray) -> U
     own = pa.concat_tables([common.filter(is_end), common.filter(pc.invert(is_end))[:n_words]])
     if not len(own):
         return Units(pa.array([END_TOKEN]), np.ones(1 + len(class_masses), np.int64))
-    tokens, masses, rest = own["token"].combine_chunks(), own["count"].to_numpy() + 1, class_masses + 1
+    tokens, masses = own["token"].combine_chunks(), own["count"].to_numpy() + 1
+    rest = class_masses + 1
     np.subtract.at(rest, _classes(tokens, len(rest)), masses)
     return Units(tokens, np.concatenate([masses, rest]))
 

@@ -28,8 +28,8 @@ class Parameters(NamedTuple):
     @classmethod
     def of(cls, flat: np.ndarray, units: int) -> "Parameters":
         dimension = (len(flat) - units) // (2 * units + 2)
-        contexts, targets, positions = np.split(flat, [units * dimension, -2 * dimension])
-        return cls(contexts.reshape(units, -1), targets.reshape(units, -1), positions.reshape(2, -1))
+        parts = np.split(flat, [units * dimension, -2 * dimension])
+        return cls(*(part.reshape(rows, -1) for part, rows in zip(parts, (units, units, 2))))
 
     def predict(self, contexts: np.ndarray) -> np.ndarray:
         """From context vectors (2, n, dimension) to predicted ones, each followed by a 1."""
@@ -126,4 +126,8 @@ class Scorer:
 
 
 def _sum_rows(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(index, column, size) for column in rows.T], axis=1)
+    """Add up the rows of each index. ``add.at`` is only fast on flat arrays."""
+    sums = np.zeros((size, rows.shape[1]), rows.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(index, axis=0)
+    np.add.at(sums.reshape(-1), cells.ravel(), rows.ravel())
+    return sums
