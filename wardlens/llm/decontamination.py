@@ -132,7 +132,7 @@ def _scan(words: DataFrame, grams: DataFrame) -> DataFrame:
             "text_hash",
             F.size("words").cast("long").alias("n_words"),
             F.when(is_hit, F.col("start")).alias("start"),
-            F.when(is_hit, F.col("start") + F.col("length")).alias("stop"),
+            F.when(is_hit, F.col("start") + F.size("gram")).alias("stop"),
             "item_ids",
         )
         .distinct()
