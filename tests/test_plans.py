@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from wardlens import jobs
+from wardlens import jobs, open_tables
 
 
 @pytest.fixture
@@ -57,3 +57,31 @@ def test_readings_are_scanned_once_and_sorted_only_within_calendar_slices(plan_o
 def test_joins_of_two_growing_tables_are_salted(plan_of, job):
     joins = [line for line in plan_of(job).splitlines() if "SortMergeJoin" in line]
     assert joins and all("_lane" in join for join in joins)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (jobs.icu_mortality, "icustays"),
+        (jobs.icu_stays_by_diagnosis, "icustays"),
+        (jobs.patient_age, "admissions"),
+        (jobs.sepsis_multi_diagnosis, "icustays"),
+        (jobs.ventilation_episodes, "chartevents"),
+        (jobs.vital_signs, "chartevents"),
+    ],
+)
+def test_a_callers_filter_passes_through_the_sort(plan_of, job, table):
+    (scan,) = scans_of(table, plan_of(lambda *source: job(*source).where("subject_id = 5")))
+    assert "EqualTo(subject_id,5)" in scan
+
+
+def test_vital_signs_need_no_checkpoint_folder(plan_of, monkeypatch):
+    monkeypatch.delattr("wardlens.operators.frames.shared_location")
+    assert "BroadcastHashJoin" in plan_of(jobs.vital_signs)
+
+
+def test_hot_stays_are_counted_once_for_all_jobs_on_a_source(spark, realistic, plan_of, monkeypatch):
+    tables = open_tables(spark, realistic)
+    for job in (jobs.first_day_vitals, jobs.vitals_hourly_grid):
+        assert len(scans_of("chartevents", plan_of(lambda *_: job(spark, tables)))) == 1
+        monkeypatch.setattr("wardlens.sources.tables.heavy_keys", None)

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,24 @@ BREATHING_RATE = "Breathing Rate"
 OXYGEN_SATURATION = "Oxygen Saturation"
 
 
+class Sign(NamedTuple):
+    """A vital sign, the range outside which a value is a slip, and an unremarkable value."""
+
+    label: str
+    lowest: float
+    highest: float
+    typical: float
+
+
+SIGNS = {
+    "heart_rate": Sign(HEART_RATE, 20, 250, 85),
+    "systolic_pressure": Sign(SYSTOLIC_PRESSURE, 40, 280, 120),
+    "mean_pressure": Sign(MEAN_PRESSURE, 20, 200, 80),
+    "breathing_rate": Sign(BREATHING_RATE, 3, 70, 19),
+    "oxygen_saturation": Sign(OXYGEN_SATURATION, 50, 100, 96),
+}
+
+
 def is_sepsis() -> Column:
     title = F.col("long_title")
     return holds(reduce(or_, (title.ilike(pattern) for pattern in SEPSIS_TITLES)))

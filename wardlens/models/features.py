@@ -1,33 +1,14 @@
 """What is known of a stay at the end of its first day."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions import clinical
+from wardlens.functions.clinical import SIGNS, Sign
 from wardlens.functions.columns import clip, holds
 from wardlens.plans.records import chart_rows, on_first_day, stay_records
 from wardlens.sources import ClinicalTables
 
-
-class Sign(NamedTuple):
-    """A vital sign, the range outside which a value is a slip, and an unremarkable value."""
-
-    label: str
-    lowest: float
-    highest: float
-    typical: float
-
-
-SIGNS = {
-    "heart_rate": Sign(clinical.HEART_RATE, 20, 250, 85),
-    "systolic_pressure": Sign(clinical.SYSTOLIC_PRESSURE, 40, 280, 120),
-    "mean_pressure": Sign(clinical.MEAN_PRESSURE, 20, 200, 80),
-    "breathing_rate": Sign(clinical.BREATHING_RATE, 3, 70, 19),
-    "oxygen_saturation": Sign(clinical.OXYGEN_SATURATION, 50, 100, 96),
-}
-
 TYPICAL_AGE = 65
 
 # Ages above 89 are masked as 91 or as 300; both mean the same.
@@ -49,7 +30,7 @@ def first_day_features(tables: ClinicalTables) -> DataFrame:
         *(_plausible_value(sign).alias(name) for name, sign in SIGNS.items()),
     )
     first_day = (
-        on_first_day(charted, tables["icustays"])
+        on_first_day(tables, charted, tables["icustays"])
         .groupBy("stay_id")
         .agg(
             F.bool_or("ventilated").alias("ventilated"),

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.clinical import SIGNS
 from wardlens.functions.clinical import died_in_hospital
 from wardlens.functions.columns import ColumnOrName, clip
-from wardlens.models.features import SIGNS, TYPICAL_AGE, first_day_features
+from wardlens.models.features import TYPICAL_AGE, first_day_features
 from wardlens.operators.frames import materialize
 from wardlens.sources import Source, open_tables
 

@@ -54,7 +54,8 @@ def _first_day_medians(tables: ClinicalTables) -> DataFrame:
     admissions = admissions_with(tables, clinical.is_sepsis())
     septic = join_to_stays(tables, tables["icustays"], admissions, "hadm_id", "left_semi")
     charted = chart_rows(tables, F.col("label").isin(*SIGNS.values()), "label")
-    first_day = on_first_day(charted.select("stay_id", "charttime", "label", "valuenum"), septic)
+    charted = charted.select("stay_id", "charttime", "label", "valuenum")
+    first_day = on_first_day(tables, charted, septic)
     by_sign = (
         F.max(F.when(F.col("label") == label, F.col("median"))).alias(n)
         for n, label in SIGNS.items()

@@ -41,10 +41,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def sort_if(ordered: bool, rows: DataFrame, *columns: str) -> DataFrame:
     """Sort ascending with nulls last, unless the caller would rather save the shuffle.
 
-    Ties are broken by the partition that a row comes from, so no number of them fills one task.
+    The other columns break ties. That spreads tied keys over tasks and, unlike a random or
+    positional tie-break, still lets a caller's filter pass through the sort to the scan.
     """
-    keys = [*map(F.asc_nulls_last, columns), F.spark_partition_id()]
-    return rows.orderBy(keys) if ordered else rows
+    keys = [*columns, *(column for column in rows.columns if column not in columns)]
+    return rows.orderBy(*map(F.asc_nulls_last, keys)) if ordered else rows
 
 
 def near_in_time(

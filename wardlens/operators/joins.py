@@ -1,19 +1,20 @@
 """Joins that check a size before they broadcast, and that spread hot keys when they cannot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.frames import materialize
-
 MAX_DICTIONARY_BYTES = 32 << 20
 MAX_DICTIONARY_ROWS = 200_000
 MAX_PUSHED_KEYS = 2_000
-MAX_ORPHANS = 2_000_000
+MAX_ORPHANS = 200_000
 MAX_HOT_KEYS = 10_000
 ROWS_PER_LANE = 2_000
 
+Key = str | Sequence[str]
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's size estimate, which costs no job. It is huge where nothing is known."""
@@ -47,21 +48,36 @@ def filtering_join(
 def spread_join(
     facts: DataFrame,
     parents: DataFrame,
-    key: str,
+    key: Key,
     how: str = "inner",
     origin: DataFrame | None = None,
-    sizes: DataFrame | None = None,
+    sizes: DataFrame | Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Join facts, of which one key may hold any share, to parents that grow with them.
 
     There is nothing to spread if either side is under the session's broadcast threshold. A stream
-    cannot be counted first and relies on Spark's adaptive skew join. The rest is a ``salted_join``.
+    cannot be counted first and relies on Spark's adaptive skew join. The rest is a ``salted_join``,
+    for which alone ``sizes`` is called if it is a function.
     """
     if facts.isStreaming or _is_any_small(facts if origin is None else origin, parents):
         return facts.join(parents, key, how)
+    sizes = sizes() if callable(sizes) else sizes
     return salted_join(facts, parents, key, how, origin, ROWS_PER_LANE, sizes)
 
 
+def heavy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Count a table's heaviest keys now, to pass them to any number of joins as ``sizes``."""
+    heaviest = _heaviest(rows.groupBy(key).count(), [key], ROWS_PER_LANE)
+    return _local_frame(heaviest, heaviest.toArrow())
+
+
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in others. If those are counted to be few, no row is shuffled."""
+    wanted = others.select(*keys).distinct()
+    few = wanted.limit(MAX_DICTIONARY_ROWS + 1).count() <= MAX_DICTIONARY_ROWS
+    return rows.join(F.broadcast(wanted) if few else wanted, list(keys), "left_semi")
+
+
 def flag_known(
     facts: DataFrame,
     parents: DataFrame,
@@ -72,15 +88,16 @@ def flag_known(
 ) -> DataFrame:
     """Add a flag that says whether a fact's (non-null) key is among the parents' unique keys.
 
-    When both sides are large, the keys *without* a parent are usually few. If a count confirms it,
+    When both sides are large, the keys *without* a parent are usually few. If a look confirms it,
     those are broadcast and the facts are not shuffled at all. Otherwise hot keys are salted by the
     columns ``spread_by``, which include the key.
     """
     keys, mark = parents.select(key), F.lit(True).alias(flag)
     if not facts.isStreaming and not _is_any_small(facts, keys):
-        orphans = materialize(facts.select(key).distinct().join(keys, key, "left_anti"))
-        if orphans.count() <= max_orphans:
-            marked = facts.join(F.broadcast(orphans.select(key, mark)), key, "left")
+        orphans = facts.select(key).distinct().join(keys, key, "left_anti")
+        if len(listed := orphans.limit(max_orphans + 1).toArrow()) <= max_orphans:
+            unknown = _local_frame(orphans, listed).select(key, mark)
+            marked = facts.join(F.broadcast(unknown), key, "left")
             return marked.withColumn(flag, F.col(flag).isNull())
     marked = spread_join(facts, keys.select(key, mark), key, "left", facts.select(*spread_by))
     return marked.withColumn(flag, F.col(flag).isNotNull())
@@ -89,7 +106,7 @@ def flag_known(
 def salted_join(
     facts: DataFrame,
     parents: DataFrame,
-    key: str,
+    key: Key,
     how: str = "inner",
     origin: DataFrame | None = None,
     rows_per_lane: int = ROWS_PER_LANE,
@@ -109,19 +126,17 @@ def salted_join(
     origin = facts if origin is None else origin
     most_lanes = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed_lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(most_lanes))
-    sizes = origin.groupBy(key).count() if sizes is None else sizes
+    keys = [key] if isinstance(key, str) else list(key)
+    sizes = origin.groupBy(keys).count() if sizes is None else sizes
     hot_keys = F.broadcast(
-        sizes.where(F.col("count") > rows_per_lane)
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-        .select(key, needed_lanes.alias("_lanes"))
+        _heaviest(sizes, keys, rows_per_lane).select(*keys, needed_lanes.alias("_lanes"))
     )
     lanes = F.coalesce("_lanes", F.lit(1))
     own_lane = F.pmod(F.xxhash64(*origin.columns), lanes).alias("_lane")
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
-    dealt = facts.join(hot_keys, key, "left").select(*facts.columns, own_lane)
-    repeated = parents.join(hot_keys, key, "left").select(*parents.columns, every_lane)
-    return dealt.join(repeated, [key, "_lane"], how).drop("_lane")
+    dealt = facts.join(hot_keys, keys, "left").select(*facts.columns, own_lane)
+    repeated = parents.join(hot_keys, keys, "left").select(*parents.columns, every_lane)
+    return dealt.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
 
 def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -131,6 +146,14 @@ def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return left.join(right.withColumnsRenamed(renamed), condition, "left").drop(*renamed.values())
 
 
+def _heaviest(sizes: DataFrame, keys: list[str], above: int) -> DataFrame:
+    return sizes.where(F.col("count") > above).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+
+
+def _local_frame(like: DataFrame, rows: pa.Table) -> DataFrame:
+    return like.sparkSession.createDataFrame(rows, like.schema)
+
+
 def _is_any_small(*sides: DataFrame) -> bool:
     threshold = sides[0].sparkSession._jconf.autoBroadcastJoinThreshold()
     return any(estimated_bytes(side) <= threshold for side in sides)

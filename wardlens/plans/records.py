@@ -1,6 +1,7 @@
 """The joined records that many jobs start from."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ SERIES = ["stay_id", "itemid"]
 MOMENT = ["charttime", *SERIES]
 NORMAL_RANGE = ["lownormalvalue", "highnormalvalue"]
 
+# What an extract that looks at the titles of diagnoses needs of a source.
+TITLED_DIAGNOSES = {
+    "diagnoses_icd": "hadm_id icd_code icd_version",
+    "d_icd_diagnoses": "icd_code icd_version long_title",
+}
+
 SubjectIds = Iterable[int] | DataFrame | None
 
 
@@ -51,7 +58,8 @@ def join_to_stays(
     tables: ClinicalTables, stays: DataFrame, parents: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:
     """Join stays on their patient or admission, one of which may hold any share of them."""
-    return spread_join(stays, parents, key, how, tables["icustays"].select(key, "stay_id"))
+    origin = tables["icustays"].select(key, "stay_id")
+    return spread_join(stays, parents, key, how, origin, lambda: tables.heavy_keys("icustays", key))
 
 
 def join_to_admissions(
@@ -59,7 +67,14 @@ def join_to_admissions(
 ) -> DataFrame:
     """Join admissions on their patient, one of whom may hold any share of them."""
     origin = tables["admissions"].select("subject_id", "hadm_id")
-    return spread_join(admissions, patients, "subject_id", how, origin)
+    sizes = partial(tables.heavy_keys, "admissions", "subject_id")
+    return spread_join(admissions, patients, "subject_id", how, origin, sizes)
+
+
+def join_to_chart_rows(tables: ClinicalTables, rows: DataFrame, stays: DataFrame) -> DataFrame:
+    """Join chart rows on their stay, one of which may hold any share of them."""
+    sizes = partial(tables.heavy_keys, "chartevents", "stay_id")
+    return spread_join(rows, stays, "stay_id", sizes=sizes)
 
 
 def listed_diagnoses(tables: ClinicalTables, dictionary: DataFrame | None = None) -> DataFrame:
@@ -173,8 +188,8 @@ def labelled_readings(tables: ClinicalTables, labels: Mapping[str, str]) -> Data
     return rows.select("stay_id", "charttime", *values)
 
 
-def on_first_day(rows: DataFrame, stays: DataFrame) -> DataFrame:
+def on_first_day(tables: ClinicalTables, rows: DataFrame, stays: DataFrame) -> DataFrame:
     """The chart rows observed in the 24 hours from their stay's ``intime``, which is added."""
     entry, time = F.col("intime"), F.col("charttime")
-    timed = spread_join(rows, stays.select("stay_id", "intime"), "stay_id")
+    timed = join_to_chart_rows(tables, rows, stays.select("stay_id", "intime"))
     return timed.where((time >= entry) & (time < entry + F.lit(DAY)))

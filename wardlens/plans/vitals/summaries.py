@@ -1,21 +1,22 @@
 """Vital signs summarised over a stay's first day and over each of its hours."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions import clinical
 from wardlens.functions.times import HOUR, MICROSECOND, whole_periods
-from wardlens.operators.joins import spread_join
 from wardlens.plans.records import (
     SERIES,
+    join_to_chart_rows,
     labelled_readings,
     on_first_day,
     vital_readings,
     with_vital_type,
 )
-from wardlens.sources import Source, open_tables
+from wardlens.sources import ClinicalTables, Source, open_tables
 
 # The columns of the hourly grid, and the item label that each stands for.
 GRID_SIGNS = {
@@ -35,7 +36,7 @@ def first_day_vitals(spark: SparkSession, source: Source) -> DataFrame:
     charted = vital_readings(tables).select(*SERIES, "charttime", "storetime", "valuenum")
     earliness = F.col("intime") - F.col("charttime")
     summary = (
-        on_first_day(charted, tables["icustays"])
+        on_first_day(tables, charted, tables["icustays"])
         .groupBy(SERIES)
         .agg(
             F.count("*").alias("readings"),
@@ -59,6 +60,14 @@ def vitals_hourly_grid(
     columns to item labels.
     """
     tables = open_tables(spark, source)
+    return hourly_means(tables, labelled_readings(tables, signs))
+
+
+def hourly_means(
+    tables: ClinicalTables, readings: DataFrame, max_hold: timedelta | None = None
+) -> DataFrame:
+    """The grid of ``labelled_readings``, in which a mean is carried for at most ``max_hold``."""
+    signs = readings.drop("stay_id", "charttime").columns
     last_hour = whole_periods("intime", F.col("outtime") - F.lit(MICROSECOND), HOUR)
     stays = (
         tables["icustays"]
@@ -66,7 +75,7 @@ def vitals_hourly_grid(
         .select("stay_id", "intime", last_hour.alias("last_hour"))
     )
     charted = (
-        spread_join(labelled_readings(tables, signs), stays, "stay_id")
+        join_to_chart_rows(tables, readings, stays)
         .withColumn("hour_no", whole_periods("intime", "charttime", HOUR))
         .where("charttime >= intime AND hour_no <= last_hour")
     )
@@ -82,12 +91,18 @@ def vitals_hourly_grid(
     # Each hour with data fills the empty hours after it, so those are never shuffled or sorted.
     in_order = Window.partitionBy("stay_id").orderBy("hour_no")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expiring = [] if max_hold is None else signs
+    charted_in = {sign: F.when(F.col(sign).isNotNull(), F.col("hour_no")) for sign in expiring}
     carried = hours.withColumns(
         {
             "until": F.coalesce(F.lead("hour_no").over(in_order) - 1, "last_hour"),
             **{sign: F.last(sign, ignorenulls=True).over(so_far) for sign in signs},
+            **{f"{sign}_hour": F.max(charted_in[sign]).over(so_far) for sign in expiring},
         }
     )
     hour_start = (F.col("intime") + F.lit(HOUR) * F.col("hour_no")).alias("hour_start")
     filled = carried.withColumn("hour_no", F.explode(F.sequence("hour_no", "until")))
+    for sign in expiring:
+        is_fresh = F.col("hour_no") - F.col(f"{sign}_hour") <= max_hold // HOUR
+        filled = filled.withColumn(sign, F.when(is_fresh, F.col(sign)))
     return filled.select("stay_id", "hour_no", hour_start, *signs)

@@ -1,6 +1,6 @@
 """The declared columns of every input table."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -20,6 +20,11 @@ class SourceError(ValueError):
     """A source is described wrongly or lacks something that the jobs read."""
 
 
+class MissingTable(SourceError):
+    def __init__(self, table: str):
+        super().__init__(f"the source has no table {table}")
+
+
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
@@ -91,6 +96,12 @@ SCHEMAS = {
         study_id=LongType(),
         subject_id=LongType(),
     ),
+    "transfers": _schema(
+        transfer_id=LongType(),
+        stay_id=LongType(),
+        transfertime=TimestampNTZType(),
+        careunit=StringType(),
+    ),
 }
 
 # The seven clinical tables, each with the area that keeps it: the hospital or intensive care.
@@ -106,22 +117,53 @@ CLINICAL_TABLES = {
 
 
 def qualified_name(table: str, hospital: str, icu: str) -> str:
-    """A table's name within its namespace. The study tables lie with the hospital's."""
+    """A table's name within its namespace. All further tables lie with the hospital's."""
     return f"{icu if CLINICAL_TABLES.get(table) == 'icu' else hospital}.{table}"
 
 
-def require_columns(table: str, found: Iterable[str]) -> None:
-    """Stop unless every declared column is among those found. Case does not matter."""
+def require_columns(table: str, found: Iterable[str], needed: Iterable[str] | None = None) -> None:
+    """Stop unless the needed columns, by default all declared ones, are found in whatever case."""
     present = {name.lower() for name in found}
-    missing = [name for name in SCHEMAS[table].names if name not in present]
-    if missing:
+    needed = SCHEMAS[table].names if needed is None else needed
+    if missing := [name for name in needed if name not in present]:
         raise SourceError(f"table {table} lacks the declared column(s) {', '.join(missing)}")
 
 
-def conform(table: str, rows: DataFrame) -> DataFrame:
-    """Reduce rows to the table's declared columns, in their declared order and types."""
+def conform(table: str, rows: DataFrame, needed: Iterable[str] | None = None) -> DataFrame:
+    """Reduce rows to the table's declared columns, in their declared order and types.
+
+    With ``needed``, the rows may lack any other column, which is then null.
+    """
     declared = SCHEMAS[table]
     if rows.schema == declared:
         return rows
-    require_columns(table, rows.columns)
-    return rows.select([rows[f.name].cast(f.dataType).alias(f.name) for f in declared])
+    require_columns(table, rows.columns, needed)
+    present = {name.lower() for name in rows.columns}
+    return rows.selectExpr(
+        *(
+            f"CAST({f.name if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) {f.name}"
+            for f in declared
+        )
+    )
+
+
+def with_declared_types(table: str, rows: DataFrame) -> DataFrame:
+    """Cast those columns that have a declared type, and leave all others as they are."""
+    found = {field.name.lower(): field.dataType for field in rows.schema}
+    differing = (f for f in SCHEMAS.get(table, ()) if found.get(f.name, f.dataType) != f.dataType)
+    casts = {field.name: rows[field.name].cast(field.dataType) for field in differing}
+    return rows.withColumns(casts) if casts else rows
+
+
+def rename(rows: DataFrame, own_names: Mapping[str, str]) -> DataFrame:
+    """Give mapped columns their declared names. Any other column of such a name gives way."""
+    if not own_names:
+        return rows
+    declared = {own.lower(): name for name, own in own_names.items()}
+    kept = rows.drop(*(own_names.keys() - declared.keys()))
+    return kept.toDF(*(declared.get(name.lower(), name) for name in kept.columns))
+
+
+def stored_types(table: str, own_names: Mapping[str, str]) -> dict[str, DataType]:
+    """The declared types by the lower-cased names that the columns have in a source."""
+    return {own_names.get(f.name, f.name).lower(): f.dataType for f in SCHEMAS.get(table, ())}
