@@ -2,6 +2,10 @@
 
 import json
 import uuid
+from bisect import bisect_left
+from datetime import datetime, timedelta
+from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,9 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of, sql_result
-from tests.samples import read_rows
+from tests.samples import read_rows, small_cohort
 from wardlens import (
     SourceError,
+    from_catalog,
     from_files,
     from_frames,
     from_jdbc,
@@ -22,6 +27,7 @@ from wardlens import (
 )
 from wardlens.plans import plain_sql
 from wardlens.sources import CLINICAL_TABLES, SCHEMAS
+from wardlens.sources.jdbc import balanced_cuts, public_address
 
 
 def write_csv(path: Path, columns: list[str], rows: list[dict], newline: str = "\n") -> None:
@@ -172,3 +178,71 @@ def test_a_divided_database_read_loses_and_doubles_nothing(spark, cohort, databa
 def test_extracts_run_on_a_database(spark, cohort, database, job):
     source = {"kind": "jdbc", "url": database, "schema": "hosp", "icu_schema": "icu"}
     assert_same_rows(job(spark, source, subject_id=1), job(spark, cohort, subject_id=1))
+
+
+def test_decimals_stored_as_integers_keep_their_value(spark, cohort, tmp_path):
+    patients = open_tables(spark, cohort)["patients"]
+    as_decimals = patients.withColumn("anchor_age", F.col("anchor_age").cast("decimal(5,1)"))
+    as_decimals.write.parquet(str(tmp_path / "patients.parquet"))
+    assert as_decimals.first().anchor_age == Decimal("40.0")
+    assert_same_rows(open_tables(spark, tmp_path)["patients"], patients)
+
+
+@pytest.mark.parametrize("kind", ["csv", "json", "catalog", "jdbc"])
+def test_a_source_may_rename_columns_and_lack_unread_ones(
+    spark, cohort, database, namespaces, tmp_path, kind
+):
+    columns = {"patients": {"subject_id": "Person", "gender": "sex"}}
+    own = open_tables(spark, cohort)["patients"].selectExpr(
+        "gender AS sex", "subject_id AS person", "'displaced' AS gender"
+    )
+    if kind == "catalog":
+        spark.sql(f"CREATE NAMESPACE {namespaces[0]}")
+        own.write.saveAsTable(f"{namespaces[0]}.patients")
+        tables = from_catalog(spark, *namespaces, columns=columns)
+    elif kind == "jdbc":
+        own.write.jdbc(database, "mapped.patients")
+        tables = from_jdbc(spark, database, "mapped", columns=columns)
+    else:
+        own.write.save(str(tmp_path / f"patients.{kind}"), kind, header=True)
+        tables = from_files(spark, tmp_path, kind, columns=columns)
+
+    assert_same_rows(jobs.patient_gender(spark, tables), jobs.patient_gender(spark, cohort))
+    with pytest.raises(SourceError, match="patients lacks .* anchor_age, anchor_year$"):
+        jobs.patient_age(spark, tables)
+    with pytest.raises(SourceError, match="table .*admissions"):
+        jobs.patient_ethnicity(spark, tables)
+
+
+def test_sql_reaches_any_table_and_needs_no_other(spark, cohort):
+    patients = open_tables(spark, cohort)["patients"].selectExpr("subject_id", "1 AS ward")
+    tables = from_frames(patients=patients, wards=spark.range(3))
+    spark.range(1).createOrReplaceTempView("wards")
+    statement = "WITH w AS (SELECT id FROM Wards) SELECT * FROM patients JOIN w ON id = ward + ?"
+    assert jobs.run_sql(spark, tables, statement, [1]).count() == len(small_cohort()["patients"])
+
+    assert jobs.run_sql(spark, cohort, "SELECT * FROM admissions").count() == 5
+    with pytest.raises(SourceError, match="no table admissions"):
+        jobs.run_sql(spark, tables, "SELECT * FROM admissions")
+
+
+def test_one_stray_date_leaves_the_ranges_balanced():
+    times = [datetime(1970, 1, 1), *(datetime(2150, 1, 1) + timedelta(n**0.5) for n in range(7_999))]
+    cuts = balanced_cuts(
+        times[0], times[-1], len(times), 8, lambda values: [bisect_left(times, v) for v in values]
+    )
+    bounds = [0, *(bisect_left(times, cut) for cut in cuts), len(times)]
+    assert [stop - start for start, stop in pairwise(bounds)] == pytest.approx([1_000] * 8, abs=250)
+
+
+@pytest.mark.parametrize(
+    ("url", "shown"),
+    # The addresses and passwords are made up for the test.
+    [
+        ("jdbc:postgresql://db.test:1/icu?user=a&password=b", "jdbc:postgresql://db.test:1/icu"),
+        ("jdbc:sqlserver://db.test;password=b;database=icu", "jdbc:sqlserver://db.test;database=icu"),
+        ("jdbc:oracle:thin:a/b@db.test:1:icu", "jdbc:oracle:db.test:1:icu"),
+    ],
+)
+def test_an_origin_names_the_database_but_no_credentials(spark, url, shown):
+    assert public_address(url) == shown and from_jdbc(spark, url, "hosp").origin.endswith(shown)

@@ -4,13 +4,15 @@ from pyspark.sql import SparkSession
 
 from wardlens.sinks.folders import Folder
 from wardlens.sources.schemas import CLINICAL_TABLES, SourceError, qualified_name, require_columns
-from wardlens.sources.tables import ClinicalTables
+from wardlens.sources.tables import ClinicalTables, ColumnMapping
 
 
-def from_catalog(spark: SparkSession, hospital: str, icu: str) -> ClinicalTables:
+def from_catalog(
+    spark: SparkSession, hospital: str, icu: str, columns: ColumnMapping | None = None
+) -> ClinicalTables:
     """Tables read by name from the two namespaces, which may be one and the same."""
     origin = f"namespaces {hospital} and {icu}"
-    return ClinicalTables(lambda table: spark.table(qualified_name(table, hospital, icu)), origin)
+    return ClinicalTables(lambda t: spark.table(qualified_name(t, hospital, icu)), origin, columns)
 
 
 def register_tables(spark: SparkSession, location: str, hospital: str, icu: str) -> ClinicalTables:

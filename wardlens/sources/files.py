@@ -1,16 +1,14 @@
 """Tables in files, or behind any other Spark data source."""
 
-import re
 import uuid
 from collections.abc import Mapping
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardlens.sources.schemas import SCHEMAS, require_columns
-from wardlens.sources.tables import ClinicalTables
+from wardlens.sources.schemas import stored_types
+from wardlens.sources.tables import ClinicalTables, ColumnMapping
 
 # Standard CSV as databases export it: a header, doubled quotes, line breaks inside quotes, nothing
 # for null and "" for empty text. Spark only tells those two apart if its null marker is a text that
@@ -25,27 +23,19 @@ CSV_OPTIONS = {
 }
 DEFAULT_OPTIONS = {"csv": CSV_OPTIONS, "json": {"mode": "FAILFAST"}}
 
-# The Parquet type in which each declared type is stored.
-PARQUET_TYPES = {
-    "bigint": "int64",
-    "date": "int32",
-    "double": "double",
-    "int": "int32",
-    "string": "binary",
-    "timestamp_ntz": "int64",
-}
-
 
 def from_files(
     spark: SparkSession,
     location: str,
     format: str = "parquet",
     options: Mapping[str, str] | None = None,
+    columns: ColumnMapping | None = None,
 ) -> ClinicalTables:
     """Tables at ``<location>/<table>.<format>``, each a file or a folder of files.
 
     For another layout, or for a warehouse connector that takes table names, put ``{table}`` in the
-    location. Text formats are parsed with the declared types; a malformed value stops the job.
+    location. Text formats are parsed with the declared types, and as text where none is declared; a
+    malformed value stops the job.
     """
     location, format = str(location), format.lower()
     if "{table}" not in location:
@@ -55,33 +45,19 @@ def from_files(
     def read(table: str) -> DataFrame:
         path = location.replace("{table}", table)
         reader = spark.read.format(format).options(**settings)
+        types = stored_types(table, (columns or {}).get(table, {}))
         if format == "csv":
             reader = reader.option("lineSep", settings.get("lineSep") or _line_end(spark, path))
-            return reader.schema(_csv_schema(reader, path, table)).load(path)
-        if format == "json":
-            _require_json_keys(spark, path, table)
-            return reader.schema(SCHEMAS[table]).load(path)
-        if format == "parquet":
-            as_declared = spark.read.options(**settings).schema(SCHEMAS[table]).parquet(path)
-            if _is_stored_as_declared(as_declared):
-                return as_declared
-        return reader.load(path)
-
-    return ClinicalTables(read, f"{format} at {location}")
+            names = reader.load(path, inferSchema=False).columns
+        elif format == "json":
+            names = _json_keys(spark, path) or list(types)
+        else:
+            return reader.load(path)
+        # CSV fields are matched by position, so the types must come in the header's order.
+        fields = [StructField(name, types.get(name.lower(), StringType())) for name in names]
+        return reader.schema(StructType(fields)).load(path)
 
-
-def _is_stored_as_declared(rows: DataFrame) -> bool:
-    """Whether the first file's footer has every column in its type. Spark would run a job."""
-    spark, files = rows.sparkSession, rows._jdf.inputFiles()
-    if not len(files):
-        return False
-    footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(
-        spark._jsc.hadoopConfiguration(),
-        getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(files[0])),
-    )
-    schema = str(footer.getFileMetaData().getSchema())
-    stored = re.findall(r"^  (?:optional|required) (\w+) (\w+)(?: \(.*\))?;$", schema, re.MULTILINE)
-    return all((PARQUET_TYPES[kind], name) in stored for name, kind in rows.dtypes)
+    return ClinicalTables(read, f"{format} at {location}", columns)
 
 
 def _line_end(spark: SparkSession, path: str) -> str:
@@ -90,18 +66,7 @@ def _line_end(spark: SparkSession, path: str) -> str:
     return "\r\n" if header and header.value.endswith("\r") else "\n"
 
 
-def _csv_schema(reader: DataFrameReader, path: str, table: str) -> StructType:
-    """The declared types in the header's order, since CSV fields are matched by position."""
-    header = reader.load(path, inferSchema=False).columns
-    require_columns(table, header)
-    declared = {field.name: field.dataType for field in SCHEMAS[table]}
-    return StructType([StructField(n, declared.get(n.lower(), StringType())) for n in header])
-
-
-def _require_json_keys(spark: SparkSession, path: str, table: str) -> None:
-    """JSON lines have no header, so a column is missing if no record at all names it."""
-    keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys"))
-    seen = keys.agg(
-        *(F.bool_or(F.array_contains("keys", n)).alias(n) for n in SCHEMAS[table].names)
-    )
-    require_columns(table, (n for n, found in seen.first().asDict().items() if found is not False))
+def _json_keys(spark: SparkSession, path: str) -> list[str]:
+    """JSON lines have no header, so the columns are the keys that any record names."""
+    keys = spark.read.text(path).select(F.explode(F.json_object_keys("value"))).distinct()
+    return sorted(key for (key,) in keys.collect())

@@ -1,13 +1,16 @@
 """Tables in a relational database, read over parallel JDBC connections."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.sources.schemas import qualified_name, require_columns
-from wardlens.sources.tables import ClinicalTables
+from wardlens.sources.schemas import SourceError, qualified_name
+from wardlens.sources.tables import ClinicalTables, ColumnMapping
 
 # The column whose range is divided among the connections. Chart rows are divided by time, because
 # a single stay can hold a large share of them. The other tables are small and need one connection.
@@ -18,8 +21,15 @@ SPLIT_COLUMNS = {
     "icustays": "stay_id",
     "chartevents": "charttime",
     "study_subjects": "subject_id",
+    "transfers": "transfer_id",
 }
 
+# How many values one statement counts the rows below, and the share by which a cut may miss.
+PROBES_PER_STATEMENT = 64
+CUT_TOLERANCE = 0.25
+
+Value = int | datetime
+
 
 def from_jdbc(
     spark: SparkSession,
@@ -30,10 +40,12 @@ def from_jdbc(
     password: str | None = None,
     connections: int = 8,
     options: Mapping[str, str] | None = None,
+    columns: ColumnMapping | None = None,
 ) -> ClinicalTables:
     """Tables in the database at ``url``, with the ICU's in ``icu_schema`` if they lie apart.
 
-    Column selections and filters on patients and items are evaluated by the database.
+    Column selections and filters on patients and items are evaluated by the database, and each
+    connection reads about as many rows as the others.
     """
     credentials = {"user": user, "password": password}
     properties = {
@@ -45,31 +57,74 @@ def from_jdbc(
 
     def read(table: str) -> DataFrame:
         name = qualified_name(table, schema, icu_schema or schema)
-        whole = spark.read.jdbc(url, name, properties=properties)
-        require_columns(table, whole.columns)
-        if table not in SPLIT_COLUMNS or connections < 2:
-            return whole
+        try:
+            whole = spark.read.jdbc(url, name, properties=properties)
+        except (AnalysisException, Py4JJavaError) as error:
+            raise SourceError(f"cannot open table {name} at {public_address(url)}") from error
+        declared = SPLIT_COLUMNS.get(table, "")
+        wanted = (columns or {}).get(table, {}).get(declared, declared).lower()
         spelling = {column.lower(): column for column in whole.columns}
-        column = _quote(spark, url, spelling[SPLIT_COLUMNS[table]])
-        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}) bounds"
-        lowest, highest = spark.read.jdbc(url, bounds, properties=properties).first()
+        if wanted not in spelling or connections < 2:
+            return whole
+        column = _quote(spark, url, spelling[wanted])
+
+        def ask(*aggregates: str) -> Sequence:
+            listed = ", ".join(f"{aggregate} AS a{n}" for n, aggregate in enumerate(aggregates))
+            statement = f"(SELECT {listed} FROM {name}) answers"
+            return spark.read.jdbc(url, statement, properties=properties).first()
+
+        def count_below(values: Sequence[Value]) -> Sequence[int]:
+            return ask(*(f"COUNT(CASE WHEN {column} < {_literal(v)} THEN 1 END)" for v in values))
+
+        lowest, highest, rows = ask(f"MIN({column})", f"MAX({column})", f"COUNT({column})")
         if lowest == highest:
             return whole
-        predicates = range_predicates(column, lowest, highest, connections)
+        cuts = balanced_cuts(lowest, highest, rows, connections, count_below)
+        predicates = range_predicates(column, cuts)
         return spark.read.jdbc(url, name, predicates=predicates, properties=properties)
 
-    # The address is left out, since it may carry a password.
-    return ClinicalTables(read, f"database schemas {schema} and {icu_schema or schema}")
+    origin = f"schemas {schema} and {icu_schema or schema} at {public_address(url)}"
+    return ClinicalTables(read, origin, columns)
+
 
+def public_address(url: str) -> str:
+    """A JDBC address with its host and database, but no user, password or other setting."""
+    address, *settings = re.split(r"[?;&]", url)
+    naming = [s for s in settings if re.match(r"(?i)(database|db|server|instance)(name)?=", s)]
+    return ";".join([re.sub(r"^(jdbc:[^:]*:).*@", r"\1", address), *naming])
 
-def range_predicates(
-    column: str, lowest: int | datetime, highest: int | datetime, parts: int
-) -> list[str]:
+
+def balanced_cuts(
+    lowest: Value,
+    highest: Value,
+    rows: int,
+    parts: int,
+    count_below: Callable[[Sequence[Value]], Sequence[int]],
+) -> list[Value]:
+    """The ``parts - 1`` values that divide the rows most evenly, as far as ties allow.
+
+    A stretch that should hold a cut is probed more finely while it has too many rows. Even data
+    take one call of ``count_below``, and a stray value far from the rest one or two more.
+    """
+    targets = [int(rows) * part / parts for part in range(1, parts)]
+    below = {lowest: 0, highest: int(rows)}
+    while True:
+        crowded = [
+            (low, high)
+            for low, high in pairwise(sorted(below))
+            if below[high] - below[low] > max(CUT_TOLERANCE * targets[0], 1)
+            and any(below[low] < target < below[high] for target in targets)
+        ]
+        steps = max(PROBES_PER_STATEMENT // max(len(crowded), 1), 2)
+        spaced = {low + (high - low) * n // steps for low, high in crowded for n in range(steps)}
+        if not (probes := sorted(spaced - below.keys())):
+            return [min(sorted(below), key=lambda v: abs(below[v] - target)) for target in targets]
+        below.update(zip(probes, map(int, count_below(probes))))
+
+
+def range_predicates(column: str, cuts: Sequence[Value]) -> list[str]:
     """Conditions of which every row meets exactly one: nulls and values out of range too."""
-    cuts = sorted({lowest + (highest - lowest) * part // parts for part in range(1, parts)})
-    literals = [
-        f"{{ts '{cut.isoformat(' ')}'}}" if isinstance(cut, datetime) else str(cut) for cut in cuts
-    ]
+    literals = [_literal(cut) for cut in cuts]
     return [
         f"{column} < {literals[0]} OR {column} IS NULL",
         *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(literals)),
@@ -77,5 +132,9 @@ def range_predicates(
     ]
 
 
+def _literal(value: Value) -> str:
+    return f"{{ts '{value.isoformat(' ')}'}}" if isinstance(value, datetime) else str(value)
+
+
 def _quote(spark: SparkSession, url: str, column: str) -> str:
     return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
