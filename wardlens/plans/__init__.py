@@ -4,12 +4,14 @@ Beside most jobs lies a ``.sql`` file of the same name that states the result fo
 options in plain DuckDB SQL, with no thought for scale. The tests hold each job to its statement.
 """
 
+import re
 from importlib.resources import files
 
 
 def plain_sql(job: str) -> str:
-    """The DuckDB statement of what the named job returns."""
+    """The DuckDB statement of what the named job returns. In it, ``{job}`` stands for another."""
     for area in files(__name__).iterdir():
         if area.is_dir() and (statement := area / f"{job}.sql").is_file():
-            return statement.read_text(encoding="utf-8")
+            text = statement.read_text(encoding="utf-8")
+            return re.sub(r"\{([a-z_]+)\}", lambda other: f"({plain_sql(other[1])})", text)
     raise KeyError(f"there is no SQL statement for {job}")

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import finite_or_null
 from wardlens.operators.frames import union_all
 from wardlens.plans.extracts.demographics import patient_age, patient_ethnicity, patient_gender
 from wardlens.plans.extracts.diagnoses import icu_stays_by_diagnosis
@@ -15,29 +16,31 @@ from wardlens.plans.extracts.vital_signs import vital_signs
 from wardlens.plans.records import STAY_IDS
 from wardlens.session import map_concurrently
 from wardlens.sinks.folders import Folder, Location
-from wardlens.sources import ClinicalTables, Source, open_tables
+from wardlens.sources import CLINICAL_TABLES, ClinicalTables, Source, open_tables
 
+# The column that says "how much" in each extract that has one.
+AMOUNTS = {
+    "patient_age": "age_admission",
+    "icu_stays_by_diagnosis": "los",
+    "sepsis_multi_diagnosis": "num_diagnoses",
+    "vital_signs": "valuenum",
+    "ventilation_episodes": "ventilation_hours",
+    "icu_mortality": "mortality_days",
+}
 
-def extract_all(
+
+def core_extracts(
     spark: SparkSession,
-    source: Source,
-    output: Location | None = None,
+    tables: ClinicalTables,
     subject_ids: Iterable[int] | None = None,
     subject_id: int | None = None,
     diagnosis_term: str | None = None,
     required_diagnosis: str | None = None,
     vital_type: str | None = None,
     limit_days: int | None = None,
-) -> DataFrame:
-    """Write the eight core extracts, each to a folder of its name, and report their sizes.
-
-    Each option goes to the extracts that take it. A folder is finished once it holds ``_SUCCESS``;
-    running again keeps those and redoes the rest, but not for another source or other options.
-    """
-    tables = open_tables(spark, source)
-    subject_ids = [] if subject_ids is None else sorted(set(map(int, subject_ids)))
-    # Planning checks all seven tables, so a missing column stops the run before any write.
-    extracts = {
+) -> dict[str, DataFrame]:
+    """The eight core extracts by name, each with those of the options that it takes."""
+    return {
         "patient_age": patient_age(spark, tables, subject_ids),
         "patient_ethnicity": patient_ethnicity(spark, tables, subject_ids),
         "patient_gender": patient_gender(spark, tables, subject_ids),
@@ -49,16 +52,38 @@ def extract_all(
         "ventilation_episodes": ventilation_episodes(spark, tables, subject_id),
         "icu_mortality": icu_mortality(spark, tables, limit_days, subject_id),
     }
+
+
+def extract_all(
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    subject_ids: Iterable[int] | None = None,
+    subject_id: int | None = None,
+    diagnosis_term: str | None = None,
+    required_diagnosis: str | None = None,
+    vital_type: str | None = None,
+    limit_days: int | None = None,
+) -> DataFrame:
+    """Write the eight core extracts, each to a folder of its name, and report their sizes.
+
+    Each option goes to the extracts that take it. A folder is finished once it holds ``_SUCCESS``;
+    running again keeps those and redoes the rest, but not for another source or other options.
+    """
+    tables = open_tables(spark, source)
+    options = {
+        "subject_ids": [] if subject_ids is None else sorted(set(map(int, subject_ids))),
+        "subject_id": subject_id,
+        "diagnosis_term": diagnosis_term,
+        "required_diagnosis": required_diagnosis,
+        "vital_type": vital_type,
+        "limit_days": limit_days,
+    }
+    # Opening a table checks all its declared columns, so a missing one stops the run here.
+    map_concurrently(spark, lambda table: tables[table], CLINICAL_TABLES)
+    extracts = core_extracts(spark, tables, **options)
     folder = Folder.for_output(spark, output, "extracts")
-    folder.claim(
-        source=tables.origin,
-        subject_ids=subject_ids,
-        subject_id=subject_id,
-        diagnosis_term=diagnosis_term,
-        required_diagnosis=required_diagnosis,
-        vital_type=vital_type,
-        limit_days=limit_days,
-    )
+    folder.claim(source=tables.origin, **options)
 
     def deliver(name: str) -> DataFrame:
         return folder.write_once(name, extracts[name]).select(
@@ -70,6 +95,25 @@ def extract_all(
     return union_all(map_concurrently(spark, deliver, extracts))
 
 
+def extracts_by_patient(spark: SparkSession, source: Source) -> DataFrame:
+    """Each patient's number of rows and largest finite amount in each of the eight core extracts.
+
+    This shows what a new source or column mapping yields, and needs only the columns that the
+    extracts read.
+    """
+    amounts = union_all(
+        extract.select(
+            F.lit(name).alias("extract_name"),
+            "subject_id",
+            F.expr(AMOUNTS.get(name, "NULL")).cast("double").alias("amount"),
+        )
+        for name, extract in core_extracts(spark, open_tables(spark, source)).items()
+    )
+    return amounts.groupBy("extract_name", "subject_id").agg(
+        F.count("*").alias("row_count"), F.max(finite_or_null("amount")).alias("largest")
+    )
+
+
 def single_patient_extract(
     spark: SparkSession, source: Source, subject_id: int | None = None
 ) -> DataFrame:

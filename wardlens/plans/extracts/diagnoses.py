@@ -10,6 +10,7 @@ from wardlens.operators.joins import spread_join
 from wardlens.plans.records import (
     DIAGNOSIS,
     STAY_IDS,
+    TITLED_DIAGNOSES,
     join_to_stays,
     listed_diagnoses,
     stay_records,
@@ -36,7 +37,12 @@ def icu_stays_by_diagnosis(
     ``%`` and ``_`` are wildcards, and without a term every titled diagnosis matches.
     ``age_at_admission`` is the plain anchor age; ``patient_age`` gives the age in that year.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).needing(
+        patients="subject_id gender anchor_age dod",
+        admissions="hadm_id",
+        icustays="stay_id subject_id hadm_id first_careunit last_careunit intime outtime los",
+        **TITLED_DIAGNOSES,
+    )
     entries = tables["d_icd_diagnoses"].where(contains_term("long_title", diagnosis_term))
     matching = listed_diagnoses(tables, entries).drop("seq_num")
     stays = stay_records(tables, need_admission=True)

@@ -23,7 +23,12 @@ def icu_mortality_flags(
     Days are whole 24-hour periods up to the midnight that begins the date of death, so a death on
     the day after a morning entry gives 0. They are null for a hospital death without a date.
     """
-    tables = on_stays_of(open_tables(spark, source), subject_id, "admissions")
+    tables = open_tables(spark, source).needing(
+        patients="subject_id dod",
+        admissions="hadm_id hospital_expire_flag",
+        icustays="stay_id subject_id hadm_id intime",
+    )
+    tables = on_stays_of(tables, subject_id, "admissions")
     return stay_records(tables, need_admission=True).select(
         *STAY_IDS,
         "hospital_expire_flag",

@@ -10,6 +10,7 @@ from wardlens.operators.joins import broadcast_if_small
 from wardlens.plans.extracts.diagnoses import icu_admissions
 from wardlens.plans.records import (
     STAY_IDS,
+    TITLED_DIAGNOSES,
     admissions_with,
     join_to_stays,
     listed_diagnoses,
@@ -39,7 +40,8 @@ def sepsis_multi_diagnosis(
     cover only the diagnoses that do, unless ``keep_all_diagnoses`` is set. The three lists are
     sorted sets, each on its own: their positions do not correspond.
     """
-    tables = on_stays_of(open_tables(spark, source), subject_id, "diagnoses_icd")
+    tables = open_tables(spark, source).needing(icustays=" ".join(STAY_IDS), **TITLED_DIAGNOSES)
+    tables = on_stays_of(tables, subject_id, "diagnoses_icd")
     lists = _diagnosis_lists(tables, required_diagnosis, keep_all_diagnoses)
     num_diagnoses = F.size("icd_codes").cast("long").alias("num_diagnoses")
     cohort = join_to_stays(tables, tables["icustays"], lists, "hadm_id").select(

@@ -1,12 +1,16 @@
-"""A caller's own SQL over the clinical tables, for questions that no job answers."""
+"""A caller's own SQL over the tables of a source, for questions that no job answers."""
 
+import re
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.functions.terms import like_pattern
 from wardlens.operators.joins import broadcast_if_small
-from wardlens.sources import CLINICAL_TABLES, Source, open_tables
+from wardlens.sources import SCHEMAS, Source, SourceError, open_tables
+from wardlens.sources.schemas import with_declared_types
 
 DICTIONARIES = ("d_icd_diagnoses", "d_items")
 
@@ -37,17 +41,35 @@ CHARTING_BY_OUTCOME = """
 def run_sql(
     spark: SparkSession, source: Source, statement: str, values: Mapping | Sequence | None = None
 ) -> DataFrame:
-    """The result of a Spark SQL statement that reads the seven clinical tables by name.
+    """The result of a Spark SQL statement that reads any of the source's tables by name.
 
-    ``values`` fill ``:name`` or ``?`` markers and are never read as SQL. The tables are offered as
-    temporary views, which replace any of the same names in the session.
+    ``values`` fill ``:name`` or ``?`` markers and are never read as SQL. The source needs only the
+    tables and columns that the statement reads, declared or not. They are temporary views while the
+    statement is analysed, and displace any of the same names in the session.
     """
-    tables = open_tables(spark, source)
-    for table in CLINICAL_TABLES:
-        rows = broadcast_if_small(tables[table]) if table in DICTIONARIES else tables[table]
-        rows.createOrReplaceTempView(table)
+    tables, offered = open_tables(spark, source), set()
     arguments = dict(values) if isinstance(values, Mapping) else list(values or ())
-    return spark.sql(statement, args=arguments)
+
+    def offer(table: str) -> None:
+        rows = with_declared_types(table, tables.as_stored(table))
+        (broadcast_if_small(rows) if table in DICTIONARIES else rows).createOrReplaceTempView(table)
+        views.callback(spark.catalog.dropTempView, table)
+        offered.add(table)
+
+    # Spark asks for each table that it cannot find, but not for one that the session shadows.
+    familiar = {*SCHEMAS, *(row.tableName for row in spark.sql("SHOW TABLES").collect())}
+    with ExitStack() as views:
+        for table in familiar.intersection(re.findall(r"\w+", f"{statement} {arguments}".lower())):
+            with suppress(SourceError):
+                offer(table)
+        while True:
+            try:
+                return spark.sql(statement, args=arguments)
+            except AnalysisException as error:
+                name = (error.getMessageParameters() or {}).get("relationName", "").strip("`").lower()
+                if not name.isidentifier() or name in offered:
+                    raise
+            offer(name)
 
 
 def charting_by_outcome(spark: SparkSession, source: Source, term: str = "failure") -> DataFrame:

@@ -30,7 +30,10 @@ def ventilation_events(
     spark: SparkSession, source: Source, subject_id: int | None = None
 ) -> DataFrame:
     """The chart rows that count as ventilation: those whose item's label starts with 'vent'."""
-    events = chart_rows(open_tables(spark, source), is_ventilation())
+    tables = open_tables(spark, source).needing(
+        chartevents="subject_id hadm_id stay_id charttime itemid", d_items="itemid label"
+    )
+    events = chart_rows(tables, is_ventilation())
     return of_subject(events, subject_id).select(*STAY_IDS, "charttime")
 
 

@@ -22,7 +22,11 @@ def vital_signs(
     ``vital_type`` is a term that the item's label must contain. Nothing is cleaned: repeats, nulls
     and odd values remain, and ``vital_signs_cleaned`` is the job that deals with them.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).needing(
+        chartevents="subject_id hadm_id stay_id charttime itemid valuenum valueuom",
+        d_items="itemid label category",
+        icustays="stay_id",
+    )
     charted = of_subject(chart_rows(tables, is_vital_type(vital_type)), subject_id)
     flagged = flag_known(charted, tables["icustays"], "stay_id", "known", MOMENT)
     signs = with_vital_type(tables, flagged.where("known")).select(
