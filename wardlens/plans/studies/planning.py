@@ -1,107 +1,108 @@
 """Figures that tell a study, before it starts, what data it can expect."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.clinical import has_died, is_vital_sign
+from wardlens.functions.clinical import days_to_death, has_died, is_vital_sign
 from wardlens.functions.sketches import distinct_sketch, intersection_estimate, union_estimate
-from wardlens.operators.frames import materialize
+from wardlens.operators.frames import materialize, union_all
 from wardlens.operators.joins import broadcast_if_small
 from wardlens.plans.extracts.vital_signs import is_vital_type
-from wardlens.plans.records import chart_rows, join_to_stays, listed_diagnoses, stay_records
+from wardlens.plans.records import DIAGNOSIS, chart_rows, join_to_stays
 from wardlens.plans.studies.requests import (
-    diagnoses_by_study,
-    read_studies,
-    studies_where,
-    with_covering_studies,
+    covering_studies,
+    lists_by_patient,
+    tag_entries,
+    with_searching_studies,
 )
 from wardlens.sources import ClinicalTables, Source, open_tables
 
+SKETCHES_PER_BLOCK = 64
+
 
 def study_feasibility(spark: SparkSession, source: Source) -> DataFrame:
     """How many stays, patients, deaths and vital-sign rows each study's arguments would yield.
 
     A study's stays are those of its patients whose admission matches its diagnosis term. Deaths are
-    counted within its ``limit_days``, or at any time if it has none.
+    counted within its ``limit_days``, or at any time if it has none. All large joins come before a
+    stay is repeated for its studies.
     """
     tables = open_tables(spark, source)
-    studies = read_studies(tables)
-    # read_studies has checked the number of studies, which bounds what is broadcast below.
-    limits = tables["studies"].select("study_id", "limit_days")
-    patients = tables["icustays"].select("subject_id").distinct()
-    stays = stay_records(tables, need_admission=True)
-    for tags, key in [
-        (with_covering_studies(tables, studies, patients), "subject_id"),
-        (_admissions_by_study(tables, studies), "hadm_id"),
-    ]:
-        stays = join_to_stays(tables, stays, tags, key)
+    matching = _searched(tables).groupBy("hadm_id").agg(F.collect_set("study_id").alias("found_by"))
+    admissions = tables["admissions"].drop("subject_id").join(matching, "hadm_id")
+    patients = tables["patients"].join(lists_by_patient(tables), "subject_id", "full")
+    stays = tables["icustays"].join(_vital_rows_by_item(tables), "stay_id", "left")
+    stays = join_to_stays(tables, stays, admissions, "hadm_id")
     chosen = (
-        stays.withColumn("study_id", F.explode(F.array_intersect("study_ids", "covered_by")))
-        .join(F.broadcast(limits), "study_id")
-        .join(_vital_rows_by_study(tables, studies), ["study_id", "stay_id"], "left")
+        join_to_stays(tables, stays, patients, "subject_id", "left")
+        .withColumn("covered_by", covering_studies(tables))
+        .withColumn("study_id", F.explode(F.array_intersect("found_by", "covered_by")))
+        .join(broadcast_if_small(_studies_with_items(tables)), "study_id")
     )
     limit = F.col("limit_days")
-    died = F.when(limit.isNull(), has_died()).otherwise(F.col("mortality_days") <= limit)
+    died = F.when(limit.isNull(), has_died()).otherwise(days_to_death() <= limit)
+    vital_rows = F.aggregate(
+        "items",
+        F.lit(0).cast("long"),
+        lambda total, item: total + F.zeroifnull(F.try_element_at("rows_by_item", item)),
+    )
     figures = chosen.groupBy("study_id").agg(
         F.count("*").alias("stays"),
         F.count_distinct("subject_id").alias("patients"),
         F.count_if(died).alias("deaths"),
-        F.sum("vital_rows").alias("vital_rows"),
+        F.sum(vital_rows).alias("vital_rows"),
     )
-    return limits.select("study_id").join(figures, "study_id", "left").fillna(0)
+    return tables["studies"].select("study_id").join(figures, "study_id", "left").fillna(0)
 
 
 def approx_cohort_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Estimates of how many patients the diagnosis cohorts of every two studies share.
 
-    Each cohort is reduced to one theta sketch of fixed size, and only sketches are compared. Their
-    number, and so the broadcast, is bounded by ``read_studies``.
+    Each cohort is reduced to one theta sketch of fixed size, and only sketches are compared. They
+    meet block by block, so none is broadcast and no task holds more than two blocks.
     """
     tables = open_tables(spark, source)
-    studies = read_studies(tables)
     members = (
         tables["admissions"]
-        .join(_admissions_by_study(tables, studies), "hadm_id")
-        .select(F.explode("study_ids").alias("study_id"), "subject_id")
+        .join(_searched(tables).select("hadm_id", "study_id").distinct(), "hadm_id")
+        .select("study_id", "subject_id")
         .unionByName(tables["studies"].select("study_id"), allowMissingColumns=True)
     )
     sketches = materialize(members.groupBy("study_id").agg(distinct_sketch("subject_id")))
+    blocks = 1 + sketches.count() // SKETCHES_PER_BLOCK
 
-    later_studies = studies_where(studies, lambda study: F.col("study_a") < study.study_id)
-    return (
-        sketches.toDF("study_a", "a")
-        .withColumn("study_b", F.explode(later_studies))
-        .join(F.broadcast(sketches.toDF("study_b", "b")), "study_b")
-        .select(
-            "study_a",
-            "study_b",
-            F.theta_sketch_estimate("a").alias("patients_a"),
-            F.theta_sketch_estimate("b").alias("patients_b"),
-            union_estimate("a", "b").alias("patients_either"),
-            intersection_estimate("a", "b").alias("patients_both"),
+    def side(own: str, other: str) -> DataFrame:
+        return sketches.toDF(f"study_{own}", own).select(
+            "*",
+            F.pmod(F.hash(f"study_{own}"), F.lit(blocks)).alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(f"block_{other}"),
         )
+
+    pairs = side("a", "b").join(side("b", "a").hint("merge"), ["block_a", "block_b"])
+    return pairs.where("study_a < study_b").select(
+        "study_a",
+        "study_b",
+        F.theta_sketch_estimate("a").alias("patients_a"),
+        F.theta_sketch_estimate("b").alias("patients_b"),
+        union_estimate("a", "b").alias("patients_either"),
+        intersection_estimate("a", "b").alias("patients_both"),
     )
 
 
-def _admissions_by_study(tables: ClinicalTables, studies: list[Row]) -> DataFrame:
-    """Per admission, the ``study_ids`` whose term one of its diagnoses matches."""
-    return (
-        listed_diagnoses(tables, diagnoses_by_study(tables, studies))
-        .select("hadm_id", F.explode("study_ids").alias("study_id"))
-        .groupBy("hadm_id")
-        .agg(F.collect_set("study_id").alias("study_ids"))
-    )
+def _searched(tables: ClinicalTables) -> DataFrame:
+    return with_searching_studies(tables, tables["diagnoses_icd"].select("hadm_id", *DIAGNOSIS))
 
 
-def _vital_rows_by_study(tables: ClinicalTables, studies: list[Row]) -> DataFrame:
-    """Per study and stay, the number of chart rows of the vital signs that the study asked for."""
-    asking = studies_where(studies, lambda study: is_vital_type(study.vital_type))
-    items = tables["d_items"].select("itemid", F.explode(asking).alias("study_id"))
-    return (
-        chart_rows(tables, is_vital_sign())
-        .groupBy("stay_id", "itemid")
-        .count()
-        .join(broadcast_if_small(items), "itemid")
-        .groupBy("study_id", "stay_id")
-        .agg(F.sum("count").alias("vital_rows"))
-    )
+def _studies_with_items(tables: ClinicalTables) -> DataFrame:
+    """Each study's ``limit_days`` and the vital-sign ``items`` that it asks for, if any."""
+    studies = tables["studies"]
+    parts = tag_entries(tables["d_items"], studies.select("study_id", "vital_type"), is_vital_type)
+    items = union_all(parts).groupBy("study_id").agg(F.collect_list("itemid").alias("items"))
+    return studies.select("study_id", "limit_days").join(items, "study_id", "left")
+
+
+def _vital_rows_by_item(tables: ClinicalTables) -> DataFrame:
+    """Per stay, a map from each vital-sign item to its number of chart rows."""
+    counts = chart_rows(tables, is_vital_sign()).groupBy("stay_id", "itemid").count()
+    rows_by_item = F.map_from_entries(F.collect_list(F.struct("itemid", "count")))
+    return counts.groupBy("stay_id").agg(rows_by_item.alias("rows_by_item"))

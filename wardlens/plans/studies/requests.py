@@ -1,50 +1,74 @@
 """The research requests, turned into tags on dictionary entries and on patients.
 
-A request is a handful of job settings, so all of them are read up front and compiled into
-expressions. Each entry or patient then carries an array of the studies that want it, and the large
-tables are read once however many studies there are.
+Search terms are matched against the dictionaries, which do not grow, and the resulting tags are
+joined to the large tables. Those are thus read once, however many studies there are.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.terms import contains_term
+from wardlens.operators.frames import materialize, union_all
+from wardlens.operators.joins import (
+    MAX_DICTIONARY_BYTES,
+    broadcast_if_small,
+    estimated_bytes,
+    spread_join,
+)
+from wardlens.plans.records import DIAGNOSIS
 from wardlens.sources import ClinicalTables
 
-MAX_STUDIES = 1_000
+STUDIES_PER_EXPRESSION = 250
 
 
-def read_studies(tables: ClinicalTables) -> list[Row]:
-    studies = tables["studies"].take(MAX_STUDIES + 1)
-    if len(studies) > MAX_STUDIES:
-        raise ValueError(f"one run serves at most {MAX_STUDIES} studies; pass them in portions")
-    return sorted(studies, key=lambda study: study.study_id)
+def tag_entries(
+    entries: DataFrame, terms: DataFrame, test: Callable[[str | None], Column]
+) -> list[DataFrame]:
+    """The entries once per ``study_id`` whose term they pass, in parts that make up the whole.
 
+    ``terms`` has a study's id and its term. Spark compiles only a constant pattern once, so the
+    studies are taken a portion at a time, and each portion's terms become one expression.
+    """
+    studies, parts = terms.toLocalIterator(), []
+    while (portion := list(islice(studies, STUDIES_PER_EXPRESSION))) or not parts:
+        asking = defaultdict(list)
+        for study_id, term in portion:
+            asking[term].append(study_id)
+        matches = F.array(*(F.when(test(term), F.lit(ids)) for term, ids in asking.items()))
+        study_ids = F.flatten(F.array_compact(matches.cast("array<array<long>>")))
+        tagged = entries.withColumn("study_id", F.explode(study_ids))
+        parts.append(materialize(tagged) if parts else tagged)
+    return parts
 
-def studies_where(studies: Sequence[Row], test: Callable[[Row], Column]) -> Column:
-    """The ids of the studies whose test the current row passes."""
-    ids = F.array(*(F.when(test(study), study.study_id) for study in studies))
-    return F.array_compact(ids.cast("array<long>"))
 
-
-def diagnoses_by_study(tables: ClinicalTables, studies: Sequence[Row]) -> DataFrame:
-    """The titled dictionary entries, each with the studies that search for it as ``study_ids``."""
+def with_searching_studies(tables: ClinicalTables, coded: DataFrame) -> DataFrame:
+    """Coded diagnoses, once for each ``study_id`` whose term their title contains."""
     titled = tables["d_icd_diagnoses"].dropna(subset="long_title")
-    matching = studies_where(studies, lambda s: contains_term("long_title", s.diagnosis_term))
-    return titled.withColumn("study_ids", matching)
-
-
-def with_covering_studies(
-    tables: ClinicalTables, studies: Sequence[Row], patients: DataFrame
-) -> DataFrame:
-    """Add ``covered_by`` to one row per patient: the studies that list them, or list nobody."""
-    ids = [study.study_id for study in studies]
-    listed = tables["study_subjects"].where(F.col("study_id").isin(ids)).dropna()
-    with_lists = {row.study_id for row in listed.select("study_id").distinct().collect()}
-    open_to_all = F.lit([id_ for id_ in ids if id_ not in with_lists]).cast("array<long>")
-
-    lists = listed.groupBy("subject_id").agg(F.collect_set("study_id").alias("covered_by"))
-    covering = F.coalesce(F.concat("covered_by", open_to_all), open_to_all)
-    return patients.join(lists, "subject_id", "left").withColumn("covered_by", covering)
+    terms = tables["studies"].select("study_id", "diagnosis_term")
+    parts = tag_entries(titled, terms, lambda term: contains_term("long_title", term))
+    tags = union_all(parts).drop("long_title")
+    if len(parts) * STUDIES_PER_EXPRESSION * estimated_bytes(titled) <= MAX_DICTIONARY_BYTES:
+        return coded.join(F.broadcast(tags), DIAGNOSIS)
+    return spread_join(coded, tags.hint("merge"), DIAGNOSIS)
+
+
+def lists_by_patient(tables: ClinicalTables) -> DataFrame:
+    """Each listed ``subject_id`` with the studies that it is ``listed_by``."""
+    return _listed(tables).groupBy("subject_id").agg(F.collect_set("study_id").alias("listed_by"))
+
+
+def covering_studies(tables: ClinicalTables) -> Column:
+    """The studies in a patient's ``listed_by``, which may be null, and those that list nobody."""
+    with_lists = _listed(tables).select("study_id").distinct()
+    without = tables["studies"].join(with_lists, "study_id", "left_anti")
+    own = F.coalesce("listed_by", F.array().cast("array<long>"))
+    return F.concat(own, without.agg(F.collect_list("study_id")).scalar())
+
+
+def _listed(tables: ClinicalTables) -> DataFrame:
+    known = broadcast_if_small(tables["studies"].select("study_id"))
+    return tables["study_subjects"].dropna().join(known, "study_id", "left_semi")

@@ -4,9 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import age_at_admission
-from wardlens.operators.joins import broadcast_if_small, spread_join
-from wardlens.plans.records import DIAGNOSIS, STAY_IDS, join_to_admissions, join_to_stays
-from wardlens.plans.studies.requests import diagnoses_by_study, read_studies, with_covering_studies
+from wardlens.operators.joins import spread_join
+from wardlens.plans.records import (
+    DIAGNOSIS,
+    STAY_IDS,
+    join_to_admissions,
+    join_to_stays,
+    with_titles,
+)
+from wardlens.plans.studies.requests import (
+    covering_studies,
+    lists_by_patient,
+    with_searching_studies,
+)
 from wardlens.sources import Source, open_tables
 
 
@@ -16,8 +26,9 @@ def study_demographics(spark: SparkSession, source: Source) -> DataFrame:
     A study that lists nobody covers everyone; one that lists only unknown ids covers nobody.
     """
     tables = open_tables(spark, source)
-    patients = with_covering_studies(tables, read_studies(tables), tables["patients"])
-    return join_to_admissions(tables, tables["admissions"], patients).select(
+    patients = tables["patients"].join(lists_by_patient(tables), "subject_id", "left")
+    admissions = join_to_admissions(tables, tables["admissions"], patients)
+    return admissions.withColumn("covered_by", covering_studies(tables)).select(
         F.explode("covered_by").alias("study_id"),
         "subject_id",
         "hadm_id",
@@ -31,11 +42,10 @@ def study_demographics(spark: SparkSession, source: Source) -> DataFrame:
 def study_diagnosis_search(spark: SparkSession, source: Source) -> DataFrame:
     """The ICU stays and diagnosis rows that match each study's term, whatever its list."""
     tables = open_tables(spark, source)
-    entries = diagnoses_by_study(tables, read_studies(tables))
     stays = join_to_stays(tables, tables["icustays"], tables["admissions"], "hadm_id", "left_semi")
     coded = spread_join(tables["diagnoses_icd"].drop("seq_num"), stays.select(STAY_IDS), "hadm_id")
-    return coded.join(broadcast_if_small(entries), DIAGNOSIS).select(
-        F.explode("study_ids").alias("study_id"),
+    return with_titles(tables, with_searching_studies(tables, coded)).select(
+        "study_id",
         "subject_id",
         "hadm_id",
         F.col("stay_id").alias("icustay_id"),
