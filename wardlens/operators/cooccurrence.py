@@ -23,6 +23,32 @@ WIDE_GROUP = 500
 MAX_SET_ASIDE = 4
 
 
+def count_together(
+    sets: DataFrame, group: str, items: str, min_groups: int = 1, wide: int = WIDE_GROUP
+) -> DataFrame:
+    """One row per ``low`` and ``high`` item that ``min_groups`` hold, with their number.
+
+    ``sets`` has one row per group, with a sorted array of distinct items, and is read twice. Plain
+    counts need no matrix: built-in functions add the pairs up as they are generated.
+    """
+    set_aside = widest_rows(sets, group, items, wide, min(max(min_groups - 1, 0), MAX_SET_ASIDE))
+    pairs = (
+        sets.where(~F.col(group).isin(set_aside))
+        .select(items, F.posexplode(items).alias("at", "low"))
+        .select("low", F.explode(F.slice(items, F.col("at") + 2, F.size(items))).alias("high"))
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("groups"))
+    )
+    for group_id in set_aside:
+        held = sets.where(F.col(group) == group_id).select(F.explode(items), F.lit(1))
+        pairs = (
+            pairs.join(held.toDF("low", "has_low"), "low", "left")
+            .join(held.toDF("high", "has_high"), "high", "left")
+            .selectExpr("low", "high", "groups + zeroifnull(has_low * has_high) AS groups")
+        )
+    return pairs.where(F.col("groups") >= min_groups)
+
+
 def count_followers(
     members: DataFrame,
     group: str,

@@ -1,155 +1,96 @@
-"""The most similar sets of every set, by Jaccard similarity, without comparing all that overlap.
+"""The most similar sets of every set, by Jaccard similarity, in a fixed amount of work per set.
 
-Among the sets that contain a given subset, the smallest are the best partners for whoever shares
-just that subset with them. So a few *leaders* stand in for all holders of a subset, however many
-there are: any set's true best partners lead the very subset that they share with it. The search
-visits shared subsets of one item, two items and so on, and extends only those with more holders
-than leaders. Run to its end it is exact; the last levels usually change next to nothing.
+Each of several hash functions puts a set's items in an order, and the sets are sorted by their first
+few. Two sets begin alike with a probability equal to their similarity, and the more they share, the
+closer they land. Every set is compared exactly with those around it in each of these orders.
 
-A huge set has too many subsets, so the few widest are instead compared with all sets directly.
+Where few sets begin alike, all of them meet. Where many do, the following items decide who meets, so
+a common item or a mass of equal sets makes no task larger, and a wide set costs only its own length.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.frames import materialize, union_all, widest_rows
+from wardlens.operators.frames import materialize
 from wardlens.operators.joins import spread_join
 
-WIDE_SET = 100
-MAX_WIDE_SETS = 8
-YARDSTICK_SETS = 128
+LEADING_ITEMS = 4
 
 
-def nearest_sets(
-    sets: DataFrame, k: int, min_quality: float | None = None, wide: int = WIDE_SET
-) -> DataFrame:
+def nearest_sets(sets: DataFrame, k: int, orders: int = 32, reach: int = 64) -> DataFrame:
     """Up to ``k`` partners per set: ``id``, ``place``, ``partner`` and their exact ``similarity``.
 
-    ``sets`` has a unique ``id``, an ``owner`` and an array of distinct ``items``. Partners have
-    another owner and share an item, and every set that has any gets some.
-
-    With ``min_quality``, the search measures itself against the true best partners of a random
-    handful of sets, and ends once it has found that share of their summed similarity.
-    """
-    sets = materialize(sets.withColumn("size", F.size("items")))
-    wide_ids = widest_rows(sets, "id", "items", wide, MAX_WIDE_SETS)
-    members = sets.select("id", "owner", "size", F.explode("items").alias("item"))
-    holders = members.where(~F.col("id").isin(wide_ids)).withColumn("stem", F.lit(0))
-    direct = _compare_directly(members, wide_ids)
-    known = [direct, direct.toDF("partner", "id", "similarity")]
-    yardstick = None
-    while True:
-        met = materialize(_meet_leaders(holders, k))
-        best = materialize(_top(union_all([_compare(met, sets), *known]), k))
-        crowded = met.where("crowded")
-        if crowded.isEmpty():
-            break
-        if min_quality is not None:
-            yardstick = yardstick or _Yardstick(members, best, k)
-            if yardstick.quality(best) >= min_quality:
-                break
-        known, holders = [best.drop("place")], _extend(crowded)
-    return best.select("id", "place", "partner", "similarity")
-
-
-class _Yardstick:
-    """The true best partners of a few sets, drawn by hash from those that have partners."""
-
-    def __init__(self, members: DataFrame, best: DataFrame, k: int):
-        drawn = best.where("place = 1").orderBy(F.xxhash64("id"), "id").take(YARDSTICK_SETS)
-        self._ids = [row["id"] for row in drawn]
-        self._attainable = self._total(_top(_compare_directly(members, self._ids), k))
-
-    def quality(self, best: DataFrame) -> float:
-        return self._total(best) / self._attainable
-
-    def _total(self, best: DataFrame) -> float:
-        """Summed as decimals, so that all runs come to the same decision."""
-        drawn = best.where(F.col("id").isin(self._ids))
-        return float(drawn.agg(F.sum(F.col("similarity").cast("decimal(18,12)"))).first()[0])
-
-
-def _meet_leaders(holders: DataFrame, k: int) -> DataFrame:
-    """Add the other owners' leaders of each held subset, which is a ``stem`` and one more item."""
-    keyed = holders.withColumn("subset", F.xxhash64("stem", "item"))
-    others = F.filter("leaders", lambda leader: leader["owner"] != F.col("owner"))["id"]
-    # A subset that is not extended is the last chance to meet, so there everyone meets.
-    partners = F.when(F.col("crowded"), F.slice(others, 1, k)).otherwise(others)
-    met = spread_join(keyed, _leaders(keyed, k), "subset", origin=keyed.select("subset", "id"))
-    return met.select(*holders.columns, "crowded", partners.alias("partners"))
-
-
-def _leaders(holders: DataFrame, k: int) -> DataFrame:
-    """Per subset with several owners, enough of its smallest holders to give any owner k others.
-
-    Spark applies both rank limits before the shuffle, so a subset held by all sets is no burden.
+    ``sets`` has a unique long ``id``, a long ``owner`` and an array of distinct long ``items``.
+    Partners have another owner and share an item. A better one is missed only if, in each of the
+    ``orders``, it lies more than ``reach`` places away or in another partition.
     """
-    per_owner, in_all = k + 1, 2 * k + 1
-    of_owner = F.row_number().over(Window.partitionBy("subset", "owner").orderBy("size", "id"))
-    of_all = F.row_number().over(Window.partitionBy("subset").orderBy("size", "id"))
-    return (
-        holders.withColumn("owner_rank", of_owner)
-        .where(F.col("owner_rank") <= per_owner)
-        .withColumn("rank", of_all)
-        .where(F.col("rank") <= in_all)
-        .groupBy("subset")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("rank", "id", "owner"))).alias("leaders"),
-            ((F.max("rank") == in_all) | (F.max("owner_rank") == per_owner)).alias("crowded"),
-            (F.min("owner") != F.max("owner")).alias("shared"),
-        )
-        .where("shared")
-        .drop("shared")
-    )
-
-
-def _compare(met: DataFrame, sets: DataFrame) -> DataFrame:
-    """The similarity of every set to the leaders that it met."""
-    shared = F.size(F.array_intersect("items", "partner_items"))
-    return (
-        met.select("id", F.explode("partners").alias("partner"))
-        .distinct()
-        .join(_as_partners(sets), "partner")
-        .join(sets, "id")
-        .withColumn("shared", shared)
-        .select("id", "partner", _jaccard())
-    )
-
-
-def _compare_directly(members: DataFrame, few_ids: list) -> DataFrame:
-    """The similarity of a few sets to every set that they share an item with."""
+    ordered = sets.select("id", "owner", F.sort_array("items").alias("items"))
+    kinds = materialize(ordered.withColumn("kind", F.xxhash64("owner", "items")))
+    # An owner's equal sets have the same partners, and only the first k can be anyone's.
+    copy_no = F.row_number().over(Window.partitionBy("kind").orderBy("id"))
+    searched = kinds.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)
+    pairs = _compare_neighbours(_in_every_order(searched, orders), k, reach)
+
+    best_first = Window.partitionBy("kind").orderBy(F.desc("similarity"), "partner")
+    best = pairs.withColumn("place", F.dense_rank().over(best_first)).where(F.col("place") <= k)
+    found = spread_join(kinds.select("kind", "id"), best.distinct(), "kind")
+    return found.select("id", "place", "partner", "similarity")
+
+
+def _in_every_order(sets: DataFrame, orders: int) -> DataFrame:
+    hashes = F.transform("items", lambda item: F.xxhash64("order_no", item))
+    leading = {f"item_{n}": F.get("hashes", n) for n in range(LEADING_ITEMS)}
     return (
-        F.broadcast(members.where(F.col("id").isin(few_ids)))
-        .join(_as_partners(members), "item")
-        .where("owner != partner_owner")
-        .groupBy("id", "size", "partner", "partner_size")
-        .agg(F.count("*").alias("shared"))
-        .select("id", "partner", _jaccard())
+        sets.withColumn("order_no", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+        .withColumn("hashes", F.sort_array(hashes))
+        .withColumns({**leading, "rest": F.xxhash64("hashes")})
+        .orderBy(*leading, "rest", F.xxhash64("order_no", "id"))
+        .select("kind", "id", "owner", "items")
     )
 
 
-def _as_partners(sets: DataFrame) -> DataFrame:
-    prefixed = {column: f"partner_{column}" for column in ("owner", "size", "items")}
-    return sets.withColumnsRenamed({"id": "partner", **prefixed})
-
-
-def _jaccard() -> Column:
-    return F.expr("shared / (size + partner_size - shared) AS similarity")
-
-
-def _top(pairs: DataFrame, k: int) -> DataFrame:
-    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "partner")
-    ranked = pairs.withColumn("place", F.dense_rank().over(best_first))
-    return ranked.where(F.col("place") <= k).distinct()
+def _compare_neighbours(sets: DataFrame, k: int, reach: int) -> DataFrame:
+    """Each set's best partners within its own block of ``reach`` rows and the two beside it.
 
+    The steps are nested so that they travel with the task, and executors need no installation.
+    """
 
-def _extend(crowded: DataFrame) -> DataFrame:
-    """Grow each crowded subset by the later items that also make a crowded subset of its stem."""
-    later_siblings = F.slice("siblings", F.col("at") + 2, F.size("siblings"))
-    return (
-        crowded.groupBy("id", "owner", "size", "stem")
-        .agg(F.sort_array(F.collect_list("item")).alias("siblings"))
-        .select("*", F.posexplode("siblings").alias("at", "item"))
-        .withColumn("stem", F.xxhash64("stem", "item"))
-        .select("id", "owner", "size", "stem", F.explode(later_siblings).alias("item"))
-    )
+    def blocks(batches):
+        rest = []
+        for batch in batches:
+            rows = pa.concat_batches([*rest, batch])
+            whole = len(rows) - len(rows) % reach
+            yield from (rows[start : start + reach] for start in range(0, whole, reach))
+            rest = [rows[whole:]] if whole < len(rows) else []
+        yield from rest
+
+    def best_partners(rows, own):
+        kinds, ids, owners = (rows[name].to_numpy() for name in ("kind", "id", "owner"))
+        sizes = rows["items"].value_lengths().to_numpy()
+        items, columns = np.unique(rows["items"].flatten().to_numpy(), return_inverse=True)
+        holds = np.zeros((len(rows), len(items)), np.float32)
+        holds[np.repeat(np.arange(len(rows)), sizes), columns] = 1
+        shared = (holds[own] @ holds.T).astype(float) * (owners[own, None] != owners)
+        similarity = shared / np.maximum(sizes[own, None] + sizes - shared, 1)
+        partners, firsts = np.unique(ids, return_index=True)
+        similarity, every_row = similarity[:, firsts], np.arange(len(shared))
+        for _ in range(k):
+            best = similarity.argmax(axis=1)
+            scores = similarity[every_row, best]
+            yield kinds[own][scores > 0], partners[best][scores > 0], scores[scores > 0]
+            similarity[every_row, best] = 0
+
+    def compare(batches):
+        before, current = [], []
+        for after in chain(([block] for block in blocks(batches)), [[]]):
+            if current:
+                start, rows = sum(map(len, before)), pa.concat_batches(before + current + after)
+                found = zip(*best_partners(rows, slice(start, start + len(current[0]))))
+                yield pa.record_batch([*map(np.concatenate, found)], ["kind", "partner", "similarity"])
+            before, current = current, after
+
+    return sets.mapInArrow(compare, "kind long, partner long, similarity double")

@@ -65,12 +65,13 @@ def prior_diagnosis_history(
 
 
 def similar_admissions(
-    spark: SparkSession, source: Source, places: int = 3, min_quality: float | None = 0.97
+    spark: SparkSession, source: Source, places: int = 3, orders: int = 32, reach: int = 64
 ) -> DataFrame:
     """For every ICU admission, those of other patients with the most similar sets of diagnoses.
 
-    Every similarity (shared diagnoses over all in either) is exact. The search for better partners
-    ends once a spot check finds ``min_quality`` of the attainable similarity; None finds the best.
+    Every similarity (shared diagnoses over all in either) is exact. Admissions are sorted in
+    several ``orders`` that bring similar ones together, and compared with all within ``reach``
+    places. The work per admission is thus fixed, and raising either misses fewer partners.
     """
     tables = open_tables(spark, source)
     diagnoses = (
@@ -84,7 +85,7 @@ def similar_admissions(
         .join(diagnoses, "hadm_id")
         .selectExpr("hadm_id AS id", "subject_id AS owner", "items")
     )
-    nearest = nearest_sets(sets, places, min_quality)
+    nearest = nearest_sets(sets, places, orders, reach)
     return nearest.withColumnsRenamed({"id": "hadm_id", "partner": "similar_hadm_id"})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.clinical import diagnosis_name
 from wardlens.functions.times import DAY, MICROSECOND, epoch, whole_periods
 from wardlens.operators.components import label_components
-from wardlens.operators.cooccurrence import count_followers
+from wardlens.operators.cooccurrence import count_followers, count_together
 from wardlens.operators.frames import materialize
 from wardlens.operators.joins import broadcast_if_small
 from wardlens.plans.records import DIAGNOSIS, listed_diagnoses
@@ -15,17 +15,23 @@ from wardlens.sources import ClinicalTables, Source, open_tables
 
 def diagnosis_cooccurrence(spark: SparkSession, source: Source, min_together: int = 3) -> DataFrame:
     """Pairs of diagnoses coded in the same admissions, with their lift over chance."""
-    coded, diagnoses = _numbered_diagnoses(open_tables(spark, source))
-    population = coded.select("hadm_id").distinct().count()
-    pairs = _coded_together(coded, diagnoses, min_together).select(
-        F.col("one.diagnosis").alias("diagnosis_a"),
-        F.col("other.diagnosis").alias("diagnosis_b"),
-        "together",
-        F.col("one.admission_count").alias("count_a"),
-        F.col("other.admission_count").alias("count_b"),
+    tables = open_tables(spark, source)
+    named = tables["d_icd_diagnoses"].withColumn("diagnosis", diagnosis_name())
+    admissions = materialize(
+        listed_diagnoses(tables, named)
+        .groupBy("hadm_id")
+        .agg(F.sort_array(F.collect_set("diagnosis")).alias("diagnoses"))
     )
+    pairs = count_together(admissions, "hadm_id", "diagnoses", min_together)
+    pairs = pairs.toDF("diagnosis_a", "diagnosis_b", "together")
+    counts = admissions.select(F.explode("diagnoses").alias("name")).groupBy("name").count()
     by_chance = F.col("count_a").cast("double") * F.col("count_b")
-    return pairs.withColumn("lift", F.col("together") * float(population) / by_chance)
+    return (
+        pairs.join(counts.toDF("diagnosis_a", "count_a"), "diagnosis_a")
+        .join(counts.toDF("diagnosis_b", "count_b"), "diagnosis_b")
+        .select(*pairs.columns, "count_a", "count_b")
+        .withColumn("lift", F.col("together") * float(admissions.count()) / by_chance)
+    )
 
 
 def diagnosis_sequences(spark: SparkSession, source: Source, min_patients: int = 3) -> DataFrame:
