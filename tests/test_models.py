@@ -20,7 +20,7 @@ from tests.samples import (
 )
 from tests.statements import FIRST_STAYS, SEPSIS_ADMISSIONS
 from wardlens import jobs, open_tables
-from wardlens.models.features import SIGNS
+from wardlens.functions.clinical import SIGNS
 from wardlens.models.imputation import impute_signs
 from wardlens.models.prediction import model_inputs, predict_risk
 from wardlens.session import map_concurrently
@@ -90,6 +90,19 @@ def test_propensities_maximise_the_likelihood(spark, folder):
     )
 
 
+def test_the_balance_is_that_of_the_weighted_patients(spark, folder):
+    weights = jobs.ventilation_propensity_weights(spark, folder).toPandas()
+    patients = sql_result(folder, FIRST_STAYS).to_pandas().merge(weights)
+    groups = [patients[patients.ventilated], patients[~patients.ventilated]]
+    balance = rows_of(jobs.ventilation_weight_balance(spark, folder))
+    assert [term for term, *_ in balance] == ["age_65", "male", "sepsis"]
+    for term, *figures in balance:
+        p, q = (group[term].mean() for group in groups)
+        a, b = ((group[term] * group.weight).sum() / group.weight.sum() for group in groups)
+        s = np.sqrt((p * (1 - p) + q * (1 - q)) / 2)
+        assert figures == pytest.approx([p, q, (p - q) / s, a, b, (a - b) / s])
+
+
 def test_hazard_ratios_maximise_the_partial_likelihood(spark, folder):
     followed = f"FROM ({FIRST_STAYS}) WHERE (death_day < 0) IS NOT TRUE"
     patients = sql_result(folder, followed).to_pandas()
@@ -146,11 +159,11 @@ def test_mortality_risks_beat_the_base_rate_on_held_out_patients(spark, large, t
     error = ((held_out.risk - held_out.died) ** 2).mean()
     assert area > 0.75 and error < ((base_rate - held_out.died) ** 2).mean()
 
-    quality = json.loads((tmp_path / "quality.json").read_text())
+    quality = json.loads((tmp_path / "version-1/quality.json").read_text())
     assert quality["area_under_roc"] == pytest.approx(area, rel=1e-3)
     assert quality["squared_error"] == pytest.approx(error)
-    again = predict_risk(model_inputs(spark, large), tmp_path / "model").select("stay_id", "risk")
-    assert set(zip(scored.stay_id, scored.risk)) <= set(rows_of(again))
+    again = predict_risk(model_inputs(spark, large), tmp_path / "version-1/model")
+    assert set(zip(scored.stay_id, scored.risk)) <= set(rows_of(again.select("stay_id", "risk")))
 
 
 def test_predicted_lengths_beat_the_median_on_held_out_patients(spark, large, tmp_path):
@@ -158,7 +171,7 @@ def test_predicted_lengths_beat_the_median_on_held_out_patients(spark, large, tm
     held_out, median = scored[scored.held_out], scored[~scored.held_out].los.median()
     errors = [(guess - held_out.los).abs().mean() for guess in (held_out.predicted_los, median)]
     assert errors[0] < 0.96 * errors[1]
-    quality = json.loads((tmp_path / "quality.json").read_text())
+    quality = json.loads((tmp_path / "version-1/quality.json").read_text())
     assert [quality["absolute_error"], quality["absolute_error_of_median"]] == pytest.approx(errors)
 
 
@@ -193,6 +206,21 @@ def test_a_single_training_stay_still_gives_usable_scores(spark, cohort):
     assert jobs.length_of_stay_model(spark, source).first().predicted_los == 3
 
 
+@pytest.mark.parametrize(
+    ("job", "prior"), [(jobs.mortality_risk_model, 0.1), (jobs.length_of_stay_model, 3)]
+)
+def test_all_held_out_stays_get_a_prior_and_a_rerun_a_new_version(
+    spark, cohort, tmp_path, job, prior
+):
+    tables = open_tables(spark, cohort)
+    stays = tables["icustays"].withColumns({"subject_id": F.lit(0), "los": F.lit(9.0)})
+    # A made-up remnant of a run that was stopped while it saved its model.
+    (tmp_path / "version-1/model").mkdir(parents=True)
+    scored = rows_of(job(spark, tables.replacing(icustays=stays), tmp_path))
+    assert [row[-1] for row in scored] == pytest.approx([prior] * 6)
+    assert json.loads((tmp_path / "version-2/quality.json").read_text())["stays"] == 6
+
+
 def test_phenotypes_are_a_tight_and_repeatable_clustering(spark, realistic):
     medians = f"""
         FROM (SELECT stay_id,
@@ -325,6 +353,7 @@ def test_every_model_gives_no_rows_for_empty_tables(spark, write_tables):
         jobs.mortality_risk_model,
         jobs.sepsis_phenotypes,
         jobs.similar_admissions,
+        jobs.ventilation_weight_balance,
         jobs.vitals_multiple_imputation,
     ]
     assert set(map_concurrently(spark, lambda job: job(spark, empty).count(), models)) == {0}

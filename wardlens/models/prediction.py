@@ -1,12 +1,16 @@
 """Predicting hospital death and length of stay from the first ICU day.
 
 A fifth of the patients, with all their stays, is held out of training. Each job saves its Spark ML
-model as ``model`` and the held-out figures as ``quality.json`` in a new output folder.
+model as ``model`` and the held-out figures as ``quality.json`` in the folder ``version-N`` of its
+output, where each run takes the next number. The figures are written last, so a version without them
+is that of a stopped run.
 """
 
 import json
 import logging
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,8 +21,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.clinical import SIGNS
 from wardlens.functions.columns import clip, is_finite
-from wardlens.models.features import SIGNS, first_day_features
+from wardlens.models.features import first_day_features
 from wardlens.operators.frames import materialize
 from wardlens.operators.quantiles import exact_quantiles
 from wardlens.sinks.folders import Folder, Location
@@ -35,6 +40,10 @@ DECIMALS = 6
 # The natural logarithm of the longest stay that is ever predicted, about three years.
 MAX_LOG_DAYS = 7.0
 
+# The outcomes that are assumed when every stay is held out: one death in ten, and three days.
+PRIOR_DEATHS = (1, 0, 0, 0, 0, 0, 0, 0, 0, 0)
+PRIOR_LOG_DAYS = (math.log(3),)
+
 NUMERIC_INPUTS = ["model_age", "male", "ventilated", *SIGNS, *(f"{sign}_missing" for sign in SIGNS)]
 
 
@@ -48,9 +57,9 @@ def mortality_risk_model(
     if stays.isEmpty():
         return stays.withColumn("risk", F.lit(None).cast("double")).select(shown)
 
-    folder = Folder.for_output(spark, output, "mortality-risk")
+    folder = _next_version(Folder.for_output(spark, output, "mortality-risk"))
     learner = LogisticRegression(labelCol="died", regParam=REGULARISATION)
-    scored = predict_risk(stays, _fit_and_save(stays, learner, folder)).select(shown)
+    scored = predict_risk(stays, _fit_and_save(stays, learner, PRIOR_DEATHS, folder)).select(shown)
     _report(folder, _risk_quality(scored))
     return scored
 
@@ -69,9 +78,10 @@ def length_of_stay_model(
     if stays.isEmpty():
         return stays.withColumn("predicted_los", F.lit(None).cast("double")).select(shown)
 
-    folder = Folder.for_output(spark, output, "length-of-stay")
+    folder = _next_version(Folder.for_output(spark, output, "length-of-stay"))
     learner = LinearRegression(labelCol="log_los", regParam=REGULARISATION)
-    scored = predict_length_of_stay(stays, _fit_and_save(stays, learner, folder)).select(shown)
+    model = _fit_and_save(stays, learner, PRIOR_LOG_DAYS, folder)
+    scored = predict_length_of_stay(stays, model).select(shown)
     _report(folder, _length_quality(scored))
     return scored
 
@@ -104,10 +114,16 @@ def _prepare(stays: DataFrame, *targets: str) -> DataFrame:
     return materialize(stays.select("stay_id", held_out, *targets, "unit", *NUMERIC_INPUTS))
 
 
-def _fit_and_save(stays: DataFrame, learner: Estimator, folder: Folder) -> str:
+def _next_version(folder: Folder) -> Folder:
+    versions = (folder.child(f"version-{number}") for number in count(1))
+    return next(version for version in versions if not version.exists())
+
+
+def _fit_and_save(stays: DataFrame, learner: Estimator, prior: Sequence, folder: Folder) -> str:
     training = stays.where("NOT held_out")
     if training.isEmpty():
-        raise ValueError("every eligible stay is held out, so there is nothing to learn from")
+        # Inputs that do not vary leave only an intercept to fit, which makes the model a constant.
+        training = stays.limit(1).withColumn(learner.getLabelCol(), F.explode(F.lit(list(prior))))
     stages = [
         StringIndexer(inputCol="unit", outputCol="unit_no", handleInvalid="keep"),
         OneHotEncoder(inputCol="unit_no", outputCol="unit_flags"),
@@ -126,7 +142,7 @@ def _risk_quality(scored: DataFrame) -> dict:
         F.count("*").alias("stays"),
         F.count_if(died == 1).alias("deaths"),
         F.avg((F.col("risk") - died) ** 2).alias("squared_error"),
-        F.avg((base_rate - died) ** 2).alias("squared_error_of_base_rate"),
+        F.avg((died - base_rate) ** 2).alias("squared_error_of_base_rate"),
     ).first()
     roc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="died")
     area = roc.evaluate(held_out) if 0 < figures.deaths < figures.stays else None
@@ -135,11 +151,11 @@ def _risk_quality(scored: DataFrame) -> dict:
 
 def _length_quality(scored: DataFrame) -> dict:
     training, los = scored.where("NOT held_out"), F.col("los")
-    median = exact_quantiles(training, ["held_out"], "los", {"median": 0.5}).first()["median"]
+    _, median = exact_quantiles(training, ["held_out"], "los", {"median": 0.5}).first() or (0, None)
     figures = scored.where("held_out").agg(
         F.count("*").alias("stays"),
         F.avg(F.abs(F.col("predicted_los") - los)).alias("absolute_error"),
-        F.avg(F.abs(median - los)).alias("absolute_error_of_median"),
+        F.avg(F.abs(los - median)).alias("absolute_error_of_median"),
     )
     return figures.first().asDict()
 

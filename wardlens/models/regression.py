@@ -72,6 +72,38 @@ def ventilation_propensity_weights(spark: SparkSession, source: Source) -> DataF
     )
 
 
+def ventilation_weight_balance(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether the propensity weights work: each term's standardised difference, before and after.
+
+    Below 0.1 either way is commonly called balanced. Both differences are in units of the pooled
+    deviation before weighting, and null if that is 0. There are no rows unless both groups occur.
+    """
+    tables = open_tables(spark, source)
+    patients = _patients(tables, with_ventilated(tables, first_stays(tables)))
+    kinds, (ventilated, counts) = _count_kinds(patients, BASE_TERMS, ["ventilated"])
+    names = [
+        f"{figure}_{when}"
+        for when in ("before", "after")
+        for figure in ("ventilated", "unventilated", "difference")
+    ]
+    schema = ", ".join(["term string", *(f"{name} double" for name in names)])
+    if len(set(ventilated)) < 2:
+        return spark.createDataFrame([], schema)
+
+    def group_means(weights: np.ndarray) -> np.ndarray:
+        return np.array([np.average(kinds, 0, weights * (ventilated == side)) for side in (1, 0)])
+
+    intercept, *slopes = fit_logistic(kinds, ventilated, counts)
+    inverse_chances = 1 + np.exp((1 - 2 * ventilated) * (intercept + kinds @ slopes))
+    before, after = group_means(counts), group_means(counts * inverse_chances)
+    deviations = np.sqrt((before * (1 - before)).mean(axis=0))
+    figures = []
+    for treated, others in (before, after):
+        differences = [gap / sd if sd else None for gap, sd in zip(treated - others, deviations)]
+        figures += [treated, others, pa.array(differences, pa.float64())]
+    return spark.createDataFrame(pa.table([BASE_TERMS, *figures], ["term", *names]), schema)
+
+
 def survival_hazard_ratios(
     spark: SparkSession, source: Source, follow_up_days: int = 365
 ) -> DataFrame:

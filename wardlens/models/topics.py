@@ -17,21 +17,17 @@ from wardlens.sources import Source, open_tables
 TOPIC_COLUMNS = "hadm_id long, topic int, weight double, leading_diagnoses array<string>"
 LEADING_DIAGNOSES = 5
 
-# The model holds one number per diagnosis and topic, and every task gets a copy.
-MAX_VOCABULARY = 500_000
-
-MIN_BATCH_SIZE = 2_000
 ADMISSIONS_PER_PARTITION = 1_000
 
 
 def diagnosis_topics(
-    spark: SparkSession, source: Source, topics: int = 10, iterations: int = 30, seed: int = 0
+    spark: SparkSession, source: Source, topics: int = 10, iterations: int = 20, seed: int = 0
 ) -> DataFrame:
     """Learn patterns of diagnoses that occur together, and give each admission its mixture of them.
 
     There is one row per admission and ``topic``. An admission's ``weight`` values add up to 1, and
-    ``leading_diagnoses`` shows what the topic stands for. Learning is online: its batches add up to
-    one pass over a large table, and to many over a small one.
+    ``leading_diagnoses`` shows what the topic stands for. Every iteration is a pass over the
+    whole table, whatever its size.
     """
     admissions = materialize(
         listed_diagnoses(open_tables(spark, source))
@@ -44,8 +40,7 @@ def diagnosis_topics(
 
     vocabulary = _vocabulary(admissions)
     encoded = _encode(admissions, size, vocabulary)
-    batch_share = min(max(MIN_BATCH_SIZE / size, 1 / iterations), 1.0)
-    learner = LDA(k=topics, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0)
+    learner = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0)
     model = learner.setSeed(seed).fit(encoded)
 
     mixture = F.posexplode(vector_to_array("topicDistribution")).alias("at", "weight")
@@ -55,14 +50,13 @@ def diagnosis_topics(
 
 
 def _vocabulary(admissions: DataFrame) -> list[str]:
-    found = admissions.select(F.explode("diagnoses")).distinct().take(MAX_VOCABULARY + 1)
-    if len(found) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} different diagnoses; group the codes first")
+    """The diagnoses in use. The dictionary bounds their number, and with it the model's size."""
+    found = admissions.select(F.explode("diagnoses")).distinct().collect()
     return sorted(name for (name,) in found)
 
 
 def _encode(admissions: DataFrame, size: int, vocabulary: list[str]) -> DataFrame:
-    """Admissions as vectors. Batches are drawn by position, so ids alone decide the order."""
+    """Admissions as vectors. Random draws go by position, so ids alone set the order."""
     most_partitions = int(admissions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(math.ceil(size / ADMISSIONS_PER_PARTITION), most_partitions)
     in_order = admissions.repartition(partitions, "hadm_id").sortWithinPartitions("hadm_id")
