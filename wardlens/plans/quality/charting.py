@@ -92,8 +92,11 @@ def approx_item_reach(spark: SparkSession, source: Source) -> DataFrame:
         distinct_sketch("stay_id").alias("stays"),
     )
     grain = F.when(F.grouping("category") == 1, "all").when(F.grouping("itemid") == 1, "category")
+    # A rollup of no rows has no total, so one row that counts nothing always takes part.
+    nothing = spark.range(1).selectExpr("id AS chart_rows")
     return (
         per_item.join(broadcast_if_small(tables["d_items"].select("itemid", "category")), "itemid")
+        .unionByName(nothing, allowMissingColumns=True)
         .rollup("category", "itemid")
         .agg(
             grain.otherwise("item").alias("grain"),
@@ -101,6 +104,7 @@ def approx_item_reach(spark: SparkSession, source: Source) -> DataFrame:
             merged_estimate("patients").alias("patients"),
             merged_estimate("stays").alias("stays"),
         )
+        .where("chart_rows > 0 OR grain = 'all'")
         .select("grain", "category", "itemid", "chart_rows", "patients", "stays")
     )
 

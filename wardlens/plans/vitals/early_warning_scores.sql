@@ -5,19 +5,19 @@ WITH grid AS (
 means AS (
     SELECT stay_id,
            intime + to_hours((epoch_us(charttime) - epoch_us(intime)) // 3600000000) AS hour_start,
-           avg(valuenum) FILTER (label = 'Breathing Rate') AS breaths,
-           avg(valuenum) FILTER (label = 'Oxygen Saturation') AS oxygen,
-           avg(valuenum) FILTER (label = 'Systolic Pressure') AS pressure,
-           avg(valuenum) FILTER (label = 'Heart Rate') AS pulse
+           avg(valuenum) FILTER (label = 'Breathing Rate' AND valuenum BETWEEN 3 AND 70) AS breaths,
+           avg(valuenum) FILTER (label = 'Oxygen Saturation' AND valuenum BETWEEN 50 AND 100) AS oxygen,
+           avg(valuenum) FILTER (label = 'Systolic Pressure' AND valuenum BETWEEN 40 AND 280) AS pressure,
+           avg(valuenum) FILTER (label = 'Heart Rate' AND valuenum BETWEEN 20 AND 250) AS pulse
     FROM chartevents JOIN d_items USING (itemid) JOIN icustays USING (stay_id)
-    WHERE valuenum > 0 AND valuenum < 1000 AND charttime >= intime
+    WHERE charttime >= intime
     GROUP BY ALL
 ),
 carried AS (
     SELECT stay_id, intime, hour_start,
-           last_value(COLUMNS(['breaths', 'oxygen', 'pressure', 'pulse']) IGNORE NULLS) OVER so_far
+           last_value(COLUMNS(['breaths', 'oxygen', 'pressure', 'pulse']) IGNORE NULLS) OVER recent
     FROM grid LEFT JOIN means USING (stay_id, hour_start)
-    WINDOW so_far AS (PARTITION BY stay_id ORDER BY hour_start)
+    WINDOW recent AS (PARTITION BY stay_id ORDER BY hour_start ROWS 4 PRECEDING)
 ),
 scored AS (
     SELECT *,

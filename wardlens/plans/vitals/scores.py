@@ -1,19 +1,15 @@
 """Early-warning scores, a measure of acute illness that studies adjust for or select on."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions import clinical
-from wardlens.plans.vitals.summaries import vitals_hourly_grid
+from wardlens.functions.clinical import SIGNS
+from wardlens.plans.records import labelled_readings
+from wardlens.plans.vitals.summaries import hourly_means
 from wardlens.sources import Source, open_tables
 
-SCORED_SIGNS = {
-    "breathing_rate": clinical.BREATHING_RATE,
-    "oxygen_saturation": clinical.OXYGEN_SATURATION,
-    "systolic_pressure": clinical.SYSTOLIC_PRESSURE,
-    "heart_rate": clinical.HEART_RATE,
-}
-
 # The bands of the National Early Warning Score 2 (Royal College of Physicians, 2017): the points
 # for a value above each limit. A value at or below the first limit scores 3.
 POINTS_ABOVE = {
@@ -25,20 +21,27 @@ POINTS_ABOVE = {
 LOWEST_BAND_POINTS = 3
 
 
-def early_warning_scores(spark: SparkSession, source: Source, alert_at: int = 5) -> DataFrame:
+def early_warning_scores(
+    spark: SparkSession, source: Source, alert_at: int = 5, max_hold: timedelta = timedelta(hours=4)
+) -> DataFrame:
     """Each stay's peak early-warning score, and when and for how long it called for attention.
 
-    Every hour of the hourly grid is scored, from the first in which all four signs are known.
-    Temperature, consciousness and oxygen therapy are left out, so the score runs from 0 to 12 and
-    is a lower bound of the full one. It is meant for research, not for the care of a patient.
+    An hour is scored if each of four signs has a plausible value in it, or at most ``max_hold``
+    before it. Temperature, consciousness and oxygen therapy are left out, so the score runs from 0
+    to 12 and is a lower bound of the full one. It is meant for research, not for patient care.
     """
     tables = open_tables(spark, source)
-    plausible = tables.replacing(chartevents=tables["chartevents"].where(clinical.is_plausible()))
+    signs = {name: SIGNS[name] for name in POINTS_ABOVE}
+    readings = labelled_readings(tables, {name: sign.label for name, sign in signs.items()})
+    plausible = {
+        name: F.when(F.col(name).between(sign.lowest, sign.highest), F.col(name))
+        for name, sign in signs.items()
+    }
     score = F.col("score")
     return (
-        vitals_hourly_grid(spark, plausible, SCORED_SIGNS)
+        hourly_means(tables, readings.withColumns(plausible), max_hold)
         .dropna()
-        .withColumn("score", sum(map(_points, SCORED_SIGNS)))
+        .withColumn("score", sum(map(_points, signs)))
         .groupBy("stay_id")
         .agg(
             F.count("*").alias("scored_hours"),
