@@ -247,5 +247,17 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "chartevents": charted,
         "studies": studies,
         "study_subjects": lists,
+        "transfers": _awkward_transfers(random.Random(seed), stays),
     }
     return {table: named(table, draw.sample(given, len(given))) for table, given in rows.items()}
+
+
+def _awkward_transfers(draw: random.Random, stays: list[tuple]) -> list[tuple]:
+    transfers = []
+    for transfer_id in range(600):
+        stay_id = draw.randrange(-2, len(stays)) if transfer_id % 3 else 0
+        hours = draw.choice([-1, 0, 0.5, 2, 8, 23, 24, 50, 56, 72, 104, 900])
+        time = (stays[stay_id][5] or ORIGIN) + timedelta(hours=hours)
+        unit = draw.choice(["North", "North", "north", "South", "South", None])
+        transfers.append((transfer_id, stay_id, time if transfer_id % 20 else None, unit))
+    return transfers

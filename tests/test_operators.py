@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +16,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tests.comparison import assert_same_rows, rows_of, values
 from wardlens.functions.times import HOUR, slice_start
 from wardlens.operators.components import label_components
-from wardlens.operators.cooccurrence import count_followers
+from wardlens.operators.cooccurrence import count_followers, count_together
 from wardlens.operators.frames import near_in_time, repeat_rows, sort_if
 from wardlens.operators.joins import broadcast_if_small, filtering_join, flag_known, salted_join
 from wardlens.operators.neighbours import nearest_sets
 from wardlens.operators.quantiles import exact_quantiles
+from wardlens.operators.ranges import range_maxima
 from wardlens.operators.running import max_before, min_after, rows_before, sum_before, with_running
 from wardlens.operators.sessions import sessionize
 
@@ -63,13 +64,14 @@ def test_a_salted_join_spreads_a_hot_key(spark, many_partitions):
     assert sum(sizes) == 30_000 and max(sizes) < 10_000
 
 
-def test_exact_copies_are_split_by_a_join_and_by_a_sort(spark, many_partitions, configure):
+def test_a_join_splits_exact_copies_and_a_sort_tied_keys(spark, many_partitions, configure):
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
-    copies = spark.range(30_000, numPartitions=6).selectExpr("id div 30000 AS key")
+    tied = spark.range(30_000, numPartitions=6).selectExpr("id div 30000 AS key", "id")
+    copies = tied.drop("id")
     joined = salted_join(copies, spark.range(5).toDF("key"), "key", rows_per_lane=20_000)
-    for rows in (joined, sort_if(True, copies, "key")):
+    for rows in (joined, sort_if(True, tied, "key")):
         sizes = rows.rdd.glom().map(len).collect()
         assert sum(sizes) == 30_000 and max(sizes) <= 10_000
 
@@ -190,7 +192,11 @@ def test_exact_quantiles_equal_those_of_the_sorted_values(frame, draw):
     }
 
 
-def test_components_of_a_long_chain_a_hub_and_loose_nodes(frame, draw, many_partitions):
+@pytest.mark.parametrize("edges_per_task", [0, 1_000])
+def test_components_of_a_long_chain_a_hub_and_loose_nodes(
+    frame, draw, many_partitions, monkeypatch, edges_per_task
+):
+    monkeypatch.setattr("wardlens.operators.components.EDGES_PER_TASK", edges_per_task)
     ids = draw.sample(range(-500, 500), 400)
     chain, spokes, loose = ids[:200], ids[200:390], ids[390:]
     links = [*zip(chain, chain[1:]), *((max(spokes), spoke) for spoke in spokes), (loose[0],) * 2]
@@ -222,6 +228,27 @@ def test_follower_counts_equal_those_of_all_pairs(frame, draw, configure, min_gr
     )
 
 
+def test_pair_counts_include_the_wide_sets_that_are_only_looked_up(frame, draw):
+    sets = [sorted(draw.sample(range(12), draw.randint(1, 6))) for _ in range(40)]
+    sets += [list(range(start, 40)) for start in (3, 5, 8)]
+    counts = Counter(pair for items in sets for pair in combinations(items, 2))
+    found = count_together(frame(enumerate(sets), "id", "items"), "id", "items", 3, wide=20)
+    assert sorted(rows_of(found)) == sorted((*pair, n) for pair, n in counts.items() if n >= 3)
+
+
+def test_range_maxima_equal_those_of_the_slices(frame, draw):
+    series = {"a": draw.sample(range(999), 64), "b": draw.sample(range(999), 21)}
+    ranges = [(key, *ends) for key in series for ends in combinations(range(len(series[key]) + 1), 2)]
+    found = range_maxima(
+        frame([(n, *row) for n, row in enumerate(ranges)], "n", "key", "first", "stop"),
+        frame([(k, *row) for k in series for row in enumerate(series[k])], "key", "position", "value"),
+        "key",
+        by="n",
+        block_size=4,
+    )
+    assert sorted(rows_of(found)) == [(n, max(series[k][a:b])) for n, (k, a, b) in enumerate(ranges)]
+
+
 def test_a_full_search_finds_the_true_nearest_sets(frame, draw):
     sets = [
         (n, draw.choice([0, n // 2, n]), draw.sample(range(14), draw.randint(1, 6)))
@@ -229,6 +256,8 @@ def test_a_full_search_finds_the_true_nearest_sets(frame, draw):
     ]
     sets += [(200 + n, n % 3, [20, 21, 22]) for n in range(12)] + [(300, 1, [99])]
     sets += [(400 + n, n, list(range(n, 9 + 2 * n))) for n in range(3)]
+    sets += [(500 + n, n, list(range(100, 139))) for n in range(20)]
+    sets += [(600 + n, n, list(range(1_000 + 9 * n, 2_500))) for n in range(20)]
     partners = defaultdict(list)
     for (a, owner_a, items_a), (b, owner_b, items_b) in permutations(sets, 2):
         if owner_a != owner_b and (shared := set(items_a) & set(items_b)):
@@ -238,5 +267,5 @@ def test_a_full_search_finds_the_true_nearest_sets(frame, draw):
         for a, candidates in partners.items()
         for place, (negated, b) in enumerate(sorted(candidates)[:3], 1)
     ]
-    found = nearest_sets(frame(sets, "id", "owner", "items"), k=3, wide=8)
+    found = nearest_sets(frame(sets, "id", "owner", "items"), k=3, orders=64, reach=128)
     assert sorted(rows_of(found)) == sorted(expected)

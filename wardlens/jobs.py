@@ -8,6 +8,7 @@ from wardlens.models.regression import (
     mortality_odds_ratios,
     survival_hazard_ratios,
     ventilation_propensity_weights,
+    ventilation_weight_balance,
 )
 from wardlens.models.topics import diagnosis_topics
 from wardlens.plans.cohorts.census import icu_daily_census
@@ -15,6 +16,7 @@ from wardlens.plans.cohorts.datasets import icu_stay_detail, sepsis_study_datase
 from wardlens.plans.cohorts.matching import sepsis_matched_controls
 from wardlens.plans.cohorts.patients import patient_race_resolved, patient_timeline
 from wardlens.plans.cohorts.reporting import cohort_attrition, cohort_baseline_table
+from wardlens.plans.comorbidity.crosswalk import diagnosis_code_harmonisation
 from wardlens.plans.comorbidity.frequencies import (
     frequent_diagnosis_sets,
     sepsis_comorbidity_odds,
@@ -26,7 +28,7 @@ from wardlens.plans.comorbidity.networks import (
     diagnosis_cooccurrence,
     diagnosis_sequences,
 )
-from wardlens.plans.extracts.bundles import extract_all, single_patient_extract
+from wardlens.plans.extracts.bundles import extract_all, extracts_by_patient, single_patient_extract
 from wardlens.plans.extracts.demographics import (
     admission_demographics,
     patient_age,
@@ -71,8 +73,10 @@ from wardlens.plans.quality.charting import (
 )
 from wardlens.plans.quality.integrity import linked_subject_groups, source_integrity_audit
 from wardlens.plans.quality.profiles import catalog_report, load_delivery, profile_tables
+from wardlens.plans.releases.deidentify import deidentified_release, trial_release
 from wardlens.plans.studies.planning import approx_cohort_overlap, study_feasibility
 from wardlens.plans.studies.study_extracts import study_demographics, study_diagnosis_search
+from wardlens.plans.units.transfers import careunit_transfer_flows, icu_stay_strain
 from wardlens.plans.ventilation.definitions import (
     ventilation_gap_sensitivity,
     ventilation_method_comparison,
@@ -91,85 +95,4 @@ from wardlens.plans.vitals.trends import (
     vitals_time_weighted,
 )
 
-__all__ = [
-    "abnormal_vital_episodes",
-    "admission_demographics",
-    "approx_cohort_overlap",
-    "approx_item_reach",
-    "approx_vital_quantiles",
-    "careunit_outcomes",
-    "catalog_report",
-    "charting_by_outcome",
-    "charting_coverage",
-    "cohort_attrition",
-    "cohort_baseline_table",
-    "comorbidity_clusters",
-    "diagnosis_cooccurrence",
-    "diagnosis_sequences",
-    "diagnosis_topics",
-    "early_warning_scores",
-    "extract_all",
-    "first_day_vitals",
-    "frequent_diagnosis_sets",
-    "hospital_readmissions",
-    "icu_daily_census",
-    "icu_mortality",
-    "icu_mortality_30d",
-    "icu_mortality_flags",
-    "icu_mortality_status",
-    "icu_stay_detail",
-    "icu_stay_diagnoses",
-    "icu_stays_by_diagnosis",
-    "kidney_icu_stays",
-    "length_of_stay_model",
-    "linked_subject_groups",
-    "load_delivery",
-    "mortality_bootstrap_interval",
-    "mortality_by_demographics",
-    "mortality_odds_ratios",
-    "mortality_risk_model",
-    "multi_diagnosis_admissions",
-    "patient_age",
-    "patient_ethnicity",
-    "patient_gender",
-    "patient_race_resolved",
-    "patient_timeline",
-    "prior_diagnosis_history",
-    "profile_tables",
-    "run_sql",
-    "sepsis_admissions",
-    "sepsis_comorbidity_odds",
-    "sepsis_matched_controls",
-    "sepsis_multi_diagnosis",
-    "sepsis_phenotypes",
-    "sepsis_required_diagnosis",
-    "sepsis_study_dataset",
-    "sepsis_survival_curve",
-    "sepsis_with_comorbidity",
-    "similar_admissions",
-    "single_patient_extract",
-    "source_integrity_audit",
-    "study_demographics",
-    "study_diagnosis_search",
-    "study_feasibility",
-    "survival_hazard_ratios",
-    "temperatures",
-    "top_diagnoses_by_careunit",
-    "ventilation_episodes",
-    "ventilation_events",
-    "ventilation_gap_sensitivity",
-    "ventilation_gaps",
-    "ventilation_method_comparison",
-    "ventilation_propensity_weights",
-    "ventilation_restarts",
-    "ventilation_sessions",
-    "ventilator_free_days",
-    "vital_signs",
-    "vital_signs_cleaned",
-    "vitals_before_ventilation",
-    "vitals_during_ventilation",
-    "vitals_hourly_grid",
-    "vitals_multiple_imputation",
-    "vitals_rolling_baseline",
-    "vitals_time_weighted",
-]
+__all__ = sorted(name for name, value in globals().items() if callable(value))
