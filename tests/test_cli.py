@@ -50,6 +50,21 @@ def test_deliveries_are_merged(spark, inbox, tmp_path):
     assert (table.read().count(), table.read_quarantine().count()) == (5, 1)
 
 
+def test_deliveries_with_the_same_folder_name_both_land(spark, tmp_path, capsys):
+    rows, output = small_cohort()["chartevents"], ["--output", str(tmp_path / "out")]
+    january, february = (tmp_path / month / "chartevents" for month in ("jan", "feb"))
+    for folder, own in [(january, rows[:3]), (february, rows[3:])]:
+        folder.mkdir(parents=True)
+        pq.write_table(as_arrow("chartevents", own), folder / "0.parquet")
+    main(["chartevents_merge", str(january), str(february), *output])
+    assert ChartValueTable(Folder(spark, tmp_path / "out")).read().count() == 5
+
+    pq.write_table(as_arrow("chartevents", rows), january / "1.parquet")
+    with pytest.raises(SystemExit, match="2"):
+        main(["chartevents_merge", str(january), *output])
+    assert "with other rows" in capsys.readouterr().err
+
+
 def test_a_wrong_source_ends_with_a_plain_message(spark, tmp_path, capsys):
     (tmp_path / "source.json").write_text('{"kind": "ledger"}')
     with pytest.raises(SystemExit, match="2"):

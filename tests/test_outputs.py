@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of, sql_result, values
 from tests.samples import FAHRENHEIT, HEART_RATE, ITEMS, at, chart_row, named
-from wardlens import SourceError, jobs, open_tables, read_table
+from wardlens import SourceError, from_frames, jobs, open_tables, read_table, register_view
 from wardlens.sinks.folders import Folder, shared_location
 from wardlens.sinks.stored_table import StoredTable
+from wardlens.sources import CLINICAL_TABLES
 
 
 def failing(rows):
@@ -80,7 +81,7 @@ def test_a_second_run_replaces_a_table_and_removes_no_file(spark, awkward, cohor
 
 def test_a_stopped_extraction_keeps_what_is_finished_and_redoes_the_rest(spark, cohort, tmp_path):
     tables, options = open_tables(spark, cohort), {"vital_type": "heart", "limit_days": 0}
-    broken = tables.replacing(chartevents=failing(tables["chartevents"]))
+    broken = tables.replacing(tables.origin, chartevents=failing(tables["chartevents"]))
     with pytest.raises(Exception, match="made to fail"):
         jobs.extract_all(spark, broken, tmp_path, **options)
     assert not (tmp_path / "vital_signs" / "_SUCCESS").exists()
@@ -101,6 +102,25 @@ def test_a_stopped_extraction_keeps_what_is_finished_and_redoes_the_rest(spark,
         jobs.extract_all(spark, cohort, tmp_path)
 
 
+def test_other_frames_are_not_taken_for_the_same_source(spark, cohort, tmp_path):
+    tables = open_tables(spark, cohort)
+    frames = {table: tables[table] for table in CLINICAL_TABLES}
+    first, fewer = from_frames(**frames), {"patients": tables["patients"].limit(1)}
+    jobs.extract_all(spark, first, tmp_path)
+    for other in (from_frames(**frames | fewer), first.replacing(**fewer)):
+        with pytest.raises(ValueError, match="another source"):
+            jobs.extract_all(spark, other, tmp_path)
+    assert from_frames("January", **frames).origin == from_frames("January", **frames).origin
+
+
+def test_a_view_and_a_plain_folder_show_only_the_current_rows(spark, tmp_path):
+    table = StoredTable(Folder(spark, tmp_path), ["id"])
+    for size in (3, 5):
+        table.add(spark.range(size))
+        folder = register_view(spark, tmp_path, "default.current_rows")
+        assert spark.table("current_rows").count() == spark.read.parquet(folder).count() == size
+
+
 def test_extraction_checks_all_columns_before_it_writes(spark, cohort, tmp_path):
     tables = open_tables(spark, cohort)
     with pytest.raises(SourceError, match="valueuom"):

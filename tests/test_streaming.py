@@ -86,7 +86,7 @@ def stop_after(monkeypatch, owner, method, calls=1):
         (SepsisCohortStream, "sepsis_multi_diagnosis"),
     ],
 )
-def test_a_restarted_stream_equals_the_batch_extract(feed, awkward, job, statement):
+def test_a_restarted_stream_equals_the_batch_extract(feed, awkward, no_broadcast, job, statement):
     stream, rows = feed(job), read_rows(awkward, job.follows)
     stream.deliver(rows[0::3])
     result = stream.deliver(rows[1::3], rows[2::3])

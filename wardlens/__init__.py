@@ -1,7 +1,7 @@
 """Research cohorts from hospital and intensive-care tables, on Spark."""
 
 from wardlens.session import build_session
-from wardlens.sinks.stored_table import read_table
+from wardlens.sinks.stored_table import read_table, register_view
 from wardlens.sources import (
     ClinicalTables,
     SourceError,
@@ -24,4 +24,5 @@ __all__ = [
     "open_tables",
     "read_table",
     "register_tables",
+    "register_view",
 ]

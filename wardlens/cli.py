@@ -12,6 +12,7 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from wardlens import jobs
+from wardlens.plans.releases.deidentify import Secret
 from wardlens.session import build_session
 from wardlens.sinks.folders import Folder
 from wardlens.sources import SourceError
@@ -73,9 +74,7 @@ def _build_parser() -> argparse.ArgumentParser:
         command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
 
     command = add_command("chartevents_merge", ChartValueTable, _merge_deliveries)
-    command.add_argument(
-        "deliveries", nargs="+", help="Parquet folders, each with a name of its own"
-    )
+    command.add_argument("deliveries", nargs="+", help="Parquet folders, known by their location")
     command.add_argument("--output", required=True, help="where the table and quarantine lie")
     return parser
 
@@ -104,6 +103,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
 def _syntax_of(annotation: object) -> tuple[str, Callable[[str], object]]:
     if annotation is timedelta:
         return "HOURS", lambda text: timedelta(hours=float(text))
+    if annotation is Secret:
+        return "FILE", lambda path: Path(path).read_text(encoding="utf-8").strip()
     if annotation is str or {str, type(None)} <= set(get_args(annotation)):
         return "TEXT", str
     return "JSON", json.loads
@@ -144,4 +145,4 @@ def _run_stream(
 def _merge_deliveries(spark: SparkSession, deliveries: Sequence[str], output: str) -> None:
     table = ChartValueTable(Folder(spark, output))
     for delivery in deliveries:
-        table.merge(delivery.rstrip("/").rpartition("/")[2], spark.read.parquet(delivery))
+        table.merge(Folder(spark, delivery).uri, spark.read.parquet(delivery))

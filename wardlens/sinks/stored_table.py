@@ -71,6 +71,11 @@ class StoredTable:
             raise FileNotFoundError(f"nothing has been stored at {self._folder.uri}")
         return self._folder.spark.read.schema(self._schema).parquet()
 
+    def snapshot(self) -> str:
+        """A plain Parquet folder of just the current rows. It is written only if there is none."""
+        folders = self.current_folders()
+        return folders[0] if len(folders) == 1 else self._folder.child(self._write(self.read())).uri
+
     def replace(self, rows: DataFrame) -> None:
         self._commit(_Version(rows.schema.jsonValue(), self._key, [self._write(rows)]))
 
@@ -151,6 +156,18 @@ def read_table(spark: SparkSession, location: Location) -> DataFrame:
     return StoredTable(Folder(spark, location)).read()
 
 
+def register_view(spark: SparkSession, location: Location, name: str) -> str:
+    """Point a catalog view at a stored table's current rows, and return their Parquet folder.
+
+    Other tools can read either. Call it again after a change to move the view on.
+    """
+    folder = StoredTable(Folder(spark, location)).snapshot()
+    files = f"parquet.`{folder.replace('`', '``')}`"
+    view = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {files}")
+    return folder
+
+
 def publish(rows: DataFrame, folder: Folder) -> DataFrame:
     """Make the rows the content of the table in a folder, and read them back from there."""
     table = StoredTable(folder)

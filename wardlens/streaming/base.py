@@ -100,10 +100,13 @@ class AggregatingJob(StoredTableJob):
     def _aggregate(self, tables: ClinicalTables) -> DataFrame:
         """The streaming aggregate."""
 
+    def _store(self, changed: DataFrame, table: StoredTable) -> None:
+        table.add(changed)
+
     def _writer(self, tables: ClinicalTables) -> DataStreamWriter:
         table = self._table()
         updates = self._aggregate(tables).writeStream.outputMode("update")
-        return updates.foreachBatch(lambda changed, _: table.add(changed))
+        return updates.foreachBatch(lambda changed, _: self._store(changed, table))
 
 
 class ReadingLog:

@@ -1,14 +1,17 @@
 """Current chart values, merged from deliveries of new, repeated and corrected rows."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.operators.frames import near_in_time
+from wardlens.operators.joins import matching
 from wardlens.plans.records import MOMENT
 from wardlens.sinks.folders import Folder
 from wardlens.sinks.stored_table import StoredTable
-from wardlens.sources.schemas import SCHEMAS, conform
+from wardlens.sources.schemas import SCHEMAS, SourceError, conform
 
 # The row that is greatest in these columns wins. As that is a total order, neither the order of the
 # deliveries nor a repeat of one can change the outcome.
@@ -38,31 +41,42 @@ class ChartValueTable:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def merged(self) -> list[str]:
-        """The names of the deliveries that the table holds."""
-        return self._table.progress() or []
+    def merged(self) -> dict[str, str]:
+        """The names of the deliveries that the table holds, each with a fingerprint of its rows."""
+        return self._table.progress() or {}
 
     def read_quarantine(self) -> DataFrame:
         """The rows of all merged deliveries that had no ``charttime``."""
-        folders = [self._quarantine.child(name).uri for name in self.merged()]
+        folders = [self._quarantine.child(mark).uri for mark in self.merged().values()]
         return self._quarantine.spark.read.schema(SCHEMAS["chartevents"]).parquet(*folders)
 
     def merge(self, name: str, delivery: DataFrame) -> None:
-        """Merge a delivery whole or not at all. A name that is already merged is passed over.
+        """Merge a delivery whole or not at all. One that is already merged is passed over.
 
-        After a stop, offer all deliveries again, and only the unfinished ones are merged.
+        After a stop, offer all deliveries again, and only the unfinished ones are merged. A name
+        that comes again with other rows is refused, since passing it over would lose them.
         """
-        merged = self.merged()
-        if name in merged:
-            return
         delivery = conform("chartevents", delivery)
-        self._quarantine.write_once(name, delivery.where(F.col("charttime").isNull()))
+        merged, fingerprint = self.merged(), _fingerprint(name, delivery)
+        if merged.get(name) == fingerprint:
+            return
+        if name in merged:
+            raise SourceError(f"delivery {name} was already merged, with other rows")
+        self._quarantine.write_once(fingerprint, delivery.where(F.col("charttime").isNull()))
 
         rivals = delivery.dropna(subset="charttime").withColumn("stored", F.lit(False))
         if self._table.exists():
             # A superseded row loses again, so it need not be weeded out first.
             nearby = near_in_time(self._table.read(with_superseded=True), rivals, "charttime")
-            rivals = rivals.unionByName(nearby.withColumn("stored", F.lit(True)))
+            touched = matching(nearby, rivals, MOMENT)
+            rivals = rivals.unionByName(touched.withColumn("stored", F.lit(True)))
         winners = rivals.groupBy(MOMENT).agg(F.max(F.struct(*PRECEDENCE, "stored")).alias("winner"))
         changes = winners.select(*MOMENT, "winner.*").where(~F.col("stored")).select(COLUMNS)
-        self._table.add(changes, progress=[*merged, name])
+        # With each file covering its own stretch of time, later deliveries can skip most of them.
+        self._table.add(changes.orderBy(MOMENT), progress={**merged, name: fingerprint})
+
+
+def _fingerprint(name: str, rows: DataFrame) -> str:
+    """A digest of the name and the rows, in whatever order they come."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28, 0)")
+    return sha256(f"{name} {rows.agg(F.sum(row_hash)).first()[0]}".encode()).hexdigest()[:32]

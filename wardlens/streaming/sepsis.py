@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.operators.frames import cached
+from wardlens.operators.joins import matching, spread_join
 from wardlens.plans.records import STAY_IDS, listed_diagnoses, sepsis_dictionary
+from wardlens.sinks.stored_table import StoredTable
 from wardlens.sources import ClinicalTables
 from wardlens.streaming.base import AggregatingJob
 
-# Stays are dealt into lanes and each changed admission is offered to all of them, so that no single
-# task gets all the stays of a placeholder admission.
-LANES = 32
-
 
 class SepsisCohortStream(AggregatingJob):
     """The ICU stays with sepsis and several codes, each with all its admission's codes so far.
@@ -25,7 +24,6 @@ class SepsisCohortStream(AggregatingJob):
     )
 
     def _aggregate(self, tables: ClinicalTables) -> DataFrame:
-        stays = tables["icustays"].withColumn("lane", F.pmod(F.xxhash64("stay_id"), F.lit(LANES)))
         return (
             listed_diagnoses(tables, sepsis_dictionary(tables))
             .groupBy("hadm_id")
@@ -35,7 +33,11 @@ class SepsisCohortStream(AggregatingJob):
             )
             .withColumn("num_diagnoses", F.size("icd_codes").cast("long"))
             .where("sepsis AND num_diagnoses > 1")
-            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
-            .join(stays, ["hadm_id", "lane"])
-            .select(*STAY_IDS, "num_diagnoses", "icd_codes")
         )
+
+    def _store(self, changed: DataFrame, table: StoredTable) -> None:
+        """Only the stays of changed admissions are joined, and one with very many is salted."""
+        with cached(changed):
+            stays = matching(self._tables["icustays"].select(STAY_IDS), changed, ["hadm_id"])
+            cohort = spread_join(stays, changed, "hadm_id")
+            table.add(cohort.select(*STAY_IDS, "num_diagnoses", "icd_codes"))

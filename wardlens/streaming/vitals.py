@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.functions import clinical
 from wardlens.functions.times import HOUR, slice_start
+from wardlens.operators.joins import matching
 from wardlens.plans.extracts.vital_signs import vital_signs
 from wardlens.plans.records import (
     NORMAL_RANGE,
@@ -16,13 +17,14 @@ from wardlens.plans.records import (
 )
 from wardlens.sinks.stored_table import StoredTable
 from wardlens.sources import SCHEMAS, ClinicalTables
-from wardlens.streaming.base import AggregatingJob, ReadingLog, StoredTableJob, StreamJob
+from wardlens.streaming.base import AggregatingJob, ReadingLog, StoredTableJob
 
 
-class VitalSignsStream(StreamJob):
+class VitalSignsStream(StoredTableJob):
     """The ``vital_signs`` extract, appended to a table as chart rows arrive.
 
-    It keeps no state, and Spark's file sink writes each row exactly once.
+    It keeps no state. Each batch is a run of the extract on the stays that it names, so a hot stay
+    is spread as it is there, and a batch that is replayed after a stop is not appended again.
     """
 
     columns = (
@@ -30,12 +32,15 @@ class VitalSignsStream(StreamJob):
         "vital_type string, valuenum double, valueuom string"
     )
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(self.folder.child("table").uri)
-
     def _writer(self, tables: ClinicalTables) -> DataStreamWriter:
-        signs = vital_signs(self.spark, tables, ordered=False)
-        return signs.writeStream.format("parquet").option("path", self.folder.child("table").uri)
+        table = self._table()
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            stays = matching(tables.as_stored("icustays"), batch, ["stay_id"])
+            own = tables.replacing(chartevents=batch, icustays=stays)
+            table.add_batch(vital_signs(self.spark, own, ordered=False), batch_id)
+
+        return tables["chartevents"].drop("storetime", "valuetext").writeStream.foreachBatch(process)
 
 
 class LatestVitalsStream(AggregatingJob):
