@@ -56,7 +56,8 @@ def test_counts_are_exact_for_common_and_rare_words_and_order_matters(documents,
     found = rows_of(score_texts(documents(rows), model))
 
     counts = Counter(token for _, text in training for token in [*ascii_words(text), None])
-    assert len(found) == len(rows) and (model.total, model.distinct) == (counts.total(), len(counts))
+    assert len(found) == len(rows)
+    assert (model.total, model.distinct) == (counts.total(), len(counts))
     assert model.units.masses.sum() == counts.total() + len(counts) + 5
     for doc_id, n_tokens, n_known, base_score, score in found:
         own = [counts[token] for token in [*ascii_words(dict(rows)[doc_id]), None]]

@@ -22,8 +22,8 @@ PIECES = {WORD_START: -3.0, "a": -3.0, "b": -4.0, "aa": -6.0, "aaaa": -7.0, f"{W
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return library.encode_ordinary
 
 
 @pytest.fixture(scope="module")

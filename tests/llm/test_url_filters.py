@@ -56,7 +56,7 @@ def test_links_are_read_from_tags_but_not_from_comments_or_scripts(frame):
 
 
 @pytest.mark.parametrize("edges_per_task", [0, 1_000])
-def test_a_block_reaches_all_aliases_but_the_allowed_ones(frame, rules, monkeypatch, edges_per_task):
+def test_a_block_reaches_all_aliases_but_allowed_ones(frame, rules, monkeypatch, edges_per_task):
     monkeypatch.setattr("wardlens.operators.components.EDGES_PER_TASK", edges_per_task)
     chain = [f"http://hop.org/{n}" for n in range(40)]
     links = [

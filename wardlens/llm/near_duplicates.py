@@ -8,7 +8,7 @@
    spans several components, each *stray* outside the largest one gets a star of its own, to those
    members whose signature and size allow a link.
 
-A large bucket is dealt into *tiles* of a bounded weight, with the centre of a star repeated in each.
+A large bucket is dealt into *tiles* of a bounded weight, with a star's centre repeated in each.
 Strays first try their own tile, which absorbs most of them, and only the rest visit all tiles. Sets
 travel once per tile and not once per edge, and only those of documents that share a bucket.
 """
@@ -147,7 +147,7 @@ def _centre_stars(members: DataFrame) -> DataFrame:
 
 
 def _unsettled_buckets(placed: DataFrame, tile_weight: int) -> DataFrame:
-    """The buckets with several components: their largest, and the tiles that the rest would fill."""
+    """The buckets with several components: their largest, and the tiles that the rest fill."""
     return (
         placed.groupBy("bucket", "tiles", "component_id")
         .agg(F.sum(_weight()).alias("weight"))

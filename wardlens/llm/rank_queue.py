@@ -1,9 +1,9 @@
 """Byte-pair merging through a hierarchical-bitmap rank queue.
 
 The symbols of many pre-tokens form one linked list. Each adjacent pair that is a token waits in the
-bucket of its rank, and a tree of 64-bit words over the ranks finds the lowest bucket in use with one
-find-first-set per level. A merge queues its two new pairs and leaves the old ones to be skipped when
-their turn comes. Nothing is ever rescanned, and a whole bucket is merged by a few array operations,
+bucket of its rank, and a tree of 64-bit words over the ranks finds the lowest bucket in use with
+one find-first-set per level. A merge queues its two new pairs and leaves the old ones to be skipped
+when their turn comes. Nothing is rescanned, and a whole bucket is merged by a few array operations,
 so one pre-token of a million bytes costs no more than a million bytes of short ones.
 """
 

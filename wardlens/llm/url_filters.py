@@ -67,9 +67,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     URL's path starts with its own. The longest rule that fits is the page's ``rule`` and decides;
-    at equal length allow wins. A page without one is blocked if an alias is, and then ``blocked_by``
-    names the first such rule. All else is allowed, like a URL that is null or lacks "://", whose
-    host and path are empty.
+    at equal length allow wins. A page without one is blocked if an alias is, and ``blocked_by``
+    then names the first such rule. All else is allowed, like a URL that is null or lacks "://",
+    whose host and path are empty.
 
     ``links`` has ``source`` and ``target`` URLs, from ``alias_links`` or a crawler's redirect log.
     They need not be pages, and may form chains and loops. URLs that differ only in scheme, fragment
