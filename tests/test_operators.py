@@ -238,15 +238,11 @@ def test_pair_counts_include_the_wide_sets_that_are_only_looked_up(frame, draw):
 
 def test_range_maxima_equal_those_of_the_slices(frame, draw):
     series = {"a": draw.sample(range(999), 64), "b": draw.sample(range(999), 21)}
-    ranges = [(key, *ends) for key in series for ends in combinations(range(len(series[key]) + 1), 2)]
-    found = range_maxima(
-        frame([(n, *row) for n, row in enumerate(ranges)], "n", "key", "first", "stop"),
-        frame([(k, *row) for k in series for row in enumerate(series[k])], "key", "position", "value"),
-        "key",
-        by="n",
-        block_size=4,
-    )
-    assert sorted(rows_of(found)) == [(n, max(series[k][a:b])) for n, (k, a, b) in enumerate(ranges)]
+    points = [(key, *point) for key in series for point in enumerate(series[key])]
+    ranges = [(k, *ends) for k in series for ends in combinations(range(len(series[k]) + 1), 2)]
+    numbered = frame([(n, *row) for n, row in enumerate(ranges)], "n", "key", "first", "stop")
+    found = range_maxima(numbered, frame(points, "key", "position", "value"), "key", "n", 4)
+    assert sorted(rows_of(found)) == list(enumerate(max(series[k][a:b]) for k, a, b in ranges))
 
 
 def test_a_full_search_finds_the_true_nearest_sets(frame, draw):

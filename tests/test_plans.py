@@ -80,7 +80,7 @@ def test_vital_signs_need_no_checkpoint_folder(plan_of, monkeypatch):
     assert "BroadcastHashJoin" in plan_of(jobs.vital_signs)
 
 
-def test_hot_stays_are_counted_once_for_all_jobs_on_a_source(spark, realistic, plan_of, monkeypatch):
+def test_hot_stays_are_counted_once_per_source(spark, realistic, plan_of, monkeypatch):
     tables = open_tables(spark, realistic)
     for job in (jobs.first_day_vitals, jobs.vitals_hourly_grid):
         assert len(scans_of("chartevents", plan_of(lambda *_: job(spark, tables)))) == 1

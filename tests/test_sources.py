@@ -227,7 +227,8 @@ def test_sql_reaches_any_table_and_needs_no_other(spark, cohort):
 
 
 def test_one_stray_date_leaves_the_ranges_balanced():
-    times = [datetime(1970, 1, 1), *(datetime(2150, 1, 1) + timedelta(n**0.5) for n in range(7_999))]
+    times = [datetime(1970, 1, 1)]
+    times += [datetime(2150, 1, 1) + timedelta(days=n**0.5) for n in range(7_999)]
     cuts = balanced_cuts(
         times[0], times[-1], len(times), 8, lambda values: [bisect_left(times, v) for v in values]
     )
@@ -240,7 +241,7 @@ def test_one_stray_date_leaves_the_ranges_balanced():
     # The addresses and passwords are made up for the test.
     [
         ("jdbc:postgresql://db.test:1/icu?user=a&password=b", "jdbc:postgresql://db.test:1/icu"),
-        ("jdbc:sqlserver://db.test;password=b;database=icu", "jdbc:sqlserver://db.test;database=icu"),
+        ("jdbc:sqlserver://db;password=b;database=icu", "jdbc:sqlserver://db;database=icu"),
         ("jdbc:oracle:thin:a/b@db.test:1:icu", "jdbc:oracle:db.test:1:icu"),
     ],
 )

@@ -21,7 +21,9 @@ def many_studies(write_tables):
     )
 
 
-@pytest.mark.parametrize("job", ["study_demographics", "study_diagnosis_search", "study_feasibility"])
+@pytest.mark.parametrize(
+    "job", ["study_demographics", "study_diagnosis_search", "study_feasibility"]
+)
 def test_over_a_thousand_studies(spark, many_studies, monkeypatch, job):
     monkeypatch.setattr("wardlens.plans.studies.requests.MAX_DICTIONARY_BYTES", 0)
     expected = sql_result(many_studies, plain_sql(job))

@@ -155,7 +155,7 @@ def test_a_job_gives_the_rows_worked_out_by_hand(spark, ward, job):
     condition, expected = EXPECTED[job]
 
     def rounded(rows):
-        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows)
+        return sorted([round(v, 9) if isinstance(v, float) else v for v in row] for row in rows)
 
     assert rounded(rows_of(getattr(jobs, job)(spark, ward).where(condition))) == rounded(expected)
 

@@ -2,8 +2,8 @@
 
 A fifth of the patients, with all their stays, is held out of training. Each job saves its Spark ML
 model as ``model`` and the held-out figures as ``quality.json`` in the folder ``version-N`` of its
-output, where each run takes the next number. The figures are written last, so a version without them
-is that of a stopped run.
+output, where each run takes the next number. The figures are written last, so a version without
+them is that of a stopped run.
 """
 
 import json

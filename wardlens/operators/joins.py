@@ -120,8 +120,8 @@ def salted_join(
     Exact copies thus share a lane, which Spark's adaptive skew join is then always free to split.
 
     If the facts are costly, pass as ``origin`` the key and an id of the table that they stem from.
-    Keys are then counted there, and lanes follow from the id. A caller who already has the ``count``
-    of each key passes it as ``sizes``, and saves the first pass.
+    Keys are then counted there, and lanes follow from the id. A caller who already has the
+    ``count`` of each key passes it as ``sizes``, and saves the first pass.
     """
     origin = facts if origin is None else origin
     most_lanes = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,11 +1,11 @@
 """The most similar sets of every set, by Jaccard similarity, in a fixed amount of work per set.
 
-Each of several hash functions puts a set's items in an order, and the sets are sorted by their first
-few. Two sets begin alike with a probability equal to their similarity, and the more they share, the
-closer they land. Every set is compared exactly with those around it in each of these orders.
+Each of several hash functions puts a set's items in an order, and the sets are sorted by their
+first few. Two sets begin alike with a probability equal to their similarity, and the more they
+share, the closer they land. Every set is compared exactly with those around it in each order.
 
-Where few sets begin alike, all of them meet. Where many do, the following items decide who meets, so
-a common item or a mass of equal sets makes no task larger, and a wide set costs only its own length.
+Where few sets begin alike, all of them meet. Where many do, the following items decide who meets,
+so neither a common item nor a mass of equal sets makes any task larger.
 """
 
 from itertools import chain
@@ -90,7 +90,8 @@ def _compare_neighbours(sets: DataFrame, k: int, reach: int) -> DataFrame:
             if current:
                 start, rows = sum(map(len, before)), pa.concat_batches(before + current + after)
                 found = zip(*best_partners(rows, slice(start, start + len(current[0]))))
-                yield pa.record_batch([*map(np.concatenate, found)], ["kind", "partner", "similarity"])
+                columns = [np.concatenate(column) for column in found]
+                yield pa.record_batch(columns, ["kind", "partner", "similarity"])
             before, current = current, after
 
     return sets.mapInArrow(compare, "kind long, partner long, similarity double")

@@ -27,7 +27,8 @@ def diagnosis_code_harmonisation(
     tables = open_tables(spark, source)
     dictionary, folder = tables["d_icd_diagnoses"], Folder.for_output(spark, output, "harmonised")
     crosswalk = publish(title_crosswalk(dictionary, min_similarity), folder.child("crosswalk"))
-    choices = crosswalk.groupBy(F.col("code_9").alias("icd_code"), F.lit(9).alias("icd_version")).agg(
+    old_entry = [F.col("code_9").alias("icd_code"), F.lit(9).alias("icd_version")]
+    choices = crosswalk.groupBy(old_entry).agg(
         F.count("code_10").alias("candidates"),
         F.min("code_10").alias("candidate"),
         F.max("similarity").alias("similarity"),

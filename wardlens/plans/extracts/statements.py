@@ -66,7 +66,8 @@ def run_sql(
             try:
                 return spark.sql(statement, args=arguments)
             except AnalysisException as error:
-                name = (error.getMessageParameters() or {}).get("relationName", "").strip("`").lower()
+                details = error.getMessageParameters() or {}
+                name = details.get("relationName", "").strip("`").lower()
                 if not name.isidentifier() or name in offered:
                     raise
             offer(name)

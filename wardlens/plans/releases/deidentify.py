@@ -41,8 +41,8 @@ def deidentified_release(
     """Write the tables ``stays`` and ``vital_signs`` for sharing, and report on each stay.
 
     Ids become keyed hashes, and all of a patient's times move by the same whole weeks, so intervals
-    and weekdays survive. The same ``secret`` gives the same codes and shifts in a later release. The
-    table that leads back to the ids goes to ``link_output``, and like the report it stays private.
+    and weekdays survive. The same ``secret`` gives the same codes and shifts in a later release.
+    The table that leads back to the ids goes to ``link_output``; like the report, it is private.
     The release is whole once ``output`` holds ``_SUCCESS``; a stopped run goes on where it was.
     """
     if not secret:
@@ -68,9 +68,8 @@ def deidentified_release(
         "stay_id", "charttime", "itemid", "valuenum", "valueuom"
     )
     linked = with_vital_type(tables, join_to_chart_rows(tables, charted, links))
-    signs = release.write_once(
-        "vital_signs", _released(linked, "charttime", "itemid", "vital_type", "valuenum", "valueuom")
-    )
+    signs = _released(linked, "charttime", "itemid", "vital_type", "valuenum", "valueuom")
+    signs = release.write_once("vital_signs", signs)
     if not release.child(FINISHED_MARKER).exists():
         release.create_text(FINISHED_MARKER, "")
     return _report(links, stays, signs)
@@ -106,7 +105,7 @@ def _with_pseudonyms(stays: DataFrame, secret: Secret) -> DataFrame:
 
 
 def _released(rows: DataFrame, time: str, *columns: Column | str) -> DataFrame:
-    """Rows under their codes and in their order, since the source's order would hint at true times."""
+    """Rows under their codes and in their order, as the source's order hints at true times."""
     shifted = (F.col(time) + F.lit(DAY) * F.col("shift_days")).alias(time)
     return rows.select("patient_code", "stay_code", shifted, *columns).orderBy("stay_code", time)
 

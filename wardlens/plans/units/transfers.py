@@ -34,8 +34,8 @@ RETURN_WITHIN = timedelta(hours=48)
 def careunit_transfer_flows(spark: SparkSession, source: Source) -> DataFrame:
     """The moves from each care unit to each other: how many, how soon, and how they ended.
 
-    A mere change of bed is no move. ``median_hours`` is the unbroken time in the unit that was left,
-    and ``returns_48h`` counts the moves after which the stay was back there within two days.
+    A mere change of bed is no move. ``median_hours`` is the unbroken time in the unit that was
+    left, and ``returns_48h`` counts the moves after which the stay was back there within two days.
     """
     tables = open_tables(spark, source)
     spells = unit_spells(tables, tables["icustays"].dropna(subset="intime"))
@@ -106,7 +106,7 @@ def icu_stay_strain(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unit_spells(tables: ClinicalTables, stays: DataFrame) -> DataFrame:
-    """Each unbroken time of a stay in one ``unit``, from ``start`` to ``end``, and its ``next_unit``.
+    """Each unbroken time of a stay in one ``unit``: its ``start``, ``end`` and ``next_unit``.
 
     Units are structs around their ``name``, so that the one without a name can be joined on.
     """
@@ -138,7 +138,7 @@ def unit_spells(tables: ClinicalTables, stays: DataFrame) -> DataFrame:
 
 
 def _occupancy(edges: DataFrame) -> DataFrame:
-    """Per unit and ``time``: its ``position``, the occupancy from then on, and its integral so far."""
+    """Per unit and ``time``: its ``position``, the new occupancy, and its integral so far."""
     now = _microseconds("time")
     running = with_running(
         edges.groupBy("unit", "time").agg(F.sum("sign").alias("change")),

@@ -139,11 +139,9 @@ def conform(table: str, rows: DataFrame, needed: Iterable[str] | None = None) ->
         return rows
     require_columns(table, rows.columns, needed)
     present = {name.lower() for name in rows.columns}
+    sources = (name if name in present else "NULL" for name in declared.names)
     return rows.selectExpr(
-        *(
-            f"CAST({f.name if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) {f.name}"
-            for f in declared
-        )
+        *(f"CAST({s} AS {f.dataType.simpleString()}) {f.name}" for s, f in zip(sources, declared))
     )
 
 

@@ -40,7 +40,8 @@ class VitalSignsStream(StoredTableJob):
             own = tables.replacing(chartevents=batch, icustays=stays)
             table.add_batch(vital_signs(self.spark, own, ordered=False), batch_id)
 
-        return tables["chartevents"].drop("storetime", "valuetext").writeStream.foreachBatch(process)
+        arriving = tables["chartevents"].drop("storetime", "valuetext")
+        return arriving.writeStream.foreachBatch(process)
 
 
 class LatestVitalsStream(AggregatingJob):
