@@ -33,6 +33,7 @@ STATISTICS = (
 )
 PUNCTUATION = ".,;:?'\"()-"
 CALIBRATION_BINS = 200
+EXAMPLES_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,9 @@ def fit_quality(
     every score is that class, and with no labels it is one half.
     """
     examples = materialize(statistics.join(binary_labels(labels, label), "doc_id"))
-    mean, deviation = _moments(examples)
+    size, mean, deviation = _moments(examples)
+    # Every partition sends a whole matrix, which would outweigh the rows of a small one.
+    examples = examples.coalesce(1 + size // EXAMPLES_PER_TASK)
     features = FourierFeatures.draw(mean, bandwidth * deviation, n_features, seed)
 
     def add_products(batches, products):
@@ -141,14 +144,15 @@ def isotonic_curve(
     return scores / sizes, labels / sizes
 
 
-def _moments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Each statistic's mean and standard deviation, the latter kept away from zero."""
+def _moments(examples: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of rows, each statistic's mean, and its deviation, kept away from zero."""
     values = [F.col("statistics")[index] for index in range(len(STATISTICS))]
-    means, deviations = examples.agg(
+    size, means, deviations = examples.agg(
+        F.count("*"),
         F.array(*(F.coalesce(F.avg(value), F.lit(0.0)) for value in values)),
         F.array(*(F.greatest(F.stddev_pop(value), F.lit(0.02)) for value in values)),
     ).first()
-    return np.array(means), np.array(deviations)
+    return size, np.array(means), np.array(deviations)
 
 
 def _matrix(statistics: pa.Array) -> np.ndarray:
