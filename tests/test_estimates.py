@@ -80,20 +80,30 @@ def test_cohort_overlap_is_exact_while_the_sketches_have_room(spark, folder):
     ]
 
 
-def test_similar_admissions_are_exactly_scored_and_nearly_the_best(spark, folder):
-    pairs = """
+SIMILARITIES = """
         WITH coded AS (
             SELECT *, count(*) OVER (PARTITION BY hadm_id) AS size
             FROM (SELECT DISTINCT hadm_id, subject_id, icd_code, icd_version
                   FROM admissions JOIN diagnoses_icd USING (hadm_id)
                   JOIN d_icd_diagnoses USING (icd_code, icd_version)
                   WHERE hadm_id IN (SELECT hadm_id FROM icustays)))
-        SELECT a.hadm_id, b.hadm_id AS other, count(*) / (a.size + b.size - count(*))
+        SELECT a.hadm_id, b.hadm_id AS other, count(*) / (a.size + b.size - count(*)) AS score
         FROM coded a JOIN coded b USING (icd_code, icd_version)
         WHERE a.subject_id <> b.subject_id
         GROUP BY a.hadm_id, b.hadm_id, a.size, b.size"""
+
+
+def test_similar_admissions_stay_good_when_far_more_begin_alike_than_meet(spark, large):
+    best_three = f"SELECT list_sum(max(score, 3)) AS own FROM ({SIMILARITIES}) GROUP BY hadm_id"
+    ((best,),) = rows_of(sql_result(large, f"SELECT sum(own) FROM ({best_three})"))
+    for reach, share in [(64, 0.99), (8, 0.93)]:
+        found = jobs.similar_admissions(spark, large, reach=reach).groupBy().sum("similarity")
+        assert found.first()[0] >= share * best
+
+
+def test_similar_admissions_are_exactly_scored_and_nearly_the_best(spark, folder):
     exact, found = defaultdict(dict), defaultdict(list)
-    for admission, other, similarity in rows_of(sql_result(folder, pairs)):
+    for admission, other, similarity in rows_of(sql_result(folder, SIMILARITIES)):
         exact[admission][other] = similarity
     for admission, place, other, similarity in sorted(
         rows_of(jobs.similar_admissions(spark, folder))

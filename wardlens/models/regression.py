@@ -17,7 +17,7 @@ from wardlens.functions.clinical import died_in_hospital
 from wardlens.functions.columns import holds
 from wardlens.operators.frames import materialize
 from wardlens.plans.records import first_stays, stay_records, with_sepsis, with_ventilated
-from wardlens.sources import ClinicalTables, Source, open_tables
+from wardlens.sources import CLINICAL_TABLES, ClinicalTables, Source, open_tables
 
 BASE_TERMS = ["age_65", "male", "sepsis"]
 
@@ -30,9 +30,8 @@ Derivatives = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 def mortality_odds_ratios(spark: SparkSession, source: Source) -> DataFrame:
     """Adjusted odds ratios of hospital death. There are none unless some died and some did not."""
-    tables = open_tables(spark, source)
     terms = [*BASE_TERMS, "ventilated"]
-    patients = _patients(tables, with_ventilated(tables, first_stays(tables)))
+    patients = _patients_with_ventilation(open_tables(spark, source))
     patients = patients.withColumn("died", died_in_hospital())
     kinds, (died, counts) = _count_kinds(patients, terms, ["died"])
     schema = "term string, patients long, odds_ratio double"
@@ -52,8 +51,7 @@ def ventilation_propensity_weights(spark: SparkSession, source: Source) -> DataF
     Under these weights the ventilated and the others are alike in age, gender and sepsis. There are
     no rows unless both groups occur.
     """
-    tables = open_tables(spark, source)
-    patients = _patients(tables, with_ventilated(tables, first_stays(tables)))
+    patients = _patients_with_ventilation(open_tables(spark, source))
     patients = materialize(patients.select("stay_id", "ventilated", *BASE_TERMS))
     kinds, (ventilated, counts) = _count_kinds(patients, BASE_TERMS, ["ventilated"])
     if len(set(ventilated)) < 2:
@@ -78,8 +76,7 @@ def ventilation_weight_balance(spark: SparkSession, source: Source) -> DataFrame
     Below 0.1 either way is commonly called balanced. Both differences are in units of the pooled
     deviation before weighting, and null if that is 0. There are no rows unless both groups occur.
     """
-    tables = open_tables(spark, source)
-    patients = _patients(tables, with_ventilated(tables, first_stays(tables)))
+    patients = _patients_with_ventilation(open_tables(spark, source))
     kinds, (ventilated, counts) = _count_kinds(patients, BASE_TERMS, ["ventilated"])
     names = [
         f"{figure}_{when}"
@@ -182,6 +179,11 @@ def _patients(tables: ClinicalTables, stays: DataFrame) -> DataFrame:
     )
 
 
+def _patients_with_ventilation(tables: ClinicalTables) -> DataFrame:
+    tables.opening(*CLINICAL_TABLES)
+    return _patients(tables, with_ventilated(tables, first_stays(tables)))
+
+
 def _count_kinds(
     patients: DataFrame, terms: Sequence[str], outcomes: Sequence[str]
 ) -> tuple[np.ndarray, np.ndarray]:

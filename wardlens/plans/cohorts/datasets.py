@@ -12,7 +12,7 @@ from wardlens.plans.extracts.ventilation import ventilation_runs
 from wardlens.plans.records import chart_rows, stay_records
 from wardlens.sinks.folders import Folder, Location
 from wardlens.sinks.stored_table import publish
-from wardlens.sources import Source, open_tables
+from wardlens.sources import CLINICAL_TABLES, Source, open_tables
 
 
 def icu_stay_detail(
@@ -61,7 +61,7 @@ def sepsis_study_dataset(
     Chart rows are reduced to one row per stay before they meet the cohort, so a stay's share of
     them does not matter. The result replaces the table at ``output``.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).opening(*CLINICAL_TABLES)
     cohort = sepsis_multi_diagnosis(spark, tables, ordered=False).select("stay_id", "num_diagnoses")
     heart_rates = (
         chart_rows(tables, F.col("label") == HEART_RATE)

@@ -58,8 +58,10 @@ def run_sql(
 
     # Spark asks for each table that it cannot find, but not for one that the session shadows.
     familiar = {*SCHEMAS, *(row.tableName for row in spark.sql("SHOW TABLES").collect())}
+    mentioned = familiar.intersection(re.findall(r"\w+", f"{statement} {arguments}".lower()))
+    tables.opening(*mentioned)
     with ExitStack() as views:
-        for table in familiar.intersection(re.findall(r"\w+", f"{statement} {arguments}".lower())):
+        for table in mentioned:
             with suppress(SourceError):
                 offer(table)
         while True:

@@ -15,7 +15,7 @@ from wardlens.plans.studies.requests import (
     tag_entries,
     with_searching_studies,
 )
-from wardlens.sources import ClinicalTables, Source, open_tables
+from wardlens.sources import CLINICAL_TABLES, ClinicalTables, Source, open_tables
 
 SKETCHES_PER_BLOCK = 64
 
@@ -27,7 +27,7 @@ def study_feasibility(spark: SparkSession, source: Source) -> DataFrame:
     counted within its ``limit_days``, or at any time if it has none. All large joins come before a
     stay is repeated for its studies.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).opening(*CLINICAL_TABLES, "studies", "study_subjects")
     matching = _searched(tables).groupBy("hadm_id").agg(F.collect_set("study_id").alias("found_by"))
     admissions = tables["admissions"].drop("subject_id").join(matching, "hadm_id")
     patients = tables["patients"].join(lists_by_patient(tables), "subject_id", "full")

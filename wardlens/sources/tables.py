@@ -3,11 +3,13 @@
 import json
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.joins import heavy_keys
+from wardlens.session import map_concurrently
 from wardlens.sources.schemas import SCHEMAS, MissingTable, SourceError, conform, rename
 
 # Per table, the source's own name for each declared column that it calls otherwise.
@@ -54,11 +56,20 @@ class ClinicalTables:
                 raise
         return self._stored[table]
 
+    def opening(self, *tables: str) -> "ClinicalTables":
+        """Open tables side by side, as each schema takes a job. A missing one fails only on use."""
+        closed = [table for table in tables if table not in self._stored]
+        if len(closed) > 1:
+            with suppress(SourceError):
+                map_concurrently(SparkSession.active(), self.as_stored, closed)
+        return self
+
     def needing(self, **columns: str) -> "ClinicalTables":
         """The tables for a job that reads only some columns, given per table with blanks between.
 
         Only those are demanded of the source. Any other that it lacks is null.
         """
+        self.opening(*columns)
         frames = {t: conform(t, self.as_stored(t), names.split()) for t, names in columns.items()}
         narrowed = self.replacing(self.origin, **frames)
         narrowed._heavy = self._heavy
@@ -66,11 +77,8 @@ class ClinicalTables:
 
     def replacing(self, origin: str | None = None, **frames: DataFrame) -> "ClinicalTables":
         """The same tables with some swapped, for instance for a stream or for one delivery."""
-
-        def read(table: str) -> DataFrame:
-            return frames[table] if table in frames else self.as_stored(table)
-
-        swapped = ClinicalTables(read, origin)
+        swapped = ClinicalTables(self.as_stored, origin)
+        swapped._stored = {**self._stored, **frames}
         swapped._heavy.update({t: keys for t, keys in self._heavy.items() if t not in frames})
         return swapped
 
