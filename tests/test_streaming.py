@@ -21,6 +21,7 @@ from tests.samples import (
     chart_row,
     read_rows,
 )
+from wardlens.operators.joins import matching
 from wardlens.plans import plain_sql
 from wardlens.sinks.folders import Folder
 from wardlens.sinks.stored_table import StoredTable
@@ -220,3 +221,17 @@ def test_a_stopped_merge_shows_nothing_of_its_delivery(spark, chart_frame, tmp_p
     table = merge("bac")
     assert_same_rows(table.read().select(WINNERS.column_names), WINNERS)
     assert_same_rows(table.read_quarantine(), as_arrow("chartevents", DELIVERIES["a"][-1:]))
+
+
+def test_only_stored_rows_of_delivered_keys_are_merged(spark, chart_frame, tmp_path, monkeypatch):
+    touched = []
+
+    def record(*arguments):
+        touched.append(matching(*arguments))
+        return touched[-1]
+
+    monkeypatch.setattr("wardlens.streaming.deliveries.matching", record)
+    table = ChartValueTable(Folder(spark, tmp_path))
+    for name, hours in {"first": range(50), "second": (0, 49, 50)}.items():
+        table.merge(name, chart_frame(*(chart_row(HEART_RATE, at(hour)) for hour in hours)))
+    assert (touched[0].count(), table.read().count()) == (2, 51)

@@ -26,6 +26,7 @@ def many_studies(write_tables):
 )
 def test_over_a_thousand_studies(spark, many_studies, monkeypatch, job):
     monkeypatch.setattr("wardlens.plans.studies.requests.MAX_DICTIONARY_BYTES", 0)
+    monkeypatch.setattr("wardlens.operators.joins.MAX_DICTIONARY_ROWS", 100)
     expected = sql_result(many_studies, plain_sql(job))
     assert_same_rows(getattr(jobs, job)(spark, many_studies), expected)
 

@@ -21,12 +21,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def has_few_rows(rows: DataFrame) -> bool:
+    """Whether narrow rows are few enough to broadcast. The count stops once they are not."""
+    return rows.limit(MAX_DICTIONARY_ROWS + 1).count() <= MAX_DICTIONARY_ROWS
+
+
 def broadcast_if_small(dictionary: DataFrame) -> DataFrame:
     """Mark a dictionary for broadcast if its size, or else a count, shows it to be small."""
-    small = (
-        estimated_bytes(dictionary) <= MAX_DICTIONARY_BYTES
-        or dictionary.limit(MAX_DICTIONARY_ROWS + 1).count() <= MAX_DICTIONARY_ROWS
-    )
+    small = estimated_bytes(dictionary) <= MAX_DICTIONARY_BYTES or has_few_rows(dictionary)
     return F.broadcast(dictionary) if small else dictionary
 
 
@@ -74,8 +76,7 @@ def heavy_keys(rows: DataFrame, key: str) -> DataFrame:
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in others. If those are counted to be few, no row is shuffled."""
     wanted = others.select(*keys).distinct()
-    few = wanted.limit(MAX_DICTIONARY_ROWS + 1).count() <= MAX_DICTIONARY_ROWS
-    return rows.join(F.broadcast(wanted) if few else wanted, list(keys), "left_semi")
+    return rows.join(F.broadcast(wanted) if has_few_rows(wanted) else wanted, list(keys), "left_semi")
 
 
 def flag_known(

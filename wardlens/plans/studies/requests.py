@@ -17,6 +17,7 @@ from wardlens.operators.joins import (
     MAX_DICTIONARY_BYTES,
     broadcast_if_small,
     estimated_bytes,
+    has_few_rows,
     spread_join,
 )
 from wardlens.plans.records import DIAGNOSIS
@@ -51,7 +52,8 @@ def with_searching_studies(tables: ClinicalTables, coded: DataFrame) -> DataFram
     terms = tables["studies"].select("study_id", "diagnosis_term")
     parts = tag_entries(titled, terms, lambda term: contains_term("long_title", term))
     tags = union_all(parts).drop("long_title")
-    if len(parts) * STUDIES_PER_EXPRESSION * estimated_bytes(titled) <= MAX_DICTIONARY_BYTES:
+    at_most = len(parts) * STUDIES_PER_EXPRESSION * estimated_bytes(titled)
+    if at_most <= MAX_DICTIONARY_BYTES or has_few_rows(tags):
         return coded.join(F.broadcast(tags), DIAGNOSIS)
     return spread_join(coded, tags.hint("merge"), DIAGNOSIS)
 
