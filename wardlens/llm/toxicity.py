@@ -140,9 +140,9 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return materialize(
         labelled.select(readable(), "label")
         .withColumn("key", F.xxhash64(F.coalesce(least_hash, F.xxhash64("text")), "label"))
-        .repartition(-(-most // TRAINING_ROWS_PER_TASK), "key")
         .groupBy("key", "label")
         .agg(F.max("text").alias("text"))
+        .repartition(-(-most // TRAINING_ROWS_PER_TASK))
     )
 
 
