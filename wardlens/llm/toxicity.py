@@ -79,13 +79,15 @@ def fit_toxicity(
     label: str = "toxic",
     max_training_rows: int = 24_000,
     max_features: int = 4_096,
+    max_cells: int = 1_500_000,
     ngrams: HashedNgrams = HashedNgrams(),
 ) -> ToxicityModel:
     """Learn from the documents that have a 0/1 ``label`` in ``labels``.
 
     At most ``max_training_rows`` ids, chosen by hash, take part, and copies of a text count once.
-    N-grams are counted on the executors, and only the sparse matrix of at most ``max_features``
-    columns is collected for the regression. With one class or none, all texts get the same score.
+    N-grams are counted on the executors, and only a sparse matrix of at most ``max_features``
+    columns is collected for the regression; the commonest n-grams are no features if it would
+    otherwise exceed ``max_cells``. With one class or none, all texts get the same score.
     """
     examples = _examples(docs, binary_labels(labels, label), max_training_rows)
     sizes = dict(examples.groupBy("label").count().collect())
@@ -100,6 +102,9 @@ def fit_toxicity(
     narrowest = np.min_scalar_type(int(class_sizes.max()))
     counts = reduce_partitions(examples, count_texts, (2, 1 << ngrams.bits), narrowest)
     ranked = _telling_buckets(counts, class_sizes)[:max_features]
+    cells = counts[:, ranked].sum(axis=0)
+    rarest_first = np.argsort(cells, kind="stable")
+    ranked = ranked[np.sort(rarest_first[np.cumsum(cells[rarest_first]) <= max_cells])]
     buckets = np.sort(ranked)
     shares = (counts[:, buckets] + 1.0) / (class_sizes[:, None] + 2)
     ratios = np.log(shares[1] / shares[0])
