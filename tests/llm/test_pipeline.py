@@ -1,6 +1,7 @@
 """The stages in a row, on a made-up corpus with one planted case for each."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -27,21 +28,21 @@ def test_each_stage_drops_its_own_cases_and_a_rerun_redoes_nothing(spark, corpus
     planted = {
         "language_id": {100: None, 101: "", 102: "1 2 3", 103: prose(draw, 50, "жзийкл")},
         "toxicity": {n: f"{prose(draw, 150)} zubwick" for n in range(200, 215)},
-        "near_dedup": {300: texts[0], 301: f"{texts[1]} tail"},
+        "near_dedup": {5: texts[5], 300: texts[0], 301: f"{texts[1]} tail"},
         "decontamination": {400: f"{prose(draw, 99)} {item.upper()}"},
     }
-    for cases in planted.values():
-        texts |= cases
-    rows = [(n, text, None if n == 103 else "xx") for n, text in texts.items()]
-    labels = [(n, int(n in planted["toxicity"])) for n in texts if n != 214]
-    folder, output = corpus(rows + rows[5:6], labels, [(1, item)]), tmp_path / "output"
+    parts = [texts, *planted.values()]
+    rows = [(n, text, None if n == 103 else "xx") for part in parts for n, text in part.items()]
+    labels = [(n, int(n in planted["toxicity"])) for n, *_ in rows if n != 214]
+    folder, output = corpus(rows, labels, [(1, item)]), tmp_path / "output"
 
     encoded = corpus_pipeline.run(spark, folder, output)
-    left, columns = set(texts), spark.read.parquet(f"{folder}/documents.parquet").columns
+    left = Counter(n for n, *_ in rows)
+    columns = spark.read.parquet(f"{folder}/documents.parquet").columns
     for stage, cases in planted.items():
-        left -= cases.keys()
+        left -= Counter(cases.keys())
         kept = spark.read.parquet(str(output / stage))
-        assert (sorted(values(kept, "doc_id")), kept.columns) == (sorted(left), columns)
+        assert (Counter(values(kept, "doc_id")), kept.columns) == (left, columns)
     assert sorted(values(encoded.where("n_tokens > 150"), "doc_id")) == sorted(left)
 
     files = set(output.rglob("*"))
