@@ -16,7 +16,6 @@ travel once per tile and not once per edge, and only those of documents that sha
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
