@@ -16,7 +16,6 @@ from wardlens.sources import Source, open_tables
 
 TOPIC_COLUMNS = "hadm_id long, topic int, weight double, leading_diagnoses array<string>"
 LEADING_DIAGNOSES = 5
-
 ADMISSIONS_PER_PARTITION = 1_000
 
 
@@ -26,8 +25,8 @@ def diagnosis_topics(
     """Learn patterns of diagnoses that occur together, and give each admission its mixture of them.
 
     There is one row per admission and ``topic``. An admission's ``weight`` values add up to 1, and
-    ``leading_diagnoses`` shows what the topic stands for. Every iteration is a pass over the
-    whole table, whatever its size.
+    ``leading_diagnoses`` shows what the topic stands for. At any size, every iteration
+    resamples the whole table, so each admission enters the fit about ``iterations`` times.
     """
     admissions = materialize(
         listed_diagnoses(open_tables(spark, source))

@@ -76,7 +76,8 @@ def heavy_keys(rows: DataFrame, key: str) -> DataFrame:
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in others. If those are counted to be few, no row is shuffled."""
     wanted = others.select(*keys).distinct()
-    return rows.join(F.broadcast(wanted) if has_few_rows(wanted) else wanted, list(keys), "left_semi")
+    side = F.broadcast(wanted) if has_few_rows(wanted) else wanted
+    return rows.join(side, list(keys), "left_semi")
 
 
 def flag_known(

@@ -1,10 +1,12 @@
 """A caller's own SQL over the tables of a source, for questions that no job answers."""
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack, suppress
 
 from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.functions.terms import like_pattern
@@ -53,14 +55,17 @@ def run_sql(
     def offer(table: str) -> None:
         rows = with_declared_types(table, tables.as_stored(table))
         (broadcast_if_small(rows) if table in DICTIONARIES else rows).createOrReplaceTempView(table)
-        views.callback(spark.catalog.dropTempView, table)
+        cleanup.callback(spark.catalog.dropTempView, table)
         offered.add(table)
 
     # Spark asks for each table that it cannot find, but not for one that the session shadows.
     familiar = {*SCHEMAS, *(row.tableName for row in spark.sql("SHOW TABLES").collect())}
     mentioned = familiar.intersection(re.findall(r"\w+", f"{statement} {arguments}".lower()))
     tables.opening(*mentioned)
-    with ExitStack() as views:
+    with ExitStack() as cleanup:
+        error_log = PySparkLogger.getLogger("SQLQueryContextLogger")
+        error_log.addFilter(_is_no_request_for_a_table)
+        cleanup.callback(error_log.removeFilter, _is_no_request_for_a_table)
         for table in mentioned:
             with suppress(SourceError):
                 offer(table)
@@ -78,3 +83,8 @@ def run_sql(
 def charting_by_outcome(spark: SparkSession, source: Source, term: str = "failure") -> DataFrame:
     """How much is charted on stays with a diagnosis, by gender, outcome and item category."""
     return run_sql(spark, source, CHARTING_BY_OUTCOME, {"pattern": like_pattern(term)})
+
+
+def _is_no_request_for_a_table(record: logging.LogRecord) -> bool:
+    """PySpark logs an error for each unknown table, though the next attempt will have it."""
+    return "TABLE_OR_VIEW_NOT_FOUND" not in record.getMessage()
