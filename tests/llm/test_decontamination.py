@@ -71,6 +71,13 @@ def test_spans_or_whole_documents_are_removed(documents, frame):
     )
 
 
+@pytest.mark.parametrize("doc_id", [1, None])
+def test_a_clean_row_stays_though_a_contaminated_one_has_its_id(documents, frame, doc_id):
+    clean = [(doc_id, "eight ten"), (doc_id, None)]
+    docs = documents([(doc_id, "eight nine ten"), *clean])
+    assert bag(drop_contaminated(docs, frame([(1, "Nine")], BENCHMARK))) == bag(documents(clean))
+
+
 def test_empty_tables(documents, frame):
     docs = documents(ODD_ROWS)
     assert bag(drop_contaminated(docs, frame([], BENCHMARK))) == bag(docs)

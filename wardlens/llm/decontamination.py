@@ -57,9 +57,10 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents in which no window occurs, unchanged. Rows that share an id go together."""
-    found = find_contamination(docs, benchmark, window)
-    return without_ids(docs, found.where("n_hit > 0").select("doc_id"))
+    """The rows in whose own text no window occurs, unchanged, even if ids are null or repeated."""
+    hit = find_contamination(docs, benchmark, window).where("n_hit > 0")
+    own_id = F.struct("doc_id", _text_hash().alias("text_hash"))
+    return without_ids(docs, hit.select(F.struct("doc_id", "text_hash")), own_id)
 
 
 def remove_contaminated_spans(

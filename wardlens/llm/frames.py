@@ -5,7 +5,7 @@ from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,19 +19,19 @@ ROWS_PER_BATCH = 2_000
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in the one column of ``ids``, with all their columns."""
-    return _join_ids(docs, ids, "left_semi")
+    return _join_ids(docs, docs["doc_id"], ids, "left_semi")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The other documents. In both functions null is an id like any other."""
-    return _join_ids(docs, ids, "left_anti")
+def without_ids(docs: DataFrame, ids: DataFrame, own_id: Column | None = None) -> DataFrame:
+    """The other documents, known by ``own_id`` if given. In both functions null is an id too."""
+    return _join_ids(docs, docs["doc_id"] if own_id is None else own_id, ids, "left_anti")
 
 
-def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def _join_ids(docs: DataFrame, own_id: Column, ids: DataFrame, how: str) -> DataFrame:
     """No text is shuffled if a count shows the ids to be few enough to broadcast."""
     listed = materialize(ids.toDF("listed_id"))
     side = F.broadcast(listed) if listed.count() <= MAX_BROADCAST_IDS else listed
-    return docs.join(side, docs["doc_id"].eqNullSafe(listed["listed_id"]), how)
+    return docs.join(side, own_id.eqNullSafe(listed["listed_id"]), how)
 
 
 def binary_labels(labels: DataFrame, label: str) -> DataFrame:
