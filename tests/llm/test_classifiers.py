@@ -53,6 +53,15 @@ def test_toxicity_is_learned_from_a_sample_and_found_at_the_end_of_a_long_text(d
     assert 0 < scores[9_000] == scores[9_001] == min(scores.values())
 
 
+def test_a_word_that_most_clean_texts_mention_is_learned_from_its_density(documents, frame):
+    draw = random.Random(5)
+    mentions = [8 if n % 5 == 0 else int(n % 10 != 1) for n in range(200)]
+    rows = [(n, prose(draw, 500) + f" {INSULT}" * times) for n, times in enumerate(mentions)]
+    labels = frame([(n, int(mentions[n] > 1)) for n in range(100)], "doc_id long, toxic int")
+    kept = drop_toxic(documents(rows[100:]), fit_toxicity(documents(rows), labels))
+    assert sorted(values(kept, "doc_id")) == [n for n in range(100, 200) if mentions[n] <= 1]
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_without_toxic_examples_nothing_is_dropped(documents, frame, rows):
     docs = documents(rows)

@@ -3,7 +3,8 @@
 After Wang and Manning, "Baselines and Bigrams" (2012): each n-gram's feature is scaled by its naive
 Bayes log-count ratio, and a logistic regression weighs the features. A feature is the square root
 of the n-gram's count per page of text. So a few insults still show in a long text, while one chance
-resemblance does not.
+resemblance does not. The ratios come from those densities too, since a long clean text holds most
+n-grams somewhere.
 """
 
 from dataclasses import dataclass
@@ -21,6 +22,10 @@ from wardlens.operators.frames import materialize
 PAGE_CHARACTERS = 2_000
 LONG_SENTENCE = 40
 TRAINING_ROWS_PER_TASK = 2_000
+CANDIDATES_PER_FEATURE = 32
+
+# One text adds at most this density to an n-gram's count, in whole steps so that sums are exact.
+MAX_DENSITY, DENSITY_STEPS = 3, 1_024
 
 
 @dataclass(frozen=True)
@@ -85,28 +90,28 @@ def fit_toxicity(
     """Learn from the documents that have a 0/1 ``label`` in ``labels``.
 
     At most ``max_training_rows`` ids, chosen by hash, take part, and copies of a text count once.
-    N-grams are counted on the executors, and only a sparse matrix of at most ``max_features``
-    columns is collected for the regression; the commonest n-grams are no features if it would
-    otherwise exceed ``max_cells``. With one class or none, all texts get the same score.
+    N-grams are counted on the executors: all by the texts that hold them, then the promising ones
+    by density. Only a sparse matrix of at most ``max_features`` columns is collected for the
+    regression; the commonest n-grams are no features if it would otherwise exceed ``max_cells``.
+    With one class or none, all texts get the same score.
     """
     examples = _examples(docs, binary_labels(labels, label), max_training_rows)
     sizes = dict(examples.groupBy("label").count().collect())
     class_sizes = np.array([sizes.get(0, 0), sizes.get(1, 0)])
-
-    def count_texts(batches, totals):
-        for part in slices(batches, 1 << 18):
-            rows, found, _ = ngrams.counts(part["text"])
-            classes = part["label"].to_numpy().astype(np.int64)[rows]
-            np.add.at(totals.reshape(-1), classes << ngrams.bits | found, totals.dtype.type(1))
-
-    narrowest = np.min_scalar_type(int(class_sizes.max()))
-    counts = reduce_partitions(examples, count_texts, (2, 1 << ngrams.bits), narrowest)
-    ranked = _telling_buckets(counts, class_sizes)[:max_features]
-    cells = counts[:, ranked].sum(axis=0)
+    presence = _count_texts(examples, ngrams, class_sizes)
+    leaning, _ = _rank_by_evidence(presence, class_sizes)
+    candidates = np.sort(leaning[: max_features * CANDIDATES_PER_FEATURE])
+
+    counts, totals = _sum_densities(examples, ngrams, candidates), class_sizes * MAX_DENSITY
+    order, evidence = _rank_by_evidence(counts, totals)
+    # Among millions of n-grams some look telling by chance, so the bar rises with their number.
+    bar = min(np.log(1 + len(leaning)), evidence.max(initial=0) / 3)
+    ranked = candidates[order[evidence > bar][:max_features]]
+    cells = presence[:, ranked].sum(axis=0)
     rarest_first = np.argsort(cells, kind="stable")
     ranked = ranked[np.sort(rarest_first[np.cumsum(cells[rarest_first]) <= max_cells])]
     buckets = np.sort(ranked)
-    shares = (counts[:, buckets] + 1.0) / (class_sizes[:, None] + 2)
+    shares = (counts[:, np.searchsorted(candidates, buckets)] + 1) / (totals[:, None] + 2)
     ratios = np.log(shares[1] / shares[0])
 
     rows, columns, values, truth = _training_matrix(examples, ngrams, buckets)
@@ -151,22 +156,47 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     )
 
 
-def _telling_buckets(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
-    """The buckets that are in a clearly larger share of the toxic texts, best first by a G-test.
+def _count_texts(examples: DataFrame, ngrams: HashedNgrams, class_sizes: np.ndarray) -> np.ndarray:
+    """Per class and bucket, the number of texts in which it occurs."""
 
-    Among millions some look telling by chance, so the bar rises with their number.
-    """
+    def count(batches, totals):
+        for part in slices(batches, 1 << 18):
+            rows, found, _ = ngrams.counts(part["text"])
+            classes = part["label"].to_numpy().astype(np.int64)[rows]
+            np.add.at(totals.reshape(-1), classes << ngrams.bits | found, totals.dtype.type(1))
+
+    narrowest = np.min_scalar_type(int(class_sizes.max()))
+    return reduce_partitions(examples, count, (2, 1 << ngrams.bits), narrowest)
+
+
+def _sum_densities(examples: DataFrame, ngrams: HashedNgrams, buckets: np.ndarray) -> np.ndarray:
+    """Per class and each of the sorted ``buckets``, the sum of the texts' counts per page."""
+    if not len(buckets):
+        return np.zeros((2, 0))
+
+    def add(batches, totals):
+        for part in slices(batches, 1 << 20):
+            rows, columns, values = ngrams.features(part["text"], buckets)
+            classes = part["label"].to_numpy().astype(np.int64)[rows]
+            steps = np.ceil(np.minimum(values**2, MAX_DENSITY) * DENSITY_STEPS).astype(np.int64)
+            np.add.at(totals.reshape(-1), classes * len(buckets) + columns, steps)
+
+    return reduce_partitions(examples, add, (2, len(buckets)), np.int64) / DENSITY_STEPS
+
+
+def _rank_by_evidence(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns with a larger share in the toxic class, and their G statistics, best first."""
     seen = np.flatnonzero(counts[1])
-    seen = seen[counts[1, seen] * float(class_sizes[0]) > counts[0, seen] * float(class_sizes[1])]
-    if not len(seen):
-        return seen
+    seen = seen[counts[1, seen] * float(totals[0]) > counts[0, seen] * float(totals[1])]
     present, statistic = counts[:, seen].astype(float), np.zeros(len(seen))
-    for observed in (present, class_sizes[:, None] - present):
-        for cell, share in zip(observed, class_sizes / class_sizes.sum()):
+    if not len(seen):
+        return seen, statistic
+    for observed in (present, totals[:, None] - present):
+        for cell, share in zip(observed, totals / totals.sum()):
             expected = np.maximum(observed.sum(axis=0), 1) * share
             statistic += 2 * cell * np.log(np.maximum(cell, 1) / expected)
-    passed = np.flatnonzero(statistic > min(np.log(len(seen)), statistic.max() / 3))
-    return seen[passed[np.argsort(-statistic[passed], kind="stable")]]
+    best_first = np.argsort(-statistic, kind="stable")
+    return seen[best_first], statistic[best_first]
 
 
 def _training_matrix(
