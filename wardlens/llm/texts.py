@@ -31,6 +31,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         )
         for start, count in zip(starts, counts):
             yield batch.slice(start, count)
+    # Spark keeps its Python workers, and an idle one would hold on to its peak during later stages.
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

@@ -24,6 +24,9 @@ LONG_SENTENCE = 40
 TRAINING_ROWS_PER_TASK = 2_000
 CANDIDATES_PER_FEATURE = 32
 
+# Tallying all n-grams takes over a hundred times the memory of their text.
+COUNTING_BYTES = 1 << 18
+
 # One text adds at most this density to an n-gram's count, in whole steps so that sums are exact.
 MAX_DENSITY, DENSITY_STEPS = 3, 1_024
 
@@ -160,7 +163,7 @@ def _count_texts(examples: DataFrame, ngrams: HashedNgrams, class_sizes: np.ndar
     """Per class and bucket, the number of texts in which it occurs."""
 
     def count(batches, totals):
-        for part in slices(batches, 1 << 18):
+        for part in slices(batches, COUNTING_BYTES):
             rows, found, _ = ngrams.counts(part["text"])
             classes = part["label"].to_numpy().astype(np.int64)[rows]
             np.add.at(totals.reshape(-1), classes << ngrams.bits | found, totals.dtype.type(1))
@@ -175,7 +178,7 @@ def _sum_densities(examples: DataFrame, ngrams: HashedNgrams, buckets: np.ndarra
         return np.zeros((2, 0))
 
     def add(batches, totals):
-        for part in slices(batches, 1 << 20):
+        for part in slices(batches, COUNTING_BYTES):
             rows, columns, values = ngrams.features(part["text"], buckets)
             classes = part["label"].to_numpy().astype(np.int64)[rows]
             steps = np.ceil(np.minimum(values**2, MAX_DENSITY) * DENSITY_STEPS).astype(np.int64)
@@ -205,7 +208,7 @@ def _training_matrix(
     """The features as (row, column, value) and the labels, in an order fixed by the texts."""
 
     def describe(batches):
-        for part in slices(batches):
+        for part in slices(batches, COUNTING_BYTES):
             rows, columns, values = ngrams.features(part["text"], buckets)
             bounds = np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32)
             typed = (columns.astype(np.int32), values.astype(np.float32))
