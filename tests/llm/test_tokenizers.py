@@ -6,6 +6,7 @@ import struct
 from functools import cache
 from hashlib import sha256
 
+import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
@@ -16,6 +17,7 @@ from tests.comparison import rows_of, values
 from tests.llm.samples import ODD_ROWS, bag, read
 from wardlens.llm import queries
 from wardlens.llm.byte_pairs import SPLIT_PATTERN, Vocabulary, decode, encode, read_vocabulary
+from wardlens.llm.rank_queue import NO_RANK, RankQueue
 from wardlens.llm.token_counts import WORD_START, PrefixTrie, count_tokens
 
 PIECES = {WORD_START: -3.0, "a": -3.0, "b": -4.0, "aa": -6.0, "aaaa": -7.0, f"{WORD_START}it": -1.0}
@@ -60,6 +62,25 @@ def test_ranks_in_any_order_merge_as_in_the_library(draw):
     assert Vocabulary(ranks).encode(words).to_pylist() == list(map(library_encoder(ranks), words))
 
 
+@pytest.mark.parametrize("step", [1, 2, 7])
+def test_pairs_queued_in_steps_merge_alike(vocabulary, expected_ids, monkeypatch, step):
+    monkeypatch.setattr("wardlens.llm.rank_queue.PAIRS_PER_STEP", step)
+    words = [" unbelievably", "a" * 33, "", "日本語", " Straßenbahn"]
+    assert vocabulary.encode(words).to_pylist() == list(map(expected_ids, words))
+    assert vocabulary.encode([]).to_pylist() == []
+
+
+def test_the_queue_gives_whole_buckets_from_the_lowest_rank():
+    queue = RankQueue(5_000)
+    queue.push(np.array([4_096, 63, NO_RANK, 64, 63]), np.arange(5))
+    taken = [queue.pop()]
+    queue.push(np.array([4_096, 63, 0]), np.array([5, 6, 7]))
+    while queue:
+        taken.append(queue.pop())
+    expected = [(63, [1, 4]), (0, [7]), (63, [6]), (64, [3]), (4_096, [0, 5])]
+    assert [(rank, sorted(positions)) for rank, positions in taken] == expected
+
+
 def test_lists_that_are_no_text_decode_to_null(frame, vocabulary, expected_ids):
     lists = [None, [None], [-1], [10**6], [], expected_ids("ok")]
     decoded = decode(frame(enumerate(lists), "doc_id long, token_ids array<int>"), vocabulary)

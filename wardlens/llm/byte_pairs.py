@@ -38,11 +38,12 @@ class Vocabulary:
         self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         self._merge = Merger(ranks)
 
-    def encode(self, pre_tokens: list[str]) -> pa.ListArray:
+    def encode(self, pre_tokens: list[str] | pa.BinaryArray) -> pa.ListArray:
         """The ids of each pre-token. One that is itself a token is never taken apart."""
         pieces = pa.array(pre_tokens, pa.binary())
         bounds = np.append(0, np.cumsum(pc.binary_length(pieces).to_numpy()))
-        ids, id_bounds = self._merge(np.frombuffer("".join(pre_tokens).encode(), np.uint8), bounds)
+        (joined,) = pc.binary_join(_lists(np.array([0, len(pieces)]), pieces), b"")
+        ids, id_bounds = self._merge(np.frombuffer(joined.as_py(), np.uint8), bounds)
         whole = pc.index_in(pieces, self.tokens)
         alone = _lists(np.arange(len(whole) + 1), whole)
         return pc.if_else(whole.is_valid(), alone, _lists(id_bounds, ids))
@@ -127,13 +128,18 @@ class _Stretch(dict):
 
     def add(self, doc_ids: pa.Array, texts: list[list[str]]) -> None:
         numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int32)
-        self._slices.append((doc_ids, numbers, np.cumsum([0, *map(len, texts)])))
+        # The ids are copied, since a slice would keep its whole batch of texts in memory.
+        own_ids = pa.concat_arrays([doc_ids])
+        self._slices.append((own_ids, numbers, np.cumsum([0, *map(len, texts)])))
 
     def is_full(self) -> bool:
         return self._distinct_bytes >= MAX_DISTINCT_BYTES or len(self._slices) >= MAX_SLICES
 
     def encoded(self, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-        distinct = vocabulary.encode(list(self))
+        """The texts' ids. This uses the stretch up, to free its keys before the merging."""
+        pre_tokens = pa.array(list(self), pa.binary())
+        self.clear()
+        distinct = vocabulary.encode(pre_tokens)
         for doc_ids, numbers, bounds in self._slices:
             in_order = distinct.take(numbers)
             id_bounds = in_order.offsets.to_numpy()[bounds].astype(np.int64)

@@ -15,16 +15,20 @@ import numpy as np
 
 NO_RANK = np.iinfo(np.int32).max
 
+# Looking pairs up and sorting them takes ten times their memory, so the first are queued in steps.
+PAIRS_PER_STEP = 1 << 18
+
 
 class RankQueue:
     """Positions in buckets by rank, which come out from the lowest rank up.
 
     On the first level a rank's bit is set while its bucket holds positions. On each further level a
-    bit is set while the word below it is not zero.
+    bit is set while the word below it is not zero. A bucket is one buffer of 32-bit positions, as
+    most arrive a few at a time, and an array for each few would be mostly overhead.
     """
 
     def __init__(self, ranks: int):
-        self._buckets: dict[int, list[np.ndarray]] = defaultdict(list)
+        self._buckets: dict[int, bytearray] = defaultdict(bytearray)
         self._levels = [[0] * (ranks // 64 + 1)]
         while len(self._levels[-1]) > 1:
             self._levels.append([0] * (len(self._levels[-1]) // 64 + 1))
@@ -35,14 +39,13 @@ class RankQueue:
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
         """Queue each position under its rank, unless that is ``NO_RANK``."""
         order = ranks.argsort()[: np.count_nonzero(ranks != NO_RANK)]
-        ranks, positions = ranks[order], positions[order]
+        ranks, packed = ranks[order], positions[order].astype(np.int32, copy=False).data
         starts = (np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()
         for start, stop in pairwise([0, *starts, len(ranks)] if len(ranks) else []):
-            index = int(ranks[start])
-            self._buckets[index].append(positions[start:stop])
-            for words in self._levels:
-                index, bit = divmod(index, 64)
-                words[index] |= 1 << bit
+            rank = int(ranks[start])
+            if rank not in self._buckets:
+                self._mark(rank)
+            self._buckets[rank] += packed[start:stop]
 
     def pop(self) -> tuple[int, np.ndarray]:
         """Take out the lowest rank with all its positions."""
@@ -55,7 +58,12 @@ class RankQueue:
             words[index] ^= 1 << bit
             if words[index]:
                 break
-        return rank, np.concatenate(self._buckets.pop(rank))
+        return rank, np.frombuffer(self._buckets.pop(rank), np.int32)
+
+    def _mark(self, index: int) -> None:
+        for words in self._levels:
+            index, bit = divmod(index, 64)
+            words[index] |= 1 << bit
 
 
 class Merger:
@@ -79,12 +87,15 @@ class Merger:
         """From the bytes of pre-tokens, divided by ``bounds``, to their ids, divided likewise."""
         ids = np.insert(self._byte_ids[data], bounds, self._gap)
         gaps = bounds + np.arange(len(bounds))
-        positions = np.arange(len(ids), dtype=np.int32)
-        preceding, following = positions - 1, positions + 1
+        preceding = np.arange(-1, len(ids) - 1, dtype=np.int32)
+        following = preceding + 2
         # The rank of the pair that now starts at each position; any other entry for it is stale.
-        current = self._rank_of(ids, np.roll(ids, -1))
+        current = np.full(len(ids), NO_RANK, np.int32)
         queue = RankQueue(self._gap)
-        queue.push(current, positions)
+        for start in range(0, len(ids) - 1, PAIRS_PER_STEP):
+            lefts = np.arange(start, min(start + PAIRS_PER_STEP, len(ids) - 1), dtype=np.int32)
+            current[lefts] = self._rank_of(ids[lefts], ids[lefts + 1])
+            queue.push(current[lefts], lefts)
         while queue:
             rank, queued = queue.pop()
             queued = np.sort(queued[current[queued] == rank])
