@@ -11,7 +11,15 @@ from hypothesis import strategies as st
 from tests.comparison import rows_of
 from tests.llm.samples import ODD_TEXTS, ascii_words, bag
 from wardlens.llm.frames import map_groups, reduce_partitions, with_ids, without_ids
-from wardlens.llm.texts import readable, slices, split_words, windows
+from wardlens.llm.texts import (
+    BATCH_BYTES_SETTING,
+    SLICE_BYTES,
+    limit_batches,
+    readable,
+    slices,
+    split_words,
+    windows,
+)
 
 
 def test_slices_lose_no_text_and_split_into_the_same_words():
@@ -37,6 +45,21 @@ def test_windows_of_any_size_hash_each_ngram_once_and_alike(texts, size):
     assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
 
 
+@pytest.mark.parametrize("own_size", [None, 1 << 20])
+def test_batches_are_limited_unless_the_session_has_a_size(spark, configure, own_size):
+    configure(BATCH_BYTES_SETTING, str(own_size or 1))
+    if own_size is None:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    limit_batches(spark)
+    texts = spark.range(0, 300, 1, 1).selectExpr("rpad(string(id), 50000, 'x') AS text")
+    sizes = texts.mapInArrow(
+        lambda batches: (pa.record_batch({"rows": [len(batch)]}) for batch in batches), "rows long"
+    )
+    rows = [count for (count,) in rows_of(sizes)]
+    assert sum(rows) == 300
+    assert max(rows) * 50_000 == pytest.approx(own_size or SLICE_BYTES, abs=50_000)
+
+
 def test_invalid_bytes_become_the_replacement_character(spark):
     # A deliberately corrupted text, made up for the test.
     broken = spark.sql("SELECT string(X'61FF62') AS text")

@@ -6,11 +6,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 WINDOW_CHARACTERS = 1 << 16
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # 2**64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -22,6 +23,16 @@ def readable(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit("")).alias("text")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python one slice of texts at a time, unless it names a size itself.
+
+    By default a batch may be sixteen times that. An executor holds it several times over outside
+    its heap, and keeps those buffers for later stages.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds ``size`` bytes of ``text`` plus one text."""
     for batch in batches:
