@@ -4,6 +4,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder
 with the ``labels`` and ``benchmark`` tables. All but the last return rows of ``docs`` unchanged.
+Stages that pass texts to Python give the session a small Arrow batch size if it has none.
 """
 
 import argparse
@@ -16,22 +17,26 @@ from wardlens.llm.decontamination import drop_contaminated
 from wardlens.llm.languages import fit_languages, keep_languages
 from wardlens.llm.near_duplicates import drop_near_duplicates
 from wardlens.llm.queries import RANKS_FILE, read_table, tokenizer_file
+from wardlens.llm.texts import limit_batches
 from wardlens.llm.toxicity import drop_toxic, fit_toxicity
 from wardlens.sinks.folders import Folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages in ``lang``."""
+    limit_batches(spark)
     return keep_languages(docs, fit_languages(docs))
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts like those that are labelled toxic. Without such labels, all stay."""
+    limit_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is linked by 80% of its five-word shingles."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -42,6 +47,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def byte_pair_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, with their number and digests of them and of their decoding."""
+    limit_batches(spark)
     return encode(docs, read_vocabulary(tokenizer_file(RANKS_FILE)), digests=True)
 
 
