@@ -1,6 +1,7 @@
 """Small operations on whole frames."""
 
 import heapq
+import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -15,6 +16,7 @@ from wardlens.sinks.folders import shared_location
 
 COPIES_PER_CHUNK = 50_000
 MAX_TIME_RANGES = 8
+ROWS_PER_TASK = 1_500_000
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,6 +35,16 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count rows, to deal them into so many tasks that each holds a bounded share in memory.
+
+    The session's number of shuffle partitions does not grow with the data, and Spark merges them by
+    their compressed size, which says little about the memory that their rows take.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), cores)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

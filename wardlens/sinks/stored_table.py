@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.operators.joins import estimated_bytes
+from wardlens.operators.screening import split_repeated
 from wardlens.sinks.folders import Folder, Location
 
+# Updates up to this size cost less to shuffle than to screen.
+MAX_UNSCREENED_BYTES = 8 << 20
+
 
 @dataclass
 class _Version:
@@ -95,19 +100,25 @@ class StoredTable:
             self.add(rows, progress=batch_id)
 
     def _combine(self, parts: list[str], schema: dict, key: list[str]) -> DataFrame:
-        """The newest rows of each key. The large first part is only filtered, never ranked."""
+        """The newest rows of each key. The large first part is only filtered, never ranked.
+
+        After large updates, the rows whose key was written just once pass by without a shuffle.
+        """
         reader = self._folder.spark.read.schema(StructType.fromJson(schema))
         paths = [f"{self._folder.uri}/{part}" for part in parts]
         if len(paths) == 1 or not key:
             return reader.parquet(*paths)
-        base, *updates = map(reader.parquet, paths)
-        numbered = (part.withColumn("_part", F.lit(no)) for no, part in enumerate(updates))
-        changes = reduce(DataFrame.unionByName, numbered)
-        unchanged = base.join(changes, key, "left_anti")
-        if len(updates) > 1:
+        numbered = (reader.parquet(p).withColumn("_part", F.lit(no)) for no, p in enumerate(paths))
+        rivals, unrivalled = reduce(DataFrame.unionByName, numbered), []
+        if estimated_bytes(rivals.where("_part > 0")) > MAX_UNSCREENED_BYTES:
+            *unrivalled, rivals = split_repeated(rivals, key)
+        changes = rivals.where("_part > 0")
+        unchanged = rivals.where("_part = 0").join(changes, key, "left_anti")
+        if len(paths) > 2:
             age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_part")))
             changes = changes.withColumn("_age", age).where("_age = 1")
-        return changes.select(base.columns).unionByName(unchanged)
+        current = [changes.select(rivals.columns), unchanged, *unrivalled]
+        return reduce(DataFrame.unionByName, current).drop("_part")
 
     def _compact(self, version: _Version) -> None:
         """Fold the newest parts into one, going back only while they rival the part before them.

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.operators.frames import near_in_time
+from wardlens.operators.frames import near_in_time, tasks_for
 from wardlens.operators.joins import matching
+from wardlens.operators.screening import overlapping
 from wardlens.plans.records import MOMENT
 from wardlens.sinks.folders import Folder
 from wardlens.sinks.stored_table import StoredTable
@@ -65,15 +66,27 @@ class ChartValueTable:
         self._quarantine.write_once(fingerprint, delivery.where(F.col("charttime").isNull()))
 
         rivals = delivery.dropna(subset="charttime").withColumn("stored", F.lit(False))
-        if self._table.exists():
-            # A superseded row loses again, so it need not be weeded out first.
-            nearby = near_in_time(self._table.read(with_superseded=True), rivals, "charttime")
-            touched = matching(nearby, rivals, MOMENT)
-            rivals = rivals.unionByName(touched.withColumn("stored", F.lit(True)))
-        winners = rivals.groupBy(MOMENT).agg(F.max(F.struct(*PRECEDENCE, "stored")).alias("winner"))
-        changes = winners.select(*MOMENT, "winner.*").where(~F.col("stored")).select(COLUMNS)
-        # With each file covering its own stretch of time, later deliveries can skip most of them.
-        self._table.add(changes.orderBy(MOMENT), progress={**merged, name: fingerprint})
+        tasks, progress = tasks_for(rivals), {**merged, name: fingerprint}
+        if not self._table.exists():
+            self._table.add(_new_winners(rivals, tasks), progress)
+            return
+        # A superseded row loses again, so it need not be weeded out first.
+        nearby = near_in_time(self._table.read(with_superseded=True), rivals, "charttime")
+        with overlapping(nearby, rivals, MOMENT) as (stored, delivered):
+            touched = matching(stored, delivered, MOMENT).withColumn("stored", F.lit(True))
+            self._table.add(_new_winners(rivals.unionByName(touched), tasks), progress)
+
+
+def _new_winners(rivals: DataFrame, tasks: int) -> DataFrame:
+    """The winning row of each stay, item and time, unless it is ``stored`` already.
+
+    One shuffle by range brings rivals together and also gives each file its own stretch of time,
+    so that later deliveries can skip most files.
+    """
+    moments = rivals.repartitionByRange(tasks, *MOMENT).groupBy(MOMENT)
+    winners = moments.agg(F.max(F.struct(*PRECEDENCE, "stored")).alias("winner"))
+    changes = winners.select(*MOMENT, "winner.*").where(~F.col("stored")).select(COLUMNS)
+    return changes.sortWithinPartitions(MOMENT)
 
 
 def _fingerprint(name: str, rows: DataFrame) -> str:
