@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tests.comparison import assert_same_rows, sql_result
 from wardlens import jobs, open_tables
+from wardlens.operators.frames import materialize
+from wardlens.plans import plain_sql
+from wardlens.plans.records import vital_readings
 
 
 @pytest.fixture
@@ -85,3 +89,18 @@ def test_hot_stays_are_counted_once_per_source(spark, realistic, plan_of, monkey
     for job in (jobs.first_day_vitals, jobs.vitals_hourly_grid):
         assert len(scans_of("chartevents", plan_of(lambda *_: job(spark, tables)))) == 1
         monkeypatch.setattr("wardlens.sources.tables.heavy_keys", None)
+
+
+def test_more_readings_before_ventilation_are_sorted_by_more_tasks(spark, realistic, monkeypatch):
+    stored = []
+
+    def record(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("wardlens.plans.vitals.on_ventilation.materialize", record)
+    monkeypatch.setattr("wardlens.operators.frames.ROWS_PER_TASK", 3_000)
+    expected = sql_result(realistic, plain_sql("vitals_before_ventilation"))
+    assert_same_rows(jobs.vitals_before_ventilation(spark, realistic), expected)
+    readings = vital_readings(open_tables(spark, realistic)).count()
+    assert readings / stored[-1].rdd.getNumPartitions() <= 3_000

@@ -28,6 +28,11 @@ def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     return _split(rows, keys, _bloom_filter(repeated))
 
 
+def possibly_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys may occur in others, where they must have the same types."""
+    return _split(rows, keys, _bloom_filter(others.select(_digest(keys).alias("_digest"))))[1]
+
+
 @contextmanager
 def overlapping(
     rows: DataFrame, others: DataFrame, keys: Sequence[str]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import VENTILATION_GAP, winning_reading
 from wardlens.functions.times import MINUTE, elapsed, time_slice
-from wardlens.operators.frames import materialize
+from wardlens.operators.frames import materialize, tasks_for
+from wardlens.operators.screening import possibly_matching
 from wardlens.plans.extracts.ventilation import ventilation_runs
 from wardlens.plans.records import SERIES, vital_readings, with_vital_type
 from wardlens.sources import Source, open_tables
@@ -25,18 +26,19 @@ def vitals_before_ventilation(
     """The last value of each vital sign before every start of ventilation, however long before."""
     tables = open_tables(spark, source)
     starts = materialize(ventilation_runs(tables, ["stay_id"], gap).select("stay_id", "start"))
+    readings = vital_readings(tables)
+    tasks = tasks_for(readings)
+
+    def by_slice(rows: DataFrame, time: str) -> DataFrame:
+        return rows.withColumn("slice_no", time_slice(time, gap)).repartition(tasks, *STAY_SLICE)
 
     # A slice holds at most one start, so only its last reading on either side of that can matter.
-    # Grouping by the slice's expression, not by the join's column, leaves Spark free to split a
-    # skewed join.
-    slice_no = time_slice("charttime", gap)
+    # The join and the grouping share one shuffle, and only the grouping sorts the readings.
     candidates = materialize(
-        vital_readings(tables)
-        .withColumn("slice_no", slice_no)
-        .join(starts.withColumn("slice_no", time_slice("start", gap)), STAY_SLICE, "left")
-        .groupBy(*SERIES, slice_no, F.col("charttime") < F.col("start"))
+        by_slice(possibly_matching(readings, starts, ["stay_id"]), "charttime")
+        .join(by_slice(starts, "start").hint("shuffle_hash"), STAY_SLICE, "left")
+        .groupBy(*SERIES, "slice_no", F.col("charttime") < F.col("start"))
         .agg(winning_reading("charttime").alias("reading"))
-        .join(starts, "stay_id", "left_semi")
         .select(*SERIES, "reading")
     )
     questions = candidates.select(SERIES).distinct().join(starts, "stay_id")
@@ -45,6 +47,7 @@ def vitals_before_ventilation(
     )
     answers = (
         candidates.unionByName(questions, allowMissingColumns=True)
+        .repartition(tasks, *SERIES)
         .withColumn("reading", F.last("reading", ignorenulls=True).over(in_order))
         .where("start IS NOT NULL AND reading IS NOT NULL")
     )
