@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, rows_of, sql_result, values
 from tests.samples import FAHRENHEIT, HEART_RATE, ITEMS, at, chart_row, named
 from wardlens import SourceError, from_frames, jobs, open_tables, read_table, register_view
+from wardlens.plans import plain_sql
 from wardlens.sinks.folders import Folder, shared_location
-from wardlens.sinks.stored_table import StoredTable
+from wardlens.sinks.stored_table import StoredTable, publish
 from wardlens.sources import CLINICAL_TABLES
 
 
@@ -167,3 +168,18 @@ def test_the_audit_sets_out_the_rows_that_it_counts(spark, awkward, tmp_path):
     )
     expected = sql_result(awkward, "FROM admissions WHERE dischtime < admittime")
     assert_same_rows(reversed_.drop("check_name", "failed"), expected)
+
+
+def test_the_audit_neither_groups_nor_sorts_all_chart_rows(
+    spark, awkward, no_broadcast, monkeypatch, capsys
+):
+    def record(rows, folder):
+        if "charttime" in rows.columns:
+            rows.explain()
+        return publish(rows, folder)
+
+    monkeypatch.setattr("wardlens.plans.quality.integrity.publish", record)
+    expected = sql_result(awkward, plain_sql("source_integrity_audit"))
+    assert_same_rows(jobs.source_integrity_audit(spark, awkward), expected)
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(_digest" in plan and "SortMergeJoin" not in plan

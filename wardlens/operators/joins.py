@@ -54,6 +54,7 @@ def spread_join(
     how: str = "inner",
     origin: DataFrame | None = None,
     sizes: DataFrame | Callable[[], DataFrame] | None = None,
+    hash_parents: bool = False,
 ) -> DataFrame:
     """Join facts, of which one key may hold any share, to parents that grow with them.
 
@@ -64,7 +65,7 @@ def spread_join(
     if facts.isStreaming or _is_any_small(facts if origin is None else origin, parents):
         return facts.join(parents, key, how)
     sizes = sizes() if callable(sizes) else sizes
-    return salted_join(facts, parents, key, how, origin, ROWS_PER_LANE, sizes)
+    return salted_join(facts, parents, key, how, origin, ROWS_PER_LANE, sizes, hash_parents)
 
 
 def heavy_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -113,6 +114,7 @@ def salted_join(
     origin: DataFrame | None = None,
     rows_per_lane: int = ROWS_PER_LANE,
     sizes: DataFrame | None = None,
+    hash_parents: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which each hot key is dealt into several lanes.
 
@@ -124,6 +126,9 @@ def salted_join(
     If the facts are costly, pass as ``origin`` the key and an id of the table that they stem from.
     Keys are then counted there, and lanes follow from the id. A caller who already has the
     ``count`` of each key passes it as ``sizes``, and saves the first pass.
+
+    With ``hash_parents``, each task holds its share of the parents in memory and sorts no facts.
+    That suits narrow parents that are unique by key and far fewer than the facts.
     """
     origin = facts if origin is None else origin
     most_lanes = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -138,6 +143,8 @@ def salted_join(
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
     dealt = facts.join(hot_keys, keys, "left").select(*facts.columns, own_lane)
     repeated = parents.join(hot_keys, keys, "left").select(*parents.columns, every_lane)
+    if hash_parents:
+        repeated = repeated.hint("shuffle_hash")
     return dealt.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.times import DAY, time_slice
 from wardlens.operators.components import label_components
-from wardlens.operators.frames import materialize, union_all
+from wardlens.operators.frames import materialize, tasks_for, union_all
 from wardlens.operators.joins import broadcast_if_small, spread_join
 from wardlens.operators.running import max_before, min_after, with_running
+from wardlens.operators.screening import split_repeated
 from wardlens.plans.records import (
     DIAGNOSIS,
     MOMENT,
@@ -160,9 +161,17 @@ def _audit_diagnoses(tables: ClinicalTables) -> _Audit:
     return _Audit("diagnoses_icd", rows.join(entries, DIAGNOSIS, "left"), failures)
 
 
+def _count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their number of ``copies``. Only rows that may repeat are grouped."""
+    single, others = split_repeated(rows, rows.columns)
+    alike = others.repartition(tasks_for(rows), *MOMENT).groupBy(rows.columns)
+    counted = alike.agg(F.count("*").alias("copies"))
+    return counted.unionByName(single.withColumn("copies", F.lit(1)))
+
+
 def _audit_charts(tables: ClinicalTables) -> _Audit:
     charted = tables["chartevents"]
-    distinct = charted.groupBy(charted.columns).agg(F.count("*").alias("copies"))
+    distinct = _count_copies(charted)
     stays = tables["icustays"].selectExpr(
         "stay_id", "struct(subject_id, hadm_id, intime, outtime) AS stay"
     )
@@ -180,5 +189,6 @@ def _audit_charts(tables: ClinicalTables) -> _Audit:
         "chart_outside_stay": every_copy_if("charttime < stay.intime OR charttime > stay.outtime"),
         "chart_repeated": F.col("copies") - 1,
     }
-    rows = spread_join(distinct, stays, "stay_id", "left", origin=charted.select(MOMENT))
+    origin = charted.select(MOMENT)
+    rows = spread_join(distinct, stays, "stay_id", "left", origin, hash_parents=True)
     return _Audit("chartevents", rows.join(items, "itemid", "left"), failures)
