@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import timedelta
-from itertools import count
+from itertools import count, pairwise
 from statistics import fmean
 
 import pyarrow.parquet as pq
@@ -26,7 +26,7 @@ from wardlens.plans import plain_sql
 from wardlens.sinks.folders import Folder
 from wardlens.sinks.stored_table import StoredTable
 from wardlens.sources import SCHEMAS
-from wardlens.streaming.base import read_arrivals
+from wardlens.streaming.base import ReadingLog, read_arrivals
 from wardlens.streaming.deliveries import ChartValueTable
 from wardlens.streaming.sepsis import SepsisCohortStream
 from wardlens.streaming.ventilation import VentilationSessionsStream, VentilationSessionTable
@@ -123,6 +123,31 @@ def test_hourly_vitals_survive_a_stop_after_any_write_of_a_batch(
     assert stream.open_job().read_late().count() == late
 
 
+def test_large_batches_are_logged_by_ranges_of_whole_groups(
+    spark, chart_frame, tmp_path, monkeypatch
+):
+    def readings(hours, *amounts):
+        rows = (chart_row(HEART_RATE, at(hour), amount) for hour in hours for amount in amounts)
+        return chart_frame(*rows).select("charttime", "stay_id", "valuenum")
+
+    monkeypatch.setattr("wardlens.operators.joins.MAX_DICTIONARY_ROWS", 0)
+    log = ReadingLog(Folder(spark, tmp_path), ["charttime", "stay_id"])
+    with log.groups_touched(readings(range(100), 1.0, 2.0, 2.0), 0) as first:
+        assert first.count() == 200
+    times = (pq.read_table(file)["charttime"].to_pylist() for file in tmp_path.rglob("*.parquet"))
+    spans = sorted((min(held), max(held)) for held in times if held)
+    assert all(end < start for (_, end), (start, _) in pairwise(spans))
+
+    with log.groups_touched(readings([0, 100], 2.0, 3.0), 1) as second:
+        assert sorted(rows_of(second.drop("stay_id"))) == [
+            (at(0), 1, False),
+            (at(0), 2, False),
+            (at(0), 3, True),
+            (at(100), 2, True),
+            (at(100), 3, True),
+        ]
+
+
 def test_only_a_newer_or_corrected_reading_becomes_the_latest(feed, monkeypatch):
     stream = feed(LatestVitalsStream)
 

@@ -6,13 +6,14 @@ reading would outgrow any store, since no watermark may evict it, so it lives in
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlens.operators.frames import cached, near_in_time
+from wardlens.operators.frames import cached, near_in_time, tasks_for
+from wardlens.operators.screening import overlapping
 from wardlens.sinks.folders import Folder, Location
 from wardlens.sinks.stored_table import StoredTable
 from wardlens.sources import SCHEMAS, ClinicalTables, Source, open_tables
@@ -125,15 +126,21 @@ class ReadingLog:
 
         Only stored files near the batch's times are read. The new readings are logged when
         the block ends, and a replay of the batch finds the same ones new.
+
+        Readings are shuffled once, by ranges of their groups. An aggregate by group needs no other
+        shuffle, and each logged file covers its own stretch of time.
         """
         seen = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if self._table.exists():
-            nearby = near_in_time(self._table.read(), batch, self._group[0])
-            touched = batch.select(self._group).distinct()
-            seen = seen.unionByName(nearby.join(touched, self._group, "left_semi"))
-        distinct = seen.groupBy(batch.columns).agg(F.min("batch_id").alias("batch_id"))
         is_new = F.col("batch_id") == batch_id
-        with cached(distinct):
+        with ExitStack() as held:
+            if self._table.exists():
+                nearby = near_in_time(self._table.read(), batch, self._group[0])
+                logged, arrived = held.enter_context(overlapping(nearby, batch, self._group))
+                touched = arrived.select(self._group).distinct()
+                seen = seen.unionByName(logged.join(touched, self._group, "left_semi"))
+            by_group = seen.repartitionByRange(tasks_for(batch), *self._group)
+            distinct = by_group.groupBy(batch.columns).agg(F.min("batch_id").alias("batch_id"))
+            held.enter_context(cached(distinct))
             yield distinct.select(*batch.columns, is_new.alias("is_new"))
             self._table.add_batch(distinct.where(is_new), batch_id)
 
